@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
+"""Keeping the whole cluster busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +11,12 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
-    """Run the actions and return their results in order. A failure is raised once all have ended."""
+    """Run independent Spark actions side by side and return their results. A failure is raised after all end."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for when the work is far greater than its input, which Spark would size it by."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

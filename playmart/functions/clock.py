@@ -45,11 +45,6 @@ def utc_second(millis: Column | str) -> Column:
     return F.timestamp_add("SECOND", slot(_on_calendar(millis), SECOND), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
-def utc_hour(millis: Column | str) -> Column:
-    """The UTC time, cut down to the whole hour."""
-    return F.timestamp_add("HOUR", slot(_on_calendar(millis), HOUR), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-
-
 def utc_date(millis: Column | str) -> Column:
     """The UTC day."""
     return F.date_from_unix_date(slot(_on_calendar(millis), DAY).cast("int"))

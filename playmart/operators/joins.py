@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 _REPEAT_BLOCK = 65_536
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
+) -> DataFrame:
     """Equi-join ``rows``, in which a key may be hot, to a ``table`` with the same key names and types.
 
+    ``how`` is an inner or left join of any kind, and ``also`` a further condition on a match.
+
     Spark broadcasts ``table`` if it measures it to be small, and otherwise splits the hot partitions of
     ``rows``. It only splits a join that has shuffles of its own, though, and a lookup table usually comes
     straight from an aggregation on the join keys. Joining on the keys' hash as well keeps the join from
     sharing its partitioning with the steps before and after it.
     """
-    route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), ["_route", *keys], how)
-    return joined.drop("_route")
+    twins = {key: f"_table_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items()))
+    condition = (F.hash(*twins) == F.hash(*twins.values())) & equal
+    joined = rows.join(table.withColumnsRenamed(twins), condition if also is None else condition & also, how)
+    return joined.drop(*twins.values())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import task_count
 from playmart.schemas import Table
 
 ROWS_PER_WRITER = 5_000_000
@@ -40,9 +41,7 @@ def spread_folders(rows: DataFrame, columns: Sequence[str], rows_per_writer: int
     Rebalancing goes by bytes and would hand thousands of tiny folders to one task. The list of large
     folders has at most one integer per ``rows_per_writer`` rows.
     """
-    spark = rows.sparkSession
     folder = F.hash(*columns)
     large = [row[0] for row in rows.groupBy(folder).count().where(F.col("count") > rows_per_writer).collect()]
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     salted = rows.withColumn("_salt", F.when(folder.isin(large), F.spark_partition_id()))
-    return salted.repartition(tasks, *columns, "_salt").drop("_salt")
+    return salted.repartition(task_count(rows.sparkSession), *columns, "_salt").drop("_salt")

@@ -23,6 +23,11 @@ class MatchRule(Enum):
         return F.round(seconds) if self is MatchRule.ROUNDED_DURATION else F.col(seconds)
 
 
+def as_logged(catalog: DataFrame) -> DataFrame:
+    """Call a catalogue's title and artist name what the log calls them: ``song`` and ``artist``."""
+    return catalog.withColumnsRenamed({"title": "song", "artist_name": "artist"})
+
+
 def join_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The lookup catalogue: each song with its ``artist_name`` and ``artist_location``."""
     return lookup(songs, artists.selectExpr("artist_id", "name AS artist_name", "location AS artist_location"), ["artist_id"])
@@ -35,7 +40,7 @@ def catalog_of(records: DataFrame) -> DataFrame:
 
 def match_songs(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``song_id`` and ``artist_id`` by title and artist name: a row per match, or one with null ids."""
-    entries = catalog.selectExpr("title AS song", "artist_name AS artist", "song_id", "artist_id")
+    entries = as_logged(catalog).select("song", "artist", "song_id", "artist_id")
     return lookup(plays, entries, ["song", "artist"], "left")
 
 
@@ -44,12 +49,8 @@ def match_records(plays: DataFrame, records: DataFrame, rule: MatchRule) -> Data
 
     Repeats pass through the join as one row and a count, so that no task has to hold them all.
     """
-    entries = records.groupBy(
-        F.col("title").alias("song"),
-        F.col("artist_name").alias("artist"),
-        rule.key("duration").alias("_seconds"),
-        "song_id",
-        "artist_id",
-    ).agg(F.count("*").alias("_copies"))
-    matched = lookup(plays.withColumn("_seconds", rule.key("length")), entries, ["song", "artist", "_seconds"], "left")
+    key = ["song", "artist", "_seconds"]
+    keyed = as_logged(records).withColumn("_seconds", rule.key("duration"))
+    entries = keyed.groupBy(*key, "song_id", "artist_id").agg(F.count("*").alias("_copies"))
+    matched = lookup(plays.withColumn("_seconds", rule.key("length")), entries, key, "left")
     return count_off(matched, F.coalesce("_copies", F.lit(1)), "_copy").drop("_seconds", "_copies", "_copy")
