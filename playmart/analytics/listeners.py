@@ -16,7 +16,7 @@ from playmart.star.events import delivered_once, having, plays_of
 def by_gender_and_level(events: DataFrame) -> DataFrame:
     """Users and their plays, grouped by the gender and account type of each user's latest play."""
     users = greatest_row(
-        delivered_once(plays_of(events, "userid")),
+        delivered_once(plays_of(events, "userid"), "userid", "ts", "level", "gender"),
         ["userid"],
         ["ts", "level", "gender"],
         F.expr("count(*) AS plays"),
@@ -29,7 +29,8 @@ def by_gender_and_level(events: DataFrame) -> DataFrame:
 
 def profiles(events: DataFrame) -> DataFrame:
     """Each user's plays, variety, active days, longest daily streak and favourite artist."""
-    plays = delivered_once(plays_of(events, "userid", "ts")).withColumn("day", clock.slot("ts", clock.DAY))
+    plays = delivered_once(plays_of(events, "userid", "ts"), "userid", "ts", "artist")
+    plays = plays.withColumn("day", clock.slot("ts", clock.DAY))
     # One pass gives a row per user and artist, in which day is null, and a row per user and day.
     counts = plays.groupingSets([["userid", "artist"], ["userid", "day"]], "userid", "artist", "day").count()
     users = counts.groupBy("userid").agg(

@@ -11,14 +11,15 @@ from playmart.star.events import IS_PLAY, delivered_once, having, plays_of
 
 def summaries(events: DataFrame) -> DataFrame:
     """Each session's span, size, users, and first and last page."""
-    sessions = delivered_once(having(events, "sessionid", "ts")).groupBy("sessionid")
-    return sessions.agg(
+    visits = delivered_once(having(events, "sessionid", "ts"), "sessionid", "ts", "iteminsession", "page", "userid")
+    sessions = visits.groupBy("sessionid").agg(
         F.expr("min(struct(ts, iteminsession, page)) AS opening"),
         F.expr("max(struct(ts, iteminsession, page)) AS closing"),
         F.expr("count(*) AS events"),
         F.expr(f"count_if({IS_PLAY}) AS plays"),
         F.expr("count(DISTINCT userid) AS users"),
-    ).select(
+    )
+    return sessions.select(
         F.col("sessionid").alias("session_id"),
         clock.utc_time("opening.ts").alias("started"),
         clock.utc_time("closing.ts").alias("ended"),

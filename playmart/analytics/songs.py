@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, measured
 from playmart.operators.ranking import top_rows
+from playmart.operators.repeats import distinct_rows
 from playmart.star.events import plays_of
 from playmart.star.matching import as_logged
 
@@ -20,7 +21,7 @@ def listeners_of_years(events: DataFrame, catalog: DataFrame, first_year: int, l
     """One row: the users who played a song released in those years, all who played any, and their ratio."""
     titles = as_logged(catalog).where(F.col("year").between(first_year, last_year)).select(*_TITLE).distinct()
     return (
-        lookup(plays_of(events, "userid"), titles.withColumn("in_years", F.lit(True)), _TITLE, "left")
+        lookup(plays_of(events, "userid"), measured(titles.withColumn("in_years", F.lit(True))), _TITLE, "left")
         .groupBy("userid")
         .agg(F.max("in_years").alias("in_years"))
         .selectExpr("count(in_years) AS listeners", "count(*) AS all_listeners")
@@ -31,14 +32,14 @@ def listeners_of_years(events: DataFrame, catalog: DataFrame, first_year: int, l
 def listeners_of_short_songs(events: DataFrame, catalog: DataFrame, seconds: float) -> DataFrame:
     """One row: the users who played a song shorter than ``seconds``, and how many such songs they played."""
     titles = as_logged(catalog).where(F.col("duration") < seconds).groupBy(*_TITLE).agg(F.count("*").alias("songs"))
-    heard = lookup(plays_of(events, "userid"), titles, _TITLE)
+    heard = lookup(plays_of(events, "userid"), measured(titles), _TITLE)
     each_once = heard.groupingSets([["userid"], [*_TITLE, "songs"]], "userid", *_TITLE, "songs").count()
     return each_once.selectExpr("count(userid) AS listeners", "coalesce(sum(songs), 0) AS songs")
 
 
 def monthly_trend(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each song's plays per month, against those of the calendar month before."""
-    plays = _fact_plays(plays_of(events, "ts", *_TITLE))
+    plays = _fact_plays(plays_of(events, "ts", *_TITLE), "ts")
     monthly = plays.groupBy(*_TITLE, clock.month_start("ts").alias("start")).count()
     month_before = Window.partitionBy(*_TITLE).orderBy(F.expr("year(start) * 12 + month(start)")).rangeBetween(-1, -1)
     trend = monthly.withColumn("previous", F.coalesce(F.sum("count").over(month_before), F.lit(0)))
@@ -55,10 +56,10 @@ def monthly_trend(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def plays_by_location(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Matched plays, their listeners and their artists, by the artist's location as it is written."""
-    heard = _fact_plays(plays_of(events, *_TITLE)).select(*_TITLE, "userid")
+    heard = _fact_plays(plays_of(events, *_TITLE), "userid")
     titles = as_logged(catalog).groupBy(*_TITLE, "artist_id", "artist_location").agg(F.count("*").alias("songs"))
     return (
-        lookup(heard, titles, _TITLE)
+        lookup(heard, measured(titles), _TITLE)
         .groupBy("artist_location")
         .agg(
             F.sum("songs").alias("plays"),
@@ -81,7 +82,8 @@ def weekly_chart(events: DataFrame, places: int = 10) -> DataFrame:
     return chart.select("location", "week_start", "rank", "artist", "song", "listeners", previous)
 
 
-def _fact_plays(plays: DataFrame) -> DataFrame:
-    """The plays that the warehouse fact tells apart; ``ts`` is cut to the second."""
+def _fact_plays(plays: DataFrame, column: str) -> DataFrame:
+    """The title and one more column of each play that the warehouse fact tells apart; ``ts`` is cut to the second."""
     second = (clock.slot("ts", clock.SECOND) * clock.SECOND).alias("ts")
-    return plays.select(*_TITLE, second, "userid", "level", "sessionid", "location", "useragent").distinct()
+    compared = plays.select(*_TITLE, second, "userid", "level", "sessionid", "location", "useragent")
+    return distinct_rows(compared, [*_TITLE, column])

@@ -35,7 +35,7 @@ def calendar_rollup(events: DataFrame) -> DataFrame:
     }
     grain = F.coalesce(*(F.when(test, name) for name, test in grouped_by.items()))
     return (
-        delivered_once(plays_of(events, "ts"))
+        delivered_once(plays_of(events, "ts"), "ts", "userid")
         .groupBy(clock.slot("ts", clock.HOUR).alias("slot"), "userid")
         .count()
         .withColumn("time", clock.utc_time(F.col("slot") * clock.HOUR))

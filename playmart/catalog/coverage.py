@@ -8,8 +8,10 @@ from playmart.functions.text import cleaned
 from playmart.operators.edit_distance import similar_texts
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.ranking import first_row
+from playmart.operators.repeats import fingerprint
+from playmart.schemas import inputs
 from playmart.sources.tables import literal_rows
-from playmart.star.events import delivered_once, plays_of
+from playmart.star.events import plays_of
 from playmart.star.matching import MatchRule, as_logged
 from playmart.workspace import materialize
 
@@ -43,8 +45,10 @@ def compare_rules(events: DataFrame, records: DataFrame) -> DataFrame:
 
 def missing_songs(events: DataFrame, records: DataFrame) -> DataFrame:
     """The played songs that no record names exactly, with their demand and whether the artist is known."""
+    plays = plays_of(events, *_TITLE).select(*_TITLE, "userid", "ts", *fingerprint(inputs.EVENTS.names))
     demand = (
-        delivered_once(plays_of(events, *_TITLE))
+        _not_listed(plays, records)
+        .distinct()
         .groupBy(*_TITLE)
         .agg(
             F.count("*").alias("plays"),
@@ -53,7 +57,7 @@ def missing_songs(events: DataFrame, records: DataFrame) -> DataFrame:
         )
     )
     known_artists = as_logged(records).select("artist").distinct().withColumn("known", F.lit(True))
-    return lookup(_not_listed(demand, records), known_artists, ["artist"], "left").selectExpr(
+    return lookup(demand, known_artists, ["artist"], "left").selectExpr(
         *_TITLE, "IF(known, 'unknown_title', 'unknown_artist') AS reason", "plays", "listeners", "last_played"
     )
 
@@ -77,7 +81,7 @@ def near_matches(events: DataFrame, records: DataFrame, max_edits: int = 2) -> D
 
 
 def _not_listed(titles: DataFrame, records: DataFrame) -> DataFrame:
-    return titles.join(as_logged(records).select(*_TITLE).distinct(), _TITLE, "left_anti")
+    return lookup(titles, as_logged(records).select(*_TITLE).distinct(), _TITLE, "left_anti")
 
 
 def _per_rule(rows: DataFrame, seconds: str) -> DataFrame:

@@ -30,3 +30,10 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path segment of everything that matches a glob."""
     system, location = _locate(spark, pattern)
     return [status.getPath().getName() for status in system.globStatus(location) or ()]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still unused."""
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")

@@ -11,80 +11,100 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.functions import clock
-from playmart.operators.joins import lookup, unseen_rows
+from playmart.operators.joins import lookup, measured
 from playmart.operators.numbering import next_number, number_rows
 from playmart.operators.ranking import first_row
+from playmart.operators.repeats import possibly_among, unseen_rows
 from playmart.operators.screening import not_null, screen
 from playmart.schemas import Table, hourly, lake, warehouse
 from playmart.sinks import LoadMode, SettlingFolder, StoredTable, VersionedFolder
 from playmart.star import facts
 from playmart.star.events import plays_of
-from playmart.star.matching import MatchRule, match_songs
+from playmart.star.matching import SongIndex
+
+DAY_COLUMNS = ("start_date", "start_month")
+
+# The size of the Bloom filter of an append, shared out over its days. Good for several million late plays.
+_FILTER_WORDS = 2**20
 
 
 def by_day(table: Table) -> Table:
-    """A fact table whose files are grouped by an added ``start_date``, so that an append reads only its days."""
-    dated = table.with_columns(start_date="date")
+    """A fact table in monthly folders whose files are grouped by day, so that an append reads only its days."""
+    dated = table.with_columns(start_date="date").partitioned(start_month="date")
     return replace(dated, range_by=None, cluster_by=("start_date",), sort_by=("start_time",))
 
 
 APPENDED_SONGPLAYS = by_day(hourly.SONGPLAYS)
 NUMBERED_SONGPLAYS = by_day(warehouse.SONGPLAYS.with_columns(load_no="int"))
-MONTHLY_SONGPLAYS = replace(lake.SONGPLAYS, unique_id=None).with_columns(log_date="date")
+MONTHLY_SONGPLAYS = lake.SONGPLAYS.with_columns(log_date="date")
 COUNTED_SONGPLAYS = hourly.SONGPLAYS.with_columns(copies="bigint")
-REMATCHED_SONGPLAYS = facts.UNKEYED_SONGPLAYS.with_columns(log_date="date", artist="string", song="string", load_date="date")
+REMATCHED_SONGPLAYS = facts.UNKEYED_SONGPLAYS.with_columns(
+    log_date="date", artist="string", song="string", load_date="date"
+)
+
 
+def with_day_columns(fact: DataFrame) -> DataFrame:
+    """Add the columns that ``by_day`` tables are laid out by."""
+    day = F.col("start_time").cast("date")
+    return fact.withColumns({"start_date": day, "start_month": F.trunc(day, "month")})
 
-def with_start_date(fact: DataFrame) -> DataFrame:
-    """Add the column that ``by_day`` tables are grouped by."""
-    return fact.withColumn("start_date", F.col("start_time").cast("date"))
 
+def unstored_rows(target: StoredTable, plays: DataFrame, fact: DataFrame, session: str = "session_id") -> DataFrame:
+    """The distinct rows of ``fact``, built from ``plays``, that a ``by_day`` table lacks.
 
-def unstored_rows(target: StoredTable, plays: DataFrame, fact: DataFrame) -> DataFrame:
-    """The distinct rows of ``fact``, built from ``plays``, that a ``by_day`` table lacks."""
-    days = [row[0] for row in plays.select(clock.utc_date("ts")).distinct().collect()]
-    return with_start_date(unseen_rows(fact, target.read().where(F.col("start_date").isin(days))))
+    A few late plays reach back over weeks of stored rows. Those days have to be read, but only the rows that may
+    share a play's ``session`` and second are shuffled.
+    """
+    keys = with_day_columns(plays.select(clock.utc_second("ts").alias("start_time"), F.col("sessionid").alias(session)))
+    days = [row[0] for row in keys.select("start_date").where("start_date IS NOT NULL").distinct().collect()]
+    months = {day.replace(day=1) for day in days}
+    stored = target.read().where(F.col("start_month").isin(months) & F.col("start_date").isin(days))
+    if not stored.isEmpty():
+        stored = possibly_among(stored, keys, "start_date", [session, "start_time"], _FILTER_WORDS // len(days) + 1)
+    return with_day_columns(unseen_rows(fact, stored))
 
 
-def append_once(target: StoredTable, rejects: StoredTable, events: DataFrame, records: DataFrame) -> None:
+def append_once(target: StoredTable, rejects: StoredTable, events: DataFrame, index: SongIndex) -> None:
     """Append to ``APPENDED_SONGPLAYS`` the hourly fact rows that it lacks.
 
     All columns are compared, since different plays can share a songplayid.
     """
     plays, refused = screen(plays_of(events), not_null(facts.HOURLY_PLAY_NEEDS))
-    seconds = MatchRule.ROUNDED_DURATION.key("duration").alias("duration")
-    songs = records.select("title", "artist_name", seconds, "song_id", "artist_id").distinct()
 
     def append() -> None:
-        target.load(unstored_rows(target, plays, facts.hourly_songplays(plays, songs)), LoadMode.APPEND)
+        target.load(unstored_rows(target, plays, facts.hourly_songplays(plays, index), "sessionid"), LoadMode.APPEND)
 
     run_together(events.sparkSession, [append, lambda: _quarantine_once(rejects, refused)])
 
 
-def append_numbered(target: StoredTable, rejects: StoredTable, events: DataFrame, catalog: DataFrame, load_no: int) -> None:
+def append_numbered(
+    target: StoredTable, rejects: StoredTable, events: DataFrame, index: SongIndex, load_no: int
+) -> None:
     """Append to ``NUMBERED_SONGPLAYS`` the warehouse fact rows that it lacks, continuing its songplay_id."""
     plays, refused = screen(plays_of(events), not_null(facts.WAREHOUSE_PLAY_NEEDS))
 
     def append() -> None:
-        new = unstored_rows(target, plays, facts.fact_rows(match_songs(plays, catalog)))
+        new = unstored_rows(target, plays, facts.fact_rows(index.match(plays)))
         numbered = number_rows(new, "songplay_id", next_number(target.read(), "songplay_id"))
         target.load(numbered.withColumn("load_no", F.lit(load_no)), LoadMode.APPEND)
 
     run_together(events.sparkSession, [append, lambda: _quarantine_once(rejects, refused)])
 
 
-def refresh_months(target: StoredTable, events: DataFrame, records: DataFrame) -> None:
+def refresh_months(target: StoredTable, events: DataFrame, index: SongIndex) -> None:
     """Add whole daily deliveries to ``MONTHLY_SONGPLAYS``, reading and writing only the months of their plays.
 
     The lake keeps repeated plays, so a row is stored as often as its delivery (``log_date``) holds it.
     """
     plays = plays_of(events, "ts")
-    months, first, last = plays.agg(F.collect_set(clock.month_start("ts")), F.min("log_date"), F.max("log_date")).first()
-    incoming = facts.lake_songplays(plays, records, "log_date")
-    stored = target.read()
-    same_deliveries = stored.where(F.expr("make_date(year, month, 1)").isin(months) & F.col("log_date").between(first, last))
-    missing = incoming.exceptAll(same_deliveries.select(*incoming.columns))
-    target.load(number_rows(missing, "songplays_id", next_number(stored, "songplays_id")), LoadMode.APPEND)
+    extent = plays.agg(F.collect_set(clock.month_start("ts")), F.min("log_date"), F.max("log_date"))
+    months, first, last = extent.first()
+    in_months = F.make_date("year", "month", F.lit(1)).isin(months)
+    stored = target.read().where(in_months & F.col("log_date").between(first, last))
+    new = facts.lake_songplays(plays, index, "log_date")
+    if not stored.isEmpty():
+        new = new.exceptAll(stored.select(*new.columns))
+    target.load(new, LoadMode.APPEND)
 
 
 def repair_repeats(target: VersionedFolder) -> None:
@@ -93,29 +113,30 @@ def repair_repeats(target: VersionedFolder) -> None:
     target.publish(stored.groupBy(*stored.drop("copies").columns).agg(F.sum("copies").alias("copies")))
 
 
-def add_plays_as_delivered(target: SettlingFolder, events: DataFrame, records: DataFrame) -> None:
-    """Add plays to ``REMATCHED_SONGPLAYS``, matched against the catalogue as it stood on their ``log_date``.
+def first_records(records: DataFrame) -> DataFrame:
+    """The ids and ``load_date`` of the record with which each (song, artist) first reached the catalogue."""
+    entries = records.selectExpr("title AS song", "artist_name AS artist", "load_date", "song_id", "artist_id")
+    return measured(first_row(entries, ["song", "artist"], ["load_date", "song_id", "artist_id"]))
+
+
+def add_plays_as_delivered(target: SettlingFolder, events: DataFrame, firsts: DataFrame) -> None:
+    """Add plays to ``REMATCHED_SONGPLAYS``, matched to those ``first_records`` that had come by their ``log_date``.
 
     Matched plays are final. The others stay open and keep their title and artist name for ``rematch``.
     """
-    matched = lookup(plays_of(events), _first_records(records), ["song", "artist"], "left")
     known_then = F.col("load_date") <= F.col("log_date")
-    matched = matched.withColumns({name: F.when(known_then, F.col(name)) for name in ("song_id", "artist_id", "load_date")})
+    found = {name: F.when(known_then, F.col(name)) for name in ("song_id", "artist_id", "load_date")}
+    matched = lookup(plays_of(events), firsts, ["song", "artist"], "left").withColumns(found)
     added = facts.fact_rows(matched, "log_date", "artist", "song", "load_date")
     target.publish(target.read_open().unionByName(added).withColumn("settled", F.isnotnull("song_id")))
 
 
-def rematch(target: SettlingFolder, records: DataFrame) -> None:
-    """Fill in the ids of unmatched plays whose song has arrived since. Matched plays aren't even read."""
+def rematch(target: SettlingFolder, firsts: DataFrame) -> None:
+    """Fill in the ids of unmatched plays from ``first_records``. Matched plays aren't even read."""
     waiting = target.read_open().drop("song_id", "artist_id", "load_date")
-    matched = lookup(waiting, _first_records(records), ["song", "artist"], "left")
+    matched = lookup(waiting, firsts, ["song", "artist"], "left")
     target.publish(matched.withColumn("settled", F.isnotnull("song_id")))
 
 
-def _first_records(records: DataFrame) -> DataFrame:
-    entries = records.selectExpr("title AS song", "artist_name AS artist", "load_date", "song_id", "artist_id")
-    return first_row(entries, ["song", "artist"], ["load_date", "song_id", "artist_id"])
-
-
 def _quarantine_once(rejects: StoredTable, refused: DataFrame) -> None:
     rejects.load(refused.exceptAll(rejects.read()), LoadMode.APPEND)

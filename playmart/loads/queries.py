@@ -10,8 +10,8 @@ from playmart.schemas import hourly, inputs
 from playmart.sinks import Folder, LoadMode, SettlingFolder, VersionedFolder
 from playmart.sources.tables import read_table, staged_events, staged_songs
 from playmart.star.dimensions import users
-from playmart.star.matching import catalog_of
-from playmart.workspace import materialize, new_folder
+from playmart.star.facts import hourly_index, lake_index, warehouse_index
+from playmart.workspace import new_folder
 
 SECOND_LOAD_FROM = date(2025, 1, 1)
 
@@ -52,10 +52,11 @@ def fact_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "loads")
     target = Folder(spark, output, facts.APPENDED_SONGPLAYS)
     rejects = Folder(spark, output, target.table.rejects())
-    target.load(facts.with_start_date(read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS)))
+    target.load(facts.with_day_columns(read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS)))
+    index = hourly_index(staged_songs(spark, data_dir), repeats=False)
     for _ in range(2):
-        facts.append_once(target, rejects, staged_events(spark, data_dir), staged_songs(spark, data_dir))
-    return target.read().drop("start_date")
+        facts.append_once(target, rejects, staged_events(spark, data_dir), index)
+    return target.read().drop(*facts.DAY_COLUMNS)
 
 
 def fact_identity_append(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
@@ -63,17 +64,18 @@ def fact_identity_append(spark: SparkSession, data_dir: str, second_from: date =
     output = new_folder(spark, "loads")
     target = Folder(spark, output, facts.NUMBERED_SONGPLAYS)
     rejects = Folder(spark, output, target.table.rejects())
-    catalog = materialize(catalog_of(staged_songs(spark, data_dir)), "catalog")
+    index = warehouse_index(staged_songs(spark, data_dir))
     for load_no, events in enumerate(_two_loads(staged_events(spark, data_dir), second_from), start=1):
-        facts.append_numbered(target, rejects, events, catalog, load_no)
-    return target.read().drop("start_date")
+        facts.append_numbered(target, rejects, events, index, load_no)
+    return target.read().drop(*facts.DAY_COLUMNS)
 
 
 def fact_month_refresh(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
     """Write the lake's monthly fact folders, refresh them with later deliveries, and count each month's rows."""
     target = Folder(spark, new_folder(spark, "loads"), facts.MONTHLY_SONGPLAYS)
+    index = lake_index(staged_songs(spark, data_dir))
     for events in _two_loads(staged_events(spark, data_dir), second_from):
-        facts.refresh_months(target, events, staged_songs(spark, data_dir))
+        facts.refresh_months(target, events, index)
     return (
         target.read()
         .groupBy("year", "month")
@@ -96,9 +98,9 @@ def fact_repair_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_rematch_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give stored plays the ids of songs that reached the catalogue after them, and list those plays."""
     target = SettlingFolder(spark, new_folder(spark, "loads"), facts.REMATCHED_SONGPLAYS)
-    records = staged_songs(spark, data_dir)
-    facts.add_plays_as_delivered(target, staged_events(spark, data_dir), records)
-    facts.rematch(target, records)
+    firsts = facts.first_records(staged_songs(spark, data_dir))
+    facts.add_plays_as_delivered(target, staged_events(spark, data_dir), firsts)
+    facts.rematch(target, firsts)
     return (
         target.read()
         .withColumn("days_waited", F.datediff("load_date", "log_date"))

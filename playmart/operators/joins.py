@@ -1,4 +1,4 @@
-"""Joins and set operations that tolerate hot keys and large groups of copies."""
+"""Joins and unions that tolerate hot keys and large groups of copies."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.workspace import materialize
+
+# The session setting for the most bytes that ``measured`` broadcasts; 0 turns that off.
+BROADCAST_SETTING = "spark.playmart.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
+
 _REPEAT_BLOCK = 65_536
 
 
@@ -28,20 +34,25 @@ def lookup(
     return joined.drop(*twins.values())
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, by column name; a column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+def measured(table: DataFrame) -> DataFrame:
+    """Compute and store a lookup table, and mark it for broadcast if its rows then prove small enough.
 
+    Spark cannot tell the size of a join or aggregation beforehand, and would shuffle the large side of a lookup
+    before finding out that there was no need. A larger table is joined by a shuffle as usual.
+    """
+    settings = table.sparkSession.conf
+    limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    stored = materialize(table, "lookup")
+    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return stored
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(16 * (len(table.columns) + 1)))
+    return F.broadcast(stored) if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= limit else stored
 
-def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``incoming`` rows that ``stored`` lacks, nulls being equal.
 
-    One aggregation does the work of a distinct and an anti join, and copies on either side collapse
-    before the shuffle.
-    """
-    columns = incoming.columns
-    both = incoming.withColumn("_stored", F.lit(False)).union(stored.select(*columns, F.lit(True)))
-    return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, by column name; a column that a part lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 def count_off(rows: DataFrame, count: Column, name: str) -> DataFrame:

@@ -129,18 +129,22 @@ def _judge(pairs: DataFrame, reach: float, few: Column) -> DataFrame:
 def _compare(pairs: DataFrame, placed: DataFrame, radius_km: float) -> DataFrame:
     """Measure each site of a cell against the short list of sites in the other."""
     lists = (
-        lookup(placed.withColumnRenamed("cell", "other"), pairs.select("other").distinct(), ["other"])
-        .groupBy("other")
-        .agg(F.collect_list(F.struct(*_SITE, "first_id", "points")).alias("others"))
+        lookup(placed, pairs.selectExpr("explode(array(cell, other)) AS cell").distinct(), ["cell"])
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct(*_SITE, "first_id", "points")).alias("sites"))
     )
 
-    def measured(other: Column) -> Column:
+    def distance_to(other: Column) -> Column:
         km = geo.great_circle_km(F.col("latitude"), F.col("longitude"), other.latitude, other.longitude)
         return F.struct(km.alias("km"), other.first_id.alias("id"), other.points.alias("points"))
 
     return (
-        lookup(placed, lookup(pairs, lists, ["other"]), ["cell"])
-        .withColumn("near", F.filter(F.transform("others", measured), lambda other: other.km <= radius_km))
+        lookup(pairs, lists, ["cell"])
+        .transform(lookup, lists.toDF("other", "others"), ["other"])
+        # Each pair stands for many distances, so the pairs go to all tasks however few bytes they have.
+        .repartition(task_count(placed.sparkSession), "cell", "other")
+        .select(F.inline("sites"), "others")
+        .withColumn("near", F.filter(F.transform("others", distance_to), lambda other: other.km <= radius_km))
         .selectExpr(
             *_SITE,
             "aggregate(near, 0L, (total, site) -> total + site.points) AS within",

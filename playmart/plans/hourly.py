@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.concurrency import run_together
 from playmart.operators.screening import not_null, screen
 from playmart.plans.steps import Retries, StepLog
 from playmart.quality.checks import dimension_suite, run_suite
@@ -20,7 +21,7 @@ from playmart.staging.load import stage
 from playmart.staging.records import RecordFormat
 from playmart.star import dimensions
 from playmart.star.events import plays_of
-from playmart.star.facts import HOURLY_PLAY_NEEDS, hourly_songplays
+from playmart.star.facts import HOURLY_PLAY_NEEDS, hourly_index, hourly_songplays
 
 # A run appends to these by loading a partition of its own. Repeating the step replaces only that partition.
 STAGING_EVENTS = hourly.STAGING_EVENTS.partitioned(run_id="string")
@@ -92,9 +93,12 @@ class HourlyRun:
         own = {"run_id": self.run_id}
         events = self.database[STAGING_EVENTS].read().where(F.col("run_id") == self.run_id)
         plays, refused = screen(plays_of(events), not_null(HOURLY_PLAY_NEEDS))
-        fact = hourly_songplays(plays, self.database[STAGING_SONGS].read())
-        self.database[PLAY_REJECTS].load(refused, partition=own)
-        self.database[SONGPLAYS].load(fact, columns=hourly.SONGPLAYS.names, partition=own)
+
+        def append() -> None:
+            fact = hourly_songplays(plays, hourly_index(self.database[STAGING_SONGS].read()))
+            self.database[SONGPLAYS].load(fact, columns=hourly.SONGPLAYS.names, partition=own)
+
+        run_together(self.database.spark, [append, lambda: self.database[PLAY_REJECTS].load(refused, partition=own)])
 
     def reload_users(self) -> None:
         """Rebuild users from the staged events of all runs."""

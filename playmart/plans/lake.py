@@ -12,7 +12,7 @@ from playmart.sources.raw_files import read_json_at_depth, read_lines
 from playmart.staging.records import RecordFormat, parse_records, split_records
 from playmart.star import dimensions
 from playmart.star.events import plays_of
-from playmart.star.facts import lake_songplays
+from playmart.star.facts import lake_index, lake_songplays
 from playmart.workspace import cached
 
 SONG_FOLDER_DEPTH = 3
@@ -41,20 +41,28 @@ def run_lake_job(spark: SparkSession, log_folder: str, song_folder: str, output:
     parsed_events = parse_records(log_lines, RecordFormat.by_name(inputs.EVENTS, inputs.EVENT_FIELDS))
     parsed_songs = parse_records(song_lines, RecordFormat.by_name(inputs.SONG_RECORDS))
 
-    def write(*outputs: tuple[Table, DataFrame]) -> None:
-        run_together(spark, [partial(Folder(spark, output, table).load, rows) for table, rows in outputs])
+    def write(table: Table, rows: DataFrame) -> None:
+        Folder(spark, output, table).load(rows)
 
     with cached(parsed_events.drop(*_UNUSED_EVENT_FIELDS)) as log, cached(parsed_songs) as catalog:
         events, unreadable_events = split_records(log)
         records, unreadable_songs = split_records(catalog)
-        write((inputs.EVENTS.rejects(), unreadable_events), (inputs.SONG_RECORDS.rejects(), unreadable_songs))
-        write(
+        index, _, _ = run_together(
+            spark,
+            [
+                lambda: lake_index(records),
+                lambda: write(inputs.SONG_RECORDS.rejects(), unreadable_songs),
+                lambda: write(inputs.EVENTS.rejects(), unreadable_events),
+            ],
+        )
+        star = (
+            (lake.SONGPLAYS, lake_songplays(plays_of(events), index)),
             (lake.SONGS, records),
             (lake.ARTISTS, dimensions.artists(records)),
             (lake.USERS, dimensions.users(events)),
             (lake.TIME, dimensions.lake_time(events)),
-            (lake.SONGPLAYS, lake_songplays(plays_of(events), records)),
         )
+        run_together(spark, [partial(write, table, rows) for table, rows in star])
 
 
 def inspect_lake(spark: SparkSession, output: str) -> list[TableProfile]:

@@ -16,7 +16,7 @@ from playmart.staging.records import RecordFormat
 from playmart.star import dimensions
 from playmart.star.events import plays_of
 from playmart.star.facts import WAREHOUSE_PLAY_NEEDS, warehouse_songplays
-from playmart.star.matching import join_catalog
+from playmart.star.matching import MatchRule, SongIndex, join_catalog
 from playmart.workspace import cached
 
 QUARANTINES = tuple(table.rejects() for table in (STAGING_EVENTS, STAGING_SONGS, USERS, SONGPLAYS))
@@ -65,8 +65,8 @@ def run_warehouse_job(
         ],
     )
 
-    catalog = join_catalog(database[SONGS].read(), database[ARTISTS].read())
-    database[SONGPLAYS].load(number_rows(warehouse_songplays(plays, catalog), "songplay_id"), LoadMode.APPEND)
+    index = SongIndex(join_catalog(database[SONGS].read(), database[ARTISTS].read()), MatchRule.TITLE_ARTIST)
+    database[SONGPLAYS].load(number_rows(warehouse_songplays(plays, index), "songplay_id"), LoadMode.APPEND)
 
 
 def _insert_users(database: Database, plays: DataFrame) -> None:

@@ -12,7 +12,7 @@ class Table:
         columns: Column names and Spark SQL types, in order.
         required: NOT NULL columns. Parquet doesn't enforce them, so the sinks do.
         max_bytes: Limits on the UTF-8 length of text columns, also enforced by the sinks.
-        unique_id: A column that a reload fills with unique, but not consecutive, numbers.
+        unique_id: A column that loads fill with unique, but not consecutive, numbers.
         partition_by: Columns that name the subfolders.
         many_folders: The subfolders are so many and small that creating them dominates a write.
         cluster_by: Columns whose equal values are written to the same files.

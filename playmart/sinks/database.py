@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart import filesystem
 from playmart.schemas import Table
 from playmart.sinks.stored import LoadMode, StoredTable
 from playmart.workspace import new_folder, unique_name
@@ -18,17 +19,20 @@ def _text(value: object) -> str:
 
 
 class DatabaseTable(StoredTable):
-    """A managed table; ``full_name`` names it in SQL."""
+    """A table of the catalog; ``full_name`` names it in SQL."""
 
     def __init__(self, spark: SparkSession, database: str, table: Table):
         super().__init__(spark, table)
         self.full_name = f"{_identifier(database)}.{_identifier(table.name)}"
 
-    def create(self) -> None:
-        """Create the table, empty, unless it exists."""
+    def create(self, over_files: str | None = None) -> None:
+        """Create the table unless it exists: managed and empty, or else over the files in a folder."""
         partitions = ", ".join(map(_identifier, self.table.partition_by))
         layout = f"PARTITIONED BY ({partitions})" if partitions else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name} ({self.table.ddl}) USING parquet {layout}")
+        place = f"LOCATION {_text(over_files)}" if over_files else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name} ({self.table.ddl}) USING parquet {layout} {place}")
+        if over_files and partitions:
+            self.spark.catalog.recoverPartitions(self.full_name)
 
     def drop(self) -> None:
         """Drop the table and its data, if it exists."""
@@ -63,9 +67,17 @@ class Database:
         return DatabaseTable(self.spark, self.name, table)
 
     def create(self, tables: Iterable[Table]) -> None:
-        """Create those of the tables that are missing."""
+        """Create those of the tables that are missing.
+
+        Without a metastore, Spark forgets its tables when a session ends, but keeps their files. Such a table is
+        declared again over those files, so that a job can go on in a new session.
+        """
+        forgets = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        home = self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
         for table in tables:
-            self[table].create()
+            if not self.spark.catalog.tableExists(self[table].full_name):
+                folder = f"{home}/{table.name}"
+                self[table].create(folder if forgets and filesystem.exists(self.spark, f"{folder}/*") else None)
 
     def reset(self, tables: Iterable[Table]) -> None:
         """Drop the tables that exist and create all of them empty. Other tables are left alone."""

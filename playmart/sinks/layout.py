@@ -11,7 +11,7 @@ from playmart.schemas import Table
 ROWS_PER_WRITER = 5_000_000
 
 
-def arrange(rows: DataFrame, table: Table) -> DataFrame:
+def arrange(rows: DataFrame, table: Table, first_id: int = 0) -> DataFrame:
     """Shuffle and sort ``rows`` for the layout of ``table``; a table without one costs no shuffle."""
     together = table.partition_by + table.cluster_by
     if table.range_by:
@@ -22,7 +22,7 @@ def arrange(rows: DataFrame, table: Table) -> DataFrame:
         rows = rows.hint("rebalance", *together)
     if table.unique_id:
         # Drawn after the last shuffle: before it, a recomputed map task could give one number to two rows.
-        rows = rows.withColumn(table.unique_id, F.monotonically_increasing_id())
+        rows = rows.withColumn(table.unique_id, F.monotonically_increasing_id() + first_id)
     order = (table.range_by, *table.sort_by) if table.range_by else table.sort_by
     return rows.sortWithinPartitions(*table.partition_by, *order) if order else rows
 

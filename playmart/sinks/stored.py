@@ -6,6 +6,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.numbering import next_number
 from playmart.operators.screening import declared_rules
 from playmart.schemas import Table
 from playmart.sinks.layout import arrange
@@ -63,9 +64,9 @@ class StoredTable(ABC):
         """
         partition = partition or {}
         target = self.table.within(partition)
-        if target.unique_id and (partition or mode is LoadMode.APPEND):
-            raise ValueError(f"{target.name}.{target.unique_id} is only unique if the whole table is reloaded.")
-        self._write(arrange(conform(rows, target, columns), target), mode, partition)
+        rows_stay = partition or mode is LoadMode.APPEND
+        first_id = next_number(self.read(), target.unique_id) if target.unique_id and rows_stay else 0
+        self._write(arrange(conform(rows, target, columns), target, first_id), mode, partition)
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -5,16 +5,18 @@ import uuid
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
-from playmart.concurrency import run_together
+from playmart.concurrency import run_together, task_count
 from playmart.schemas import inputs
 from playmart.sources.tables import read_table
 from playmart.workspace import new_folder
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 100_000
 
 # Written as ~XX in restored names: unusual bytes, whatever would leave the target folder or hide a
 # file from Spark, and the dot of an ending that would make Spark decompress plain text.
@@ -28,12 +30,14 @@ def restore_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     A longer file than ``lines_per_piece`` is restored as several pieces, each by its own task.
     """
     pieces = lines.withColumn("piece", F.expr(f"greatest(line_no - 1, 0) div {lines_per_piece}"))
-    _write_files(pieces.repartition("file_path", "piece").sortWithinPartitions("file_path", "line_no"), folder)
+    gathered = pieces.repartition(task_count(lines.sparkSession), "file_path", "piece")
+    _write_files(gathered.sortWithinPartitions("file_path", "line_no"), folder)
 
 
 def restore_bodies(files: DataFrame, folder: str) -> None:
     """Write (file_path, body) rows as one-line text files under ``folder``."""
-    _write_files(files.selectExpr("file_path", "0 AS piece", "body AS line"), folder)
+    spread = files.repartition(task_count(files.sparkSession), "file_path")
+    _write_files(spread.selectExpr("file_path", "0 AS piece", "body AS line"), folder)
 
 
 def archived_path(restored_path: Column | str, spark: SparkSession, folder: str) -> Column:
@@ -67,22 +71,28 @@ def _write_files(lines: DataFrame, folder: str) -> None:
     filesystem.make_folder(lines.sparkSession, folder)
     target = filesystem.qualified(lines.sparkSession, folder).removeprefix("file:").replace("s3a://", "s3://", 1)
 
-    def write(batches):
-        from pyarrow.fs import FileSystem
+    def chunks(batches):
+        for batch in batches:
+            runs, texts = pc.run_end_encode(batch["file"]), batch["line"].to_numpy(zero_copy_only=False)
+            ends = runs.run_ends.to_pylist()
+            for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                yield file, b"\n".join(texts[start:end]) + b"\n"
 
+    def write(batches):
         system, root = FileSystem.from_uri(target)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (file_path, piece), run in groupby(rows, key=lambda row: row[:2]):
+        for file, run in groupby(chunks(batches), key=lambda chunk: chunk[0]):
+            piece, file_path = file.split(" ", 1)
             name = re.sub(_UNSAFE, lambda found: b"~%02X" % found[0][0], file_path.encode()).decode()
-            path = f"{root}/{name}{_PIECE_MARK}{piece}" if piece or not name else f"{root}/{name}"
+            path = f"{root}/{name}" if name and piece == "0" else f"{root}/{name}{_PIECE_MARK}{piece}"
             parent = path.rpartition("/")[0]
             # The file appears whole or not at all, also when a task is retried or runs twice.
             draft = f"{parent}/.{uuid.uuid4().hex}"
             system.create_dir(parent)
-            with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as out:
-                for _, _, line in run:
-                    out.write(f"{line}\n".encode())
+            with system.open_output_stream(draft, compression=None) as out:
+                for _, text in run:
+                    out.write(text)
             system.move(draft, path)
         yield pa.record_batch({"done": [True]})
 
-    lines.select("file_path", "piece", "line").mapInArrow(write, "done boolean").write.save(format="noop", mode="append")
+    named = lines.selectExpr("piece || ' ' || file_path AS file", "binary(line) AS line")
+    named.mapInArrow(write, "done boolean").write.save(format="noop", mode="append")

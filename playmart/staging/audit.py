@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.operators.joins import union_all
+from playmart.operators.repeats import fingerprint
 from playmart.operators.sequence import with_previous
 from playmart.schemas import inputs
 from playmart.staging.records import NOT_AN_OBJECT, RecordFormat, converted, field_texts, with_fields
@@ -69,7 +70,8 @@ def field_inventory(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def delivery_report(events: DataFrame) -> DataFrame:
     """For each ``log_date``, how many of its rows were new events, repeats, and new but late."""
-    first_deliveries = events.groupBy(*inputs.EVENTS.names).agg(F.min("log_date").alias("log_date"))
+    identified = events.select("log_date", "ts", *fingerprint(inputs.EVENTS.names))
+    first_deliveries = identified.groupBy(*identified.columns[1:]).agg(F.min("log_date").alias("log_date"))
     new = first_deliveries.select(
         "log_date", F.lit(True).alias("is_new"), F.datediff("log_date", clock.utc_date("ts")).alias("delay")
     )

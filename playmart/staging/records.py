@@ -5,11 +5,12 @@ quoted; a value that doesn't fit its column becomes null; a non-string in a text
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from playmart.operators.screening import Screened, broken_rules, declared_rules
 from playmart.schemas import Table
@@ -62,30 +63,24 @@ def read_path_list(spark: SparkSession, path: str) -> DataFrame:
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``names`` and ``values``: the top-level fields of ``line`` as text, from last to first.
 
-    Both are null unless the line is one JSON object. Spark's parser ignores whatever follows the first
-    value, so the line is parsed inside an array in which a known element has to come right after it.
-    Unpacking with ``inline`` stops the optimizer from copying the parse into every later filter.
+    Both are null unless the line is one JSON object.
     """
-    wrapped = F.concat(F.lit('{"_items":['), "line", F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(wrapped, "_items array<map<string,string>>, _bad string", _STRICT_JSON)
-    fields = f"IF(_bad IS NULL AND size(_items) = 2 AND get(_items, 1)['{_END}'] = '', get(_items, 0), NULL)"
-    return lines.select("*", F.inline(F.array(parsed))).selectExpr(
-        *lines.columns, f"reverse(map_keys({fields})) AS names", f"reverse(map_values({fields})) AS `values`"
+    objects = _with_object(lines, MapType(StringType(), StringType()))
+    return objects.selectExpr(
+        *lines.columns, "reverse(map_keys(object)) AS names", "reverse(map_values(object)) AS `values`"
     )
 
 
 def field_texts(lines: DataFrame, layout: RecordFormat) -> DataFrame:
-    """Add ``is_object`` and, under each column's name, the text of its field."""
-    objects = with_fields(lines)
-    if layout.ignore_case:
-        objects = objects.withColumn("names", F.expr("transform(names, name -> lower(name))"))
-    texts = [
-        F.try_element_at("values", F.nullifzero(F.array_position("names", layout.fields[column]).cast("int")))
-        if column in layout.fields
-        else F.lit(None).cast("string")
-        for column in layout.table.columns
-    ]
-    selected = objects.select(*lines.columns, F.isnotnull("names"), *texts)
+    """Add ``is_object`` and, under each column's name, the text of its field.
+
+    Fields are found without generated loops. One loop per column would make the generated method too long for
+    the JVM to compile, and the load seven times slower.
+    """
+    wanted = list(dict.fromkeys(layout.fields.values()))
+    objects, texts = _find_any_case(lines, wanted) if layout.ignore_case else _find_exactly(lines, wanted)
+    columns = [texts.get(layout.fields.get(column), F.lit(None).cast("string")) for column in layout.table.columns]
+    selected = objects.select(*lines.columns, F.isnotnull("values"), *columns)
     return selected.toDF(*lines.columns, "is_object", *layout.table.columns)
 
 
@@ -101,13 +96,15 @@ def converted(column: str, kind: str) -> str:
 
 def parse_records(lines: DataFrame, layout: RecordFormat) -> DataFrame:
     """One row per (file_path, line): its typed columns and, if the table refuses it, ``reason`` and ``record``."""
-    table = layout.table
-    typed = field_texts(lines, layout).selectExpr(
-        "file_path", "line", "is_object", *(f"{converted(name, kind)} AS `{name}`" for name, kind in table.columns.items())
+    values = [f"{converted(name, kind)} AS `{name}`" for name, kind in layout.table.columns.items()]
+    breaches = F.nullif(broken_rules(declared_rules(layout.table)), F.lit(""))
+    return (
+        field_texts(lines, layout)
+        .selectExpr("file_path", "line", "is_object", *values)
+        .withColumn("reason", F.when(F.col("is_object"), breaches).otherwise(NOT_AN_OBJECT))
+        .withColumn("record", F.when(F.isnotnull("reason"), F.col("line")))
+        .drop("line", "is_object")
     )
-    reason = F.when(F.col("is_object"), F.nullif(broken_rules(declared_rules(table)), F.lit(""))).otherwise(NOT_AN_OBJECT)
-    judged = typed.withColumn("reason", reason).withColumn("record", F.expr("IF(reason IS NULL, NULL, line)"))
-    return judged.drop("line", "is_object")
 
 
 def split_records(parsed: DataFrame) -> Screened:
@@ -116,3 +113,32 @@ def split_records(parsed: DataFrame) -> Screened:
         accepted=parsed.where("reason IS NULL").drop("reason", "record"),
         rejected=parsed.where("reason IS NOT NULL").select("file_path", "record", "reason"),
     )
+
+
+def _with_object(lines: DataFrame, shape: MapType | StructType) -> DataFrame:
+    """Add ``object``: ``line`` parsed into ``shape``, or null unless it is one JSON object.
+
+    Spark's parser ignores whatever follows the first value, so the line is parsed inside an array in which a known
+    element has to come right after it. Unpacking with ``inline`` stops the optimizer from copying the parse into
+    every later filter.
+    """
+    wrapped = F.concat(F.lit('{"_items":['), "line", F.lit(f',{{"{_END}":""}}]}}'))
+    parsed = F.from_json(wrapped, StructType().add("_items", ArrayType(shape)).add("_bad", "string"), _STRICT_JSON)
+    is_object = F.isnull("_bad") & (F.size("_items") == 2) & (F.get("_items", 1)[_END] == "")
+    unpacked = lines.select("*", F.inline(F.array(parsed)))
+    return unpacked.select(*lines.columns, F.when(is_object, F.get("_items", 0)).alias("object"))
+
+
+def _find_exactly(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """Let the parser pick the fields. They are then numbered, since column names don't tell letter cases apart."""
+    shape = StructType([StructField(field, StringType()) for field in (*fields, _END)])
+    numbered = ", ".join(f"f{number}: string" for number in range(len(shape)))
+    objects = _with_object(lines, shape).withColumn("values", F.col("object").cast(f"struct<{numbered}>"))
+    return objects, {field: F.col("values")[f"f{number}"] for number, field in enumerate(fields)}
+
+
+def _find_any_case(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """Look each lower-case field up in a comma-separated list of the object's names."""
+    listed = F.lower(F.array_join(F.transform("names", lambda name: F.replace(name, F.lit(","), F.lit(" "))), ","))
+    objects = with_fields(lines).withColumn("names", listed)
+    return objects, {field: F.get("values", F.find_in_set(F.lit(field), F.col("names")) - 1) for field in fields}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from playmart.operators.repeats import distinct_rows
 from playmart.schemas import inputs
 
 IS_PLAY = "page = 'NextSong'"
@@ -17,6 +18,6 @@ def plays_of(events: DataFrame, *required: str) -> DataFrame:
     return having(events.where(IS_PLAY), *required)
 
 
-def delivered_once(events: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. Events have no id, so rows that agree in all logged fields are one event."""
-    return events.select(*inputs.EVENTS.names).distinct()
+def delivered_once(events: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each event, without repeated deliveries: rows that agree in all logged fields are one event."""
+    return distinct_rows(events.select(*inputs.EVENTS.names), columns)

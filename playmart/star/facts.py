@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.schemas import Table, hourly, lake, warehouse
 from playmart.star import dimensions
-from playmart.star.matching import MatchRule, join_catalog, match_records, match_songs
+from playmart.star.matching import MatchRule, SongIndex, catalog_of, join_catalog
 
 # The event fields without which a play stays out of a stored fact table.
 WAREHOUSE_PLAY_NEEDS = ("ts", "userid", "level", "sessionid", "location", "useragent")
@@ -43,20 +43,35 @@ def fact_rows(matched: DataFrame, *carried: str) -> DataFrame:
     return matched.withColumn("start_time", clock.utc_second("ts")).selectExpr("start_time", *_PLAY_COLUMNS, *carried)
 
 
-def warehouse_songplays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+def warehouse_index(records: DataFrame) -> SongIndex:
+    """What the warehouse matches against: one row per song_id, under its artist's one name."""
+    return SongIndex(catalog_of(records), MatchRule.TITLE_ARTIST)
+
+
+def warehouse_songplays(plays: DataFrame, index: SongIndex) -> DataFrame:
     """The distinct fact rows, still without their numbers."""
-    return fact_rows(match_songs(plays, catalog)).distinct()
+    return fact_rows(index.match(plays)).distinct()
+
 
+def lake_index(records: DataFrame) -> SongIndex:
+    """What the lake matches against: every record, under its artist's one name."""
+    songs = join_catalog(records.select(*lake.SONGS.names), dimensions.artists(records))
+    return SongIndex(songs, MatchRule.EXACT_DURATION, repeats=True)
 
-def lake_songplays(plays: DataFrame, records: DataFrame, *carried: str) -> DataFrame:
+
+def lake_songplays(plays: DataFrame, index: SongIndex, *carried: str) -> DataFrame:
     """The fact rows with ``start_time`` as text and its ``year`` and ``month``, still without their numbers."""
-    catalog = join_catalog(records.select(*lake.SONGS.names), dimensions.artists(records))
-    return fact_rows(match_records(plays, catalog, MatchRule.EXACT_DURATION), *carried).withColumns(
+    return fact_rows(index.match(plays), *carried).withColumns(
         {"year": F.year("start_time"), "month": F.month("start_time"), "start_time": F.col("start_time").cast("string")}
     )
 
 
-def hourly_songplays(plays: DataFrame, records: DataFrame) -> DataFrame:
+def hourly_index(records: DataFrame, repeats: bool = True) -> SongIndex:
+    """What the hourly job matches against: the records as they were staged."""
+    return SongIndex(records, MatchRule.ROUNDED_DURATION, repeats)
+
+
+def hourly_songplays(plays: DataFrame, index: SongIndex) -> DataFrame:
     """The fact rows with their ``songplayid``, which two plays of a session in one second share."""
-    rows = fact_rows(match_records(plays, records, MatchRule.ROUNDED_DURATION))
-    return rows.selectExpr("md5(concat(string(session_id), string(start_time)))", "*").toDF(*hourly.SONGPLAYS.names)
+    songplayid = "md5(concat(string(session_id), string(start_time)))"
+    return fact_rows(index.match(plays)).selectExpr(songplayid, "*").toDF(*hourly.SONGPLAYS.names)

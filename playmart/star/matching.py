@@ -5,7 +5,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import count_off, lookup
+from playmart.operators.joins import count_off, lookup, measured
 from playmart.star import dimensions
 
 
@@ -30,7 +30,8 @@ def as_logged(catalog: DataFrame) -> DataFrame:
 
 def join_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The lookup catalogue: each song with its ``artist_name`` and ``artist_location``."""
-    return lookup(songs, artists.selectExpr("artist_id", "name AS artist_name", "location AS artist_location"), ["artist_id"])
+    named = artists.selectExpr("artist_id", "name AS artist_name", "location AS artist_location")
+    return lookup(songs, named, ["artist_id"])
 
 
 def catalog_of(records: DataFrame) -> DataFrame:
@@ -38,19 +39,24 @@ def catalog_of(records: DataFrame) -> DataFrame:
     return join_catalog(dimensions.songs(records), dimensions.artists(records))
 
 
-def match_songs(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``song_id`` and ``artist_id`` by title and artist name: a row per match, or one with null ids."""
-    entries = as_logged(catalog).select("song", "artist", "song_id", "artist_id")
-    return lookup(plays, entries, ["song", "artist"], "left")
+class SongIndex:
+    """The ids of songs under one match rule. It is computed once and then serves any number of loads.
 
+    ``songs`` has title, artist_name, duration, song_id and artist_id. With ``repeats``, a song that it lists several
+    times matches as often. Repeats are held as one entry and a count, so that no task of a join has to hold them all.
+    """
 
-def match_records(plays: DataFrame, records: DataFrame, rule: MatchRule) -> DataFrame:
-    """Like ``match_songs``, under any rule and against records that may repeat; each repeat gives a row.
+    _KEY = ("song", "artist", "_seconds")
 
-    Repeats pass through the join as one row and a count, so that no task has to hold them all.
-    """
-    key = ["song", "artist", "_seconds"]
-    keyed = as_logged(records).withColumn("_seconds", rule.key("duration"))
-    entries = keyed.groupBy(*key, "song_id", "artist_id").agg(F.count("*").alias("_copies"))
-    matched = lookup(plays.withColumn("_seconds", rule.key("length")), entries, key, "left")
-    return count_off(matched, F.coalesce("_copies", F.lit(1)), "_copy").drop("_seconds", "_copies", "_copy")
+    def __init__(self, songs: DataFrame, rule: MatchRule, repeats: bool = False):
+        self.rule = rule
+        self.repeats = repeats
+        keyed = as_logged(songs).withColumn("_seconds", rule.key("duration"))
+        self._entries = measured(keyed.groupBy(*self._KEY, "song_id", "artist_id").agg(F.count("*").alias("_copies")))
+
+    def match(self, plays: DataFrame) -> DataFrame:
+        """Add ``song_id`` and ``artist_id`` to plays: a row per match, or one with null ids."""
+        matched = lookup(plays.withColumn("_seconds", self.rule.key("length")), self._entries, self._KEY, "left")
+        if self.repeats:
+            matched = count_off(matched, F.coalesce("_copies", F.lit(1)), "_copy")
+        return matched.drop("_seconds", "_copies", "_copy")

@@ -10,8 +10,7 @@ from playmart.sinks import Database, Folder, LoadMode
 from playmart.sources.tables import read_table, staged_events, staged_songs
 from playmart.star import dimensions, storage, views
 from playmart.star.events import plays_of
-from playmart.star.facts import warehouse_songplays
-from playmart.star.matching import catalog_of
+from playmart.star.facts import warehouse_index, warehouse_songplays
 from playmart.workspace import new_folder
 
 
@@ -42,7 +41,7 @@ def dim_time_from_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table: the distinct plays, with song and artist ids found by title and artist name."""
-    return warehouse_songplays(plays_of(staged_events(spark, data_dir)), catalog_of(staged_songs(spark, data_dir)))
+    return warehouse_songplays(plays_of(staged_events(spark, data_dir)), warehouse_index(staged_songs(spark, data_dir)))
 
 
 def star_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """The star for analysts: five tables that SQL can name, and their join."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.concurrency import run_together
 from playmart.star import dimensions
 from playmart.star.events import plays_of
 from playmart.star.facts import warehouse_songplays
-from playmart.star.matching import catalog_of
+from playmart.star.matching import MatchRule, SongIndex, join_catalog
 from playmart.workspace import materialize
 
 WIDE_PLAYS = """
@@ -27,16 +25,24 @@ def register_star(events: DataFrame, records: DataFrame) -> None:
 
     The tables are stored, so queries don't rebuild them and Spark can plan each join by their true sizes.
     """
-    star = {
-        "songplays": warehouse_songplays(plays_of(events), catalog_of(records)),
-        "songs": dimensions.songs(records),
-        "artists": dimensions.artists(records),
-        "users": dimensions.users(events),
-        "time": dimensions.play_seconds(events),
-    }
-    stored = run_together(events.sparkSession, [partial(materialize, rows, name) for name, rows in star.items()])
-    for name, rows in zip(star, stored, strict=True):
-        rows.createOrReplaceTempView(name)
+
+    def register(name: str, rows: DataFrame) -> DataFrame:
+        stored = materialize(rows, name)
+        stored.createOrReplaceTempView(name)
+        return stored
+
+    spark = events.sparkSession
+    songs, artists, _, _ = run_together(
+        spark,
+        [
+            lambda: register("songs", dimensions.songs(records)),
+            lambda: register("artists", dimensions.artists(records)),
+            lambda: register("users", dimensions.users(events)),
+            lambda: register("time", dimensions.play_seconds(events)),
+        ],
+    )
+    index = SongIndex(join_catalog(songs, artists), MatchRule.TITLE_ARTIST)
+    register("songplays", warehouse_songplays(plays_of(events), index))
 
 
 def wide_plays(spark: SparkSession) -> DataFrame:

@@ -1,21 +1,25 @@
 """Streaming loads: raw logs into staging, and staged events into the fact and the users dimension."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.loads.facts import by_day, unstored_rows
-from playmart.operators.joins import lookup, union_all
+from playmart.loads.facts import DAY_COLUMNS, by_day, unstored_rows
+from playmart.operators.joins import lookup, measured, union_all
+from playmart.operators.repeats import unseen_rows
 from playmart.operators.screening import not_null, screen
 from playmart.schemas import Table, inputs, lake
-from playmart.sinks import Folder, LoadMode, SettlingFolder, VersionedFolder
+from playmart.sinks import Folder, LoadMode, VersionedFolder
 from playmart.staging.load import stage
 from playmart.staging.records import RecordFormat
 from playmart.star import dimensions
-from playmart.star.events import IS_PLAY, plays_of
+from playmart.star.events import IS_PLAY, having, plays_of
 from playmart.star.facts import UNKEYED_SONGPLAYS, fact_rows
-from playmart.star.matching import as_logged, match_songs
-from playmart.streaming.job import StreamJob, advance
+from playmart.star.matching import SongIndex, as_logged
+from playmart.streaming.job import StreamJob
 
 DELIVERED_SONGS = Table(
     "delivered_songs", {"artist": "string", "song": "string", "song_id": "string", "load_date": "date"}
@@ -28,7 +32,8 @@ _DELIVERED_PLAY = {
     "artist": "string",
     "song": "string",
 }
-MATCHED_PLAYS = Table("matched_plays", {**_DELIVERED_PLAY, "song_id": "string"})
+MATCHED_PLAYS = Table("matched_plays", {**_DELIVERED_PLAY, "song_id": "string"}, sort_by=("log_date",))
+_TITLE = ("artist", "song")
 
 
 class LogStaging(StreamJob):
@@ -64,9 +69,9 @@ class LogStaging(StreamJob):
 class Songplays(StreamJob):
     """Appends the distinct fact rows of a stream of events, however late a play or its repeat comes."""
 
-    def __init__(self, spark: SparkSession, output: str, catalog: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, index: SongIndex):
         super().__init__(spark, output)
-        self.catalog = catalog
+        self.index = index
         self.fact = Folder(spark, output, by_day(UNKEYED_SONGPLAYS))
         self.rejects = self._by_batch(UNKEYED_SONGPLAYS.rejects())
 
@@ -75,7 +80,7 @@ class Songplays(StreamJob):
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         plays, refused = screen(batch, not_null(["ts"]))
-        rows = fact_rows(match_songs(plays, self.catalog))
+        rows = fact_rows(self.index.match(plays))
         run_together(
             self.spark,
             [
@@ -85,7 +90,7 @@ class Songplays(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.fact.read().drop("start_date")
+        return self.fact.read().drop(*DAY_COLUMNS)
 
 
 class Users(StreamJob):
@@ -108,35 +113,57 @@ class Users(StreamJob):
 class LateSongMatch(StreamJob):
     """Matches streamed plays to a streamed catalogue, letting a play wait ``wait_days`` for its song.
 
-    Each stream must arrive in the order of its delivery dates, but either may run ahead of the other. A play is
-    matched anew in every batch until both have moved past it; only then are its rows final.
+    A play is stored once, with the songs that are known when it comes. Records that come later add their matches to a
+    second table, so nothing is ever rewritten, and either stream may run ahead of the other.
     """
 
     def __init__(self, spark: SparkSession, output: str, wait_days: int = 7):
         super().__init__(spark, output)
         self.wait_days = wait_days
         self.records = self._by_batch(DELIVERED_SONGS)
-        self.matches = SettlingFolder(spark, output, MATCHED_PLAYS)
+        self.plays = self._by_batch(MATCHED_PLAYS)
+        self.late_matches = self._by_batch(replace(MATCHED_PLAYS, name="late_matches"))
 
     def select(self, events: DataFrame, records: DataFrame) -> DataFrame:
         plays = plays_of(events).withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
         return union_all([plays.select(*_DELIVERED_PLAY), as_logged(records).select(*DELIVERED_SONGS.names)])
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.matches.version() >= batch_id:
-            return
-        new_plays, new_records = batch.where("log_date IS NOT NULL"), batch.where("load_date IS NOT NULL")
-        waiting = self.matches.read_open()
-        log_date = advance(waiting, new_plays, "log_date")
-        load_date = advance(self.records.read().where(F.col("batch") < batch_id), new_records, "load_date")
-        self.records.load(new_records, partition={"batch": batch_id})
-
-        catalog = self.records.read().groupBy("artist", "song", "song_id").agg(F.min("load_date").alias("load_date"))
-        plays = waiting.select(*_DELIVERED_PLAY).union(new_plays.select(*_DELIVERED_PLAY)).distinct()
-        deadline = F.date_add("log_date", self.wait_days)
-        matched = lookup(plays, catalog, ["artist", "song"], "left", also=F.col("load_date") <= deadline)
-        passed = (F.col("log_date") < F.lit(log_date)) & (deadline < F.lit(load_date))
-        self.matches.publish(matched.withColumn("settled", passed.eqNullSafe(True)), batch_id)
+        own, earlier = {"batch": batch_id}, F.col("batch") < batch_id
+        new_plays, new_records = having(batch, "log_date").select(*_DELIVERED_PLAY), having(batch, "load_date")
+        stored_plays, stored_records = self.plays.read().where(earlier), self.records.read().where(earlier)
+        songs, (first_play, first_record), _ = run_together(
+            self.spark,
+            [
+                lambda: self._songs(stored_records, new_records),
+                lambda: batch.agg(F.min("log_date"), F.min("load_date")).first(),
+                lambda: self.records.load(new_records, partition=own),
+            ],
+        )
+
+        def in_time(loaded: str) -> Column:
+            return (F.datediff(loaded, "log_date") <= self.wait_days).eqNullSafe(True)
+
+        def match_new_plays() -> None:
+            unseen = unseen_rows(new_plays, stored_plays.where(F.col("log_date") >= first_play))
+            self.plays.load(lookup(unseen, songs, _TITLE, "left", also=in_time("loaded")), partition=own)
+
+        def match_waiting_plays() -> None:
+            waiting = stored_plays.where(F.col("log_date") >= first_record - timedelta(self.wait_days)).drop("song_id")
+            only_now = in_time("loaded") & ~in_time("loaded_before")
+            self.late_matches.load(lookup(waiting, songs, _TITLE, also=only_now).distinct(), partition=own)
+
+        steps = ((match_new_plays, first_play), (match_waiting_plays, first_record))
+        run_together(self.spark, [step for step, has_input in steps if has_input])
 
     def read(self) -> DataFrame:
-        return self.matches.read()
+        plays, late = self.plays.read().drop("batch"), self.late_matches.read().drop("batch")
+        still_unmatched = unseen_rows(plays.where("song_id IS NULL").drop("song_id"), late)
+        return union_all([having(plays, "song_id"), late, still_unmatched])
+
+    @staticmethod
+    def _songs(stored_records: DataFrame, new_records: DataFrame) -> DataFrame:
+        """Each song's earliest delivery: ``loaded`` with the new records, and ``loaded_before`` without them."""
+        songs = union_all([stored_records, new_records]).groupBy(*_TITLE, "song_id")
+        before = F.min(F.when(F.isnotnull("batch"), F.col("load_date")))
+        return measured(songs.agg(F.min("load_date").alias("loaded"), before.alias("loaded_before")))

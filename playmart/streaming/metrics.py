@@ -1,18 +1,23 @@
 """Streaming summaries: plays per hour, listening spells, and the quality of each day's delivery."""
 
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.functions import clock
 from playmart.operators.intervals import merge_spans
-from playmart.operators.joins import union_all, unseen_rows
+from playmart.operators.joins import union_all
+from playmart.operators.repeats import unseen_rows
 from playmart.schemas import Table, inputs
 from playmart.sinks import SettlingFolder, VersionedFolder
 from playmart.star.events import having, plays_of
-from playmart.streaming.job import LATE_AFTER_DAYS, StreamJob, advance, is_late
+from playmart.streaming.job import StreamJob
+from playmart.workspace import cached
+
+LATE_AFTER_DAYS = 2
 
 LATE_PLAYS = replace(inputs.STAGING_EVENTS, name="late_plays")
 HOURLY_PLAYS = Table(
@@ -57,6 +62,16 @@ DELIVERY_CHECKS = Table(
 )
 
 
+class OutOfOrderDelivery(ValueError):
+    """A job that needs its deliveries in date order got an older one, which its final rows might contradict."""
+
+
+def _late_event() -> Column:
+    """The whole event if it was delivered more than ``LATE_AFTER_DAYS`` after its UTC day, and otherwise null."""
+    is_late = F.unix_date("log_date") - clock.slot("ts", clock.DAY) > LATE_AFTER_DAYS
+    return F.when(is_late, F.struct(*LATE_PLAYS.names)).alias("late")
+
+
 class HourlyPlays(StreamJob):
     """Counts plays and exact listeners per event hour and account type; late plays go to a side output.
 
@@ -70,21 +85,18 @@ class HourlyPlays(StreamJob):
         self.late = self._by_batch(LATE_PLAYS)
 
     def select(self, events: DataFrame) -> DataFrame:
-        return plays_of(events, "ts").withColumns({"late": is_late(), "hour": clock.slot("ts", clock.HOUR)})
+        return plays_of(events, "ts").select(clock.slot("ts", clock.HOUR).alias("hour"), "level", "userid", _late_event())
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            [
-                lambda: self._note_listeners(having(batch.where("NOT late"), "userid"), batch_id),
-                lambda: self.late.load(batch.where("late"), partition={"batch": batch_id}),
-            ],
-        )
-        plays = batch.selectExpr("hour", "level", "bigint(NOT late) AS plays", "bigint(late) AS late_plays")
-        listeners = self.listeners.read().where(F.col("batch") == batch_id).withColumn("listeners", F.lit(1))
-        added = union_all([plays, listeners]).withColumn("hour_start", clock.utc_time(F.col("hour") * clock.HOUR))
-        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("plays", "listeners", "late_plays")]
-        self.hours.publish(union_all([self.hours.read(), added]).groupBy("hour_start", "level").agg(*totals), batch_id)
+        with cached(batch):
+            run_together(
+                self.spark,
+                [
+                    lambda: self._note_listeners(having(batch.where("late IS NULL"), "userid"), batch_id),
+                    lambda: self.late.load(having(batch, "late").select("late.*"), partition={"batch": batch_id}),
+                ],
+            )
+            self._add_counts(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -94,6 +106,13 @@ class HourlyPlays(StreamJob):
         earlier = self.listeners.read().where((F.col("batch") < batch_id) & (F.col("hour") >= first_hour))
         self.listeners.load(unseen_rows(plays.select(*COUNTED_LISTENERS.names), earlier), partition={"batch": batch_id})
 
+    def _add_counts(self, batch: DataFrame, batch_id: int) -> None:
+        plays = batch.selectExpr("hour", "level", "bigint(late IS NULL) AS plays", "1 - plays AS late_plays")
+        listeners = self.listeners.read().where(F.col("batch") == batch_id).withColumn("listeners", F.lit(1))
+        added = union_all([plays, listeners]).withColumn("hour_start", clock.utc_time(F.col("hour") * clock.HOUR))
+        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("plays", "listeners", "late_plays")]
+        self.hours.publish(union_all([self.hours.read(), added]).groupBy("hour_start", "level").agg(*totals), batch_id)
+
 
 class ListeningSpells(StreamJob):
     """Groups each user's plays into spells that end after a pause of over ``gap`` milliseconds.
@@ -109,16 +128,17 @@ class ListeningSpells(StreamJob):
         self.late = self._by_batch(LATE_PLAYS)
 
     def select(self, events: DataFrame) -> DataFrame:
-        return plays_of(events, "userid", "ts").withColumn("late", is_late())
+        return plays_of(events, "userid", "ts").select("userid", "ts", "log_date", _late_event())
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            [
-                lambda: self._extend_spells(batch.where("NOT late"), batch_id),
-                lambda: self.late.load(batch.where("late"), partition={"batch": batch_id}),
-            ],
-        )
+        with cached(batch):
+            run_together(
+                self.spark,
+                [
+                    lambda: self._extend_spells(batch.where("late IS NULL"), batch_id),
+                    lambda: self.late.load(having(batch, "late").select("late.*"), partition={"batch": batch_id}),
+                ],
+            )
 
     def read(self) -> DataFrame:
         times = {name: clock.utc_time(name) for name in ("started", "ended")}
@@ -128,13 +148,22 @@ class ListeningSpells(StreamJob):
         if self.spells.version() >= batch_id:
             return
         open_spells = self.spells.read_open()
-        today = F.lit(advance(open_spells, plays, "log_date")).cast("date")
+        today = F.lit(self._latest_delivery(open_spells, plays)).cast("date")
         spans = open_spells.union(plays.selectExpr("userid", "ts", "ts", "1L", "log_date"))
         totals = (F.sum("plays").alias("plays"), F.max("log_date").alias("log_date"))
         spells = merge_spans(spans, "user_id", self.gap, *totals)
         earliest_to_come = (F.unix_date(today) - LATE_AFTER_DAYS).cast("bigint") * clock.DAY
         self.spells.publish(spells.withColumn("settled", F.col("ended") < earliest_to_come - self.gap), batch_id)
 
+    @staticmethod
+    def _latest_delivery(open_spells: DataFrame, plays: DataFrame) -> date | None:
+        """The greatest ``log_date`` so far. That day may go on in the next batch, but all earlier ones are complete."""
+        before = open_spells.agg(F.max("log_date")).scalar()
+        first, last, reached = plays.agg(F.min("log_date"), F.max("log_date")).select("*", before).first()
+        if first and reached and first < reached:
+            raise OutOfOrderDelivery(f"Plays delivered on {first} arrived after those of {reached}.")
+        return last or reached
+
 
 class DeliveryChecks(StreamJob):
     """Checks each ``log_date`` for users, repeated (session, item) keys and account types while it streams in.

@@ -8,10 +8,10 @@ from playmart.schemas import inputs
 from playmart.sources.archive import archived_path, restored_logs
 from playmart.sources.raw_files import watch_lines
 from playmart.sources.tables import read_table, staged_events, staged_songs
-from playmart.star.matching import catalog_of
+from playmart.star.facts import warehouse_index
 from playmart.streaming import loads, metrics
 from playmart.streaming.replay import Feed, replay
-from playmart.workspace import materialize, new_folder
+from playmart.workspace import new_folder
 
 
 def stream_stage_logs(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -25,19 +25,21 @@ def stream_stage_logs(spark: SparkSession, data_dir: str, batches: int = 3) -> D
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact table current from a stream of events, dropping repeated deliveries."""
-    catalog = materialize(catalog_of(staged_songs(spark, data_dir)), "catalog")
-    return replay(loads.Songplays(spark, new_folder(spark, "stream"), catalog), _events(spark, data_dir))
+    index = warehouse_index(staged_songs(spark, data_dir))
+    return replay(loads.Songplays(spark, new_folder(spark, "stream"), index), _events(spark, data_dir))
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the users dimension current from a stream of events, without letting late events undo newer values."""
-    return replay(loads.Users(spark, new_folder(spark, "stream")), _events(spark, data_dir))
+    events = _events(spark, data_dir, "page", "ts", "userid", "firstname", "lastname", "gender", "level")
+    return replay(loads.Users(spark, new_folder(spark, "stream")), events)
 
 
 def stream_late_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streamed plays to a streamed catalogue, letting a play wait up to seven days for its song."""
-    records = Feed(staged_songs(spark, data_dir), "load_date")
-    return replay(loads.LateSongMatch(spark, new_folder(spark, "stream")), _events(spark, data_dir), records)
+    events = _events(spark, data_dir, "page", "ts", "userid", "sessionid", "artist", "song")
+    records = Feed(staged_songs(spark, data_dir).select("song_id", "title", "artist_name", "load_date"), "load_date")
+    return replay(loads.LateSongMatch(spark, new_folder(spark, "stream")), events, records)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +54,10 @@ def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each day's delivery for data, duplicates and valid values while it streams in."""
-    return replay(metrics.DeliveryChecks(spark, new_folder(spark, "stream")), _events(spark, data_dir))
+    events = _events(spark, data_dir, "sessionid", "iteminsession", "userid", "level")
+    return replay(metrics.DeliveryChecks(spark, new_folder(spark, "stream")), events)
 
 
-def _events(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(staged_events(spark, data_dir), "log_date")
+def _events(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
+    """A feed of some columns of the staged events, or of all for a job that sets whole events aside."""
+    return Feed(staged_events(spark, data_dir).select(*(columns or inputs.EVENTS.names), "log_date"), "log_date")

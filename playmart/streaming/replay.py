@@ -1,11 +1,13 @@
 """Feeding stored tables to a streaming job in the order in which they were delivered."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import filesystem
+from playmart.concurrency import run_together
 from playmart.operators.joins import union_all
 from playmart.streaming.job import StreamJob
 from playmart.workspace import new_folder
@@ -17,16 +19,21 @@ class Feed:
     def __init__(self, rows: DataFrame, date_column: str):
         self.rows = rows
         self.delivered_on = F.col(date_column)
-        self.folder = new_folder(rows.sparkSession, "feed")
-        filesystem.make_folder(rows.sparkSession, self.folder)
+        self._folder = new_folder(rows.sparkSession, "feed")
+        filesystem.make_folder(rows.sparkSession, f"{self._folder}/watched")
 
-    def deliver(self, first: date, last: date) -> None:
-        """Put the rows of a range of dates into the folder."""
-        self.rows.where(self.delivered_on.between(first, last)).write.mode("append").parquet(self.folder)
+    def pack(self, first: date, last: date) -> None:
+        """Write the rows of a range of dates where the stream doesn't see them yet."""
+        self.rows.where(self.delivered_on.between(first, last)).write.parquet(f"{self._folder}/packed/{first}")
+
+    def deliver(self, first: date) -> None:
+        """Move a packed range into the watched folder, all files at once."""
+        filesystem.move(self.rows.sparkSession, f"{self._folder}/packed/{first}", f"{self._folder}/watched/{first}")
 
     def stream(self) -> DataFrame:
-        """The folder as a stream."""
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(self.folder)
+        """The watched folder as a stream."""
+        reader = self.rows.sparkSession.readStream.schema(self.rows.schema)
+        return reader.parquet(f"{self._folder}/watched", recursiveFileLookup=True)
 
 
 def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
@@ -34,13 +41,20 @@ def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
 
     The job is started for each span and stops after it, so all but the first resume from its checkpoint.
     """
+    spans = _spans(feeds, deliveries)
+    run_together(job.spark, [partial(feed.pack, *span) for span in spans for feed in feeds])
+    for first, _ in spans:
+        for feed in feeds:
+            feed.deliver(first)
+        job.start(*(feed.stream() for feed in feeds)).awaitTermination()
+    return job.read()
+
+
+def _spans(feeds: tuple[Feed, ...], count: int) -> list[tuple[date, date]]:
     dates = union_all(feed.rows.select(feed.delivered_on.alias("day")) for feed in feeds)
     first, last = dates.agg(F.min("day"), F.max("day")).first()
-    if first is not None:
-        span = timedelta((last - first).days // deliveries + 1)
-        while first <= last:
-            for feed in feeds:
-                feed.deliver(first, first + span - timedelta(1))
-            job.start(*(feed.stream() for feed in feeds)).awaitTermination()
-            first += span
-    return job.read()
+    if first is None:
+        return []
+    days = (last - first).days // count + 1
+    starts = [first + timedelta(offset) for offset in range(0, (last - first).days + 1, days)]
+    return [(start, start + timedelta(days - 1)) for start in starts]
