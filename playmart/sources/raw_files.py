@@ -4,6 +4,7 @@ They are read as text and parsed afterwards by ``playmart.staging.records``. Spa
 drop blank lines, turn an array into several rows and refuse quoted numbers.
 """
 
+import re
 from collections.abc import Callable
 from datetime import date
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart import filesystem
 
-# A path or glob, or a rule that gives one for the date or time of a run.
+# A path or glob, in which {run:FORMAT} stands for the date or time of a run; or a function from that to a path.
 Source = str | Callable[[date], str]
 
 _LINE_COLUMNS = ("_metadata.file_path AS file_path", "value AS line")
@@ -20,12 +21,12 @@ _LINE_COLUMNS = ("_metadata.file_path AS file_path", "value AS line")
 
 def resolve(source: Source, run: date) -> str:
     """The path or glob that a run reads."""
-    return source(run) if callable(source) else source
+    return source(run) if callable(source) else re.sub(r"\{run:([^{}]+)\}", lambda part: run.strftime(part[1]), source)
 
 
-def daily_logs(log_folder: str) -> Callable[[date], str]:
-    """The rule for logs that are filed as ``YYYY/MM/YYYY-MM-DD-events...``."""
-    return lambda day: f"{log_folder}/{day:%Y/%m/%Y-%m-%d}-events*"
+def daily_logs(log_folder: str) -> Source:
+    """The source for logs that are filed as ``YYYY/MM/YYYY-MM-DD-events...``."""
+    return log_folder + "/{run:%Y/%m/%Y-%m-%d}-events*"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from playmart.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.datasets import awkward_tables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +31,18 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    return write_folder(spark, tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return write_folder(spark, tmp_path_factory.mktemp("empty"), {})
