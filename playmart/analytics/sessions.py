@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.operators.ranking import top_rows
-from playmart.operators.sequence import with_next
+from playmart.operators.sequence import distinct_with_next
 from playmart.star.events import IS_PLAY, delivered_once, having, plays_of
 
 
@@ -34,8 +34,7 @@ def summaries(events: DataFrame) -> DataFrame:
 def play_sequence(events: DataFrame) -> DataFrame:
     """The distinct (sessionid, ts, artist, song), each with the ``next`` play of its session."""
     order = ["ts", "artist", "song"]
-    plays = plays_of(events, "sessionid", *order).select("sessionid", *order).distinct()
-    return with_next(plays, ["sessionid"], order, clock.slot("ts", clock.HOUR))
+    return distinct_with_next(plays_of(events, "sessionid", *order), "sessionid", order, clock.slot("ts", clock.HOUR))
 
 
 def skip_rates(events: DataFrame, within: int = 30 * clock.SECOND) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
+from playmart.operators.joins import lookup, measured
 from playmart.operators.ranking import greatest_row
 from playmart.operators.sequence import with_next, with_position, with_previous
 from playmart.schemas import Table, hourly, warehouse
@@ -52,21 +53,34 @@ def merge_songs(target: VersionedFolder, delivery: DataFrame) -> None:
 
 def level_history(events: DataFrame) -> DataFrame:
     """Each user's unbroken free and paid periods, numbered by ``version``; ``valid_to`` is excluded."""
-    # 'paid' sorts after 'free', so it wins where both are logged at once.
-    levels = (
-        having(events, "userid", "ts")
-        .where("level IN ('free', 'paid')")
-        .groupBy(F.col("userid").alias("user_id"), "ts")
-        .agg(F.max("level").alias("level"))
-    )
-    user, hour = ["user_id"], clock.slot("ts", clock.HOUR)
-    changes = with_previous(levels, user, ["ts", "level"], hour).where("NOT previous.level <=> level")
+    marks, user, hour = _level_marks(events), ["user_id"], clock.slot("ts", clock.HOUR)
+    changes = with_previous(marks, user, ["ts", "is_paid"], hour).where("NOT previous.is_paid <=> is_paid")
     changes = materialize(changes.drop("previous"), "level_changes")
     return with_next(with_position(changes, user, ["ts"], hour), user, ["ts"], hour).select(
         "user_id",
         F.col("position").cast("int").alias("version"),
-        "level",
+        F.expr("IF(is_paid, 'paid', 'free') AS level"),
         clock.utc_time("ts").alias("valid_from"),
         clock.utc_time("next.ts").alias("valid_to"),
         F.isnull("next").alias("is_current"),
     )
+
+
+def _level_marks(events: DataFrame) -> DataFrame:
+    """(user_id, ts, is_paid) at every moment at which a user's level may change; paid wins a tie.
+
+    That is the first event of a day with one level, and every event of the rare days with both.
+    """
+    seen = (
+        having(events, "userid", "ts")
+        .where("level IN ('free', 'paid')")
+        .selectExpr("userid AS user_id", "ts", "level = 'paid' AS is_paid")
+        .withColumn("day", clock.slot("ts", clock.DAY))
+    )
+    days = seen.groupBy("user_id", "day").agg(F.expr("min(is_paid) < max(is_paid) AS has_both"))
+    return (
+        lookup(seen, measured(days.where("has_both")), ["user_id", "day"], "left")
+        .groupBy("user_id", "day", F.expr("IF(has_both, ts, NULL) AS moment"))
+        .agg(F.min("ts").alias("ts"), F.max("is_paid").alias("is_paid"))
+        .drop("day", "moment")
+    )

@@ -29,9 +29,9 @@ _FILTER_WORDS = 2**20
 
 
 def by_day(table: Table) -> Table:
-    """A fact table in monthly folders whose files are grouped by day, so that an append reads only its days."""
+    """A fact table in monthly folders whose files are sorted by time, so that an append reads only its days."""
     dated = table.with_columns(start_date="date").partitioned(start_month="date")
-    return replace(dated, range_by=None, cluster_by=("start_date",), sort_by=("start_time",))
+    return replace(dated, range_by=None, sort_by=("start_time",))
 
 
 APPENDED_SONGPLAYS = by_day(hourly.SONGPLAYS)
@@ -55,10 +55,13 @@ def unstored_rows(target: StoredTable, plays: DataFrame, fact: DataFrame, sessio
     A few late plays reach back over weeks of stored rows. Those days have to be read, but only the rows that may
     share a play's ``session`` and second are shuffled.
     """
-    keys = with_day_columns(plays.select(clock.utc_second("ts").alias("start_time"), F.col("sessionid").alias(session)))
-    days = [row[0] for row in keys.select("start_date").where("start_date IS NOT NULL").distinct().collect()]
+    stored = target.read()
+    if stored.isEmpty():
+        return with_day_columns(fact.distinct())
+    keys = with_day_columns(plays.select(clock.utc_second("ts"), "sessionid").toDF("start_time", session))
+    days = keys.agg(F.collect_set("start_date")).first()[0]
     months = {day.replace(day=1) for day in days}
-    stored = target.read().where(F.col("start_month").isin(months) & F.col("start_date").isin(days))
+    stored = stored.where(F.col("start_month").isin(months) & F.col("start_date").isin(days))
     if not stored.isEmpty():
         stored = possibly_among(stored, keys, "start_date", [session, "start_time"], _FILTER_WORDS // len(days) + 1)
     return with_day_columns(unseen_rows(fact, stored))

@@ -10,6 +10,7 @@ SELECT *, 'unchanged' AS outcome FROM stored ANTI JOIN latest_plays USING (useri
 UNION ALL
 SELECT p.userid, p.firstname, p.lastname, p.gender, p.level,
        CASE WHEN s.userid IS NULL THEN 'inserted'
-            WHEN [p.firstname, p.lastname, p.gender, p.level] IS DISTINCT FROM [s.first_name, s.last_name, s.gender, s.level]
+            WHEN [p.firstname, p.lastname, p.gender, p.level]
+                 IS DISTINCT FROM [s.first_name, s.last_name, s.gender, s.level]
             THEN 'updated' ELSE 'unchanged' END
 FROM latest_plays p LEFT JOIN stored s ON s.userid = p.userid

@@ -44,6 +44,8 @@ def recommend(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     wanted = count_off(tastes.withColumn("pull", pull), F.col("played") + count, "place")
 
     offers = lookup(wanted, entries, ["chart", "place"]).selectExpr("user_id", *_SONG, "pull * listeners AS weight")
+    # A song can be on offer from two charts; the weight from its own community's is the full one.
+    offers = offers.groupBy("user_id", *_SONG).agg(F.max("weight").alias("weight"))
     new = offers.join(heard, ["user_id", *_SONG], "left_anti")
     users = heard.groupBy("user_id").agg((F.count("*") + SMOOTHING_SONGS).alias("total"))
     best = top_rows(new, ["user_id"], [F.desc("weight"), *_SONG], count)
@@ -55,4 +57,5 @@ def _chart_entries(charted: DataFrame) -> DataFrame:
     songs = charted.groupBy("chart", *_SONG).agg(F.count("*").alias("listeners"))
     # A hash orders the many songs with equally few listeners, so that no task has to sort them all.
     tier = F.expr(f"struct(-listeners, pmod(xxhash64(artist, song), {_TIE_GROUPS}))")
-    return with_position(songs, ["chart"], _SONG, tier).selectExpr("chart", "position - 1 AS place", *_SONG, "listeners")
+    placed = with_position(songs, ["chart"], _SONG, tier)
+    return placed.selectExpr("chart", "position - 1 AS place", *_SONG, "listeners")

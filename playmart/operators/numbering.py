@@ -22,8 +22,9 @@ def number_rows(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
     counts = dict(stored.groupBy("_file").count().collect())
     # Files are called part-<partition number>-...
     files = sorted(counts, key=lambda file: (int(file.split("-")[1]), len(file), file))
-    offsets = zip(files, accumulate((counts[file] for file in files), initial=start))
-    numbered = stored.join(F.broadcast(literal_rows(rows.sparkSession, offsets, "_file string, _offset bigint")), "_file")
+    firsts = zip(files, accumulate((counts[file] for file in files), initial=start))
+    offsets = literal_rows(rows.sparkSession, firsts, "_file string, _offset bigint")
+    numbered = stored.join(F.broadcast(offsets), "_file")
     return numbered.select((F.col("_offset") + F.col("_position")).alias(name), *rows.columns)
 
 

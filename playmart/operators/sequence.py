@@ -12,6 +12,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.hot_keys import split_hot
+from playmart.operators.joins import union_all
+
+
+def distinct_with_next(rows: DataFrame, key: str, order: Sequence[str], stretch: Column) -> DataFrame:
+    """The distinct (key, order columns) of ``rows``, each with ``next`` as in ``with_next``.
+
+    Only hot keys are cut into stretches. For all others, one shuffle and sort both orders the rows and drops repeats.
+    """
+    ordinary, hot = split_hot(rows.select(key, *order), key)
+    value, parts = F.struct(*order), []
+    if ordinary is not None:
+        followed = ordinary.withColumn("next", F.lead(value).over(Window.partitionBy(key).orderBy(*order)))
+        parts.append(followed.where(~value.eqNullSafe(F.col("next"))))
+    if hot is not None:
+        parts.append(with_next(hot.distinct(), [key], order, stretch))
+    return union_all(parts)
+
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column) -> DataFrame:
     """Add ``next``: the ``order`` columns of the group's following row as a struct, null on the last."""

@@ -11,16 +11,18 @@ from playmart import filesystem
 from playmart.concurrency import run_together
 from playmart.functions import clock
 from playmart.schemas import inputs
-from playmart.sinks import Folder, LoadMode
+from playmart.sinks import LoadMode
 from playmart.sources.raw_files import Source, read_lines, resolve
-from playmart.staging.load import stage
+from playmart.staging.load import StagingFolder
 from playmart.staging.records import RecordFormat
 from playmart.star.events import IS_PLAY
 
 log = logging.getLogger(__name__)
 
-STAGING_EVENTS = inputs.EVENTS.partitioned(run_date="date")
-EVENT_REJECTS = inputs.EVENTS.rejects().partitioned(run_date="date")
+
+def daily_staging(spark: SparkSession, output: str) -> StagingFolder:
+    """The events and rejects under ``output``, in one folder per ``run_date``."""
+    return StagingFolder(spark, output, RecordFormat.any_case(inputs.EVENTS), run_date="date")
 
 
 def stage_date(spark: SparkSession, logs: Source, output: str, run_date: date) -> bool:
@@ -29,9 +31,7 @@ def stage_date(spark: SparkSession, logs: Source, output: str, run_date: date) -
     if not filesystem.exists(spark, path):
         log.warning("No log files for %s at %s.", run_date, path)
         return False
-    target, rejects = Folder(spark, output, STAGING_EVENTS), Folder(spark, output, EVENT_REJECTS)
-    layout = RecordFormat.any_case(inputs.EVENTS)
-    stage(read_lines(spark, path), layout, target, rejects, LoadMode.RELOAD, {"run_date": run_date})
+    daily_staging(spark, output).load(read_lines(spark, path), LoadMode.RELOAD, {"run_date": run_date})
     return True
 
 
@@ -50,8 +50,8 @@ def backfill(spark: SparkSession, logs: Source, output: str, first: date, last:
 def staged_by_date(spark: SparkSession, output: str) -> DataFrame:
     """What each run date has staged, by the day on which the events happened."""
     return (
-        Folder(spark, output, STAGING_EVENTS)
-        .read()
+        daily_staging(spark, output)
+        .staged()
         .groupBy("run_date", clock.utc_date("ts").alias("event_date"))
         .agg(
             F.expr("count(*) AS events"),

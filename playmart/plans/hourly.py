@@ -16,8 +16,8 @@ from playmart.quality.checks import dimension_suite, run_suite
 from playmart.schemas import Table, hourly
 from playmart.schemas.hourly import ARTISTS, SONGS, STAGING_SONGS, TIME, USERS
 from playmart.sinks import Database, LoadMode
-from playmart.sources.raw_files import Source, read_lines, resolve
-from playmart.staging.load import stage
+from playmart.sources.raw_files import Source, read_lines, read_small_files, resolve
+from playmart.staging.load import stage_into_tables
 from playmart.staging.records import RecordFormat
 from playmart.star import dimensions
 from playmart.star.events import plays_of
@@ -79,14 +79,16 @@ class HourlyRun:
 
     def stage_events(self) -> None:
         """Add this run's log files to the staged events."""
+        lines = read_lines(self.database.spark, resolve(self.logs, self.run_time))
         layout = RecordFormat.any_case(hourly.STAGING_EVENTS)
         target, rejects = self.database[STAGING_EVENTS], self.database[EVENT_REJECTS]
-        stage(self._lines(self.logs), layout, target, rejects, LoadMode.RELOAD, {"run_id": self.run_id})
+        stage_into_tables(lines, layout, target, rejects, LoadMode.RELOAD, {"run_id": self.run_id})
 
     def stage_songs(self) -> None:
         """Replace the staged catalogue. Appending it on every run would multiply the matches."""
+        lines = read_small_files(self.database.spark, resolve(self.songs, self.run_time))
         target, rejects = self.database[STAGING_SONGS], self.database[STAGING_SONGS.rejects()]
-        stage(self._lines(self.songs), RecordFormat.any_case(STAGING_SONGS), target, rejects, LoadMode.RELOAD)
+        stage_into_tables(lines, RecordFormat.any_case(STAGING_SONGS), target, rejects, LoadMode.RELOAD)
 
     def append_songplays(self) -> None:
         """Add this run's plays to the fact, and quarantine those that lack a time, user or session."""
@@ -121,8 +123,5 @@ class HourlyRun:
         suite = dimension_suite({table.name: (self.database[table].read(), table.names[0]) for table in DIMENSIONS})
         run_suite(self.database.spark, suite, strict=True)
 
-    def _lines(self, source: Source) -> DataFrame:
-        return read_lines(self.database.spark, resolve(source, self.run_time))
-
     def _reload(self, table: Table, rows: DataFrame) -> None:
         self.database[table].load(rows, LoadMode.RELOAD, columns=table.names)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from playmart.concurrency import run_together
+from playmart.operators.screening import Screened
 from playmart.schemas import Table, inputs, lake
 from playmart.sinks import Folder
 from playmart.sources.raw_files import read_json_at_depth, read_lines
@@ -13,7 +14,7 @@ from playmart.staging.records import RecordFormat, parse_records, split_records
 from playmart.star import dimensions
 from playmart.star.events import plays_of
 from playmart.star.facts import lake_index, lake_songplays
-from playmart.workspace import cached
+from playmart.workspace import materialize
 
 SONG_FOLDER_DEPTH = 3
 PREVIEW_ROWS = 20
@@ -36,33 +37,25 @@ def run_lake_job(spark: SparkSession, log_folder: str, song_folder: str, output:
     Logs are read at any depth, songs from ``song_folder/*/*/*/*.json``. Texts that aren't one JSON object go
     to two reject folders beside the tables. Each input is parsed once for all its outputs.
     """
-    log_lines = read_lines(spark, log_folder)
-    song_lines = read_json_at_depth(spark, song_folder, SONG_FOLDER_DEPTH)
-    parsed_events = parse_records(log_lines, RecordFormat.by_name(inputs.EVENTS, inputs.EVENT_FIELDS))
-    parsed_songs = parse_records(song_lines, RecordFormat.by_name(inputs.SONG_RECORDS))
 
     def write(table: Table, rows: DataFrame) -> None:
         Folder(spark, output, table).load(rows)
 
-    with cached(parsed_events.drop(*_UNUSED_EVENT_FIELDS)) as log, cached(parsed_songs) as catalog:
-        events, unreadable_events = split_records(log)
-        records, unreadable_songs = split_records(catalog)
-        index, _, _ = run_together(
-            spark,
-            [
-                lambda: lake_index(records),
-                lambda: write(inputs.SONG_RECORDS.rejects(), unreadable_songs),
-                lambda: write(inputs.EVENTS.rejects(), unreadable_events),
-            ],
-        )
-        star = (
-            (lake.SONGPLAYS, lake_songplays(plays_of(events), index)),
-            (lake.SONGS, records),
-            (lake.ARTISTS, dimensions.artists(records)),
-            (lake.USERS, dimensions.users(events)),
-            (lake.TIME, dimensions.lake_time(events)),
-        )
-        run_together(spark, [partial(write, table, rows) for table, rows in star])
+    (events, unreadable_events), (records, unreadable_songs) = run_together(
+        spark, [lambda: _parse_logs(spark, log_folder), lambda: _parse_songs(spark, song_folder)]
+    )
+    run_together(
+        spark,
+        [
+            lambda: write(lake.SONGPLAYS, lake_songplays(plays_of(events), lake_index(records))),
+            lambda: write(lake.SONGS, records),
+            lambda: write(lake.ARTISTS, dimensions.artists(records)),
+            lambda: write(lake.USERS, dimensions.users(events)),
+            lambda: write(lake.TIME, dimensions.lake_time(events)),
+            lambda: write(inputs.EVENTS.rejects(), unreadable_events),
+            lambda: write(inputs.SONG_RECORDS.rejects(), unreadable_songs),
+        ],
+    )
 
 
 def inspect_lake(spark: SparkSession, output: str) -> list[TableProfile]:
@@ -80,3 +73,13 @@ def inspect_lake(spark: SparkSession, output: str) -> list[TableProfile]:
         return TableProfile(folder.table.name, rows.count(), rows.take(PREVIEW_ROWS))
 
     return run_together(spark, [partial(profile, folder) for folder in folders])
+
+
+def _parse_logs(spark: SparkSession, folder: str) -> Screened:
+    parsed = parse_records(read_lines(spark, folder), RecordFormat.by_name(inputs.EVENTS, inputs.EVENT_FIELDS))
+    return split_records(materialize(parsed.drop(*_UNUSED_EVENT_FIELDS), "events"))
+
+
+def _parse_songs(spark: SparkSession, folder: str) -> Screened:
+    lines = read_json_at_depth(spark, folder, SONG_FOLDER_DEPTH)
+    return split_records(materialize(parse_records(lines, RecordFormat.by_name(inputs.SONG_RECORDS)), "records"))

@@ -111,4 +111,5 @@ def _built_lake(spark: SparkSession, data_dir: str) -> str:
 
 
 def _row_counts(database: Database, tables: Sequence[Table]) -> DataFrame:
-    return labelled("table_name", {table.name: database[table].read().selectExpr("count(*) AS row_count") for table in tables})
+    counts = {table.name: database[table].read().selectExpr("count(*) AS row_count") for table in tables}
+    return labelled("table_name", counts)

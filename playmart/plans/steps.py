@@ -42,8 +42,8 @@ class StepLog:
         self.spark = database.spark
         self.run_id = run_id
         self.retries = retries
+        database.create([JOB_STEPS])
         self._table = database[JOB_STEPS]
-        self._table.create()
         # Spark's appends to one table must not overlap.
         self._appending = threading.Lock()
         recorded = self._table.read().where((F.col("run_id") == run_id) & (F.col("status") == FINISHED))

@@ -10,8 +10,8 @@ from playmart.operators.ranking import greatest_row
 from playmart.operators.screening import breaks_any, declared_rules, not_null, screen
 from playmart.schemas.warehouse import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TABLES, TIME, USERS
 from playmart.sinks import Database, LoadMode
-from playmart.sources.raw_files import read_lines
-from playmart.staging.load import stage
+from playmart.sources.raw_files import read_lines, read_small_files
+from playmart.staging.load import stage_into_tables
 from playmart.staging.records import RecordFormat
 from playmart.star import dimensions
 from playmart.star.events import plays_of
@@ -41,14 +41,14 @@ def run_warehouse_job(
     database = Database(spark, database_name)
     database.reset(TABLES + QUARANTINES)
 
-    def stage_files(folder: str, layout: RecordFormat) -> None:
-        stage(read_lines(spark, folder), layout, database[layout.table], database[layout.table.rejects()])
+    def stage(lines: DataFrame, layout: RecordFormat) -> None:
+        stage_into_tables(lines, layout, database[layout.table], database[layout.table.rejects()])
 
     run_together(
         spark,
         [
-            lambda: stage_files(log_folder, RecordFormat.by_paths(STAGING_EVENTS, path_list)),
-            lambda: stage_files(song_folder, _SONG_FORMAT),
+            lambda: stage(read_lines(spark, log_folder), RecordFormat.by_paths(STAGING_EVENTS, path_list)),
+            lambda: stage(read_small_files(spark, song_folder), _SONG_FORMAT),
         ],
     )
 

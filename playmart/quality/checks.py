@@ -113,7 +113,9 @@ def run_checks(spark: SparkSession, checks: Sequence[Check]) -> list[Outcome]:
     return run_together(spark, [partial(run_check, spark, check) for check in checks])
 
 
-def run_suite(spark: SparkSession, suite: Mapping[str, Sequence[Check]], strict: bool = False) -> dict[str, list[Outcome]]:
+def run_suite(
+    spark: SparkSession, suite: Mapping[str, Sequence[Check]], strict: bool = False
+) -> dict[str, list[Outcome]]:
     """Run each table's checks in order, skipping the rest of them after a failure. Tables run side by side.
 
     Raises:

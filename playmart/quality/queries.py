@@ -11,7 +11,7 @@ from playmart.quality.checks import Check, as_text, single_value
 from playmart.schemas import inputs
 from playmart.sinks import Folder
 from playmart.sources.tables import literal_rows, read_table, staged_events, staged_songs
-from playmart.star.events import plays_of
+from playmart.star.events import having, plays_of
 from playmart.star.facts import WAREHOUSE_PLAY_NEEDS
 from playmart.workspace import new_folder
 
@@ -40,13 +40,14 @@ def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> D
         for table, outcomes in checks.run_suite(spark, suite, strict).items()
         for number, outcome in enumerate(outcomes, start=1)
     ]
-    return literal_rows(spark, report, "table_name string, check_no int, check_name string, observed bigint, status string")
+    columns = "table_name string, check_no int, check_name string, observed bigint, status string"
+    return literal_rows(spark, report, columns)
 
 
 def check_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run four business rules, each given as a query, a transform of its result and the expected value."""
     events, records = staged_events(spark, data_dir), staged_songs(spark, data_dir)
-    sessions = events.where("sessionid IS NOT NULL").groupBy("sessionid").agg(F.expr("min(userid) < max(userid) AS shared"))
+    sessions = having(events, "sessionid").groupBy("sessionid").agg(F.expr("min(userid) < max(userid) AS shared"))
     rules = [
         Check("plays_have_user", plays_of(events).selectExpr("count_if(userid IS NULL)"), 0, single_value),
         Check("one_user_per_session", sessions.selectExpr("count_if(shared)"), 0, single_value),
@@ -63,7 +64,8 @@ def check_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for outcome in checks.run_checks(spark, rules)
     ]
-    return literal_rows(spark, report, "check_name string, observed string, expected string, passed boolean, message string")
+    columns = "check_name string, observed string, expected string, passed boolean, message string"
+    return literal_rows(spark, report, columns)
 
 
 def check_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,10 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ((inputs.PRIOR_SONGPLAYS, "songplayid"), (inputs.PRIOR_USERS, "userid"), (inputs.STAGING_SONGS, "song_id"))
     return reports.labelled(
         "table_name",
-        {table.name: reports.duplicate_keys(read_table(spark, data_dir, table).drop("load_date"), key) for table, key in keys},
+        {
+            table.name: reports.duplicate_keys(read_table(spark, data_dir, table).drop("load_date"), key)
+            for table, key in keys
+        },
     )
 
 

@@ -39,16 +39,14 @@ def duplicate_keys(table: DataFrame, key: str) -> DataFrame:
 
 
 def value_sets(table: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each found or allowed value of some text columns as expected, missing or unexpected, with the column's verdict."""
+    """Each found or allowed value of text columns as expected, missing or unexpected, with its column's verdict."""
     found = table.unpivot([], list(allowed), "column_name", "value").withColumn("is_row", F.lit(True))
     listed = [(column, value, False) for column, values in allowed.items() for value in values]
+    status = F.when(F.every("is_row"), "unexpected").when(F.some("is_row"), "expected").otherwise("missing")
     values = (
         found.union(literal_rows(table.sparkSession, listed, "column_name string, value string, is_row boolean"))
         .groupBy("column_name", "value")
-        .agg(
-            F.expr("count_if(is_row) AS row_count"),
-            F.expr("CASE WHEN every(is_row) THEN 'unexpected' WHEN any(is_row) THEN 'expected' ELSE 'missing' END AS status"),
-        )
+        .agg(F.count_if("is_row").alias("row_count"), status.alias("status"))
     )
     values = materialize(values, "value_counts")
     one_row_per_column = values.groupBy("column_name").agg(F.expr("every(status = 'expected') AS check_passed"))
@@ -60,7 +58,11 @@ def dangling_keys(fact: DataFrame, column: str, dimension: DataFrame, key: str)
     used = (
         having(fact, column)
         .groupBy(F.col(column).alias("key_value"))
-        .agg(F.count("*").alias("fact_rows"), F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.min("start_time").alias("first_seen"),
+            F.max("start_time").alias("last_seen"),
+        )
     )
     known = dimension.select(F.col(key).alias("key_value")).distinct()
     return used.join(known, "key_value", "left_anti").withColumn("key_value", F.col("key_value").cast("string"))
@@ -87,8 +89,9 @@ def violation_counts(rejected: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def conflicts(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The attributes in which the rows of a key disagree, null being a value, and how large the majority is."""
     variants = having(rows, key).groupBy(key, *attributes).agg(F.count("*").alias("copies"))
+    as_text = [f"string({name}) AS {name}" for name in attributes]
     return (
-        variants.selectExpr(f"string({key}) AS key_value", "copies", *(f"string({name}) AS {name}" for name in attributes))
+        variants.selectExpr(f"string({key}) AS key_value", "copies", *as_text)
         .unpivot(["key_value", "copies"], list(attributes), "attribute", "value")
         .groupBy("key_value", "attribute", "value")
         .agg(F.sum("copies").alias("copies"))

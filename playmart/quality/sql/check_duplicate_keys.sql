@@ -1,4 +1,5 @@
-SELECT 'prior_songplays' AS table_name, songplayid AS key_value, count(*) AS row_count, count(DISTINCT t) AS distinct_rows
+SELECT 'prior_songplays' AS table_name, songplayid AS key_value, count(*) AS row_count,
+       count(DISTINCT t) AS distinct_rows
 FROM prior_songplays t GROUP BY songplayid HAVING count(songplayid) > 1
 UNION ALL
 SELECT 'prior_users', userid::VARCHAR, count(*), count(DISTINCT t)

@@ -12,7 +12,8 @@ WITH cells(dimension, key_value, attribute, value) AS (
     FROM staging_events
     WHERE page = 'NextSong' AND userid IS NOT NULL
 )
-SELECT dimension, key_value, attribute, count(*) AS distinct_values, sum(n)::BIGINT AS source_rows, max(n) AS majority_rows
+SELECT dimension, key_value, attribute, count(*) AS distinct_values, sum(n)::BIGINT AS source_rows,
+       max(n) AS majority_rows
 FROM (SELECT *, count(*) AS n FROM cells GROUP BY ALL)
 GROUP BY ALL
 HAVING count(*) > 1

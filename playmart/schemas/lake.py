@@ -6,7 +6,9 @@ from playmart.schemas.table import Table
 SONGS = Table("songs", warehouse.SONGS.columns, partition_by=("year", "artist_id"), many_folders=True)
 ARTISTS = Table("artists", warehouse.ARTISTS.columns)
 USERS = Table("users", warehouse.USERS.columns)
-TIME = Table("time", {**warehouse.TIME.columns, "start_time": "string"}, partition_by=("year", "month"))
+TIME = Table(
+    "time", {**warehouse.TIME.columns, "start_time": "string"}, partition_by=("year", "month"), cluster_by=("week",)
+)
 SONGPLAYS = Table(
     "songplays",
     {

@@ -12,14 +12,16 @@ ROWS_PER_WRITER = 5_000_000
 
 
 def arrange(rows: DataFrame, table: Table, first_id: int = 0) -> DataFrame:
-    """Shuffle and sort ``rows`` for the layout of ``table``; a table without one costs no shuffle."""
-    together = table.partition_by + table.cluster_by
+    """Shuffle and sort ``rows`` for the layout of ``table``.
+
+    A few subfolders, such as months, cost no shuffle: the log arrives by day, so each task has rows for few of them.
+    """
     if table.range_by:
         rows = split_by_range(rows, table.range_by)
     elif table.many_folders:
-        rows = spread_folders(rows, together)
-    elif together:
-        rows = rows.hint("rebalance", *together)
+        rows = spread_folders(rows, table.partition_by)
+    elif table.cluster_by:
+        rows = rows.hint("rebalance", *table.partition_by, *table.cluster_by)
     if table.unique_id:
         # Drawn after the last shuffle: before it, a recomputed map task could give one number to two rows.
         rows = rows.withColumn(table.unique_id, F.monotonically_increasing_id() + first_id)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
+from playmart.concurrency import task_count
 
 # A path or glob, in which {run:FORMAT} stands for the date or time of a run; or a function from that to a path.
 Source = str | Callable[[date], str]
@@ -34,15 +35,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
 
 
+def read_small_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, for files of a record or so. Spark alone would start a task for every 32 of them."""
+    return read_lines(spark, path).coalesce(task_count(spark))
+
+
 def read_json_at_depth(spark: SparkSession, folder: str, depth: int) -> DataFrame:
-    """The lines of the ``.json`` files that lie exactly ``depth`` folders below ``folder``.
+    """The lines of the small ``.json`` files that lie exactly ``depth`` folders below ``folder``.
 
     This selects what the glob ``*/*/.../*.json`` does. But a glob is expanded by one thread, whereas the
     recursive listing is spread over the cluster, and the filter on the path prunes whole files.
     """
     segments = len(filesystem.qualified(spark, folder).split("/")) + depth + 1
-    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.selectExpr(*_LINE_COLUMNS).where(F.size(F.split("file_path", "/")) == segments)
+    wanted = F.col("file_path").endswith(".json") & (F.size(F.split("file_path", "/")) == segments)
+    return read_small_files(spark, folder).where(wanted)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

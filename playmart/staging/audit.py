@@ -10,11 +10,19 @@ from playmart.operators.joins import union_all
 from playmart.operators.repeats import fingerprint
 from playmart.operators.sequence import with_previous
 from playmart.schemas import inputs
-from playmart.staging.records import NOT_AN_OBJECT, RecordFormat, converted, field_texts, with_fields
+from playmart.staging.records import NOT_AN_OBJECT, RecordFormat, converted, field_texts, with_object
 from playmart.workspace import materialize
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_ITEMS_PER_STRETCH = 65_536
+# The kinds of JSON value, told by the first character of their text once strings are marked with an s.
+_KINDS = {
+    "strings": "initial = 's'",
+    "numbers": "initial NOT IN ('s', 't', 'f', '{', '[')",
+    "booleans": "initial IN ('t', 'f')",
+    "nested": "initial IN ('{', '[')",
+    "nulls": "initial IS NULL",
+}
+_ITEMS_PER_STRETCH = 2**18
 
 
 def load_errors(lines: DataFrame, layout: RecordFormat, max_text_bytes: int = 256) -> DataFrame:
@@ -44,20 +52,20 @@ def field_inventory(sources: Mapping[str, DataFrame]) -> DataFrame:
         lines.select(F.lit(source).alias("source"), F.regexp_replace("line", _JSON_STRING, '"s$1"').alias("line"))
         for source, lines in sources.items()
     )
+    # Objects come in few shapes, so those are counted first and only then taken apart.
+    shapes = with_object(tagged).groupBy(
+        "source",
+        F.expr("reverse(map_keys(object)) AS names"),
+        F.expr("reverse(transform(map_values(object), text -> left(text, 1))) AS initials"),
+    )
     # A null field stands for the object itself, so the same pass counts the objects.
     occurrences = (
-        with_fields(tagged)
-        .selectExpr("source", "names", "`values`", "explode(array_append(array_distinct(names), NULL)) AS field")
-        .selectExpr("source", "field", "left(get(`values`, int(array_position(names, field)) - 1), 1) AS initial")
-    )
-    counts = occurrences.groupBy("source", "field").agg(
-        F.expr("count(*) AS present"),
-        F.expr("count_if(initial = 's') AS strings"),
-        F.expr("count_if(initial NOT IN ('s', 't', 'f', '{', '[')) AS numbers"),
-        F.expr("count_if(initial IN ('t', 'f')) AS booleans"),
-        F.expr("count_if(initial IN ('{', '[')) AS nested"),
-        F.expr("count_if(initial IS NULL) AS nulls"),
+        shapes.count()
+        .withColumn("field", F.expr("explode(array_append(array_distinct(names), NULL))"))
+        .withColumn("initial", F.expr("get(initials, int(array_position(names, field)) - 1)"))
     )
+    by_kind = [F.expr(f"sum(IF({test}, count, 0)) AS {kind}") for kind, test in _KINDS.items()]
+    counts = occurrences.groupBy("source", "field").agg(F.sum("count").alias("present"), *by_kind)
     counts = materialize(counts, "field_counts")
     one_row_per_source = counts.where("field IS NULL").selectExpr("source", "present AS objects")
     return (
@@ -90,15 +98,22 @@ def delivery_report(events: DataFrame) -> DataFrame:
 
 
 def item_gaps(events: DataFrame) -> DataFrame:
-    """The runs of item numbers that a session lacks between 0 and its greatest: events lost before staging."""
-    items = (
+    """The runs of item numbers that a session lacks between 0 and its greatest: events lost before staging.
+
+    Item numbers are packed into 64-bit words before the shuffle, so most sessions cross it as one row.
+    """
+    words = (
         events.where("sessionid IS NOT NULL AND iteminsession >= 0")
-        .selectExpr("sessionid AS session_id", "iteminsession AS item")
-        .distinct()
+        .groupBy(F.col("sessionid").alias("session_id"), F.expr("iteminsession - iteminsession % 64 AS base"))
+        .agg(F.expr("bit_or(shiftleft(1L, iteminsession % 64)) AS bits"), F.max("iteminsession").alias("top"))
     )
+    held = "filter(sequence(base, top), item -> getbit(bits, item - base) = 1)"
+    before = "coalesce(get(items, place - 1), previous.top, -1)"
     return (
-        with_previous(items, ["session_id"], ["item"], F.expr(f"item div {_ITEMS_PER_STRETCH}"))
-        .selectExpr("session_id", "coalesce(previous.item + 1, 0) AS first_missing", "item - 1 AS last_missing")
+        with_previous(words, ["session_id"], ["top"], F.expr(f"base div {_ITEMS_PER_STRETCH}"))
+        .withColumn("items", F.expr(held))
+        .selectExpr("*", "posexplode(items) AS (place, item)")
+        .selectExpr("session_id", f"{before} + 1 AS first_missing", "item - 1 AS last_missing")
         .withColumn("missing_events", F.expr("bigint(last_missing) - first_missing + 1"))
         .where("missing_events > 0")
     )

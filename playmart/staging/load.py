@@ -1,15 +1,48 @@
-"""Loading raw lines into a staging table and its quarantine."""
+"""Loading raw lines into a staging table and its quarantine. Each line is read and parsed once for both."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.sinks import LoadMode, StoredTable
+from playmart.sinks import Folder, LoadMode, StoredTable
 from playmart.staging.records import RecordFormat, parse_records, split_records
 from playmart.workspace import cached
 
 
-def stage(
+class StagingFolder:
+    """A staging table and its quarantine, as the subfolders ``outcome=staged`` and ``outcome=rejected``.
+
+    One write fills both, so a load of any size needs no cache, and neither output is committed without the other.
+    ``load_columns`` name and type the partitions that tell the loads apart, such as ``run_date="date"``.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, layout: RecordFormat, **load_columns: str):
+        self.layout = layout
+        self._load_columns = list(load_columns)
+        both = replace(layout.table, required=(), max_bytes={}).with_columns(**layout.table.rejects().columns)
+        self._folder = Folder(spark, parent, both.partitioned(**load_columns, outcome="string"))
+
+    def load(
+        self, lines: DataFrame, mode: LoadMode = LoadMode.APPEND, partition: Mapping[str, object] | None = None
+    ) -> None:
+        """Store each (file_path, line) as a typed row or, with a reason, as a reject."""
+        outcome = F.when(F.isnull("reason"), "staged").otherwise("rejected")
+        self._folder.load(parse_records(lines, self.layout).withColumn("outcome", outcome), mode, partition=partition)
+
+    def staged(self) -> DataFrame:
+        """The typed rows, each with its ``file_path`` and its load."""
+        rows = self._folder.read().where("outcome = 'staged'")
+        return rows.select(*self.layout.table.names, "file_path", *self._load_columns)
+
+    def rejected(self) -> DataFrame:
+        """The quarantine: (file_path, record, reason) and the load."""
+        rows = self._folder.read().where("outcome = 'rejected'")
+        return rows.select(*self.layout.table.rejects().names, *self._load_columns)
+
+
+def stage_into_tables(
     lines: DataFrame,
     layout: RecordFormat,
     target: StoredTable,
@@ -17,10 +50,7 @@ def stage(
     mode: LoadMode = LoadMode.APPEND,
     partition: Mapping[str, object] | None = None,
 ) -> None:
-    """Parse each (file_path, line) once and store it in ``target`` or, with a reason, in ``rejects``.
-
-    ``target`` also receives the source path if it declares a ``file_path`` column.
-    """
+    """Store each (file_path, line) in ``target`` or, with a reason, in ``rejects``, where those must be two tables."""
     with cached(parse_records(lines, layout)) as parsed:
         accepted, rejected = split_records(parsed)
         target.load(accepted, mode, partition=partition)

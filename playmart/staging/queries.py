@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import Table, hourly, inputs, warehouse
-from playmart.sinks import Folder
+from playmart.sinks import Folder, LoadMode
 from playmart.sources.archive import restored_logs, restored_songs
-from playmart.sources.raw_files import read_lines
+from playmart.sources.raw_files import read_lines, read_small_files
 from playmart.sources.tables import read_table, staged_events
 from playmart.staging import audit
-from playmart.staging.load import stage
+from playmart.staging.load import StagingFolder
 from playmart.staging.records import RecordFormat
 from playmart.workspace import new_folder
 
@@ -18,17 +18,18 @@ LOAD_ERRORS = Table("load_errors", {**inputs.LOG_LINES.columns, "field": "string
 def stage_events_by_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw log files into the events staging table, following the stored list of JSON paths."""
     layout = RecordFormat.by_paths(warehouse.STAGING_EVENTS, read_table(spark, data_dir, inputs.LOG_PATHS))
-    return _staged(spark, restored_logs(spark, data_dir), layout)
+    return _staged(read_lines(spark, restored_logs(spark, data_dir)), layout)
 
 
 def stage_events_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw log files by field name in any letter case, with lengths as whole numbers."""
-    return _staged(spark, restored_logs(spark, data_dir), RecordFormat.any_case(hourly.STAGING_EVENTS))
+    return _staged(read_lines(spark, restored_logs(spark, data_dir)), RecordFormat.any_case(hourly.STAGING_EVENTS))
 
 
 def stage_songs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the song files at every depth by exact field name, quarantining those that lack a required value."""
-    return _staged(spark, restored_songs(spark, data_dir), RecordFormat.by_name(warehouse.STAGING_SONGS))
+    lines = read_small_files(spark, restored_songs(spark, data_dir))
+    return _staged(lines, RecordFormat.by_name(warehouse.STAGING_SONGS))
 
 
 def stage_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,7 @@ def session_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.item_gaps(staged_events(spark, data_dir))
 
 
-def _staged(spark: SparkSession, raw_folder: str, layout: RecordFormat) -> DataFrame:
-    output = new_folder(spark, "staging")
-    target = Folder(spark, output, layout.table)
-    stage(read_lines(spark, raw_folder), layout, target, Folder(spark, output, layout.table.rejects()))
-    return target.read()
+def _staged(lines: DataFrame, layout: RecordFormat) -> DataFrame:
+    target = StagingFolder(lines.sparkSession, new_folder(lines.sparkSession, "staging"), layout)
+    target.load(lines, LoadMode.APPEND)
+    return target.staged().drop("file_path")

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from playmart.operators.screening import Screened, broken_rules, declared_rules
 from playmart.schemas import Table
@@ -18,7 +17,8 @@ from playmart.schemas import Table
 NOT_AN_OBJECT = "not_an_object"
 
 _END = "playmart:end-of-line"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
+_FIELDS = "map<string,string>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER = r"^[+-]?\d+\z"
 _NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\z"
 _TOP_LEVEL_PATH = re.compile(r"\$\.([^.\[\]]+)|\$\['([^']*)'\]")
@@ -60,28 +60,30 @@ def read_path_list(spark: SparkSession, path: str) -> DataFrame:
     return listing.selectExpr("posexplode(jsonpaths)").selectExpr("pos + 1L AS column_no", "col AS json_path")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``names`` and ``values``: the top-level fields of ``line`` as text, from last to first.
+def with_object(lines: DataFrame) -> DataFrame:
+    """Add ``object``: the top-level fields of ``line`` as a map of texts, or null unless it is one JSON object.
 
-    Both are null unless the line is one JSON object.
+    The map has the fields in their order, repeated names included. Spark's parser ignores whatever follows the first
+    value. Nothing can, if the line's first closing brace is its end; any other line is parsed inside an array in
+    which a known element has to come right after it.
     """
-    objects = _with_object(lines, MapType(StringType(), StringType()))
-    return objects.selectExpr(
-        *lines.columns, "reverse(map_keys(object)) AS names", "reverse(map_values(object)) AS `values`"
-    )
+    as_it_is = F.from_json("line", _FIELDS, _STRICT_JSON)
+    wrapped = F.from_json(F.concat(F.lit("["), "line", F.lit(f',{{"{_END}":""}}]')), f"array<{_FIELDS}>", _STRICT_JSON)
+    closes_once = F.concat(F.substring_index("line", "}", 1), F.lit("}")) == F.col("line")
+    items = F.when(closes_once, F.array(as_it_is, F.create_map(F.lit(_END), F.lit("")))).otherwise(wrapped)
+    # Unpacking with a generator stops the optimizer from copying the parse into every later filter.
+    parsed = lines.withColumn("_items", F.explode(F.array(items)))
+    stands_alone = (F.size("_items") == 2) & (F.get("_items", 1)[_END] == "")
+    return parsed.select(*lines.columns, F.when(stands_alone, F.get("_items", 0)).alias("object"))
 
 
 def field_texts(lines: DataFrame, layout: RecordFormat) -> DataFrame:
-    """Add ``is_object`` and, under each column's name, the text of its field.
-
-    Fields are found without generated loops. One loop per column would make the generated method too long for
-    the JVM to compile, and the load seven times slower.
-    """
+    """Add ``is_object`` and, under each column's name, the text of its field."""
     wanted = list(dict.fromkeys(layout.fields.values()))
-    objects, texts = _find_any_case(lines, wanted) if layout.ignore_case else _find_exactly(lines, wanted)
-    columns = [texts.get(layout.fields.get(column), F.lit(None).cast("string")) for column in layout.table.columns]
-    selected = objects.select(*lines.columns, F.isnotnull("values"), *columns)
-    return selected.toDF(*lines.columns, "is_object", *layout.table.columns)
+    places = {column: wanted.index(field) for column, field in layout.fields.items()}
+    texts = [f"get(_texts, {places.get(column, -1)}) AS `{column}`" for column in layout.table.columns]
+    objects = with_object(lines).withColumn("_texts", _texts_in_order(wanted, layout.ignore_case))
+    return objects.selectExpr(*lines.columns, "object IS NOT NULL AS is_object", *texts)
 
 
 def converted(column: str, kind: str) -> str:
@@ -115,30 +117,18 @@ def split_records(parsed: DataFrame) -> Screened:
     )
 
 
-def _with_object(lines: DataFrame, shape: MapType | StructType) -> DataFrame:
-    """Add ``object``: ``line`` parsed into ``shape``, or null unless it is one JSON object.
+def _texts_in_order(fields: Sequence[str], ignore_case: bool) -> Column:
+    """The texts of ``fields`` in ``object``. Most lines have just those fields in that order and need no search."""
+    fold = F.lower if ignore_case else lambda name: name
+    names, values = F.map_keys("object"), F.map_values("object")
+    as_expected = (F.size("object") == len(fields)) & (fold(F.concat_ws(_END, names)) == _END.join(fields))
 
-    Spark's parser ignores whatever follows the first value, so the line is parsed inside an array in which a known
-    element has to come right after it. Unpacking with ``inline`` stops the optimizer from copying the parse into
-    every later filter.
-    """
-    wrapped = F.concat(F.lit('{"_items":['), "line", F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(wrapped, StructType().add("_items", ArrayType(shape)).add("_bad", "string"), _STRICT_JSON)
-    is_object = F.isnull("_bad") & (F.size("_items") == 2) & (F.get("_items", 1)[_END] == "")
-    unpacked = lines.select("*", F.inline(F.array(parsed)))
-    return unpacked.select(*lines.columns, F.when(is_object, F.get("_items", 0)).alias("object"))
-
-
-def _find_exactly(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """Let the parser pick the fields. They are then numbered, since column names don't tell letter cases apart."""
-    shape = StructType([StructField(field, StringType()) for field in (*fields, _END)])
-    numbered = ", ".join(f"f{number}: string" for number in range(len(shape)))
-    objects = _with_object(lines, shape).withColumn("values", F.col("object").cast(f"struct<{numbered}>"))
-    return objects, {field: F.col("values")[f"f{number}"] for number, field in enumerate(fields)}
-
-
-def _find_any_case(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """Look each lower-case field up in a comma-separated list of the object's names."""
-    listed = F.lower(F.array_join(F.transform("names", lambda name: F.replace(name, F.lit(","), F.lit(" "))), ","))
-    objects = with_fields(lines).withColumn("names", listed)
-    return objects, {field: F.get("values", F.find_in_set(F.lit(field), F.col("names")) - 1) for field in fields}
+    def search(last_first: Column) -> Column:
+        def text_of(field: Column) -> Column:
+            return F.get(values, F.size(last_first) - F.array_position(last_first, field).cast("int"))
+
+        return F.transform(F.lit(list(fields)).cast("array<string>"), text_of)
+
+    # The array of one element lets all searches share one list of names.
+    searched = F.transform(F.array(F.reverse(F.transform(names, fold))), search)[0]
+    return F.when(as_expected, values).otherwise(searched)

@@ -22,6 +22,8 @@ from playmart.star.matching import MatchRule, SongIndex, catalog_of, join_catalo
 # The event fields without which a play stays out of a stored fact table.
 WAREHOUSE_PLAY_NEEDS = ("ts", "userid", "level", "sessionid", "location", "useragent")
 HOURLY_PLAY_NEEDS = ("ts", "userid", "sessionid")
+# All the event fields that a fact row is made from.
+FACT_SOURCES = (*WAREHOUSE_PLAY_NEEDS, "song", "artist", "length")
 
 UNKEYED_SONGPLAYS = Table(
     "songplays", {name: kind for name, kind in warehouse.SONGPLAYS.columns.items() if name != "songplay_id"}

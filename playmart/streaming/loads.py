@@ -13,11 +13,11 @@ from playmart.operators.repeats import unseen_rows
 from playmart.operators.screening import not_null, screen
 from playmart.schemas import Table, inputs, lake
 from playmart.sinks import Folder, LoadMode, VersionedFolder
-from playmart.staging.load import stage
+from playmart.staging.load import StagingFolder
 from playmart.staging.records import RecordFormat
 from playmart.star import dimensions
 from playmart.star.events import IS_PLAY, having, plays_of
-from playmart.star.facts import UNKEYED_SONGPLAYS, fact_rows
+from playmart.star.facts import FACT_SOURCES, UNKEYED_SONGPLAYS, fact_rows
 from playmart.star.matching import SongIndex, as_logged
 from playmart.streaming.job import StreamJob
 
@@ -41,20 +41,18 @@ class LogStaging(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.events = self._by_batch(inputs.EVENTS.with_columns(file_path="string"))
-        self.rejects = self._by_batch(inputs.EVENTS.rejects())
+        self.staging = StagingFolder(spark, output, RecordFormat.any_case(inputs.EVENTS), batch="bigint")
 
     def select(self, lines: DataFrame) -> DataFrame:
         return lines
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        layout = RecordFormat.any_case(inputs.EVENTS)
-        stage(batch, layout, self.events, self.rejects, LoadMode.RELOAD, {"batch": batch_id})
+        self.staging.load(batch, LoadMode.RELOAD, {"batch": batch_id})
 
     def read(self, by: Column | str = "file_path") -> DataFrame:
         """For each file, or other group, its staged and rejected lines, its plays and its range of ``ts``."""
         return (
-            union_all([self.events.read(), self.rejects.read()])
+            union_all([self.staging.staged(), self.staging.rejected()])
             .groupBy(by)
             .agg(
                 F.expr("count_if(reason IS NULL) AS staged"),
@@ -76,7 +74,7 @@ class Songplays(StreamJob):
         self.rejects = self._by_batch(UNKEYED_SONGPLAYS.rejects())
 
     def select(self, events: DataFrame) -> DataFrame:
-        return plays_of(events)
+        return plays_of(events).select(*FACT_SOURCES)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         plays, refused = screen(batch, not_null(["ts"]))

@@ -1,6 +1,5 @@
 """Streaming summaries: plays per hour, listening spells, and the quality of each day's delivery."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +18,8 @@ from playmart.workspace import cached
 
 LATE_AFTER_DAYS = 2
 
-LATE_PLAYS = replace(inputs.STAGING_EVENTS, name="late_plays")
+_LATE_PLAY_FIELDS = ("ts", "userid", "level", "sessionid", "iteminsession", "artist", "song", "log_date")
+LATE_PLAYS = Table("late_plays", {name: inputs.STAGING_EVENTS.columns[name] for name in _LATE_PLAY_FIELDS})
 HOURLY_PLAYS = Table(
     "hourly_plays",
     {
@@ -67,7 +67,7 @@ class OutOfOrderDelivery(ValueError):
 
 
 def _late_event() -> Column:
-    """The whole event if it was delivered more than ``LATE_AFTER_DAYS`` after its UTC day, and otherwise null."""
+    """The play if it was delivered more than ``LATE_AFTER_DAYS`` after its UTC day, and otherwise null."""
     is_late = F.unix_date("log_date") - clock.slot("ts", clock.DAY) > LATE_AFTER_DAYS
     return F.when(is_late, F.struct(*LATE_PLAYS.names)).alias("late")
 
@@ -85,7 +85,8 @@ class HourlyPlays(StreamJob):
         self.late = self._by_batch(LATE_PLAYS)
 
     def select(self, events: DataFrame) -> DataFrame:
-        return plays_of(events, "ts").select(clock.slot("ts", clock.HOUR).alias("hour"), "level", "userid", _late_event())
+        hour = clock.slot("ts", clock.HOUR).alias("hour")
+        return plays_of(events, "ts").select(hour, "level", "userid", _late_event())
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

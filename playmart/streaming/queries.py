@@ -8,7 +8,7 @@ from playmart.schemas import inputs
 from playmart.sources.archive import archived_path, restored_logs
 from playmart.sources.raw_files import watch_lines
 from playmart.sources.tables import read_table, staged_events, staged_songs
-from playmart.star.facts import warehouse_index
+from playmart.star.facts import FACT_SOURCES, warehouse_index
 from playmart.streaming import loads, metrics
 from playmart.streaming.replay import Feed, replay
 from playmart.workspace import new_folder
@@ -25,8 +25,8 @@ def stream_stage_logs(spark: SparkSession, data_dir: str, batches: int = 3) -> D
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact table current from a stream of events, dropping repeated deliveries."""
-    index = warehouse_index(staged_songs(spark, data_dir))
-    return replay(loads.Songplays(spark, new_folder(spark, "stream"), index), _events(spark, data_dir))
+    job = loads.Songplays(spark, new_folder(spark, "stream"), warehouse_index(staged_songs(spark, data_dir)))
+    return replay(job, _events(spark, data_dir, "page", *FACT_SOURCES))
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +44,14 @@ def stream_late_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count plays and listeners per hour and account type from a stream, setting very late plays aside."""
-    return replay(metrics.HourlyPlays(spark, new_folder(spark, "stream")), _events(spark, data_dir))
+    events = _events(spark, data_dir, "page", *metrics.LATE_PLAYS.names)
+    return replay(metrics.HourlyPlays(spark, new_folder(spark, "stream")), events)
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's streamed plays into spells that end after thirty minutes without a play."""
-    return replay(metrics.ListeningSpells(spark, new_folder(spark, "stream")), _events(spark, data_dir))
+    events = _events(spark, data_dir, "page", *metrics.LATE_PLAYS.names)
+    return replay(metrics.ListeningSpells(spark, new_folder(spark, "stream")), events)
 
 
 def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +61,5 @@ def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
-    """A feed of some columns of the staged events, or of all for a job that sets whole events aside."""
-    return Feed(staged_events(spark, data_dir).select(*(columns or inputs.EVENTS.names), "log_date"), "log_date")
+    """A feed of some columns of the staged events, with their ``log_date``."""
+    return Feed(staged_events(spark, data_dir).select(*sorted({*columns, "log_date"})), "log_date")

@@ -38,6 +38,12 @@ def sample_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data(data_root) -> str:
+    """Enough users and songs to judge a model or an estimate by."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory) -> str:
     return write_folder(spark, tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -1,8 +1,7 @@
 """Builders for small inputs, and comparisons of results."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -112,17 +111,12 @@ def parquet_files(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(str(folder).removeprefix("file:")).rglob("*.parquet")}
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session of its own with some settings changed."""
+    session = spark.newSession()
     for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        session.conf.set(key, value)
+    return session
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -135,7 +129,7 @@ def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples, sorted with nulls first and without regard to floating-point noise."""
 
     def key(row: tuple) -> list:
-        return [(0, 0) if value is None else (1, round(value, 7) if isinstance(value, float) else value) for value in row]
+        return [(value is not None, round(value, 7) if isinstance(value, float) else value) for value in row]
 
     return sorted(map(tuple, rows), key=key)
 
@@ -157,8 +151,15 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """The result has the column names, types and rows of the SQL definition ``name``."""
     actual, expected = result.toArrow(), run_sql(sql_definition(name), data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(rows_of(actual), rows_of(expected), f"on {data_dir}")
+
+
+def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable], note: str = "") -> None:
+    """Both have the same rows, in any order and up to floating-point noise."""
+    actual, expected = in_order(actual), in_order(expected)
+    assert len(actual) == len(expected), note
+    for found, wanted in zip(actual, expected, strict=True):
         if found != wanted:
-            assert found == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            nearly = tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert found == nearly, note
