@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
+from playmart.functions.text import user_agent_parts
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.ranking import greatest_row
 from playmart.star.events import delivered_once, having, plays_of
@@ -27,6 +28,14 @@ def by_gender_and_level(events: DataFrame) -> DataFrame:
     )
 
 
+def by_client(events: DataFrame) -> DataFrame:
+    """Plays and listeners by client, system and device. A user agent is taken apart once per user, not per play."""
+    uses = delivered_once(plays_of(events), "useragent", "userid").groupBy("useragent", "userid").count()
+    parts = user_agent_parts("useragent")
+    clients = uses.withColumns(parts).groupBy(*parts)
+    return clients.agg(F.sum("count").alias("plays"), F.count_distinct("userid").alias("listeners"))
+
+
 def profiles(events: DataFrame) -> DataFrame:
     """Each user's plays, variety, active days, longest daily streak and favourite artist."""
     plays = delivered_once(plays_of(events, "userid", "ts"), "userid", "ts", "artist")

@@ -39,6 +39,11 @@ def plays_by_artist_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.plays_by_location(staged_events(spark, data_dir), _catalog(spark, data_dir))
 
 
+def plays_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break listening down by the client software, operating system and device that the user agent names."""
+    return listeners.by_client(staged_events(spark, data_dir))
+
+
 def plays_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total plays and listeners at every level of the calendar, and on a grid of weekday and hour."""
     return traffic.calendar_rollup(staged_events(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Forms of titles and names under which different spellings compare equal."""
+"""Titles and names in forms under which different spellings compare equal, and the parts of user agents."""
 
 import unicodedata
 
@@ -34,3 +34,9 @@ def letters_and_digits(lower_text: Column | str) -> Column:
 def lead_artist(name: Column | str) -> Column:
     """What all spellings of a credit's first artist have in common; null if nothing is left."""
     return F.nullif(letters_and_digits(without_guests(name)), F.lit(""))
+
+
+def user_agent_parts(agent: Column | str) -> dict[str, Column]:
+    """The names in ``Client/1.0 (System 12; device) ...``, which may be quoted; null for what is missing."""
+    patterns = {"client": r'^[" ]*([^/" (]+)/', "system": r"^[^(]*\(([^;)\d]*)", "device": r"^[^(]*\([^;)]*;([^;)]*)"}
+    return {part: F.nullif(F.trim(F.regexp_extract(agent, regex, 1)), F.lit("")) for part, regex in patterns.items()}

@@ -1,20 +1,22 @@
-"""Merging deliveries into stored dimensions, and the history of account types."""
+"""Bringing stored dimensions up to date without reloading them."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import clock
-from playmart.operators.joins import lookup, measured
 from playmart.operators.ranking import greatest_row
-from playmart.operators.sequence import with_next, with_position, with_previous
 from playmart.schemas import Table, hourly, warehouse
-from playmart.sinks import VersionedFolder
+from playmart.sinks import LoadMode, StoredTable, VersionedFolder
 from playmart.star import dimensions
-from playmart.star.events import having
-from playmart.workspace import materialize
+from playmart.workspace import cached
 
 MERGED_USERS = hourly.USERS.with_columns(outcome="string")
 MERGED_SONGS = Table("songs", warehouse.SONGS.columns).with_columns(first_loaded="date", last_loaded="date")
+INFERRED_USERS = hourly.USERS.with_columns(is_inferred="boolean")
+MONTHLY_TIME = replace(
+    warehouse.TIME, range_by=None, partition_by=("year", "month"), cluster_by=("week",), sort_by=("start_time",)
+)
 
 _USER_VALUES = ("first_name", "last_name", "gender", "level")
 
@@ -51,36 +53,19 @@ def merge_songs(target: VersionedFolder, delivery: DataFrame) -> None:
     )
 
 
-def level_history(events: DataFrame) -> DataFrame:
-    """Each user's unbroken free and paid periods, numbered by ``version``; ``valid_to`` is excluded."""
-    marks, user, hour = _level_marks(events), ["user_id"], clock.slot("ts", clock.HOUR)
-    changes = with_previous(marks, user, ["ts", "is_paid"], hour).where("NOT previous.is_paid <=> is_paid")
-    changes = materialize(changes.drop("previous"), "level_changes")
-    return with_next(with_position(changes, user, ["ts"], hour), user, ["ts"], hour).select(
-        "user_id",
-        F.col("position").cast("int").alias("version"),
-        F.expr("IF(is_paid, 'paid', 'free') AS level"),
-        clock.utc_time("ts").alias("valid_from"),
-        clock.utc_time("next.ts").alias("valid_to"),
-        F.isnull("next").alias("is_current"),
-    )
+def add_inferred_users(target: StoredTable, fact: DataFrame) -> None:
+    """Append to an ``INFERRED_USERS`` table a placeholder for each user whom only the hourly fact knows.
 
+    Inner joins to the dimension then lose no plays. All that the fact tells of a user is their latest level.
+    """
+    known = greatest_row(fact, ["userid"], ["start_time", "level"])
+    missing = known.join(target.read().select("userid").distinct(), "userid", "left_anti")
+    target.load(missing.select("userid", "level", F.lit(True)), LoadMode.APPEND, ["userid", "level", "is_inferred"])
 
-def _level_marks(events: DataFrame) -> DataFrame:
-    """(user_id, ts, is_paid) at every moment at which a user's level may change; paid wins a tie.
 
-    That is the first event of a day with one level, and every event of the rare days with both.
-    """
-    seen = (
-        having(events, "userid", "ts")
-        .where("level IN ('free', 'paid')")
-        .selectExpr("userid AS user_id", "ts", "level = 'paid' AS is_paid")
-        .withColumn("day", clock.slot("ts", clock.DAY))
-    )
-    days = seen.groupBy("user_id", "day").agg(F.expr("min(is_paid) < max(is_paid) AS has_both"))
-    return (
-        lookup(seen, measured(days.where("has_both")), ["user_id", "day"], "left")
-        .groupBy("user_id", "day", F.expr("IF(has_both, ts, NULL) AS moment"))
-        .agg(F.min("ts").alias("ts"), F.max("is_paid").alias("is_paid"))
-        .drop("day", "moment")
-    )
+def extend_time(target: StoredTable, moments: DataFrame) -> None:
+    """Append to a ``MONTHLY_TIME`` table the ``start_time`` values that it lacks, reading only their months."""
+    with cached(dimensions.time(moments)) as needed:
+        month = F.make_date("year", "month", F.lit(1))
+        stored = target.read().where(month.isin(needed.agg(F.collect_set(month)).first()[0]))
+        target.load(needed.join(stored, "start_time", "left_anti"), LoadMode.APPEND)

@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.loads import dimensions, facts
+from playmart.functions import clock
+from playmart.loads import dimensions, facts, levels
 from playmart.schemas import hourly, inputs
 from playmart.sinks import Folder, LoadMode, SettlingFolder, VersionedFolder
 from playmart.sources.tables import read_table, staged_events, staged_songs
 from playmart.star.dimensions import users
+from playmart.star.events import plays_of
 from playmart.star.facts import hourly_index, lake_index, warehouse_index
-from playmart.workspace import new_folder
+from playmart.workspace import materialize, new_folder
 
 SECOND_LOAD_FROM = date(2025, 1, 1)
 
@@ -42,9 +44,31 @@ def dim_songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def dim_users_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a placeholder to the stored users dimension for each user whom the stored fact names but it lacks."""
+    target = Folder(spark, new_folder(spark, "loads"), dimensions.INFERRED_USERS)
+    target.load(read_table(spark, data_dir, inputs.PRIOR_USERS).withColumn("is_inferred", F.lit(False)))
+    dimensions.add_inferred_users(target, read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS))
+    return target.read()
+
+
+def dim_time_append(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
+    """Grow the time dimension by the new seconds of two successive loads, without reading the fact again."""
+    target = Folder(spark, new_folder(spark, "loads"), dimensions.MONTHLY_TIME)
+    for events in _two_loads(staged_events(spark, data_dir), second_from):
+        dimensions.extend_time(target, plays_of(events, "ts").select(clock.utc_second("ts").alias("start_time")))
+    return target.read()
+
+
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each user's free and paid periods, so that a play can be tied to the account type of its time."""
-    return dimensions.level_history(staged_events(spark, data_dir))
+    return levels.level_history(staged_events(spark, data_dir))
+
+
+def plays_by_account_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie plays to the free or paid period of their time, to compare listening before and after a change."""
+    events = staged_events(spark, data_dir)
+    return levels.plays_per_period(events, materialize(levels.level_history(events), "periods"))
 
 
 def fact_append_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Lead, lag and row number for groups that are too large for one task.
+"""Lead, lag, row number and running sum for groups that are too large for one task.
 
 A plain window sorts a whole group in one task, which a shared account or a stuck session id overwhelms.
 Here each group is cut into stretches, such as hours, that are sorted separately. Only their first and
-last rows, or their sizes, meet in one place.
+last rows, or their sums, meet in one place.
 
 ``stretch`` must not be null and must never fall along ``order``; ``order`` must leave no ties in a group.
 """
@@ -43,12 +43,19 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], st
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column) -> DataFrame:
     """Add ``position``, which counts the rows of each group from 1. Keys must not be null."""
-    rows = rows.withColumn("_stretch", stretch)
-    up_to_here = F.sum("count").over(Window.partitionBy(*keys).orderBy("_stretch"))
-    offsets = rows.groupBy(*keys, "_stretch").count().withColumn("_before", up_to_here - F.col("count")).drop("count")
-    within = F.row_number().over(Window.partitionBy(*keys, "_stretch").orderBy(*order))
-    numbered = rows.join(offsets, [*keys, "_stretch"]).withColumn("position", F.col("_before") + within)
-    return numbered.drop("_stretch", "_before")
+    return with_running_sum(rows, keys, order, stretch, F.lit(1), "position")
+
+
+def with_running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column, value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of the non-null ``value`` over the group's rows up to this one. Keys must not be null."""
+    rows = rows.withColumns({"_stretch": stretch, "_value": value})
+    sums = rows.groupBy(*keys, "_stretch").agg(F.sum("_value").alias("_sum"))
+    before = F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_stretch")) - F.col("_sum")
+    within = F.sum("_value").over(Window.partitionBy(*keys, "_stretch").orderBy(*order))
+    joined = rows.join(sums.select(*keys, "_stretch", before.alias("_before")), [*keys, "_stretch"])
+    return joined.withColumn(name, F.col("_before") + within).drop("_stretch", "_value", "_before")
 
 
 def _with_neighbour(

@@ -122,6 +122,11 @@ def check_declared_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.violation_counts(quarantine.read(), PLAY_LIMITS)
 
 
+def check_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days whose log delivery is missing, or under half or over twice the size of those before."""
+    return reports.delivery_volumes(staged_events(spark, data_dir), "log_date")
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where keeping one row per song, artist or user hides a choice, because its source rows disagree."""
     plays, records = plays_of(staged_events(spark, data_dir)), staged_songs(spark, data_dir)

@@ -86,6 +86,26 @@ def violation_counts(rejected: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def delivery_volumes(rows: DataFrame, day: str, history_days: int = 14, factor: float = 2.0) -> DataFrame:
+    """Each day's rows against the median of the deliveries in the ``history_days`` before it.
+
+    A has-data check passes on old rows when today's delivery is lost or cut short. Here a day is ``missing``, ``low``
+    or ``high`` if it has no rows or is off by more than ``factor``, and otherwise ``normal``.
+    """
+    sizes = materialize(rows.groupBy(day).count(), "delivery_sizes")
+    calendar = sizes.selectExpr(f"sequence(min({day}), max({day})) AS days").selectExpr(f"explode(days) AS {day}")
+    judged = (
+        sizes.withColumn("age", F.expr(f"explode(sequence(0, {history_days}))"))
+        .groupBy(F.date_add(day, F.col("age")).alias(day))
+        .agg(F.expr("max(IF(age = 0, count, NULL)) AS found"), F.expr("median(IF(age > 0, count, NULL)) AS usual_rows"))
+    )
+    ratio = F.col("found") / F.col("usual_rows")
+    status = F.when(F.isnull("found"), "missing").when(ratio < 1 / factor, "low").when(ratio > factor, "high")
+    return calendar.join(judged, day, "left").select(
+        day, F.zeroifnull("found").alias("row_count"), "usual_rows", status.otherwise("normal").alias("status")
+    )
+
+
 def conflicts(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The attributes in which the rows of a key disagree, null being a value, and how large the majority is."""
     variants = having(rows, key).groupBy(key, *attributes).agg(F.count("*").alias("copies"))

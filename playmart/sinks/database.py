@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart import filesystem
 from playmart.schemas import Table
 from playmart.sinks.stored import LoadMode, StoredTable
-from playmart.sources.tables import literal_rows
 from playmart.workspace import new_folder, unique_name
 
 
@@ -58,7 +57,6 @@ class Database:
         self.name = name
         place = f"LOCATION {_text(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
-        self._home = spark.catalog.getDatabase(_identifier(name)).locationUri
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Database":
@@ -69,21 +67,23 @@ class Database:
         return DatabaseTable(self.spark, self.name, table)
 
     def create(self, tables: Iterable[Table]) -> None:
-        """Create those of the tables that are missing. One that Spark has forgotten gets its rows back."""
+        """Create those of the tables that are missing.
+
+        Without a metastore, Spark forgets its tables when a session ends, but keeps their files. Such a table is
+        declared again over those files, so that a job can go on in a new session.
+        """
+        forgets = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        home = self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
         for table in tables:
             if not self.spark.catalog.tableExists(self[table].full_name):
-                self[table].create(self._forgotten_files(table))
+                folder = f"{home}/{table.name}"
+                self[table].create(folder if forgets and filesystem.exists(self.spark, f"{folder}/*") else None)
 
     def reset(self, tables: Iterable[Table]) -> None:
-        """Drop the tables that exist and create all of them empty. Other tables are left alone."""
+        """Drop the tables that exist and create all of them empty.
+
+        Other tables are left alone. So are files that the catalog doesn't know: Spark refuses to create a table there.
+        """
         for table in tables:
             self[table].drop()
-            self[table].create(forgotten := self._forgotten_files(table))
-            if forgotten:
-                self[table].load(literal_rows(self.spark, [], table.ddl), LoadMode.RELOAD)
-
-    def _forgotten_files(self, table: Table) -> str | None:
-        """The folder of a table from an earlier session. Without a metastore, Spark keeps only its files."""
-        folder = f"{self._home}/{table.name}"
-        forgets = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return folder if forgets and filesystem.exists(self.spark, f"{folder}/*") else None
+            self[table].create()

@@ -75,7 +75,7 @@ def _event(draw: random.Random) -> dict:
         firstname=draw.choice(["Sam", "Sam", "", None]),
         lastname=draw.choice(["Example", "Sample", None]),
         location=draw.choice(["Hilltown, AB"] * 4 + ["", None]),
-        useragent=draw.choice(["Player/1"] * 4 + ['"quoted"', "x" * 300, None]),
+        useragent=draw.choice(["Player/1"] * 3 + ["Player/2 (Box OS 3.1; phone)", '"Web/5 (Box)"', "x" * 300, None]),
         userid=draw.choice([1] * 6 + [*range(2, 12), 0, -5, 2**62, None]),
         sessionid=draw.choice([1] * 6 + [*range(2, 14), -1, 2**62, None]),
         iteminsession=draw.choice([*range(6), -1, 2**31 - 1, None]),

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from playmart.loads import dimensions, facts
+from playmart.loads import dimensions, facts, levels
 from playmart.schemas import inputs
 from playmart.sinks import Folder, SettlingFolder, VersionedFolder
 from playmart.star.facts import hourly_index, lake_index, warehouse_index
@@ -38,7 +38,7 @@ def test_the_newest_song_record_wins_in_any_order_of_merges(spark, output):
 def test_level_periods_follow_each_other_and_paid_wins_a_tie(spark):
     seen = [(1, "free"), (2, "free"), (2, "paid"), (3, "paid"), (4, "Free"), (5, "free")]
     log = events(spark, *(event(ts=millis(f"2024-12-0{day}"), level=level) for day, level in seen))
-    assert rows_of(dimensions.level_history(log)) == [
+    assert rows_of(levels.level_history(log)) == [
         (1, 1, "free", datetime(2024, 12, 1), datetime(2024, 12, 2), False),
         (1, 2, "paid", datetime(2024, 12, 2), datetime(2024, 12, 5), False),
         (1, 3, "free", datetime(2024, 12, 5), None, True),

@@ -136,13 +136,13 @@ def test_settled_rows_stay_while_open_ones_are_replaced(spark, tmp_path):
     assert rows_of(target.read_open()) == [(3, "open")]
 
 
-def test_tables_of_an_earlier_session_are_found_again_or_reset(spark, tmp_path):
+def test_tables_of_an_earlier_session_are_found_again_and_never_wiped(spark, tmp_path):
     # A new name at the same place is a database as a new session without a metastore finds it.
-    first, second, third = (Database(spark, unique_name("test"), str(tmp_path)) for _ in range(3))
+    first, second = (Database(spark, unique_name("test"), str(tmp_path)) for _ in range(2))
     table = ITEMS.partitioned(run="string")
     first.create([table])
     first[table].load(items(spark, (1, "kept")), partition={"run": "one"})
+    with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
+        second.reset([table])
     second.create([table])
     assert rows_of(second[table].read()) == [(1, "kept", "one")]
-    third.reset([table])
-    assert rows_of(third[table].read()) == []
