@@ -4,7 +4,6 @@ import re
 import uuid
 from itertools import groupby
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,7 +72,7 @@ def _write_files(lines: DataFrame, folder: str) -> None:
 
     def chunks(batches):
         for batch in batches:
-            runs, texts = pc.run_end_encode(batch["file"]), batch["line"].to_numpy(zero_copy_only=False)
+            runs, texts = pc.run_end_encode(batch["file"]), batch["line"].to_pylist()
             ends = runs.run_ends.to_pylist()
             for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
                 yield file, b"\n".join(texts[start:end]) + b"\n"
@@ -92,7 +91,7 @@ def _write_files(lines: DataFrame, folder: str) -> None:
                 for _, text in run:
                     out.write(text)
             system.move(draft, path)
-        yield pa.record_batch({"done": [True]})
+        yield from ()
 
     named = lines.selectExpr("piece || ' ' || file_path AS file", "binary(line) AS line")
     named.mapInArrow(write, "done boolean").write.save(format="noop", mode="append")

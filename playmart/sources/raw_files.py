@@ -36,12 +36,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_small_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_lines``, for files of a record or so. Spark alone would start a task for every 32 of them."""
-    return read_lines(spark, path).coalesce(task_count(spark))
+    """The records of very many small files, such as the song files, in the columns of ``read_lines``.
+
+    A record may span lines: the next begins where a line starts with a brace. Files are read whole, which is several
+    times faster than setting up a line reader for each, and in few tasks instead of one for every 32 files.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    records = F.split(F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", ""), r"\r?\n(?=\{)")
+    return files.select("_metadata.file_path", F.explode(records).alias("line")).coalesce(task_count(spark))
 
 
 def read_json_at_depth(spark: SparkSession, folder: str, depth: int) -> DataFrame:
-    """The lines of the small ``.json`` files that lie exactly ``depth`` folders below ``folder``.
+    """The records of the small ``.json`` files that lie exactly ``depth`` folders below ``folder``.
 
     This selects what the glob ``*/*/.../*.json`` does. But a glob is expanded by one thread, whereas the
     recursive listing is spread over the cluster, and the filter on the path prunes whole files.

@@ -8,7 +8,7 @@ import pytest
 
 from playmart.schemas import inputs
 from playmart.sources.archive import archived_path, restore_lines
-from playmart.sources.raw_files import daily_logs, read_json_at_depth, read_lines, resolve
+from playmart.sources.raw_files import daily_logs, read_json_at_depth, read_lines, read_small_files, resolve
 from playmart.sources.tables import literal_rows
 from playmart.workspace import materialize, shared_folder
 from tests.support import in_order, rows_of, write_files
@@ -33,6 +33,13 @@ def test_only_json_files_at_the_exact_depth_are_read(spark, tmp_path):
     assert rows_of(read_json_at_depth(spark, folder, 2), "line") == in_order(zip(names[:2]))
 
 
+def test_a_small_file_may_hold_several_records_or_one_over_several_lines(spark, tmp_path):
+    spread = ["{", '  "a": {', "  }", "}"]
+    folder = write_files(tmp_path, {"lines.json": ["{}", '{"cut', "{}"], "spread.json": spread, "blank.json": [""]})
+    found = rows_of(read_small_files(spark, folder), "line")
+    assert found == in_order(zip(["{}", '{"cut', "{}", "\n".join(spread), ""]))
+
+
 def test_restored_files_give_back_every_line_under_its_path(spark, tmp_path):
     paths = ["a/b.json", "_hidden/.file", "../outside", "/rooted", "plain.gz", "100% é+~/[*].json", "a//b/", ""]
     lines = [(path, number, text) for path in paths for number, text in enumerate(["one", "", " é ", "one", "5"], 1)]
