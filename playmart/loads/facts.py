@@ -5,6 +5,7 @@ then adds nothing, and a load that was cut off half-way is completed by the next
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ def by_day(table: Table) -> Table:
 
 APPENDED_SONGPLAYS = by_day(hourly.SONGPLAYS)
 NUMBERED_SONGPLAYS = by_day(warehouse.SONGPLAYS.with_columns(load_no="int"))
+# The quarantine of the appends. A load that is run again replaces its own partition.
+REFUSED_PLAYS = warehouse.SONGPLAYS.rejects().partitioned(load_no="int")
 MONTHLY_SONGPLAYS = lake.SONGPLAYS.with_columns(log_date="date")
 COUNTED_SONGPLAYS = hourly.SONGPLAYS.with_columns(copies="bigint")
 REMATCHED_SONGPLAYS = facts.UNKEYED_SONGPLAYS.with_columns(
@@ -55,19 +58,17 @@ def unstored_rows(target: StoredTable, plays: DataFrame, fact: DataFrame, sessio
     A few late plays reach back over weeks of stored rows. Those days have to be read, but only the rows that may
     share a play's ``session`` and second are shuffled.
     """
-    stored = target.read()
-    if stored.isEmpty():
-        return with_day_columns(fact.distinct())
     keys = with_day_columns(plays.select(clock.utc_second("ts"), "sessionid").toDF("start_time", session))
     days = keys.agg(F.collect_set("start_date")).first()[0]
     months = {day.replace(day=1) for day in days}
+    stored = target.read_since(min(months, default=date.max))
     stored = stored.where(F.col("start_month").isin(months) & F.col("start_date").isin(days))
     if not stored.isEmpty():
         stored = possibly_among(stored, keys, "start_date", [session, "start_time"], _FILTER_WORDS // len(days) + 1)
     return with_day_columns(unseen_rows(fact, stored))
 
 
-def append_once(target: StoredTable, rejects: StoredTable, events: DataFrame, index: SongIndex) -> None:
+def append_once(target: StoredTable, rejects: StoredTable, events: DataFrame, index: SongIndex, load_no: int) -> None:
     """Append to ``APPENDED_SONGPLAYS`` the hourly fact rows that it lacks.
 
     All columns are compared, since different plays can share a songplayid.
@@ -77,7 +78,7 @@ def append_once(target: StoredTable, rejects: StoredTable, events: DataFrame, in
     def append() -> None:
         target.load(unstored_rows(target, plays, facts.hourly_songplays(plays, index), "sessionid"), LoadMode.APPEND)
 
-    run_together(events.sparkSession, [append, lambda: _quarantine_once(rejects, refused)])
+    run_together(events.sparkSession, [append, lambda: rejects.load(refused, partition={"load_no": load_no})])
 
 
 def append_numbered(
@@ -91,7 +92,7 @@ def append_numbered(
         numbered = number_rows(new, "songplay_id", next_number(target.read(), "songplay_id"))
         target.load(numbered.withColumn("load_no", F.lit(load_no)), LoadMode.APPEND)
 
-    run_together(events.sparkSession, [append, lambda: _quarantine_once(rejects, refused)])
+    run_together(events.sparkSession, [append, lambda: rejects.load(refused, partition={"load_no": load_no})])
 
 
 def refresh_months(target: StoredTable, events: DataFrame, index: SongIndex) -> None:
@@ -139,7 +140,3 @@ def rematch(target: SettlingFolder, firsts: DataFrame) -> None:
     waiting = target.read_open().drop("song_id", "artist_id", "load_date")
     matched = lookup(waiting, firsts, ["song", "artist"], "left")
     target.publish(matched.withColumn("settled", F.isnotnull("song_id")))
-
-
-def _quarantine_once(rejects: StoredTable, refused: DataFrame) -> None:
-    rejects.load(refused.exceptAll(rejects.read()), LoadMode.APPEND)

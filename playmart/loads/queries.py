@@ -75,11 +75,11 @@ def fact_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged plays to the stored fact table, then run the load again, which adds nothing."""
     output = new_folder(spark, "loads")
     target = Folder(spark, output, facts.APPENDED_SONGPLAYS)
-    rejects = Folder(spark, output, target.table.rejects())
+    rejects = Folder(spark, output, facts.REFUSED_PLAYS)
     target.load(facts.with_day_columns(read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS)))
     index = hourly_index(staged_songs(spark, data_dir), repeats=False)
     for _ in range(2):
-        facts.append_once(target, rejects, staged_events(spark, data_dir), index)
+        facts.append_once(target, rejects, staged_events(spark, data_dir), index, load_no=1)
     return target.read().drop(*facts.DAY_COLUMNS)
 
 
@@ -87,7 +87,7 @@ def fact_identity_append(spark: SparkSession, data_dir: str, second_from: date =
     """Fill the warehouse fact table in two loads; the second continues the songplay_id of the first."""
     output = new_folder(spark, "loads")
     target = Folder(spark, output, facts.NUMBERED_SONGPLAYS)
-    rejects = Folder(spark, output, target.table.rejects())
+    rejects = Folder(spark, output, facts.REFUSED_PLAYS)
     index = warehouse_index(staged_songs(spark, data_dir))
     for load_no, events in enumerate(_two_loads(staged_events(spark, data_dir), second_from), start=1):
         facts.append_numbered(target, rejects, events, index, load_no)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.workspace import materialize
 
-# The session setting for the most bytes that ``measured`` broadcasts; 0 turns that off.
+# The session setting for the most bytes of a lookup table that are broadcast; 0 turns that off.
 BROADCAST_SETTING = "spark.playmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
@@ -40,14 +40,18 @@ def measured(table: DataFrame) -> DataFrame:
     Spark cannot tell the size of a join or aggregation beforehand, and would shuffle the large side of a lookup
     before finding out that there was no need. A larger table is joined by a shuffle as usual.
     """
+    return broadcast_if_small(materialize(table, "lookup"))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Add up the uncompressed size of a stored or cached flat table, and mark it for broadcast if that fits."""
     settings = table.sparkSession.conf
     limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    stored = materialize(table, "lookup")
     if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return stored
+        return table
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(16 * (len(table.columns) + 1)))
-    return F.broadcast(stored) if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= limit else stored
+    return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit else table
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

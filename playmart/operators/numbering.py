@@ -29,6 +29,11 @@ def number_rows(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
 
 
 def next_number(stored: DataFrame, name: str) -> int:
-    """The number that continues a stored column; 0 for an empty table."""
-    greatest = stored.agg(F.max(name)).first()[0]
-    return 0 if greatest is None else greatest + 1
+    """The number that continues a stored column of distinct numbers from 0 up; 0 for an empty table.
+
+    The greatest is at least the row count less one. Parquet's footers give that count, and then rule out every row
+    group with smaller numbers, so a table without gaps isn't read at all.
+    """
+    rows = stored.count()
+    greatest = stored.where(F.col(name) >= rows).agg(F.max(name)).first()[0] if rows else None
+    return rows if greatest is None else greatest + 1

@@ -1,6 +1,7 @@
 """A table kept as a Parquet folder."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,20 @@ class Folder(StoredTable):
         return filesystem.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not self.exists():
+        return self._read([self.path] if self.exists() else [])
+
+    def read_since(self, first: date) -> DataFrame:
+        # Spark would list the files of the whole history before it pruned any.
+        column = self.table.partition_by[0]
+        names = filesystem.matching_names(self.spark, f"{self.path}/{column}=[0-9]*")
+        return self._read([f"{self.path}/{name}" for name in names if name >= f"{column}={first}"])
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return literal_rows(self.spark, [], self.table.ddl)
         # The declared schema also types the folder names: artist_id=007 stays text.
-        return self.spark.read.schema(self.table.ddl).parquet(self.path).select(*self.table.names)
+        reader = self.spark.read.schema(self.table.ddl).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.table.names)
 
     def _write(self, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
         path = "/".join([self.path, *(f"{name}={quote(str(value), safe='')}" for name, value in partition.items())])

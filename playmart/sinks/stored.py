@@ -2,9 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import date
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.operators.numbering import next_number
 from playmart.operators.screening import declared_rules
@@ -72,6 +74,10 @@ class StoredTable(ABC):
     def read(self) -> DataFrame:
         """The rows stored now, in the declared columns and types."""
 
+    def read_since(self, first: date) -> DataFrame:
+        """The partitions from ``first`` on, of a table whose outermost partition column is a date."""
+        return self.read().where(F.col(self.table.partition_by[0]) >= first)
+
     @abstractmethod
     def _write(self, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
         """Store rows that are already conformed and arranged."""

@@ -15,8 +15,7 @@ SELECT p.start_time, p.user_id, p.session_id, p.level, p.song_id,
 FROM songplays p
 LEFT JOIN time t ON t.start_time = p.start_time
 LEFT JOIN users u ON u.user_id = p.user_id
-LEFT JOIN artists a ON a.artist_id = p.artist_id
-LEFT JOIN songs s ON s.song_id = p.song_id
+LEFT JOIN (songs s JOIN artists a ON a.artist_id = s.artist_id) ON s.song_id = p.song_id
 """
 
 

@@ -40,3 +40,11 @@ class StreamJob(ABC):
     def _by_batch(self, table: Table) -> Folder:
         """A table to which each batch adds a partition of its own, so that a replay replaces it."""
         return Folder(self.spark, self.output, table.partitioned(batch="bigint"))
+
+    def _history(self, table: Table) -> Folder:
+        """Like ``_by_batch``, for rows that later batches consult.
+
+        A batch is filed under the ``last_day`` that it has rows for. With ``read_since``, the work of a batch then
+        depends on how far back it reaches, not on how long the stream has run.
+        """
+        return Folder(self.spark, self.output, table.partitioned(last_day="date", batch="bigint"))

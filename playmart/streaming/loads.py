@@ -1,14 +1,14 @@
 """Streaming loads: raw logs into staging, and staged events into the fact and the users dimension."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.loads.facts import DAY_COLUMNS, by_day, unstored_rows
-from playmart.operators.joins import lookup, measured, union_all
+from playmart.operators.joins import broadcast_if_small, lookup, union_all
 from playmart.operators.repeats import unseen_rows
 from playmart.operators.screening import not_null, screen
 from playmart.schemas import Table, inputs, lake
@@ -20,6 +20,7 @@ from playmart.star.events import IS_PLAY, having, plays_of
 from playmart.star.facts import FACT_SOURCES, UNKEYED_SONGPLAYS, fact_rows
 from playmart.star.matching import SongIndex, as_logged
 from playmart.streaming.job import StreamJob
+from playmart.workspace import cached
 
 DELIVERED_SONGS = Table(
     "delivered_songs", {"artist": "string", "song": "string", "song_id": "string", "load_date": "date"}
@@ -119,7 +120,7 @@ class LateSongMatch(StreamJob):
         super().__init__(spark, output)
         self.wait_days = wait_days
         self.records = self._by_batch(DELIVERED_SONGS)
-        self.plays = self._by_batch(MATCHED_PLAYS)
+        self.plays = self._history(MATCHED_PLAYS)
         self.late_matches = self._by_batch(replace(MATCHED_PLAYS, name="late_matches"))
 
     def select(self, events: DataFrame, records: DataFrame) -> DataFrame:
@@ -127,41 +128,41 @@ class LateSongMatch(StreamJob):
         return union_all([plays.select(*_DELIVERED_PLAY), as_logged(records).select(*DELIVERED_SONGS.names)])
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        own, earlier = {"batch": batch_id}, F.col("batch") < batch_id
-        new_plays, new_records = having(batch, "log_date").select(*_DELIVERED_PLAY), having(batch, "load_date")
-        stored_plays, stored_records = self.plays.read().where(earlier), self.records.read().where(earlier)
-        songs, (first_play, first_record), _ = run_together(
-            self.spark,
-            [
-                lambda: self._songs(stored_records, new_records),
-                lambda: batch.agg(F.min("log_date"), F.min("load_date")).first(),
-                lambda: self.records.load(new_records, partition=own),
-            ],
-        )
+        plays, records = having(batch, "log_date").select(*_DELIVERED_PLAY), having(batch, "load_date")
+        self.records.load(records, partition={"batch": batch_id})
+        dates = batch.agg(F.min("log_date"), F.max("log_date"), F.min("load_date"))
+        first_play, last_play, first_record = dates.first()
+        with cached(self._first_deliveries(batch_id)) as deliveries:
+            songs, steps = broadcast_if_small(deliveries), []
+            if first_play:
+                steps.append(lambda: self._match_new(plays, songs, first_play, last_play, batch_id))
+            if first_record:
+                steps.append(lambda: self._match_waiting(songs, first_record, batch_id))
+            run_together(self.spark, steps)
 
-        def in_time(loaded: str) -> Column:
-            return (F.datediff(loaded, "log_date") <= self.wait_days).eqNullSafe(True)
+    def read(self) -> DataFrame:
+        plays, late = (table.read().select(*MATCHED_PLAYS.names) for table in (self.plays, self.late_matches))
+        still_unmatched = unseen_rows(plays.where("song_id IS NULL").drop("song_id"), late)
+        return union_all([having(plays, "song_id"), late, still_unmatched])
 
-        def match_new_plays() -> None:
-            unseen = unseen_rows(new_plays, stored_plays.where(F.col("log_date") >= first_play))
-            self.plays.load(lookup(unseen, songs, _TITLE, "left", also=in_time("loaded")), partition=own)
+    def _first_deliveries(self, batch_id: int) -> DataFrame:
+        """Each song's earliest delivery: ``loaded`` with this batch's records, and ``loaded_before`` without them."""
+        before = F.min(F.when(F.col("batch") < batch_id, F.col("load_date"))).alias("loaded_before")
+        return self.records.read().groupBy(*_TITLE, "song_id").agg(F.min("load_date").alias("loaded"), before)
 
-        def match_waiting_plays() -> None:
-            waiting = stored_plays.where(F.col("log_date") >= first_record - timedelta(self.wait_days)).drop("song_id")
-            only_now = in_time("loaded") & ~in_time("loaded_before")
-            self.late_matches.load(lookup(waiting, songs, _TITLE, also=only_now).distinct(), partition=own)
+    def _match_new(self, plays: DataFrame, songs: DataFrame, first: date, last: date, batch_id: int) -> None:
+        unseen = unseen_rows(plays, self._earlier_plays(first, batch_id))
+        matched = lookup(unseen, songs, _TITLE, "left", also=self._in_time("loaded"))
+        self.plays.load(matched, partition={"last_day": last, "batch": batch_id})
 
-        steps = ((match_new_plays, first_play), (match_waiting_plays, first_record))
-        run_together(self.spark, [step for step, has_input in steps if has_input])
+    def _match_waiting(self, songs: DataFrame, first_record: date, batch_id: int) -> None:
+        waiting = self._earlier_plays(first_record - timedelta(self.wait_days), batch_id)
+        only_now = self._in_time("loaded") & ~self._in_time("loaded_before")
+        self.late_matches.load(lookup(waiting, songs, _TITLE, also=only_now).distinct(), partition={"batch": batch_id})
 
-    def read(self) -> DataFrame:
-        plays, late = self.plays.read().drop("batch"), self.late_matches.read().drop("batch")
-        still_unmatched = unseen_rows(plays.where("song_id IS NULL").drop("song_id"), late)
-        return union_all([having(plays, "song_id"), late, still_unmatched])
+    def _earlier_plays(self, first: date, batch_id: int) -> DataFrame:
+        stored = self.plays.read_since(first).where((F.col("batch") < batch_id) & (F.col("log_date") >= first))
+        return stored.select(*_DELIVERED_PLAY)
 
-    @staticmethod
-    def _songs(stored_records: DataFrame, new_records: DataFrame) -> DataFrame:
-        """Each song's earliest delivery: ``loaded`` with the new records, and ``loaded_before`` without them."""
-        songs = union_all([stored_records, new_records]).groupBy(*_TITLE, "song_id")
-        before = F.min(F.when(F.isnotnull("batch"), F.col("load_date")))
-        return measured(songs.agg(F.min("load_date").alias("loaded"), before.alias("loaded_before")))
+    def _in_time(self, loaded: str) -> Column:
+        return (F.datediff(loaded, "log_date") <= self.wait_days).eqNullSafe(True)

@@ -81,7 +81,7 @@ class HourlyPlays(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.hours = VersionedFolder(spark, output, HOURLY_PLAYS)
-        self.listeners = self._by_batch(COUNTED_LISTENERS)
+        self.listeners = self._history(COUNTED_LISTENERS)
         self.late = self._by_batch(LATE_PLAYS)
 
     def select(self, events: DataFrame) -> DataFrame:
@@ -89,28 +89,36 @@ class HourlyPlays(StreamJob):
         return plays_of(events, "ts").select(hour, "level", "userid", _late_event())
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        counts = batch.groupBy(*COUNTED_LISTENERS.names).agg(
+            F.count_if(F.isnull("late")).alias("plays"), F.count("late").alias("late_plays")
+        )
+        with cached(counts):
             run_together(
                 self.spark,
                 [
-                    lambda: self._note_listeners(having(batch.where("late IS NULL"), "userid"), batch_id),
+                    lambda: self._add_up(counts, self._new_listeners(counts, batch_id), batch_id),
                     lambda: self.late.load(having(batch, "late").select("late.*"), partition={"batch": batch_id}),
                 ],
             )
-            self._add_counts(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()
 
-    def _note_listeners(self, plays: DataFrame, batch_id: int) -> None:
-        first_hour = plays.agg(F.min("hour")).first()[0]
-        earlier = self.listeners.read().where((F.col("batch") < batch_id) & (F.col("hour") >= first_hour))
-        self.listeners.load(unseen_rows(plays.select(*COUNTED_LISTENERS.names), earlier), partition={"batch": batch_id})
-
-    def _add_counts(self, batch: DataFrame, batch_id: int) -> None:
-        plays = batch.selectExpr("hour", "level", "bigint(late IS NULL) AS plays", "1 - plays AS late_plays")
-        listeners = self.listeners.read().where(F.col("batch") == batch_id).withColumn("listeners", F.lit(1))
-        added = union_all([plays, listeners]).withColumn("hour_start", clock.utc_time(F.col("hour") * clock.HOUR))
+    def _new_listeners(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the (hour, level, userid) that no earlier batch has had."""
+        heard = having(counts, "userid").where("plays > 0").select(*COUNTED_LISTENERS.names)
+        day = clock.utc_date(F.col("hour") * clock.HOUR)
+        first_day, last_day = heard.agg(F.min(day), F.max(day)).first()
+        if first_day is None:
+            return heard
+        earlier = self.listeners.read_since(first_day).where(F.col("batch") < batch_id)
+        earlier = earlier.where(F.col("hour") >= clock.millis_at(first_day) // clock.HOUR)
+        self.listeners.load(unseen_rows(heard, earlier), partition={"last_day": last_day, "batch": batch_id})
+        return self.listeners.read_since(last_day).where(F.col("batch") == batch_id)
+
+    def _add_up(self, counts: DataFrame, new_listeners: DataFrame, batch_id: int) -> None:
+        added = union_all([counts, new_listeners.withColumn("listeners", F.lit(1))])
+        added = added.withColumn("hour_start", clock.utc_time(F.col("hour") * clock.HOUR))
         totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("plays", "listeners", "late_plays")]
         self.hours.publish(union_all([self.hours.read(), added]).groupBy("hour_start", "level").agg(*totals), batch_id)
 
@@ -175,7 +183,7 @@ class DeliveryChecks(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.results = VersionedFolder(spark, output, DELIVERY_CHECKS)
-        self.keys = self._by_batch(KEY_COUNTS)
+        self.keys = self._history(KEY_COUNTS)
 
     def select(self, events: DataFrame) -> DataFrame:
         return events.selectExpr(
@@ -189,13 +197,14 @@ class DeliveryChecks(StreamJob):
         )
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.keys.load(self._per_key(batch), partition={"batch": batch_id})
-        keys = self.keys.read()
-        days = keys.where(F.col("batch") == batch_id).agg(F.collect_set("log_date")).first()[0]
+        days = batch.agg(F.collect_set("log_date")).first()[0]
+        if not days:
+            return
+        self.keys.load(self._per_key(batch), partition={"last_day": max(days), "batch": batch_id})
         touched = F.col("log_date").isin(days)
         repeated = "row_count > 1 AND sessionid IS NOT NULL AND iteminsession IS NOT NULL"
         judged = (
-            self._per_key(keys.where(touched))
+            self._per_key(self.keys.read_since(min(days)).where(touched))
             .groupBy("log_date")
             .agg(
                 F.expr("sum(row_count) AS row_count"),

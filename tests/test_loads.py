@@ -47,13 +47,13 @@ def test_level_periods_follow_each_other_and_paid_wins_a_tie(spark):
 
 def test_an_append_completes_a_half_done_load_and_then_adds_nothing(spark, output):
     target = Folder(spark, output, facts.APPENDED_SONGPLAYS)
-    rejects = Folder(spark, output, target.table.rejects())
+    rejects = Folder(spark, output, facts.REFUSED_PLAYS)
     index = hourly_index(records(spark, record()))
     delivery = [event(location=None), event(userid=None), event(song="Unlisted"), event(song="Unlisted")]
-    facts.append_once(target, rejects, events(spark, *delivery[:2]), index)
+    facts.append_once(target, rejects, events(spark, *delivery[:2]), index, 1)
     first_files = parquet_files(target.path)
     for _ in range(2):
-        facts.append_once(target, rejects, events(spark, *delivery), index)
+        facts.append_once(target, rejects, events(spark, *delivery), index, 1)
         assert rows_of(target.read(), "songid") == [(None,), ("S1",)]
         assert rows_of(rejects.read(), "reason") == [("not_null(userid)",)]
     assert first_files.items() < parquet_files(target.path).items()
@@ -61,7 +61,7 @@ def test_an_append_completes_a_half_done_load_and_then_adds_nothing(spark, outpu
 
 def test_a_later_load_continues_the_ids_and_changes_none(spark, output):
     target = Folder(spark, output, facts.NUMBERED_SONGPLAYS)
-    rejects = Folder(spark, output, target.table.rejects())
+    rejects = Folder(spark, output, facts.REFUSED_PLAYS)
     index = warehouse_index(records(spark, record()))
     facts.append_numbered(target, rejects, events(spark, event(), event(userid=2)), index, 1)
     before = rows_of(target.read(), "songplay_id", "user_id", "load_no")

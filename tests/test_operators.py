@@ -94,6 +94,7 @@ def test_numbers_are_consecutive_and_follow_the_order_across_many_files(spark):
     numbered = number_rows(rows.orderBy(F.desc("id")), "number", start=10)
     assert rows_of(numbered) == [(10 + place, 499 - place) for place in range(500)]
     assert next_number(numbered, "number") == 510
+    assert next_number(numbered, "id") == 500
     assert next_number(number_rows(rows.limit(0), "number"), "number") == 0
 
 

@@ -1,6 +1,7 @@
 """Stored tables: load modes, constraints, layouts and atomic versions."""
 
 from dataclasses import replace
+from datetime import date
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -72,6 +73,14 @@ def test_reloading_a_partition_replaces_only_that(spark, store):
     assert rows_of(target.read()) == [(1, "a", "007"), (3, "c", "it's 10:00")]
 
 
+def test_reading_since_a_date_leaves_out_earlier_partitions(spark, store):
+    target = store(ITEMS.partitioned(day="date"))
+    days = [None, date(2024, 9, 30), date(2024, 10, 1), date(2025, 1, 1)]
+    target.load(literal_rows(spark, [(1, "a", day) for day in days], target.table.ddl))
+    assert rows_of(target.read_since(days[2]), "day") == list(zip(days[2:]))
+    assert rows_of(target.read_since(date.max)) == []
+
+
 def test_a_reload_drops_vanished_partitions_whatever_the_session_default(spark, tmp_path):
     session = session_with(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     target = Folder(session, str(tmp_path), replace(ITEMS, partition_by=("label",)))

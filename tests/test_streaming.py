@@ -104,3 +104,12 @@ def test_a_key_repeated_in_a_later_batch_fails_a_day_that_had_passed(spark, tmp_
     assert rows_of(job.read(), "repeated_keys", "passed") == [(0, True)]
     job.add_batch(job.select(events(spark, event())), 1)
     assert rows_of(job.read(), "repeated_keys", "passed") == [(1, False)]
+
+
+@pytest.mark.parametrize("kind", [loads.Users, metrics.HourlyPlays, metrics.ListeningSpells, metrics.DeliveryChecks])
+def test_empty_batches_change_nothing(spark, tmp_path, kind):
+    job, results = kind(spark, str(tmp_path)), []
+    for batch_id, rows in enumerate([[], [event()], []]):
+        job.add_batch(job.select(events(spark, *rows)), batch_id)
+        results.append(rows_of(job.read()))
+    assert [len(rows) for rows in results] == [0, 1, 1] and results[1] == results[2]
