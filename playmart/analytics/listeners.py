@@ -11,7 +11,8 @@ from playmart.functions import clock
 from playmart.functions.text import user_agent_parts
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.ranking import greatest_row
-from playmart.star.events import delivered_once, having, plays_of
+from playmart.star.events import IS_PLAY, delivered_once, having, plays_of
+from playmart.workspace import materialize
 
 
 def by_gender_and_level(events: DataFrame) -> DataFrame:
@@ -112,9 +113,15 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 def upgrade_steps(events: DataFrame) -> DataFrame:
     """By month of their first free play: the users who then saw the upgrade page, and then confirmed."""
-    free_plays = plays_of(events, "userid", "ts").where("level = 'free'")
-    users = free_plays.groupBy("userid").agg(F.min("ts").alias("started"))
-    visits = having(events, "userid", "ts")
+    # One scan keeps each user's first free play and all their visits to the two pages.
+    visits = (
+        having(events, "userid", "ts")
+        .where(f"{IS_PLAY} AND level = 'free' OR page IN ('Upgrade', 'ConfirmUpgrade')")
+        .groupBy("userid", "page", F.expr(f"IF({IS_PLAY}, NULL, ts) AS visit"))
+        .agg(F.min("ts").alias("ts"))
+    )
+    visits = materialize(visits.drop("visit"), "funnel")
+    users = plays_of(visits).selectExpr("userid", "ts AS started")
     users = _with_first_visit(users, visits.where("page = 'Upgrade'"), after="started", name="viewed")
     users = _with_first_visit(users, visits.where("page = 'ConfirmUpgrade'"), after="viewed", name="upgraded")
     return users.groupBy(clock.month_start("started").alias("cohort_month")).agg(

@@ -14,14 +14,19 @@ from playmart.plans.steps import Retries
 from playmart.plans.warehouse import reset_warehouse, run_warehouse_job
 from playmart.quality.checks import CheckFailed
 from playmart.registry import named_queries
+from playmart.schemas import inputs
 from playmart.session import build_session
 from playmart.sources.raw_files import watch_lines
+from playmart.sources.tables import watch_table
 from playmart.staging.records import read_path_list
-from playmart.streaming.loads import LogStaging
+from playmart.star.facts import warehouse_index
+from playmart.streaming.loads import LateSongMatch, LogStaging, Songplays, Users
+from playmart.streaming.metrics import DeliveryChecks, HourlyPlays, ListeningSpells
 
 log = logging.getLogger(__name__)
 
 _DATED_LOGS = "a path or glob of log files; {run:FORMAT} in it stands for the run's date or time"
+_SUMMARIES = {"users": Users, "hourly-plays": HourlyPlays, "spells": ListeningSpells, "checks": DeliveryChecks}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -43,7 +48,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the star as five Parquet folders."""
-    run_lake_job(spark, options.logs, options.songs, options.output)
+    run_lake_job(spark, options.logs, options.songs, options.output, options.artist_folders)
 
 
 def _inspect_lake(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -78,6 +83,26 @@ def _watch_logs(spark: SparkSession, options: argparse.Namespace) -> None:
     LogStaging(spark, options.output).start(watch_lines(spark, options.logs), every=options.every).awaitTermination()
 
 
+def _stream_songplays(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the fact current from arriving events."""
+    index = warehouse_index(spark.read.schema(inputs.SONG_RECORDS.ddl).parquet(options.records))
+    events = watch_table(spark, options.events, inputs.STAGING_EVENTS)
+    Songplays(spark, options.output, index).start(events, every=options.every).awaitTermination()
+
+
+def _stream_matches(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Match arriving plays to arriving song records."""
+    events = watch_table(spark, options.events, inputs.STAGING_EVENTS)
+    records = watch_table(spark, options.records, inputs.STAGING_SONGS)
+    LateSongMatch(spark, options.output).start(events, records, every=options.every).awaitTermination()
+
+
+def _stream_summary(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep users, hourly counts, listening spells or daily checks current from arriving events."""
+    events = watch_table(spark, options.events, inputs.STAGING_EVENTS)
+    _SUMMARIES[options.summary](spark, options.output).start(events, every=options.every).awaitTermination()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
     result = named_queries()[options.name](spark, options.data)
@@ -106,7 +131,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     logs, songs, database = "the folder of log files", "the folder of song files", "the target database"
-    command("lake", _lake, logs=logs, songs=songs, output="the lake's folder")
+    lake = command("lake", _lake, logs=logs, songs=songs, output="the lake's folder")
+    lake.add_argument("--artist-folders", action=argparse.BooleanOptionalAction, default=True, help="for the songs")
     command("inspect-lake", _inspect_lake, output="the lake's folder")
     command("warehouse", _warehouse, logs=logs, path_list="the file of JSON paths", songs=songs, database=database)
     command("reset-warehouse", _reset_warehouse, database=database)
@@ -120,8 +146,17 @@ def _parser() -> argparse.ArgumentParser:
     dates.add_argument("--first", type=date.fromisoformat, required=True, help="the run date, or the first of them")
     dates.add_argument("--last", type=date.fromisoformat, help="the last run date")
 
-    watch = command("watch-logs", _watch_logs, logs=logs, output="the staging folder")
-    watch.add_argument("--every", help="an interval such as '1 minute'; without it, stop when all files are staged")
+    streamed = {"events": "the Parquet folder of staged events", "output": "the folder for results and progress"}
+    records = "the Parquet folder of staged song records"
+    streams = [
+        command("watch-logs", _watch_logs, logs=logs, output="the staging folder"),
+        command("stream-songplays", _stream_songplays, records=records, **streamed),
+        command("stream-matches", _stream_matches, records=records, **streamed),
+        summary := command("stream-summary", _stream_summary, **streamed),
+    ]
+    summary.add_argument("summary", choices=_SUMMARIES)
+    for stream in streams:
+        stream.add_argument("--every", help="an interval such as '1 minute'; without it, stop when all is processed")
 
     query = command("query", _query, data="the folder of input tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")

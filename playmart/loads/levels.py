@@ -37,12 +37,20 @@ def plays_per_period(events: DataFrame, periods: DataFrame) -> DataFrame:
     A join on the user would compare each play of a shared account with all of its periods. Instead, plays and the
     starts of periods are put in one order, in which the number of starts so far is a play's ``version``.
     """
-    plays = delivered_once(plays_of(events, "userid", "ts"), "userid", "ts")
-    moments = plays.groupBy(F.col("userid").alias("user_id"), clock.utc_time("ts").alias("time")).count()
     starts = periods.selectExpr("user_id", "valid_from AS time", "0L AS count")
+    start_days = starts.selectExpr("user_id", "date(time) AS day", "true AS has_start").distinct()
+    # A play's exact time matters only on a day on which one of the user's periods starts.
+    moments = (
+        delivered_once(plays_of(events, "userid", "ts"), "userid", "ts")
+        .select(F.col("userid").alias("user_id"), clock.utc_date("ts").alias("day"), clock.utc_time("ts").alias("time"))
+        .transform(lookup, measured(start_days), ["user_id", "day"], "left")
+        .groupBy("user_id", F.expr("IF(has_start, time, to_timestamp_ntz(day)) AS time"))
+        .count()
+    )
+    timeline = union_all([materialize(moments, "moments"), starts])
     hour, is_start = F.expr("unix_date(date(time)) * 24 + hour(time)"), F.expr("int(count = 0)")
     totals = (
-        with_running_sum(union_all([moments, starts]), _USER, ["time", "count"], hour, is_start, "version")
+        with_running_sum(timeline, _USER, ["time", "count"], hour, is_start, "version")
         .groupBy("user_id", "version")
         .agg(F.sum("count").alias("plays"), F.expr("count(DISTINCT IF(count > 0, date(time), NULL)) AS active_days"))
     )

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup
 from playmart.workspace import materialize
 
+_MOVES_PER_LEVEL = 2
 
-def find_communities(edges: DataFrame, levels: int = 2, moves_per_level: int = 2) -> DataFrame:
+
+def find_communities(edges: DataFrame, max_levels: int = 6, tolerance: float = 0.01) -> DataFrame:
     """(node, community, degree) for the ends of ``edges``, which are (source, target, weight) in either direction.
 
-    A community is labelled with one node. An edge from a node to itself only declares that node.
+    A community is labelled with one node. An edge from a node to itself only declares that node. The search ends
+    once the communities that still merge hold at most ``tolerance`` of all weight.
     """
     # Every node gets a weightless link to itself, by which its own community is always a candidate.
     links = (
@@ -28,9 +31,11 @@ def find_communities(edges: DataFrame, levels: int = 2, moves_per_level: int = 2
     members = links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
     members = materialize(members, "members")
     total = members.agg(F.sum("degree")).first()[0] or 1.0
-    for _ in range(levels):
+    for _ in range(max_levels):
         members = materialize(_merge_communities(links, members, total), "members")
-        for _ in range(moves_per_level):
+        if (members.where("merged").agg(F.sum("degree")).first()[0] or 0) <= tolerance * total:
+            break
+        for _ in range(_MOVES_PER_LEVEL):
             members = materialize(_move_nodes(links, members, total), "members")
     return members.select("node", "community", "degree")
 
@@ -72,5 +77,6 @@ def _merge_communities(links: DataFrame, members: DataFrame, total: float) -> Da
         .groupBy("community")
         .agg(F.max_by("candidate", F.struct("gain", "candidate")).alias("choice"))
     )
-    merged = lookup(members, choices, ["community"], "left")
-    return merged.selectExpr("node", "degree", "coalesce(choice, community) AS community")
+    return lookup(members, choices, ["community"], "left").selectExpr(
+        "node", "degree", "coalesce(choice, community) AS community", "choice IS NOT NULL AS merged"
+    )

@@ -31,12 +31,16 @@ class TableProfile:
     preview: list[Row]
 
 
-def run_lake_job(spark: SparkSession, log_folder: str, song_folder: str, output: str) -> None:
+def run_lake_job(
+    spark: SparkSession, log_folder: str, song_folder: str, output: str, artist_folders: bool = True
+) -> None:
     """Rebuild songs, artists, users, time and songplays under ``output``.
 
     Logs are read at any depth, songs from ``song_folder/*/*/*/*.json``. Texts that aren't one JSON object go
-    to two reject folders beside the tables. Each input is parsed once for all its outputs.
+    to two reject folders beside the tables. Each input is parsed once for all its outputs. Songs are filed by
+    year and, with ``artist_folders``, by artist, which for a large catalogue means very many small files.
     """
+    songs_table = lake.SONGS if artist_folders else lake.SONGS_BY_YEAR
 
     def write(table: Table, rows: DataFrame) -> None:
         Folder(spark, output, table).load(rows)
@@ -48,7 +52,7 @@ def run_lake_job(spark: SparkSession, log_folder: str, song_folder: str, output:
         spark,
         [
             lambda: write(lake.SONGPLAYS, lake_songplays(plays_of(events), lake_index(records))),
-            lambda: write(lake.SONGS, records),
+            lambda: write(songs_table, records),
             lambda: write(lake.ARTISTS, dimensions.artists(records)),
             lambda: write(lake.USERS, dimensions.users(events)),
             lambda: write(lake.TIME, dimensions.lake_time(events)),

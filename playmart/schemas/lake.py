@@ -4,6 +4,7 @@ from playmart.schemas import warehouse
 from playmart.schemas.table import Table
 
 SONGS = Table("songs", warehouse.SONGS.columns, partition_by=("year", "artist_id"), many_folders=True)
+SONGS_BY_YEAR = Table("songs", warehouse.SONGS.columns, partition_by=("year",), range_by="year", sort_by=("artist_id",))
 ARTISTS = Table("artists", warehouse.ARTISTS.columns)
 USERS = Table("users", warehouse.USERS.columns)
 TIME = Table(

@@ -17,6 +17,9 @@ from playmart.concurrency import task_count
 # A path or glob, in which {run:FORMAT} stands for the date or time of a run; or a function from that to a path.
 Source = str | Callable[[date], str]
 
+# By default a stream passes over a newly delivered file whose modification time is a week behind the others.
+ANY_FILE_AGE = "36500d"
+
 _LINE_COLUMNS = ("_metadata.file_path AS file_path", "value AS line")
 
 
@@ -40,6 +43,7 @@ def read_small_files(spark: SparkSession, path: str) -> DataFrame:
 
     A record may span lines: the next begins where a line starts with a brace. Files are read whole, which is several
     times faster than setting up a line reader for each, and in few tasks instead of one for every 32 files.
+    Spark passes over files of zero bytes.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     records = F.split(F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", ""), r"\r?\n(?=\{)")
@@ -59,7 +63,7 @@ def read_json_at_depth(spark: SparkSession, folder: str, depth: int) -> DataFram
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files that appear at any depth under ``folder``, as a stream."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(folder, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)

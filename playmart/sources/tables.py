@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playmart.schemas import Table, inputs
+from playmart.sources.raw_files import ANY_FILE_AGE
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -15,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
 
 
+def watch_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The rows of the Parquet files that are added to ``folder``, as a stream."""
+    return spark.readStream.schema(table.ddl).option("maxFileAge", ANY_FILE_AGE).parquet(folder)
+
+
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged activity log, one row per delivered event."""
     return read_table(spark, data_dir, inputs.STAGING_EVENTS)

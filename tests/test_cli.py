@@ -1,6 +1,7 @@
 """The command line reaches every job and reports how it went."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from playmart.plans.backfill import daily_staging
 from playmart.schemas import inputs, warehouse
 from playmart.sinks import Database
 from playmart.streaming.loads import LogStaging
-from tests.support import log_line, rows_of, song_body, write_files
+from tests.support import event, events, log_line, record, records, rows_of, song_body, write_files
 
 
 @pytest.fixture
@@ -23,7 +24,8 @@ def raw(tmp_path):
 
 
 def test_a_lake_is_built_and_inspected(spark, raw, capsys):
-    assert main(f"lake --logs {raw}/logs --songs {raw}/songs --output {raw}/lake".split(), spark) == 0
+    main(f"lake --logs {raw}/logs --songs {raw}/songs --output {raw}/lake --no-artist-folders".split(), spark)
+    assert list(Path(raw).glob("lake/songs/year=1965/*.parquet"))
     assert main(f"inspect-lake --output {raw}/lake".split(), spark) == 0
     assert "songplays has 1 rows." in capsys.readouterr().out
 
@@ -51,6 +53,21 @@ def test_logs_are_staged_by_date_or_as_they_arrive(spark, raw):
         assert rows_of(staging.staged(), "song") == [("Night",)]
 
 
+@pytest.mark.parametrize(
+    "command, table",
+    [
+        ("stream-songplays --records {folder}/records", "songplays"),
+        ("stream-matches --records {folder}/records", "matched_plays"),
+        ("stream-summary users", "users"),
+    ],
+)
+def test_streams_follow_folders_of_staged_rows(spark, tmp_path, command, table):
+    events(spark, event()).write.parquet(f"{tmp_path}/events")
+    records(spark, record()).write.parquet(f"{tmp_path}/records")
+    main(f"{command.format(folder=tmp_path)} --events {tmp_path}/events --output {tmp_path}/out".split(), spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/{table}"), "user_id") == [(1,)]
+
+
 def test_a_named_query_is_listed_and_written(spark, sample_data, tmp_path, capsys):
     main(["list"])
     assert "paid_listening_hours" in capsys.readouterr().out

@@ -1,5 +1,7 @@
 """The streaming jobs when they are stopped at the worst moment, and when rows come late."""
 
+import os
+import time
 from datetime import date, datetime
 
 import pytest
@@ -60,10 +62,14 @@ def test_replayed_batches_of_another_size_give_the_same_result(spark, awkward_da
     assert job.written == [0, 0, 1, 1]
 
 
-def test_log_staging_reads_each_new_file_once(spark, tmp_path):
+def test_log_staging_reads_each_new_file_once_however_old_it_is(spark, tmp_path):
     job = Interrupted(lambda: loads.LogStaging(spark, str(tmp_path / "staged")))
-    for files in ({"a/1.json": [log_line(ts=5), "", log_line(ts=7, page="Home")]}, {"b/c/2.json": ["junk"]}):
-        job.start(watch_lines(spark, write_files(tmp_path / "watched", files))).awaitTermination()
+    watched = write_files(tmp_path / "watched", {"a/1.json": [log_line(ts=5), "", log_line(ts=7, page="Home")]})
+    job.start(watch_lines(spark, watched)).awaitTermination()
+    write_files(tmp_path / "watched", {"b/c/2.json": ["junk"]})
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(f"{watched}/b/c/2.json", (a_year_ago, a_year_ago))
+    job.start(watch_lines(spark, watched)).awaitTermination()
     assert [row[1:] for row in rows_of(job.read())] == [(2, 1, 1, 5, 7), (0, 1, 0, None, None)]
 
 
@@ -77,8 +83,8 @@ def test_a_play_waits_seven_days_for_its_song(spark, tmp_path):
 
 
 def test_a_delayed_play_joins_two_spells_and_a_late_one_is_set_aside(spark, tmp_path):
-    def played(time: str, delivered: int) -> dict:
-        return event(ts=millis(f"2024-12-01T{time}"), log_date=date(2024, 12, delivered))
+    def played(moment: str, delivered: int) -> dict:
+        return event(ts=millis(f"2024-12-01T{moment}"), log_date=date(2024, 12, delivered))
 
     job = metrics.ListeningSpells(spark, str(tmp_path))
     job.add_batch(job.select(events(spark, played("10:00", 1), played("11:00", 3))), 0)
