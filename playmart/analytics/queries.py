@@ -10,124 +10,196 @@ from playmart.workspace import new_folder
 
 
 def sixties_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users who listened to songs from the 1960s."""
+    """Count the users who listened to songs from the 1960s.
+
+    One row, with their share of all listeners. Songs match by title and artist name; an unknown year doesn't count.
+    """
     return songs.listeners_of_years(staged_events(spark, data_dir), _catalog(spark, data_dir), 1960, 1969)
 
 
 def short_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users who listened to songs shorter than two minutes."""
+    """Count the users who listened to songs shorter than two minutes.
+
+    One row, with the number of such songs that they played. The catalogue's duration decides, not the play's length.
+    """
     return songs.listeners_of_short_songs(staged_events(spark, data_dir), _catalog(spark, data_dir), 120)
 
 
 def paid_listening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the hours of the day by their paying listeners."""
+    """Rank the hours of the day by their paying listeners.
+
+    One row for each of the 24 UTC hours. The account type during the play counts, and ties share a rank.
+    """
     return traffic.listeners_by_hour(staged_events(spark, data_dir), "paid")
 
 
 def song_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each song's popularity changes from month to month."""
+    """Show how each song's popularity changes from month to month.
+
+    One row per song and month with a play. growth is null after a month without plays.
+    """
     return songs.monthly_trend(staged_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def plays_by_gender_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break listening down by the users' gender and current account type."""
+    """Break listening down by the users' gender and current account type.
+
+    A user's latest play decides their group, and all their plays go with them. Repeated deliveries count once.
+    """
     return listeners.by_gender_and_level(staged_events(spark, data_dir))
 
 
 def plays_by_artist_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break listening down by where the artists come from."""
+    """Break listening down by where the artists come from.
+
+    One row per location as it is written, null being one. Plays without a matching song are left out.
+    """
     return songs.plays_by_location(staged_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def plays_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break listening down by the client software, operating system and device that the user agent names."""
+    """Break listening down by the client software, operating system and device that the user agent names.
+
+    One row per combination, with its plays and listeners. What a user agent doesn't tell is null.
+    """
     return listeners.by_client(staged_events(spark, data_dir))
 
 
 def plays_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total plays and listeners at every level of the calendar, and on a grid of weekday and hour."""
+    """Total plays and listeners at every level of the calendar, and on a grid of weekday and hour.
+
+    grain names the level of a row, and the parts outside it are null. Repeated deliveries count once.
+    """
     return traffic.calendar_rollup(staged_events(spark, data_dir))
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each area's ten songs with the most listeners, week by week, with their movement."""
+    """Chart each area's ten songs with the most listeners, week by week, with their movement.
+
+    Weeks start on Monday. previous_rank is null for a song that wasn't in the chart a week earlier.
+    """
     return songs.weekly_chart(staged_events(spark, data_dir))
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most songs playing at once in each hour, for capacity planning."""
+    """Find the most songs playing at once in each hour, for capacity planning.
+
+    One row per hour in which a play starts. A play is taken to run for its song's whole length.
+    """
     return traffic.hourly_peaks(staged_events(spark, data_dir))
 
 
 def listener_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each user's volume, variety, favourite artist and longest daily streak."""
+    """Profile each user's volume, variety, favourite artist and longest daily streak.
+
+    One row per user with a play. Repeated deliveries count once.
+    """
     return listeners.profiles(staged_events(spark, data_dir))
 
 
 def active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track daily, weekly and monthly active listeners, and new ones, day by day."""
+    """Track daily, weekly and monthly active listeners, and new ones, day by day.
+
+    One row for every day from the first play to the last, with exact counts over the 1, 7 and 30 days up to it.
+    """
     return listeners.active_by_day(staged_events(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many listeners of each starting week come back in later weeks."""
+    """Show how many listeners of each starting week come back in later weeks.
+
+    One row per week of first play and number of weeks since, up to the end of the data.
+    """
     return listeners.weekly_retention(staged_events(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow free listeners through the upgrade page to a paid account."""
+    """Follow free listeners through the upgrade page to a paid account.
+
+    One row per month of the first free play: the users who reach each step, and their mean hours to the last.
+    """
     return listeners.upgrade_steps(staged_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each listening session: its span, size, users, and first and last page."""
+    """Summarise each listening session: its span, size, users, and first and last page.
+
+    One row per session id, over events of all pages. Repeated deliveries count once.
+    """
     return sessions.summaries(staged_events(spark, data_dir))
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how often each song is left within thirty seconds."""
+    """Find how often each song is left within thirty seconds.
+
+    One row per artist and title. A session's last play has no follower and stays out of the rate.
+    """
     return sessions.skip_rates(staged_events(spark, data_dir))
 
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five songs most often played right after each song."""
+    """Find the five songs most often played right after each song.
+
+    Plays follow each other within a session. share is out of all that follow the song, not only the five.
+    """
     return sessions.top_followers(staged_events(spark, data_dir))
 
 
 def artist_co_listening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each artist's ten most similar artists by the sessions in which both are played."""
+    """Find each artist's ten most similar artists by the sessions in which both are played.
+
+    Similarity is the sessions with both, divided by the sessions with either. A pair needs two shared sessions.
+    """
     return artists.similar_artists(staged_events(spark, data_dir))
 
 
 def artist_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank artists by how listening flows to them from other artists."""
+    """Rank artists by how listening flows to them from other artists.
+
+    One row per played artist: their PageRank after twenty iterations over the changes of artist within sessions.
+    """
     return artists.flow_rank(staged_events(spark, data_dir))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide artists into communities that are listened to together, which stand in for genres."""
+    """Divide artists into communities that are listened to together, which stand in for genres.
+
+    One row per played artist. A community bears the name of its best connected member.
+    """
     return artists.communities(staged_events(spark, data_dir))
 
 
 def artists_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find local scenes: the artists within 50 km of each artist, and the nearest."""
+    """Find local scenes: the artists within 50 km of each artist, and the nearest.
+
+    One row per artist with valid coordinates. Distances run along the great circle.
+    """
     return artists.nearby(staged_songs(spark, data_dir))
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per artist and day, and estimate monthly and overall listeners from those alone."""
+    """Store a small sketch per artist and day, and estimate monthly and overall listeners from those alone.
+
+    One row per artist and period, which is a month or all. The standard error is under one percent.
+    """
     stored = Folder(spark, new_folder(spark, "sketches"), sketches.LISTENER_SKETCHES)
     stored.load(sketches.daily_listener_sketches(staged_events(spark, data_dir)))
     return sketches.listeners_by_period(stored.read())
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and other percentiles of session length for each month."""
+    """Estimate the median and other percentiles of session length for each month.
+
+    One row per month and percentile. A session belongs to the month in which it starts.
+    """
     return sketches.session_length_percentiles(staged_events(spark, data_dir))
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the songs with at least one in 500 plays, in bounded memory."""
+    """Find the songs with at least one in 500 plays, in bounded memory.
+
+    One row per such song, with its exact plays and those of all songs. Repeated deliveries count each time.
+    """
     return sketches.hit_songs(staged_events(spark, data_dir))
 
 

@@ -7,30 +7,48 @@ from playmart.sources.tables import staged_events, staged_songs
 
 
 def match_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the three ways of matching plays to songs by how much they match and how much they multiply."""
+    """Compare the three ways of matching plays to songs by how much they match and how much they multiply.
+
+    One row per rule: by title and artist name alone, with the exact duration, and with the rounded duration.
+    """
     return coverage.compare_rules(staged_events(spark, data_dir), staged_songs(spark, data_dir))
 
 
 def unmatched_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the played songs that the catalogue lacks, with the demand for each."""
+    """List the played songs that the catalogue lacks, with the demand for each.
+
+    One row per artist and title as logged; reason tells whether the catalogue knows at least the artist.
+    """
     return coverage.missing_songs(staged_events(spark, data_dir), staged_songs(spark, data_dir))
 
 
 def fuzzy_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover catalogue songs for plays that miss only by case, stray spaces or a small misspelling."""
+    """Recover catalogue songs for plays that miss only by case, stray spaces or a small misspelling.
+
+    One row per logged artist and title for which that artist has a title within two edits.
+    """
     return coverage.near_matches(staged_events(spark, data_dir), staged_songs(spark, data_dir))
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group artist ids that shared names link, as candidates for merging or for telling namesakes apart."""
+    """Group artist ids that shared names link, as candidates for merging or for telling namesakes apart.
+
+    One row per artist id. A group is named by its least id, and links chain to any length.
+    """
     return identity.artist_groups(staged_songs(spark, data_dir))
 
 
 def catalog_same_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group song ids that are one recording despite reissues, guest credits, typos and small changes of duration."""
+    """Group song ids that are one recording despite reissues, guest credits, typos and small changes of duration.
+
+    One row per song id. A recording is named by its least id; live versions, covers and sequels stay apart.
+    """
     return identity.recordings(staged_songs(spark, data_dir))
 
 
 def artist_location_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each artist one standard town, region and country, as far as their written locations tell."""
+    """Give each artist one standard town, region and country, as far as their written locations tell.
+
+    One row per artist id, with the location that was used. What is unknown or ambiguous is null.
+    """
     return places.artist_places(staged_songs(spark, data_dir))

@@ -1,6 +1,7 @@
 """Run playmart's jobs and named queries."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -35,8 +36,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     if options.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:26}{query.__doc__}")
+        _list_queries(options.long)
         return 0
     try:
         options.run(spark or build_session(options.master, dict(options.conf)), options)
@@ -112,6 +112,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _list_queries(in_full: bool) -> None:
+    for name, query in named_queries().items():
+        purpose, _, details = inspect.getdoc(query).partition("\n\n")
+        print(f"{name}\n{purpose}\n{details}\n" if in_full else f"{name:26}{purpose}")
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -161,5 +167,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, data="the folder of input tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
-    commands.add_parser("list", help="List the named queries.")
+    listing = commands.add_parser("list", help="List the named queries.")
+    listing.add_argument("--long", action="store_true", help="also say which rows each returns")
     return parser

@@ -14,9 +14,7 @@ from playmart.workspace import cached
 MERGED_USERS = hourly.USERS.with_columns(outcome="string")
 MERGED_SONGS = Table("songs", warehouse.SONGS.columns).with_columns(first_loaded="date", last_loaded="date")
 INFERRED_USERS = hourly.USERS.with_columns(is_inferred="boolean")
-MONTHLY_TIME = replace(
-    warehouse.TIME, range_by=None, partition_by=("year", "month"), cluster_by=("week",), sort_by=("start_time",)
-)
+MONTHLY_TIME = replace(warehouse.TIME, partition_by=("year", "month"), cluster_by=("week",))
 
 _USER_VALUES = ("first_name", "last_name", "gender", "level")
 

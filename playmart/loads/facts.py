@@ -31,8 +31,7 @@ _FILTER_WORDS = 2**20
 
 def by_day(table: Table) -> Table:
     """A fact table in monthly folders whose files are sorted by time, so that an append reads only its days."""
-    dated = table.with_columns(start_date="date").partitioned(start_month="date")
-    return replace(dated, range_by=None, sort_by=("start_time",))
+    return replace(table.with_columns(start_date="date").partitioned(start_month="date"), sort_by=("start_time",))
 
 
 APPENDED_SONGPLAYS = by_day(hourly.SONGPLAYS)

@@ -19,7 +19,10 @@ SECOND_LOAD_FROM = date(2025, 1, 1)
 
 
 def dim_users_append_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each user's latest values to the stored users dimension, leaving its rows as they are."""
+    """Append each user's latest values to the stored users dimension, leaving its rows as they are.
+
+    Returns the whole table. Nothing is matched, so a returning user has several rows.
+    """
     target = Folder(spark, new_folder(spark, "loads"), hourly.USERS)
     target.load(read_table(spark, data_dir, inputs.PRIOR_USERS))
     target.load(users(staged_events(spark, data_dir)), LoadMode.APPEND, columns=hourly.USERS.names)
@@ -27,7 +30,10 @@ def dim_users_append_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each user's latest values into the stored users dimension, and tell who was added or changed."""
+    """Merge each user's latest values into the stored users dimension, and tell who was added or changed.
+
+    One row per user, whose outcome is inserted, updated or unchanged. Users without new plays stay.
+    """
     target = VersionedFolder(spark, new_folder(spark, "loads"), dimensions.MERGED_USERS)
     dimensions.adopt_users(target, read_table(spark, data_dir, inputs.PRIOR_USERS))
     dimensions.merge_users(target, staged_events(spark, data_dir))
@@ -35,7 +41,10 @@ def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the catalogue into a songs dimension month by month, the newest record of each song winning."""
+    """Merge the catalogue into a songs dimension month by month, the newest record of each song winning.
+
+    One row per song, with the days of its first and last delivery.
+    """
     target = VersionedFolder(spark, new_folder(spark, "loads"), dimensions.MERGED_SONGS)
     records = staged_songs(spark, data_dir)
     months = records.select(F.trunc("load_date", "month"), F.last_day("load_date")).distinct()
@@ -45,7 +54,10 @@ def dim_songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add a placeholder to the stored users dimension for each user whom the stored fact names but it lacks."""
+    """Add a placeholder to the stored users dimension for each user whom the stored fact names but it lacks.
+
+    Returns the whole table. A placeholder has is_inferred set, the level of the user's latest play and no name.
+    """
     target = Folder(spark, new_folder(spark, "loads"), dimensions.INFERRED_USERS)
     target.load(read_table(spark, data_dir, inputs.PRIOR_USERS).withColumn("is_inferred", F.lit(False)))
     dimensions.add_inferred_users(target, read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS))
@@ -53,7 +65,10 @@ def dim_users_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_time_append(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
-    """Grow the time dimension by the new seconds of two successive loads, without reading the fact again."""
+    """Grow the time dimension by the new seconds of two successive loads, without reading the fact again.
+
+    Returns the whole table, which equals dim_time. A second that both loads have is stored once.
+    """
     target = Folder(spark, new_folder(spark, "loads"), dimensions.MONTHLY_TIME)
     for events in _two_loads(staged_events(spark, data_dir), second_from):
         dimensions.extend_time(target, plays_of(events, "ts").select(clock.utc_second("ts").alias("start_time")))
@@ -61,18 +76,28 @@ def dim_time_append(spark: SparkSession, data_dir: str, second_from: date = SECO
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each user's free and paid periods, so that a play can be tied to the account type of its time."""
+    """List each user's free and paid periods, so that a play can be tied to the account type of its time.
+
+    One row per user and version. A period lasts until the next one starts, and the last is current.
+    """
     return levels.level_history(staged_events(spark, data_dir))
 
 
 def plays_by_account_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie plays to the free or paid period of their time, to compare listening before and after a change."""
+    """Tie plays to the free or paid period of their time, to compare listening before and after a change.
+
+    The rows of user_level_history, each with its plays and active days. Repeated deliveries count once.
+    """
     events = staged_events(spark, data_dir)
     return levels.plays_per_period(events, materialize(levels.level_history(events), "periods"))
 
 
 def fact_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the staged plays to the stored fact table, then run the load again, which adds nothing."""
+    """Append the staged plays to the stored fact table, then run the load again, which adds nothing.
+
+    Returns the whole table. Its earlier rows stay as they are; a new row is added once, however often it is
+    delivered.
+    """
     output = new_folder(spark, "loads")
     target = Folder(spark, output, facts.APPENDED_SONGPLAYS)
     rejects = Folder(spark, output, facts.REFUSED_PLAYS)
@@ -84,7 +109,10 @@ def fact_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_identity_append(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
-    """Fill the warehouse fact table in two loads; the second continues the songplay_id of the first."""
+    """Fill the warehouse fact table in two loads; the second continues the songplay_id of the first.
+
+    Returns the whole table, with the load_no that brought each row. Ids run from 0 without gaps and never change.
+    """
     output = new_folder(spark, "loads")
     target = Folder(spark, output, facts.NUMBERED_SONGPLAYS)
     rejects = Folder(spark, output, facts.REFUSED_PLAYS)
@@ -95,7 +123,10 @@ def fact_identity_append(spark: SparkSession, data_dir: str, second_from: date =
 
 
 def fact_month_refresh(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
-    """Write the lake's monthly fact folders, refresh them with later deliveries, and count each month's rows."""
+    """Write the lake's monthly fact folders, refresh them with later deliveries, and count each month's rows.
+
+    One row per year and month: all its rows, those with a song, and those that the refresh added.
+    """
     target = Folder(spark, new_folder(spark, "loads"), facts.MONTHLY_SONGPLAYS)
     index = lake_index(staged_songs(spark, data_dir))
     for events in _two_loads(staged_events(spark, data_dir), second_from):
@@ -112,7 +143,10 @@ def fact_month_refresh(spark: SparkSession, data_dir: str, second_from: date = S
 
 
 def fact_repair_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a fact table into which reruns appended the same rows, and tell how often each was stored."""
+    """Repair a fact table into which reruns appended the same rows, and tell how often each was stored.
+
+    One row per distinct stored row. Rows that merely share a songplayid are different plays and all stay.
+    """
     target = VersionedFolder(spark, new_folder(spark, "loads"), facts.COUNTED_SONGPLAYS)
     target.publish(read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS).withColumn("copies", F.lit(1)))
     facts.repair_repeats(target)
@@ -120,7 +154,10 @@ def fact_repair_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_rematch_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give stored plays the ids of songs that reached the catalogue after them, and list those plays."""
+    """Give stored plays the ids of songs that reached the catalogue after them, and list those plays.
+
+    One row per updated play, with the days between its delivery and that of its song.
+    """
     target = SettlingFolder(spark, new_folder(spark, "loads"), facts.REMATCHED_SONGPLAYS)
     firsts = facts.first_records(staged_songs(spark, data_dir))
     facts.add_plays_as_delivered(target, staged_events(spark, data_dir), firsts)

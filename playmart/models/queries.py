@@ -14,27 +14,43 @@ CUTOFF = date(2025, 1, 1)
 
 
 def song_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Recommend to each user ten songs that they haven't played yet."""
+    """Recommend to each user ten songs that they haven't played yet.
+
+    Only plays before the cutoff are learned from. score is the song's probability under the user's taste.
+    """
     return recommend(staged_events(spark, data_dir), cutoff)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Predict which recent listeners will play nothing in the next four weeks."""
+    """Predict which recent listeners will play nothing in the next four weeks.
+
+    One row per user who played in the four weeks before the cutoff: what they then did, and its forecast as score.
+    """
     scored = propensity.score_users(staged_events(spark, data_dir), propensity.CHURN, cutoff)
     return scored.toDF("user_id", "active_days", "churned", "score")
 
 
 def upgrade_propensity(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Predict which recent free listeners will move to a paid account in the next four weeks."""
+    """Predict which recent free listeners will move to a paid account in the next four weeks.
+
+    One row per user with a free play in the four weeks before the cutoff: what they then did, and its forecast as
+    score.
+    """
     scored = propensity.score_users(staged_events(spark, data_dir), propensity.UPGRADE, cutoff)
     return scored.toDF("user_id", "free_days", "upgraded", "score")
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster users into four segments by the time of day at which they listen."""
+    """Cluster users into four segments by the time of day at which they listen.
+
+    One row per user, with the shares of their plays in the four six-hour parts of the UTC day.
+    """
     return segment_listeners(staged_events(spark, data_dir))
 
 
 def song_year_estimate(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Estimate the release year of songs whose year is unknown, and of held-out songs whose year is known."""
+    """Estimate the release year of songs whose year is unknown, and of held-out songs whose year is known.
+
+    One row per song that wasn't learned from. Those with a known_year show how good the estimates are.
+    """
     return estimate_years(staged_songs(spark, data_dir), cutoff)

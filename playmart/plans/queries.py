@@ -26,19 +26,30 @@ RETRY_AT_ONCE = Retries(delay_seconds=0)
 
 
 def lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw logs and song files into the five Parquet folders of the lake, and return its fact."""
+    """Turn the raw logs and song files into the five Parquet folders of the lake, and return its fact.
+
+    A play gives a row for each song record with its title, artist name and exact duration, or one row with null ids.
+    Repeated plays stay. songplays_id is unique but not consecutive.
+    """
     return Folder(spark, _built_lake(spark, data_dir), lake.SONGPLAYS).read()
 
 
 def lake_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lake, read its folders back, and tell how many rows each holds and shows in its preview."""
+    """Build the lake, read its folders back, and tell how many rows each holds and shows in its preview.
+
+    One row per lake table; a preview has up to twenty rows.
+    """
     profiles = inspect_lake(spark, _built_lake(spark, data_dir))
     report = [(profile.name, profile.row_count, len(profile.preview)) for profile in profiles]
     return literal_rows(spark, report, "table_name string, row_count bigint, preview_rows int")
 
 
 def warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse from the raw logs and song files, and return its numbered fact."""
+    """Build the warehouse from the raw logs and song files, and return its numbered fact.
+
+    The fact holds distinct rows, matched by title and artist name and numbered from 0 without gaps. Plays and song
+    records that lack a required value are quarantined.
+    """
     logs, songs = restored_logs_and_songs(spark, data_dir)
     database = Database.scratch(spark, "warehouse")
     run_warehouse_job(spark, logs, read_table(spark, data_dir, inputs.LOG_PATHS), songs, database.name)
@@ -46,7 +57,10 @@ def warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a warehouse's staging tables and reset it; show each table's columns and its rows before and after."""
+    """Fill a warehouse's staging tables and reset it; show each table's columns and its rows before and after.
+
+    One row for each of the seven tables. It shows that a reset keeps the declared schemas and no rows.
+    """
     database = Database.scratch(spark, "warehouse")
     reset_warehouse(spark, database.name)
     run_together(
@@ -67,7 +81,11 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_job(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Do one run of the hourly job on empty tables, and return its fact even if a check fails the run."""
+    """Do one run of the hourly job on empty tables, and return its fact even if a check fails the run.
+
+    A play gives a row for each staged record with its title, artist name and duration in whole seconds, or one row
+    with null ids. Plays without a time, user or session are quarantined.
+    """
     logs, songs = restored_logs_and_songs(spark, data_dir)
     database = Database.scratch(spark, "hourly")
     with suppress(CheckFailed):
@@ -76,7 +94,10 @@ def hourly_job(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 
 
 def hourly_job_restart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Rehearse a recovery: stop a run when its fact is written but not recorded, restart it and count the rows."""
+    """Rehearse a recovery: stop a run when its fact is written but not recorded, restart it and count the rows.
+
+    One row per table of the job. The counts equal those of a run that was never stopped.
+    """
     logs, songs = restored_logs_and_songs(spark, data_dir)
     database = Database.scratch(spark, "hourly")
     stopped = hourly.HourlyRun(database, logs, songs, run_time)
@@ -94,7 +115,10 @@ def daily_backfill_job(
     last: date = date(2025, 1, 3),
     again: date = date(2024, 12, 31),
 ) -> DataFrame:
-    """Backfill a range of run dates, run one of them again, and count what each has staged per event day."""
+    """Backfill a range of run dates, run one of them again, and count what each has staged per event day.
+
+    Late events stay under the run date that delivered them. A date without files is logged and gives no row.
+    """
     logs = daily_logs(f"{restored_logs(spark, data_dir)}/log_data")
     output = new_folder(spark, "backfill")
     backfill.backfill(spark, logs, output, first, last)

@@ -24,7 +24,10 @@ PLAY_LIMITS = (
 
 
 def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Run the ten standard checks on the four dimensions; each table's list stops at its first failure."""
+    """Run the ten standard checks on the four dimensions; each table's list stops at its first failure.
+
+    One row per check, as passed, failed or skipped. With strict, a failure raises CheckFailed instead.
+    """
     records = staged_songs(spark, data_dir)
     moments = plays_of(staged_events(spark, data_dir), "ts").select("ts").distinct()
     suite = checks.dimension_suite(
@@ -45,7 +48,10 @@ def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 
 def check_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run four business rules, each given as a query, a transform of its result and the expected value."""
+    """Run four business rules, each given as a query, a transform of its result and the expected value.
+
+    One row per rule, with a message if it failed. A failure doesn't stop the other rules.
+    """
     events, records = staged_events(spark, data_dir), staged_songs(spark, data_dir)
     sessions = having(events, "sessionid").groupBy("sessionid").agg(F.expr("min(userid) < max(userid) AS shared"))
     rules = [
@@ -69,7 +75,10 @@ def check_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how filled each column of the staged and stored tables is; a column without any value fails."""
+    """Show how filled each column of the staged and stored tables is; a column without any value fails.
+
+    One row per table and column. Empty text and 0 count as values.
+    """
     tables = (inputs.STAGING_EVENTS, inputs.STAGING_SONGS, inputs.PRIOR_SONGPLAYS, inputs.PRIOR_USERS)
     return reports.labelled(
         "table_name", {table.name: reports.filled_columns(read_table(spark, data_dir, table)) for table in tables}
@@ -77,7 +86,10 @@ def check_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the primary key values that occur more than once, telling plain repeats from conflicting rows."""
+    """List the primary key values that occur more than once, telling plain repeats from conflicting rows.
+
+    One row per table and repeated key; distinct_rows above 1 means that its rows conflict.
+    """
     keys = ((inputs.PRIOR_SONGPLAYS, "songplayid"), (inputs.PRIOR_USERS, "userid"), (inputs.STAGING_SONGS, "song_id"))
     return reports.labelled(
         "table_name",
@@ -89,7 +101,10 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that gender and account type hold exactly the allowed values, and show the unexpected and missing."""
+    """Check that gender and account type hold exactly the allowed values, and show the unexpected and missing.
+
+    One row per table, column and value, null being one. A column fails on any unexpected or missing value.
+    """
     return reports.labelled(
         "table_name",
         {
@@ -100,7 +115,10 @@ def check_valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users, songs and artists that the stored fact names but their dimension lacks."""
+    """Find the users, songs and artists that the stored fact names but their dimension lacks.
+
+    One row per column and dangling value, with its fact rows and their time range. Null is no fault.
+    """
     fact, records = read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS), staged_songs(spark, data_dir)
     targets = {
         "userid": (read_table(spark, data_dir, inputs.PRIOR_USERS), "userid"),
@@ -113,7 +131,10 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_declared_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the plays that keep the NOT NULL and length limits, quarantine the others and count them by rule."""
+    """Store the plays that keep the NOT NULL and length limits, quarantine the others and count them by rule.
+
+    One row per rule and column. sole_violations tells how many plays relaxing that rule alone would let in.
+    """
     output = new_folder(spark, "screened")
     accepted = Folder(spark, output, inputs.STAGING_EVENTS)
     quarantine = Folder(spark, output, inputs.STAGING_EVENTS.rejects())
@@ -123,12 +144,18 @@ def check_declared_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days whose log delivery is missing, or under half or over twice the size of those before."""
+    """Flag the days whose log delivery is missing, or under half or over twice the size of those before.
+
+    One row for every day from the first delivery to the last; usual_rows is the median of the two weeks before.
+    """
     return reports.delivery_volumes(staged_events(spark, data_dir), "log_date")
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where keeping one row per song, artist or user hides a choice, because its source rows disagree."""
+    """Show where keeping one row per song, artist or user hides a choice, because its source rows disagree.
+
+    One row per id and attribute with several values, and how many of the id's rows hold the commonest.
+    """
     plays, records = plays_of(staged_events(spark, data_dir)), staged_songs(spark, data_dir)
     artist_values = ["artist_name", "artist_location", "artist_latitude", "artist_longitude"]
     return reports.labelled(

@@ -46,7 +46,7 @@ TIME = Table(
         "weekday": "int",
     },
     required=("start_time", "hour", "day", "week", "month", "year", "weekday"),
-    range_by="start_time",
+    sort_by=("start_time",),
 )
 SONGPLAYS = Table(
     "songplays",
@@ -62,7 +62,7 @@ SONGPLAYS = Table(
         "user_agent": "string",
     },
     required=("songplay_id", "start_time", "user_id", "level", "session_id", "location", "user_agent"),
-    range_by="start_time",
+    sort_by=("start_time",),
 )
 
 TABLES = (STAGING_EVENTS, STAGING_SONGS, ARTISTS, SONGS, USERS, TIME, SONGPLAYS)

@@ -16,24 +16,37 @@ LOAD_ERRORS = Table("load_errors", {**inputs.LOG_LINES.columns, "field": "string
 
 
 def stage_events_by_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw log files into the events staging table, following the stored list of JSON paths."""
+    """Load the raw log files into the events staging table, following the stored list of JSON paths.
+
+    One row per line that is a JSON object. The n-th path feeds the n-th column; a missing or unfit value is null.
+    """
     layout = RecordFormat.by_paths(warehouse.STAGING_EVENTS, read_table(spark, data_dir, inputs.LOG_PATHS))
     return _staged(read_lines(spark, restored_logs(spark, data_dir)), layout)
 
 
 def stage_events_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw log files by field name in any letter case, with lengths as whole numbers."""
+    """Load the raw log files by field name in any letter case, with lengths as whole numbers.
+
+    One row per line that is a JSON object. Of fields that differ only in case, the last wins.
+    """
     return _staged(read_lines(spark, restored_logs(spark, data_dir)), RecordFormat.any_case(hourly.STAGING_EVENTS))
 
 
 def stage_songs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the song files at every depth by exact field name, quarantining those that lack a required value."""
+    """Load the song files at every depth by exact field name, quarantining those that lack a required value.
+
+    One row per accepted record; a song that several files hold is repeated.
+    """
     lines = read_small_files(spark, restored_songs(spark, data_dir))
     return _staged(lines, RecordFormat.by_name(warehouse.STAGING_SONGS))
 
 
 def stage_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines and fields of the raw log that a strict load would refuse, and store them with their lines."""
+    """List the lines and fields of the raw log that a strict load would refuse, and store them with their lines.
+
+    One row per fault: a line that is no JSON object, a number that doesn't fit its column, or a text of over 256
+    bytes. The sender can find each by file_path and line_no.
+    """
     layout = RecordFormat.by_name(inputs.EVENTS, inputs.EVENT_FIELDS)
     errors = Folder(spark, new_folder(spark, "staging"), LOAD_ERRORS)
     errors.load(audit.load_errors(read_table(spark, data_dir, inputs.LOG_LINES), layout))
@@ -41,18 +54,28 @@ def stage_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields the raw logs and song files hold, how often and with which kinds of value."""
+    """Show which fields the raw logs and song files hold, how often and with which kinds of value.
+
+    One row per source and top-level field name. New, renamed and retyped fields show up here before they turn into
+    nulls in staging.
+    """
     songs = read_table(spark, data_dir, inputs.SONG_FILES).withColumnRenamed("body", "line")
     return audit.field_inventory({"log": read_table(spark, data_dir, inputs.LOG_LINES), "song": songs})
 
 
 def log_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each day's log delivery was new, repeated or late."""
+    """Show how much of each day's log delivery was new, repeated or late.
+
+    One row per log_date. An event is new on the first day that delivers it, and late if it happened before that day.
+    """
     return audit.delivery_report(staged_events(spark, data_dir))
 
 
 def session_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find events that never reached staging, from the holes in each session's item numbers."""
+    """Find events that never reached staging, from the holes in each session's item numbers.
+
+    One row per unbroken run of missing numbers; a complete session gives none.
+    """
     return audit.item_gaps(staged_events(spark, data_dir))
 
 

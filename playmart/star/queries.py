@@ -15,37 +15,59 @@ from playmart.workspace import new_folder
 
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the songs dimension with one row per song; a song of unknown year is kept."""
+    """Reload the songs dimension with one row per song; a song of unknown year is kept.
+
+    Where the records of a song disagree, the whole record with the greatest year is kept.
+    """
     return _reloaded(replace(warehouse.SONGS, required=("song_id",)), dimensions.songs(staged_songs(spark, data_dir)))
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the artists dimension with one row per artist of the song records."""
+    """Reload the artists dimension with one row per artist of the song records.
+
+    Where the records of an artist disagree, the whole record with the least name is kept.
+    """
     return _reloaded(warehouse.ARTISTS, dimensions.artists(staged_songs(spark, data_dir)))
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the users dimension with one row per user who played a song; missing names are kept as null."""
+    """Reload the users dimension with one row per user who played a song; missing names are kept as null.
+
+    The values are those of the user's latest play; other pages don't count.
+    """
     return _reloaded(lake.USERS, dimensions.users(staged_events(spark, data_dir)))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the calendar parts of every second in which a play started."""
+    """Give the calendar parts of every second in which a play started.
+
+    One row per second. The week is the ISO week, the year is the calendar year, and Sunday is weekday 0.
+    """
     return dimensions.play_seconds(staged_events(spark, data_dir))
 
 
 def dim_time_from_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the hourly job's time dimension, whose month and weekday are text, from the stored fact."""
+    """Reload the hourly job's time dimension, whose month and weekday are text, from the stored fact.
+
+    One row per distinct start_time, so every fact row finds exactly one.
+    """
     return _reloaded(hourly.TIME, dimensions.time(read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS)))
 
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table: the distinct plays, with song and artist ids found by title and artist name."""
+    """Build the fact table: the distinct plays, with song and artist ids found by title and artist name.
+
+    A play gives a row for each song that matches, or one row with null ids. Rows that are equal once the time is cut
+    to the second count once.
+    """
     return warehouse_songplays(plays_of(staged_events(spark, data_dir)), warehouse_index(staged_songs(spark, data_dir)))
 
 
 def star_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the star's five tables queryable in SQL, and return the fact joined to all four dimensions."""
+    """Make the star's five tables queryable in SQL, and return the fact joined to all four dimensions.
+
+    One row per fact row. level is the account type during the play, and user_level the user's latest.
+    """
     views.register_star(staged_events(spark, data_dir), staged_songs(spark, data_dir))
     return views.wide_plays(spark)
 
@@ -56,14 +78,20 @@ def fact_sorted_range_read(
     start: datetime = datetime(2024, 8, 26),
     end: datetime = datetime(2024, 9, 9),
 ) -> DataFrame:
-    """Store the whole fact table in time order, and answer a time range from the stored files."""
+    """Store the whole fact table in time order, and answer a time range from the stored files.
+
+    The range includes start and excludes end. Files that lie outside it aren't read.
+    """
     fact = storage.TimeOrderedFact(spark, new_folder(spark, "star"), hourly.SONGPLAYS)
     fact.write(read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS))
     return fact.between(start, end)
 
 
 def catalog_by_artist_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store songs and artists bucketed alike by artist, and join them into the lookup catalogue."""
+    """Store songs and artists bucketed alike by artist, and join them into the lookup catalogue.
+
+    One row per song, with its artist's name. The shared buckets spare the join its shuffle.
+    """
     database = Database.scratch(spark, "catalog")
     storage.store_catalog_by_artist(database, staged_songs(spark, data_dir))
     return storage.read_catalog_by_artist(database)

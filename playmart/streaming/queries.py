@@ -15,7 +15,10 @@ from playmart.workspace import new_folder
 
 
 def stream_stage_logs(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Stage the log files of a watched folder as they are found, and account for the lines of each."""
+    """Stage the log files of a watched folder as they are found, and account for the lines of each.
+
+    One row per file: its staged and rejected lines, its plays and its range of times.
+    """
     watched = restored_logs(spark, data_dir)
     files = read_table(spark, data_dir, inputs.LOG_LINES).select("file_path").distinct().count()
     job = loads.LogStaging(spark, new_folder(spark, "stream"))
@@ -24,38 +27,56 @@ def stream_stage_logs(spark: SparkSession, data_dir: str, batches: int = 3) -> D
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the fact table current from a stream of events, dropping repeated deliveries."""
+    """Keep the fact table current from a stream of events, dropping repeated deliveries.
+
+    Returns the whole table: the rows of fact_songplays that have a time. Plays without one are quarantined.
+    """
     job = loads.Songplays(spark, new_folder(spark, "stream"), warehouse_index(staged_songs(spark, data_dir)))
     return replay(job, _events(spark, data_dir, "page", *FACT_SOURCES))
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the users dimension current from a stream of events, without letting late events undo newer values."""
+    """Keep the users dimension current from a stream of events, without letting late events undo newer values.
+
+    One row per user, from their latest play, whose time is last_ts.
+    """
     events = _events(spark, data_dir, "page", "ts", "userid", "firstname", "lastname", "gender", "level")
     return replay(loads.Users(spark, new_folder(spark, "stream")), events)
 
 
 def stream_late_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match streamed plays to a streamed catalogue, letting a play wait up to seven days for its song."""
+    """Match streamed plays to a streamed catalogue, letting a play wait up to seven days for its song.
+
+    One row per distinct play and matching song, or one with a null song_id if none came in time.
+    """
     events = _events(spark, data_dir, "page", "ts", "userid", "sessionid", "artist", "song")
     records = Feed(staged_songs(spark, data_dir).select("song_id", "title", "artist_name", "load_date"), "load_date")
     return replay(loads.LateSongMatch(spark, new_folder(spark, "stream")), events, records)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count plays and listeners per hour and account type from a stream, setting very late plays aside."""
+    """Count plays and listeners per hour and account type from a stream, setting very late plays aside.
+
+    A play that is delivered over two days after its own day counts only in late_plays.
+    """
     events = _events(spark, data_dir, "page", *metrics.LATE_PLAYS.names)
     return replay(metrics.HourlyPlays(spark, new_folder(spark, "stream")), events)
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each user's streamed plays into spells that end after thirty minutes without a play."""
+    """Group each user's streamed plays into spells that end after thirty minutes without a play.
+
+    One row per user and spell, open ones included. Plays delivered over two days late are set aside.
+    """
     events = _events(spark, data_dir, "page", *metrics.LATE_PLAYS.names)
     return replay(metrics.ListeningSpells(spark, new_folder(spark, "stream")), events)
 
 
 def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each day's delivery for data, duplicates and valid values while it streams in."""
+    """Check each day's delivery for data, duplicates and valid values while it streams in.
+
+    One row per log_date. A day that fails is recorded as such, and the stream goes on.
+    """
     events = _events(spark, data_dir, "sessionid", "iteminsession", "userid", "level")
     return replay(metrics.DeliveryChecks(spark, new_folder(spark, "stream")), events)
 
