@@ -14,7 +14,7 @@ from playmart.plans.lake import inspect_lake, run_lake_job
 from playmart.plans.steps import Retries
 from playmart.plans.warehouse import reset_warehouse, run_warehouse_job
 from playmart.quality.checks import CheckFailed
-from playmart.registry import named_queries
+from playmart.registry import Query, named_queries
 from playmart.schemas import inputs
 from playmart.session import build_session
 from playmart.sources.raw_files import watch_lines
@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     if options.command == "list":
-        _list_queries(options.long)
+        print("\n".join(_described(name, query, options.long) for name, query in named_queries().items()))
         return 0
     try:
         options.run(spark or build_session(options.master, dict(options.conf)), options)
@@ -112,10 +112,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _list_queries(in_full: bool) -> None:
-    for name, query in named_queries().items():
-        purpose, _, details = inspect.getdoc(query).partition("\n\n")
-        print(f"{name}\n{purpose}\n{details}\n" if in_full else f"{name:26}{purpose}")
+def _described(name: str, query: Query, in_full: bool) -> str:
+    purpose, _, details = inspect.getdoc(query).partition("\n\n")
+    return f"{name}\n{purpose}\n{details}\n" if in_full else f"{name:26}{purpose}"
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = ("plans", "staging", "star", "loads", "quality", "streaming", "analytics", "catalog", "models")
+
 _ROOT = Path(__file__).parent
 
 
 def named_queries() -> dict[str, Query]:
     """All named queries, package by package."""
-    modules = [import_module(f"playmart.{path.parent.name}.queries") for path in sorted(_ROOT.glob("*/queries.py"))]
+    modules = [import_module(f"playmart.{package}.queries") for package in PACKAGES]
     return {
         name: function
         for module in modules

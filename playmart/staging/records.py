@@ -5,7 +5,7 @@ quoted; a value that doesn't fit its column becomes null; a non-string in a text
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ from playmart.schemas import Table
 NOT_AN_OBJECT = "not_an_object"
 
 _END = "playmart:end-of-line"
+# Runs of control characters that stand for the gap between two field names, and for a comma within one.
+_NEXT_NAME, _COMMA = "\x1f\x00\x1f", "\x1e\x00\x1e"
 _FIELDS = "map<string,string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER = r"^[+-]?\d+\z"
@@ -78,12 +80,28 @@ def with_object(lines: DataFrame) -> DataFrame:
 
 
 def field_texts(lines: DataFrame, layout: RecordFormat) -> DataFrame:
-    """Add ``is_object`` and, under each column's name, the text of its field."""
+    """Add ``is_object`` and, under each column's name, the text of its field.
+
+    Most lines have just the wanted fields in their order. In the others, each is looked up in a comma-separated list
+    of the names from last to first. A search of arrays would make the generated code too long for the JVM to compile.
+    """
     wanted = list(dict.fromkeys(layout.fields.values()))
-    places = {column: wanted.index(field) for column, field in layout.fields.items()}
-    texts = [f"get(_texts, {places.get(column, -1)}) AS `{column}`" for column in layout.table.columns]
-    objects = with_object(lines).withColumn("_texts", _texts_in_order(wanted, layout.ignore_case))
-    return objects.selectExpr(*lines.columns, "object IS NOT NULL AS is_object", *texts)
+    names = F.concat_ws(_NEXT_NAME, F.reverse(F.map_keys("object")))
+    as_list = F.replace(F.replace("_names", F.lit(","), F.lit(_COMMA)), F.lit(_NEXT_NAME), F.lit(","))
+    objects = (
+        with_object(lines)
+        .withColumns({"_names": F.lower(names) if layout.ignore_case else names, "_values": F.map_values("object")})
+        .withColumn("_list", F.when(F.col("_names") != _NEXT_NAME.join(reversed(wanted)), as_list))
+    )
+
+    def text_of(field: str | None) -> Column:
+        if field is None:
+            return F.lit(None).cast("string")
+        found = F.size("_values") - F.find_in_set(F.lit(field.replace(",", _COMMA)), F.col("_list"))
+        return F.get("_values", F.coalesce(found, F.lit(wanted.index(field))))
+
+    texts = [text_of(layout.fields.get(column)).alias(column) for column in layout.table.columns]
+    return objects.select(*lines.columns, F.isnotnull("_values").alias("is_object"), *texts)
 
 
 def converted(column: str, kind: str) -> str:
@@ -115,20 +133,3 @@ def split_records(parsed: DataFrame) -> Screened:
         accepted=parsed.where("reason IS NULL").drop("reason", "record"),
         rejected=parsed.where("reason IS NOT NULL").select("file_path", "record", "reason"),
     )
-
-
-def _texts_in_order(fields: Sequence[str], ignore_case: bool) -> Column:
-    """The texts of ``fields`` in ``object``. Most lines have just those fields in that order and need no search."""
-    fold = F.lower if ignore_case else lambda name: name
-    names, values = F.map_keys("object"), F.map_values("object")
-    as_expected = (F.size("object") == len(fields)) & (fold(F.concat_ws(_END, names)) == _END.join(fields))
-
-    def search(last_first: Column) -> Column:
-        def text_of(field: Column) -> Column:
-            return F.get(values, F.size(last_first) - F.array_position(last_first, field).cast("int"))
-
-        return F.transform(F.lit(list(fields)).cast("array<string>"), text_of)
-
-    # The array of one element lets all searches share one list of names.
-    searched = F.transform(F.array(F.reverse(F.transform(names, fold))), search)[0]
-    return F.when(as_expected, values).otherwise(searched)

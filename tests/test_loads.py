@@ -8,6 +8,7 @@ from playmart.loads import dimensions, facts, levels
 from playmart.schemas import inputs
 from playmart.sinks import Folder, SettlingFolder, VersionedFolder
 from playmart.star.facts import hourly_index, lake_index, warehouse_index
+from playmart.workspace import materialize
 from tests.support import event, events, frame, millis, parquet_files, record, records, rows_of
 
 
@@ -101,3 +102,21 @@ def test_rematching_fills_in_late_songs_and_nothing_else(spark, output):
     for _ in range(2):
         facts.rematch(target, firsts)
         assert rows_of(target.read(), "song", "song_id") == [("Day", "S2"), ("Night", "S1"), ("No", None)]
+
+
+def test_a_play_belongs_to_the_period_that_starts_with_it(spark):
+    seen = [("08:00", None), ("09:00", "free"), ("10:00", None), ("11:00", "paid"), ("11:00", "free")]
+    log = events(spark, *(event(ts=millis(f"2024-12-01T{moment}"), level=level) for moment, level in seen))
+    periods = levels.plays_per_period(log, materialize(levels.level_history(log), "periods"))
+    assert rows_of(periods, "level", "plays", "active_days") == [("free", 2, 1), ("paid", 2, 1)]
+
+
+def test_dimensions_gain_only_the_users_and_seconds_that_they_lack(spark, output):
+    users, time = Folder(spark, output, dimensions.INFERRED_USERS), Folder(spark, output, dimensions.MONTHLY_TIME)
+    users.load(frame(spark, users.table, [{"userid": 1, "is_inferred": False}]))
+    plays = [{"userid": day, "start_time": datetime(2024, 12, day), "level": "paid"} for day in (1, 2, 2)]
+    for load in (plays[:1], plays, plays):
+        dimensions.add_inferred_users(users, frame(spark, inputs.PRIOR_SONGPLAYS, load))
+        dimensions.extend_time(time, frame(spark, inputs.PRIOR_SONGPLAYS, load))
+    assert rows_of(users.read(), "userid", "level", "is_inferred") == [(1, None, False), (2, "paid", True)]
+    assert rows_of(time.read(), "day") == [(1,), (2,)]

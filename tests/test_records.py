@@ -51,6 +51,7 @@ def test_the_last_field_of_a_name_wins(spark):
         '{"name": "a", "NAME": "b"}': ("a", "b"),
         '{"name": "a", "Name": null}': ("a", None),
         '{"other": {"name": "a"}}': (None, None),
+        '{"name": "a", "name,name": "b", "": "c"}': ("a", "a"),
         '{"NAME": "a", "small": 1, "big": 2, "real": 3, "whole": 4}': (None, "a"),
         '{"small": 1, "name": "a", "big": 2, "real": 3, "whole": 4}': ("a", "a"),
     }
@@ -59,9 +60,9 @@ def test_the_last_field_of_a_name_wins(spark):
 
 
 def test_a_path_list_feeds_columns_by_position(spark, tmp_path):
-    folder = write_files(tmp_path, {"paths.json": ['{"jsonpaths":', """["$['a b']", "$.n", "$.n", "$.o.n"]}"""]})
+    folder = write_files(tmp_path, {"paths.json": ['{"jsonpaths":', """["$['a,b']", "$.n", "$.n", "$.o.n"]}"""]})
     layout = RecordFormat.by_paths(SAMPLE, read_path_list(spark, f"{folder}/paths.json"))
-    line = '{"a b": "text", "n": 5, "N": 6, "o": {"n": 7}, "whole": 8}'
+    line = '{"a,b": "text", "a b": "other", "n": 5, "N": 6, "o": {"n": 7}, "whole": 8}'
     rows = parse_records(literal_rows(spark, [("file", line)], "file_path string, line string"), layout)
     assert tuple(rows.select(*SAMPLE.names).first()) == ("text", 5, 5, None, None)
 
