@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import play_sequence
+from playmart.catalog.geocoding import artist_positions
 from playmart.operators.communities import find_communities
 from playmart.operators.joins import lookup
 from playmart.operators.overlap import most_overlapping
 from playmart.operators.pagerank import pagerank
 from playmart.operators.proximity import neighbours_within
-from playmart.operators.ranking import first_row
 from playmart.star.events import plays_of
 from playmart.workspace import materialize
 
@@ -51,7 +51,5 @@ def communities(events: DataFrame) -> DataFrame:
 
 def nearby(records: DataFrame, radius_km: float = 50) -> DataFrame:
     """For each artist with valid coordinates, how many others lie within the radius and which is nearest."""
-    position = ["artist_latitude", "artist_longitude"]
-    valid = records.where("artist_latitude BETWEEN -90 AND 90 AND artist_longitude BETWEEN -180 AND 180")
-    points = first_row(valid.select("artist_id", *position), ["artist_id"], position)
-    return neighbours_within(points, radius_km).toDF("artist_id", "neighbours", "nearest_artist_id", "nearest_km")
+    scenes = neighbours_within(artist_positions(records), radius_km)
+    return scenes.toDF("artist_id", "neighbours", "nearest_artist_id", "nearest_km")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.catalog import coverage, identity, places
+from playmart.catalog import coverage, geocoding, identity, places
 from playmart.sources.tables import staged_events, staged_songs
 
 
@@ -52,3 +52,11 @@ def artist_location_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per artist id, with the location that was used. What is unknown or ambiguous is null.
     """
     return places.artist_places(staged_songs(spark, data_dir))
+
+
+def artist_place_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in artists' missing towns from their coordinates, and missing coordinates from their towns.
+
+    One row per artist id; inferred tells which of the two, if any, came from other artists' records.
+    """
+    return geocoding.complete_places(staged_songs(spark, data_dir))

@@ -1,11 +1,13 @@
 """Positions and distances on a spherical earth."""
 
 import math
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
 
 
 def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -25,6 +27,12 @@ def cartesian_km(lat: Column | str, lon: Column | str) -> dict[str, Column]:
     }
 
 
+def adjacent_steps() -> Column:
+    """A generator of 27 rows (dx, dy, dz): the steps from a cube of space to itself and to those around it."""
+    steps = ", ".join(f"struct{step}" for step in product((-1, 0, 1), repeat=3))
+    return F.expr(f"inline(array({steps})) AS (dx, dy, dz)")
+
+
 def chord_km(surface_km: float) -> float:
     """The straight distance between two points that are ``surface_km`` apart along the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)

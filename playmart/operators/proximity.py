@@ -11,8 +11,6 @@ pair of adjacent cells is then, by their bounding boxes,
 So a dense city costs about as much as its boundary cases, not as the square of its size.
 """
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from playmart.operators.joins import lookup, union_all
 from playmart.operators.ranking import top_rows
 from playmart.workspace import materialize
 
-_AXES = ("x", "y", "z")
 _SITE = ["latitude", "longitude"]
 # Each level has cells a quarter as wide as the one before; 50 km end up as 3 mm.
 _LAST_LEVEL = 12
@@ -81,19 +78,18 @@ def _findings(sites: DataFrame, radius_km: float, comparisons: int) -> list[Data
 
 def _cell(reach: float, level: int) -> Column:
     finest, coarsening = (reach + _MARGIN_KM) / 4**_LAST_LEVEL, 2 * (_LAST_LEVEL - level)
-    return F.struct(*(F.shiftright(F.floor(F.col(axis) / finest), coarsening).alias(axis) for axis in _AXES))
+    return F.struct(*(F.shiftright(F.floor(F.col(axis) / finest), coarsening).alias(axis) for axis in geo.AXES))
 
 
 def _boxes(placed: DataFrame) -> DataFrame:
-    bounds = ", ".join(f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in _AXES)
+    bounds = ", ".join(f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in geo.AXES)
     box = F.expr(f"struct(count(*) AS sites, sum(points) AS points, {bounds}) AS box")
     return placed.groupBy("parent", "cell").agg(box)
 
 
 def _adjacent_pairs(cells: DataFrame) -> DataFrame:
-    steps = ", ".join(f"struct{step}" for step in product((-1, 0, 1), repeat=3))
-    around = cells.selectExpr("cell", "box AS a", f"inline(array({steps})) AS (x, y, z)").selectExpr(
-        "cell", "a", "struct(cell.x + x AS x, cell.y + y AS y, cell.z + z AS z) AS other"
+    around = cells.select("cell", "box", geo.adjacent_steps()).selectExpr(
+        "cell", "box AS a", "struct(cell.x + dx AS x, cell.y + dy AS y, cell.z + dz AS z) AS other"
     )
     return around.join(cells.selectExpr("cell AS other", "box AS b"), "other")
 
@@ -109,8 +105,8 @@ def _child_pairs(undecided: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _judge(pairs: DataFrame, reach: float, few: Column) -> DataFrame:
     """Give each pair of a cell and an ``other`` that is not out of reach its verdict."""
-    gaps = [f"pow(greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0), 2)" for axis in _AXES]
-    spans = [f"pow(greatest(a.high_{axis} - b.low_{axis}, b.high_{axis} - a.low_{axis}), 2)" for axis in _AXES]
+    gaps = [f"pow(greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0), 2)" for axis in geo.AXES]
+    spans = [f"pow(greatest(a.high_{axis} - b.low_{axis}, b.high_{axis} - a.low_{axis}), 2)" for axis in geo.AXES]
     measured = pairs.select(
         "cell",
         "other",

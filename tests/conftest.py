@@ -12,7 +12,8 @@ from tests.datasets import awkward_tables, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # Two attempts per task, so that a test can fail the first.
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

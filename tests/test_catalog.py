@@ -1,10 +1,11 @@
 """Same recordings and standard places, on hand-made cases. Artists and unknown places are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from playmart.catalog import identity, places, queries
-from playmart.sources.tables import literal_rows
-from tests.support import record, records, rows_of, run_sql
+from playmart.catalog import geocoding, identity, places, queries
+from playmart.sources.tables import literal_rows, staged_songs
+from tests.support import assert_same_rows, record, records, rows_of, run_sql
 
 
 def test_variants_of_a_recording_are_joined_and_different_ones_kept_apart(spark):
@@ -56,9 +57,49 @@ def test_an_artist_gets_their_fullest_location(spark):
     assert rows_of(places.artist_places(catalog), "artist_id", "town") == [("A1", "Dayton"), ("A2", None)]
 
 
+def test_towns_and_positions_complete_each_other(spark):
+    written = {
+        "both": ("Hilltown, Marovia", 10.0, 179.9),
+        "both again": ("Hilltown, Marovia", 10.0, 179.9),
+        "wrong position": ("Hilltown, Marovia", -40.0, 3.0),
+        "no position": ("Hilltown, Marovia", 95.0, None),
+        "no town": (None, 10.0, -179.9),
+        "other region": ("Ohio", 10.0, 179.9),
+        "too far": (None, 10.5, 179.9),
+    }
+    columns = ("artist_location", "artist_latitude", "artist_longitude")
+    catalog = records(spark, *(record(artist_id=name, **dict(zip(columns, row))) for name, row in written.items()))
+    assert_same_rows(
+        rows_of(geocoding.complete_places(catalog), "artist_id", "town", "longitude", "inferred"),
+        [
+            ("both", "Hilltown", 179.9, None),
+            ("both again", "Hilltown", 179.9, None),
+            ("wrong position", "Hilltown", 3.0, None),
+            ("no position", "Hilltown", 179.9, "position"),
+            ("no town", "Hilltown", -179.9, "town"),
+            ("other region", None, 179.9, None),
+            ("too far", None, 179.9, None),
+        ],
+    )
+
+
+def test_hidden_towns_are_recovered_from_coordinates(spark, large_data):
+    catalog = staged_songs(spark, large_data)
+    hidden = catalog.withColumn("artist_location", F.expr("IF(crc32(artist_id) % 5 = 0, NULL, artist_location)"))
+    written = dict(rows_of(places.artist_places(catalog), "artist_id", "town"))
+    guessed = rows_of(geocoding.complete_places(hidden).where("inferred = 'town'"), "artist_id", "town")
+    right = [town == written[artist] for artist, town in guessed if written[artist]]
+    assert len(right) >= 50 and sum(right) >= 0.9 * len(right)
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 @pytest.mark.parametrize(
-    "query, key", [(queries.catalog_same_recordings, "song_id"), (queries.artist_location_cleanup, "artist_id")]
+    "query, key",
+    [
+        (queries.catalog_same_recordings, "song_id"),
+        (queries.artist_location_cleanup, "artist_id"),
+        (queries.artist_place_completion, "artist_id"),
+    ],
 )
 def test_every_id_gets_exactly_one_row(spark, request, data, query, key):
     data_dir = request.getfixturevalue(data)
