@@ -1,7 +1,8 @@
 """Communities of a weighted graph, found by raising its modularity.
 
 As in the Louvain method (Blondel et al., 2008), single nodes move and whole communities merge, but here all
-of them decide at once, so every step is a few joins and aggregations. The result is repeatable.
+of them decide at once, so every step is a few joins and aggregations. A fixed number of steps read the whole graph.
+The rest of the search runs on the far smaller graph of the communities found by then. The result is repeatable.
 """
 
 from pyspark.sql import DataFrame
@@ -10,34 +11,42 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup
 from playmart.workspace import materialize
 
-_MOVES_PER_LEVEL = 2
 
-
-def find_communities(edges: DataFrame, max_levels: int = 6, tolerance: float = 0.01) -> DataFrame:
+def find_communities(edges: DataFrame, sweeps: int = 2, tolerance: float = 0.01) -> DataFrame:
     """(node, community, degree) for the ends of ``edges``, which are (source, target, weight) in either direction.
 
-    A community is labelled with one node. An edge from a node to itself only declares that node. The search ends
-    once the communities that still merge hold at most ``tolerance`` of all weight.
+    A community is labelled with one node. An edge from a node to itself only declares that node. Each of the
+    ``sweeps`` is a merge and two moves on the whole graph. Merging then goes on until it shifts at most ``tolerance``
+    of all weight.
     """
     # Every node gets a weightless link to itself, by which its own community is always a candidate.
     links = (
         edges.toDF("a", "b", "weight")
         .withColumn("weight", F.expr("double(IF(a = b, 0, weight))"))
         .selectExpr("stack(4, a, b, weight, b, a, weight, a, a, 0D, b, b, 0D) AS (node, other, weight)")
-        .groupBy("node", "other")
-        .agg(F.sum("weight").alias("weight"))
     )
-    links = materialize(links, "links")
-    members = links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
-    members = materialize(members, "members")
+    links = materialize(_summed(links, "node", "other"), "links")
+    members = materialize(_each_alone(links), "members")
     total = members.agg(F.sum("degree")).first()[0] or 1.0
-    for _ in range(max_levels):
-        members = materialize(_merge_communities(links, members, total), "members")
-        if (members.where("merged").agg(F.sum("degree")).first()[0] or 0) <= tolerance * total:
+    for step in (_merge_communities, _move_nodes, _move_nodes) * sweeps:
+        members = materialize(step(links, members, total), "members")
+
+    coarse = materialize(_between_communities(links, members).toDF(*links.columns), "links")
+    groups = _each_alone(coarse)
+    while True:
+        groups = materialize(_merge_communities(coarse, groups, total), "members")
+        if (groups.where("merged").agg(F.sum("degree")).first()[0] or 0) <= tolerance * total:
             break
-        for _ in range(_MOVES_PER_LEVEL):
-            members = materialize(_move_nodes(links, members, total), "members")
-    return members.select("node", "community", "degree")
+    grouped = lookup(members, groups.selectExpr("node AS community", "community AS group"), ["community"])
+    return grouped.selectExpr("node", "group AS community", "degree")
+
+
+def _summed(links: DataFrame, *keys: str) -> DataFrame:
+    return links.groupBy(*keys).agg(F.sum("weight").alias("weight"))
+
+
+def _each_alone(links: DataFrame) -> DataFrame:
+    return _summed(links, "node").selectExpr("node", "weight AS degree", "node AS community")
 
 
 def _volumes(members: DataFrame) -> DataFrame:
@@ -48,12 +57,15 @@ def _with_candidates(links: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(links, members.selectExpr("node AS other", "community AS candidate"), ["other"])
 
 
+def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
+    both_ends = lookup(_with_candidates(links, members), members.select("node", "community"), ["node"])
+    return _summed(both_ends, "community", "candidate")
+
+
 def _move_nodes(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Put each node in the community to which it has the most weight beyond what chance would give."""
     ties = (
-        _with_candidates(links, members)
-        .groupBy("node", "candidate")
-        .agg(F.sum("weight").alias("weight"))
+        _summed(_with_candidates(links, members), "node", "candidate")
         .transform(lookup, _volumes(members).toDF("candidate", "volume"), ["candidate"])
         .transform(lookup, members, ["node"])
     )
@@ -66,11 +78,7 @@ def _merge_communities(links: DataFrame, members: DataFrame, total: float) -> Da
     """Let each community join the one with which it gains most. Only a larger one, so that two never swap."""
     volumes = _volumes(members)
     choices = (
-        _with_candidates(links, members)
-        .transform(lookup, members.drop("degree"), ["node"])
-        .groupBy("community", "candidate")
-        .agg(F.sum("weight").alias("weight"))
-        .transform(lookup, volumes, ["community"])
+        lookup(_between_communities(links, members), volumes, ["community"])
         .transform(lookup, volumes.toDF("candidate", "candidate_volume"), ["candidate"])
         .withColumn("gain", F.col("weight") - F.expr("volume * candidate_volume") / total)
         .where("gain > 0 AND (candidate_volume > volume OR candidate_volume = volume AND candidate > community)")

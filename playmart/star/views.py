@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.concurrency import run_together
+from playmart.operators.joins import broadcast_if_small, measured
 from playmart.star import dimensions
 from playmart.star.events import plays_of
 from playmart.star.facts import warehouse_songplays
@@ -11,37 +12,47 @@ from playmart.workspace import materialize
 
 WIDE_PLAYS = """
 SELECT p.start_time, p.user_id, p.session_id, p.level, p.song_id,
-       s.title, s.year AS song_year, a.name AS artist_name, t.hour, t.weekday, u.level AS user_level
+       c.title, c.year AS song_year, c.artist_name, t.hour, t.weekday, u.level AS user_level
 FROM songplays p
 LEFT JOIN time t ON t.start_time = p.start_time
 LEFT JOIN users u ON u.user_id = p.user_id
-LEFT JOIN (songs s JOIN artists a ON a.artist_id = s.artist_id) ON s.song_id = p.song_id
+LEFT JOIN songs_with_artists c ON c.song_id = p.song_id
 """
 
 
 def register_star(events: DataFrame, records: DataFrame) -> None:
     """Build the star and make it the session's views songplays, songs, artists, users and time.
 
-    The tables are stored, so queries don't rebuild them and Spark can plan each join by their true sizes.
+    A sixth view, songs_with_artists, lets the fact reach both of those by one join. The tables are stored, so queries
+    don't rebuild them, and a dimension that measures small is broadcast in every join.
     """
+    spark = events.sparkSession
 
-    def register(name: str, rows: DataFrame) -> DataFrame:
-        stored = materialize(rows, name)
+    def register(name: str, stored: DataFrame) -> DataFrame:
         stored.createOrReplaceTempView(name)
         return stored
 
-    spark = events.sparkSession
-    songs, artists, _, _ = run_together(
+    def register_songs_and_fact() -> None:
+        songs, artists = run_together(
+            spark,
+            [
+                lambda: register("songs", measured(dimensions.songs(records))),
+                lambda: register("artists", measured(dimensions.artists(records))),
+            ],
+        )
+        catalog = materialize(join_catalog(songs, artists), "catalog")
+        register("songs_with_artists", broadcast_if_small(catalog))
+        fact = warehouse_songplays(plays_of(events), SongIndex(catalog, MatchRule.TITLE_ARTIST))
+        register("songplays", materialize(fact, "songplays"))
+
+    run_together(
         spark,
         [
-            lambda: register("songs", dimensions.songs(records)),
-            lambda: register("artists", dimensions.artists(records)),
-            lambda: register("users", dimensions.users(events)),
-            lambda: register("time", dimensions.play_seconds(events)),
+            register_songs_and_fact,
+            lambda: register("users", measured(dimensions.users(events))),
+            lambda: register("time", measured(dimensions.play_seconds(events))),
         ],
     )
-    index = SongIndex(join_catalog(songs, artists), MatchRule.TITLE_ARTIST)
-    register("songplays", warehouse_songplays(plays_of(events), index))
 
 
 def wide_plays(spark: SparkSession) -> DataFrame:
