@@ -13,7 +13,7 @@ from playmart.sinks import Folder
 from playmart.sources.tables import literal_rows, read_table, staged_events, staged_songs
 from playmart.star.events import having, plays_of
 from playmart.star.facts import WAREHOUSE_PLAY_NEEDS
-from playmart.workspace import new_folder
+from playmart.workspace import cached, new_folder
 
 # What a play must keep to fit the fact and users tables of a warehouse with 256-byte text columns.
 PLAY_LIMITS = (
@@ -30,17 +30,17 @@ def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     """
     records = staged_songs(spark, data_dir)
     moments = plays_of(staged_events(spark, data_dir), "ts").select("ts").distinct()
-    suite = checks.dimension_suite(
-        {
+    with cached(moments.select(clock.utc_second("ts").alias("start_time"))) as time:
+        dimensions = {
             "users": (read_table(spark, data_dir, inputs.PRIOR_USERS), "userid"),
             "songs": (records, "song_id"),
             "artists": (records.select("artist_id").distinct(), "artist_id"),
-            "time": (moments.select(clock.utc_second("ts").alias("start_time")), "start_time"),
+            "time": (time, "start_time"),
         }
-    )
+        results = checks.run_suite(spark, checks.dimension_suite(dimensions), strict)
     report = [
         (table, number, outcome.check.name, outcome.observed, outcome.status)
-        for table, outcomes in checks.run_suite(spark, suite, strict).items()
+        for table, outcomes in results.items()
         for number, outcome in enumerate(outcomes, start=1)
     ]
     columns = "table_name string, check_no int, check_name string, observed bigint, status string"

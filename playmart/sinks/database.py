@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import filesystem
 from playmart.schemas import Table
-from playmart.sinks.stored import LoadMode, StoredTable
+from playmart.sinks.stored import LoadMode, StoredTable, own_attempt
 from playmart.workspace import new_folder, unique_name
 
 
@@ -43,8 +43,9 @@ class DatabaseTable(StoredTable):
 
     def _write(self, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
         verb = "OVERWRITE" if mode is LoadMode.RELOAD else "INTO"
+        options = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in own_attempt().items())
         fixed = ", ".join(f"{_identifier(name)} = {_text(value)}" for name, value in partition.items())
-        target = f"{self.full_name} PARTITION ({fixed})" if fixed else self.full_name
+        target = f"{self.full_name} WITH ({options})" + (f" PARTITION ({fixed})" if fixed else "")
         columns = ", ".join(map(_identifier, rows.columns))
         self.spark.sql(f"INSERT {verb} {target} ({columns}) SELECT * FROM {{rows}}", rows=rows)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import filesystem
 from playmart.schemas import Table
-from playmart.sinks.stored import LoadMode, StoredTable
+from playmart.sinks.stored import LoadMode, StoredTable, own_attempt
 from playmart.sources.tables import literal_rows
 
 
@@ -42,5 +42,5 @@ class Folder(StoredTable):
     def _write(self, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
         path = "/".join([self.path, *(f"{name}={quote(str(value), safe='')}" for name, value in partition.items())])
         # A reload must also remove partitions that have no rows any more, whatever the session's default.
-        writer = rows.write.mode(mode.value).option("partitionOverwriteMode", "static")
+        writer = rows.write.mode(mode.value).options(partitionOverwriteMode="static", **own_attempt())
         writer.partitionBy(*self.table.within(partition).partition_by).parquet(path)

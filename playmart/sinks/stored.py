@@ -1,5 +1,6 @@
 """What all stored tables share: loading by column list, in the declared types, constraints and layout."""
 
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -21,6 +22,14 @@ class LoadMode(Enum):
     APPEND = "append"
 
 
+def own_attempt() -> dict[str, str]:
+    """The write option that gives a job its own folder for uncommitted output.
+
+    By default all jobs on a table share one, so an append would also commit whatever a crashed one had left there.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+
+
 def conform(rows: DataFrame, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
     """Give ``rows`` the columns and types of ``table``; a row that breaks a constraint fails the write.
 

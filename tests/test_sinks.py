@@ -49,6 +49,14 @@ def test_the_default_reloads_and_an_append_leaves_stored_files_alone(spark, stor
     assert stored.items() < parquet_files(tmp_path).items()
 
 
+def test_an_append_does_not_commit_what_a_crashed_one_left_behind(spark, store, tmp_path):
+    target = store(ITEMS)
+    # Where the output of a finished task waits until its whole job commits.
+    items(spark, (1, "lost")).write.parquet(f"{tmp_path}/items/_temporary/0/task_202412010000_0001_m_000000")
+    target.load(items(spark, (1, "new")), LoadMode.APPEND)
+    assert rows_of(target.read()) == [(1, "new")]
+
+
 def test_values_go_by_position_into_a_column_list_and_take_its_types(spark, store):
     target = store(ITEMS.with_columns(unlisted="int"))
     rows = literal_rows(spark, [(12, "34")], "id int, label string")
