@@ -16,14 +16,19 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has one column, and ``links`` two of the same type.
     """
+    members = component_labels(links)
+    sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    labelled = nodes.toDF("node").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return lookup(labelled, sizes, ["component"], "left").selectExpr("node", "component", "coalesce(size, 1) AS size")
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, component) for each linked node that is not itself the least of its component."""
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
-    members = edges.toDF("node", "component")
-    sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
-    labelled = nodes.toDF("node").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return lookup(labelled, sizes, ["component"], "left").selectExpr("node", "component", "coalesce(size, 1) AS size")
+    return edges.toDF("node", "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
