@@ -1,7 +1,14 @@
 """Questions about paths, answered by the Hadoop file system that Spark itself reads from."""
 
+from functools import lru_cache
+
+from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+# No path can hold this character.
+_BETWEEN_PATHS = "\x00"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -14,6 +21,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+@lru_cache
+def for_tasks(uri: str) -> tuple[FileSystem, str]:
+    """A qualified path as pyarrow's file system and path, by which Python tasks can reach it."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), uri.removeprefix("file:")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob."""
     system, location = _locate(spark, pattern)
@@ -26,10 +41,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that match a glob. They leave the JVM in one call, however many there are."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location)
+    if not found:
+        return []
+    paths = spark._jvm.scala.Predef.genericWrapArray(spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+    return paths.mkString(_BETWEEN_PATHS).split(_BETWEEN_PATHS)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path segment of everything that matches a glob."""
-    system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+    return [path.rpartition("/")[2] for path in matching_paths(spark, pattern)]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -37,3 +67,76 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Add the data files and subfolders that Spark wrote to ``source`` to those of ``target``, by renaming."""
+    system, origin = _locate(spark, source)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+
+    def merge(folder, destination) -> None:
+        system.mkdirs(destination)
+        for status in system.globStatus(child(folder, "[^_.]*")) or ():
+            entry = status.getPath()
+            place = child(destination, entry.getName())
+            if system.exists(place):
+                merge(entry, place)
+            elif not system.rename(entry, place):
+                raise OSError(f"Could not move {entry} to {place}.")
+
+    merge(origin, child(target))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, or replace its content."""
+    system, location = _locate(spark, path)
+    out = system.create(location, True)
+    try:
+        out.write(content)
+    finally:
+        out.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few lines, none of them empty. An empty line after them marks the note as whole."""
+    write_bytes(spark, path, f"{text}\n\n".encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """What ``write_note`` wrote; None if there is no such file or a stop has left it incomplete."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    source = system.open(location)
+    try:
+        content = bytes(source.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
+    finally:
+        source.close()
+    return content[:-2].decode() if content.endswith(b"\n\n") else None
+
+
+class OwnFolders:
+    """The folders that this run has made for itself, which are all that it may ever remove anything from."""
+
+    def __init__(self):
+        self._folders: set[str] = set()
+
+    def claim(self, path: str) -> str:
+        """Note a path with a freshly drawn name."""
+        self._folders.add(path.rpartition("/")[2])
+        return path
+
+    def remove(self, spark: SparkSession, path: str) -> bool:
+        """Remove a claimed folder or something in it. Any other path is left alone, and False is returned."""
+        system, location = _locate(spark, path)
+        if self._folders.isdisjoint(location.toString().split("/")):
+            return False
+        system.delete(location, True)
+        return True
+
+
+own_folders = OwnFolders()

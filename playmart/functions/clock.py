@@ -4,7 +4,7 @@ Times are ``timestamp_ntz`` and are reached by arithmetic alone. ``from_unixtime
 ``date_format`` all pass through the session's time zone, so they are avoided.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,14 +20,25 @@ def millis_at(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
 
 
+# The times that have a date: those in the years 1 to 9999.
+EARLIEST, LATEST = millis_at(date.min), millis_at(date.max) + DAY - 1
+
+
+def dates_between(first: date, last: date) -> list[date]:
+    """All dates from the first to the last, which must not come before it."""
+    if last < first:
+        raise ValueError(f"The range ends on {last}, before it starts on {first}.")
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
 def _on_calendar(millis: Column | str) -> Column:
-    """Null outside the years 1 to 9999, so that one absurd value cannot fail a job by overflow."""
+    """Null outside the years 1 to 9999, so that one absurd value cannot fail a job. Loads quarantine it."""
     millis = _column(millis)
-    return F.when(millis.between(millis_at(date.min), millis_at(date.max)), millis)
+    return F.when(millis.between(EARLIEST, LATEST), millis)
 
 
 def slot(millis: Column | str, width: int) -> Column:

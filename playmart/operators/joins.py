@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.workspace import materialize
@@ -13,6 +13,7 @@ BROADCAST_SETTING = "spark.playmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 _REPEAT_BLOCK = 65_536
+_PUSHED_VALUES = 200
 
 
 def lookup(
@@ -44,16 +45,30 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Add up the uncompressed size of a stored or cached flat table, and mark it for broadcast if that fits."""
-    settings = table.sparkSession.conf
-    limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Mark a stored or cached flat table for broadcast if it fits one."""
+    limit = broadcast_limit(table.sparkSession)
+    if limit <= 0:
         return table
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(16 * (len(table.columns) + 1)))
     return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit else table
 
 
+def broadcast_limit(spark: SparkSession, default: int = DEFAULT_BROADCAST_BYTES) -> int:
+    """The most bytes that may be sent to every executor; 0 if the session allows no broadcasts."""
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return int(spark.conf.get(BROADCAST_SETTING, str(default))) if allowed else 0
+
+
+def with_key_among(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``stored`` rows whose ``key`` occurs in ``wanted``, and maybe others, found without shuffling them.
+
+    If there are few wanted values, they reach the scan, which skips the files and pages without them.
+    """
+    values = [row[0] for row in wanted.select(key).distinct().take(_PUSHED_VALUES + 1)]
+    return stored.where(F.col(key).isin(values)) if len(values) <= _PUSHED_VALUES else stored
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -1,8 +1,9 @@
 """Consecutive row numbers without moving all rows through one task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.sources.tables import literal_rows
@@ -28,6 +29,19 @@ def number_rows(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
     return numbered.select((F.col("_offset") + F.col("_position")).alias(name), *rows.columns)
 
 
+def number_groups(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Number distinct rows from 0 without gaps and without writing them, group by group in the order of ``keys``.
+
+    Keys must not be null. Each group is sorted by one task, and one count per group is broadcast, so groups should hold
+    about a million rows. The order within a group is total, so a retried task gives each row the same number.
+    """
+    before = F.sum("count").over(Window.orderBy(*keys)) - F.col("count")
+    offsets = rows.groupBy(*keys).count().select(*keys, before.alias("_before"))
+    others = [column for column in rows.columns if column not in keys]
+    ranked = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*others)) - 1)
+    return ranked.join(F.broadcast(offsets), list(keys)).selectExpr(f"_before + _place AS `{name}`", *rows.columns)
+
+
 def next_number(stored: DataFrame, name: str) -> int:
     """The number that continues a stored column of distinct numbers from 0 up; 0 for an empty table.
 

@@ -47,6 +47,8 @@ STAGING_SONGS = SONG_RECORDS.with_columns(load_date="date")
 LOG_LINES = Table("log_lines", {"file_path": "string", "line_no": "bigint", "line": "string"})
 SONG_FILES = Table("song_files", {"file_path": "string", "body": "string"})
 LOG_PATHS = Table("log_paths", {"column_no": "bigint", "json_path": "string"})
+LOG_CORRECTIONS = Table("log_corrections", {**LOG_LINES.columns, "sent_date": "date"})
+ERASURE_REQUESTS = Table("erasure_requests", {"request_id": "bigint", "userid": "bigint", "request_date": "date"})
 
 PRIOR_SONGPLAYS = Table(
     "prior_songplays",

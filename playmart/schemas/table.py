@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+DAY_COLUMNS = ("start_date", "start_month")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,6 +51,14 @@ class Table:
         """The same table with more columns at its end, which name its outermost subfolders."""
         return replace(self.with_columns(**columns), partition_by=(*columns, *self.partition_by))
 
+    def by_day(self) -> "Table":
+        """The same table in monthly folders whose files are sorted by ``start_time``, with ``DAY_COLUMNS`` added.
+
+        A filter on ``start_month`` skips folders, and one on ``start_date`` skips files and pages. Spark cannot skip
+        by a timestamp without time zone itself.
+        """
+        return replace(self.with_columns(start_date="date").partitioned(start_month="date"), sort_by=("start_time",))
+
     def within(self, partition: Mapping[str, object]) -> "Table":
         """What one partition holds: the table without the columns that ``partition`` fixes."""
         return replace(

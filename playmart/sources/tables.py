@@ -1,6 +1,6 @@
 """Tables with declared schemas. Declaring them saves the inference job and pins the types."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +36,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def sql_over(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a query that may read ``tables`` by name. The names mean nothing outside it, so runs can overlap."""
+    if not tables:
+        return spark.sql(query)
+    named = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
+    text = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {named} ({text}\n)", **tables)

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.filesystem import own_folders
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -30,9 +32,10 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/playmart-{spark.sparkContext.applicationId}/{unique_name(label)}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path that belongs to this run, by default in the shared folder."""
+    parent = parent or f"{shared_folder(spark)}/playmart-{spark.sparkContext.applicationId}"
+    return own_folders.claim(f"{parent}/{unique_name(label)}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -45,7 +45,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     records = _with_repeats(draw, [_record(draw) for _ in range(70)], "load_date")
     paths = [draw.choice([f"$.{field}", f"$['{field}']"]) for field in inputs.EVENT_FIELDS]
     paths[1], paths[9] = "$.method", "$.nested.method"
-    return {
+    tables = {
         "staging_events": events,
         "staging_songs": records,
         "log_lines": [_log_line(draw, number, row) for number, row in enumerate(events[:500], start=1)],
@@ -54,6 +54,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "prior_songplays": _with_repeats(draw, [_stored_play(draw) for _ in range(80)]),
         "prior_users": _with_repeats(draw, [_stored_user(draw) for _ in range(12)]),
     }
+    resent = [*draw.choices(tables["log_lines"], k=900), {"file_path": "unknown.json", "line_no": 1}]
+    asking = enumerate([1, 1, 3, 12, 99, 2**62, None])
+    return tables | {
+        "log_corrections": _with_repeats(draw, [_correction(draw, line) for line in resent], "sent_date"),
+        "erasure_requests": [{"request_id": n, "userid": user, "request_date": date(2025, 2, 1)} for n, user in asking],
+    }
 
 
 def _with_repeats(draw: random.Random, rows: list[dict], delivery: str | None = None) -> list[dict]:
@@ -123,6 +129,11 @@ def _log_line(draw: random.Random, number: int, row: Mapping) -> dict:
     }
 
 
+def _correction(draw: random.Random, line: Mapping) -> dict:
+    text = _log_line(draw, 0, _event(draw))["line"]
+    return {**line, "line": draw.choice([text, text, text[:-1]]), "sent_date": date(2025, 1, draw.randint(4, 5))}
+
+
 def _song_file(draw: random.Random, number: int, row: Mapping) -> dict:
     place = draw.choice(["A/B/C/{}.json"] * 8 + ["A/_B/C/.{}.json", "A/B/{}.json", "A/B/C/D/{}.json", "A/B/C/{}.bak"])
     return {

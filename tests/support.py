@@ -1,7 +1,7 @@
 """Builders for small inputs, and comparisons of results."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -22,6 +22,8 @@ INPUT_TABLES = (
     inputs.STAGING_SONGS,
     inputs.PRIOR_SONGPLAYS,
     inputs.PRIOR_USERS,
+    inputs.LOG_CORRECTIONS,
+    inputs.ERASURE_REQUESTS,
 )
 
 
@@ -125,6 +127,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files or caches during an action."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """What Spark has recorded about the stages that an action ran."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples, sorted with nulls first and without regard to floating-point noise."""
 
