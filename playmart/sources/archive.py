@@ -2,16 +2,19 @@
 
 import re
 import uuid
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import chain, groupby
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.concurrency import run_together, task_count
 from playmart.schemas import inputs
+from playmart.shipping import ship_package
 from playmart.sources.tables import read_table
 from playmart.workspace import new_folder
 
@@ -39,6 +42,28 @@ def restore_bodies(files: DataFrame, folder: str) -> None:
     _write_files(spread.selectExpr("file_path", "0 AS piece", "body AS line"), folder)
 
 
+def restore_hourly_files(fact: DataFrame, folder: str) -> None:
+    """Write fact rows as hourly appends leave them: in folders by year and month, one Parquet file for each hour."""
+    filesystem.make_folder(fact.sparkSession, folder)
+    target = filesystem.qualified(fact.sparkSession, folder)
+    ship_package(fact.sparkSession)
+
+    def write(hour: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), day, first = filesystem.for_tasks(target), hour[0].as_py(), next(batches)
+        month = f"{root}/year={day.year}/month={day.month}"
+        draft = f"{month}/.{uuid.uuid4().hex}._COPYING_"
+        system.create_dir(month)
+        with pq.ParquetWriter(draft, first.schema, system) as writer:
+            for batch in chain([first], batches):
+                writer.write_batch(batch)
+        system.move(draft, f"{month}/{day}-{hour[1].as_py():02d}.parquet")
+        yield from ()
+
+    hour = [F.col("start_time").cast("date"), F.hour("start_time")]
+    by_hour = fact.repartition(task_count(fact.sparkSession), *hour).groupBy(*hour)
+    by_hour.applyInArrow(write, "done boolean").write.save(format="noop", mode="append")
+
+
 def archived_path(restored_path: Column | str, spark: SparkSession, folder: str) -> Column:
     """The archive's ``file_path`` for a file that Spark read from under ``folder``."""
     depth = len(filesystem.qualified(spark, folder).split("/"))
@@ -68,7 +93,8 @@ def restored_logs_and_songs(spark: SparkSession, data_dir: str) -> list[str]:
 def _write_files(lines: DataFrame, folder: str) -> None:
     """Stream each run of equal (file_path, piece) to its file. Spark's writers cannot name their files."""
     filesystem.make_folder(lines.sparkSession, folder)
-    target = filesystem.qualified(lines.sparkSession, folder).removeprefix("file:").replace("s3a://", "s3://", 1)
+    target = filesystem.qualified(lines.sparkSession, folder)
+    ship_package(lines.sparkSession)
 
     def chunks(batches):
         for batch in batches:
@@ -78,14 +104,14 @@ def _write_files(lines: DataFrame, folder: str) -> None:
                 yield file, b"\n".join(texts[start:end]) + b"\n"
 
     def write(batches):
-        system, root = FileSystem.from_uri(target)
+        system, root = filesystem.for_tasks(target)
         for file, run in groupby(chunks(batches), key=lambda chunk: chunk[0]):
             piece, file_path = file.split(" ", 1)
             name = re.sub(_UNSAFE, lambda found: b"~%02X" % found[0][0], file_path.encode()).decode()
             path = f"{root}/{name}" if name and piece == "0" else f"{root}/{name}{_PIECE_MARK}{piece}"
             parent = path.rpartition("/")[0]
             # The file appears whole or not at all, also when a task is retried or runs twice.
-            draft = f"{parent}/.{uuid.uuid4().hex}"
+            draft = f"{parent}/.{uuid.uuid4().hex}._COPYING_"
             system.create_dir(parent)
             with system.open_output_stream(draft, compression=None) as out:
                 for _, text in run:

@@ -2,17 +2,31 @@
 
 They are read as text and parsed afterwards by ``playmart.staging.records``. Spark's JSON reader would
 drop blank lines, turn an array into several rows and refuse quoted numbers.
+
+Spark's readers also pass over empty files and over names that start with ``_`` or ``.``, and a load must account for
+every file. So the batch readers here skip only ``MARKERS``, and read through pyarrow what Spark would not.
 """
 
+import io
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.concurrency import task_count
+from playmart.shipping import ship_package
+
+LINES = "file_path string, line string"
+
+# What writers leave beside their data: success markers, checksums, logs and work in progress.
+MARKERS = re.compile(
+    r"/(_SUCCESS|_(started|committed)_\d+|\.[^/]*\.crc|[^/]*\._COPYING_|_temporary|_spark_metadata)(/|\Z)"
+)
 
 # A path or glob, in which {run:FORMAT} stands for the date or time of a run; or a function from that to a path.
 Source = str | Callable[[date], str]
@@ -21,6 +35,8 @@ Source = str | Callable[[date], str]
 ANY_FILE_AGE = "36500d"
 
 _LINE_COLUMNS = ("_metadata.file_path AS file_path", "value AS line")
+# A file or folder: the qualified path that was asked for, and the rest of its own.
+_ENTRIES = pa.schema({"root": pa.string(), "rest": pa.string(), "is_file": pa.bool_()})
 
 
 def resolve(source: Source, run: date) -> str:
@@ -35,35 +51,104 @@ def daily_logs(log_folder: str) -> Source:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file at any depth under a path or glob."""
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+    files = (entry for root in _roots(spark, path) for entry in _below(root, recursive=True))
+    hidden = [file for file in files if re.search("/[_.]", f"/{file['root'].rpartition('/')[2]}{file['rest']}")]
+    return lines.union(_entry_rows(spark, hidden).mapInArrow(_stream_lines, LINES)) if hidden else lines
 
 
-def read_small_files(spark: SparkSession, path: str) -> DataFrame:
+def read_small_files(spark: SparkSession, path: str, wanted: str = "") -> DataFrame:
     """The records of very many small files, such as the song files, in the columns of ``read_lines``.
 
-    A record may span lines: the next begins where a line starts with a brace. Files are read whole, which is several
-    times faster than setting up a line reader for each, and in few tasks instead of one for every 32 files.
-    Spark passes over files of zero bytes.
+    A record may span lines: the next begins where a line starts with a brace. An empty file is one empty record, and
+    compressed files are unpacked. ``wanted`` is a pattern for the part of a file's path after ``path``.
+
+    Tasks list the folders and read the files, so no one machine ever holds all their names.
     """
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(batch["is_file"])
+                for folder in (entry for entry in batch.to_pylist() if not entry["is_file"]):
+                    yield pa.RecordBatch.from_pylist(_below(folder, recursive), _ENTRIES)
+
+        return entries.mapInArrow(listed, entries.schema).repartition(task_count(spark), "root", "rest")
+
+    top = _entry_rows(spark, [entry for root in _roots(spark, path) for entry in _below(root, recursive=False)])
+    files = descend(descend(top, recursive=False), recursive=True).where(F.col("rest").rlike(wanted))
     records = F.split(F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", ""), r"\r?\n(?=\{)")
-    return files.select("_metadata.file_path", F.explode(records).alias("line")).coalesce(task_count(spark))
+    contents = files.mapInArrow(_whole_files, "file_path string, content binary")
+    return contents.select("file_path", F.explode(records).alias("line"))
 
 
 def read_json_at_depth(spark: SparkSession, folder: str, depth: int) -> DataFrame:
-    """The records of the small ``.json`` files that lie exactly ``depth`` folders below ``folder``.
-
-    This selects what the glob ``*/*/.../*.json`` does. But a glob is expanded by one thread, whereas the
-    recursive listing is spread over the cluster, and the filter on the path prunes whole files.
-    """
-    segments = len(filesystem.qualified(spark, folder).split("/")) + depth + 1
-    wanted = F.col("file_path").endswith(".json") & (F.size(F.split("file_path", "/")) == segments)
-    return read_small_files(spark, folder).where(wanted)
+    """The records of the small ``.json`` files that lie exactly ``depth`` folders below ``folder``."""
+    return read_small_files(spark, folder, rf"^(/[^/]+){{{depth}}}/[^/]*\.json\z")
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that appear at any depth under ``folder``, as a stream."""
+    """The lines of the files that appear at any depth under ``folder``, as a stream.
+
+    Here a name that starts with ``_`` or ``.`` marks a file that is still being written; it is read once it is renamed.
+    """
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(folder, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+
+
+def _roots(spark: SparkSession, pattern: str) -> list[dict]:
+    """The entries that match a path or glob."""
+    roots = {root: filesystem.for_tasks(root) for root in filesystem.matching_paths(spark, pattern)}
+    if not roots:
+        raise FileNotFoundError(f"Nothing matches {pattern}.")
+    return [{"root": root, "rest": "", "is_file": fs.get_file_info(path).is_file} for root, (fs, path) in roots.items()]
+
+
+def _below(entry: dict, recursive: bool) -> list[dict]:
+    """A file itself, or what a folder holds: all its files at any depth, or else its own files and folders."""
+    root = entry["root"]
+    if entry["is_file"]:
+        return [] if MARKERS.search(f"/{root.rpartition('/')[2]}") else [entry]
+    system, base = filesystem.for_tasks(root)
+    return [
+        {"root": root, "rest": rest, "is_file": found.is_file}
+        for found in system.get_file_info(FileSelector(base + entry["rest"], recursive=recursive))
+        if (found.is_file or not recursive) and not MARKERS.search(rest := found.path.removeprefix(base))
+    ]
+
+
+def _entry_rows(spark: SparkSession, entries: list[dict]) -> DataFrame:
+    ship_package(spark)
+    return spark.createDataFrame(pa.Table.from_pylist(entries, _ENTRIES))
+
+
+def _open(entry: dict, compression: str | None = "detect") -> pa.NativeFile:
+    system, base = filesystem.for_tasks(entry["root"])
+    return system.open_input_stream(base + entry["rest"], compression)
+
+
+def _whole_files(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[pa.RecordBatch]:
+    def content(entry: dict, compression: str | None = "detect") -> bytes:
+        try:
+            with _open(entry, compression) as source:
+                return source.read()
+        except OSError:
+            if compression is None:
+                raise
+            # A damaged archive goes on as it is, to be quarantined.
+            return content(entry, None)
+
+    for batch in batches:
+        for first in range(0, len(batch), at_once):
+            entries = batch.slice(first, at_once).to_pylist()
+            paths = [entry["root"] + entry["rest"] for entry in entries]
+            yield pa.record_batch({"file_path": paths, "content": list(map(content, entries))})
+
+
+def _stream_lines(batches: Iterator[pa.RecordBatch], bytes_at_once: int = 2**23) -> Iterator[pa.RecordBatch]:
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        with io.TextIOWrapper(_open(entry), "utf-8", "replace") as source:
+            while lines := [line.removesuffix("\n") for line in source.readlines(bytes_at_once)]:
+                yield pa.record_batch({"file_path": [entry["root"] + entry["rest"]] * len(lines), "line": lines})

@@ -1,5 +1,6 @@
 """Reading raw files, restoring them from an archive, and the working folder."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -40,6 +41,21 @@ def test_a_small_file_may_hold_several_records_or_one_over_several_lines(spark,
     assert found == in_order(zip(["{}", '{"cut', "{}", "\n".join(spread), ""]))
 
 
+def test_hidden_empty_and_compressed_files_are_read_and_only_markers_skipped(spark, tmp_path):
+    names = ["plain.json", "_u.json", ".h.json", "_B/x.json", "a/b/c/d/.deep/x.json"]
+    markers = ["_SUCCESS", "a/.gone.json.crc", "_temporary/0/x.json", "a/.x._COPYING_"]
+    folder = write_files(tmp_path, {**{name: [name] for name in names + markers}, "empty.json": []})
+    for name in ("packed.json.gz", "_packed.json.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(name.encode()))
+        names.append(name)
+    assert rows_of(read_lines(spark, folder), "line") == in_order(zip(names))
+    assert rows_of(read_lines(spark, f"{folder}/*.json"), "line") == in_order(zip(names[:3]))
+    (tmp_path / "damaged.gz").write_text("damaged.gz")
+    contents = {name: name for name in [*names, "damaged.gz"]} | {"empty.json": ""}
+    expected = [(f"file:{folder}/{name}", content) for name, content in contents.items()]
+    assert rows_of(read_small_files(spark, folder)) == in_order(expected)
+
+
 def test_restored_files_give_back_every_line_under_its_path(spark, tmp_path):
     paths = ["a/b.json", "_hidden/.file", "../outside", "/rooted", "plain.gz", "100% é+~/[*].json", "a//b/", ""]
     lines = [(path, number, text) for path in paths for number, text in enumerate(["one", "", " é ", "one", "5"], 1)]
