@@ -21,16 +21,17 @@ def day_part_shares(events: DataFrame) -> DataFrame:
     return plays.withColumn("hour", clock.hour_of_day("ts")).groupBy("user_id").agg(*shares)
 
 
-def segment_listeners(events: DataFrame, max_iterations: int = 20, tolerance: float = 0.005) -> DataFrame:
+def segment_listeners(events: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Each user's shares and their k-means ``segment``, 0 to 3.
 
     The four centres start as pure night, morning, afternoon and evening listeners. Segment numbers therefore
     keep their meaning from run to run, which MLlib's random start would not give, and the result is never
-    worse than grouping users by their largest share.
+    worse than grouping users by their largest share. The search ends when no centre moves by over ``tolerance``,
+    which it must come to, since every step that moves one lowers the cost.
     """
     users = materialize(day_part_shares(events), "day_parts")
     centres = [[float(part == own) for part in DAY_PARTS] for own in DAY_PARTS]
-    for _ in range(max_iterations):
+    while True:
         means = {row[0]: list(row[1:]) for row in users.groupBy(_nearest(centres)).avg(*DAY_PARTS).collect()}
         previous, centres = centres, [means.get(segment, centre) for segment, centre in enumerate(centres)]
         if max(map(math.dist, previous, centres)) <= tolerance:

@@ -1,10 +1,14 @@
 """Communities of a weighted graph, found by raising its modularity.
 
-As in the Louvain method (Blondel et al., 2008), single nodes move and whole communities merge, but here all
-of them decide at once, so every step is a few joins and aggregations. A fixed number of steps read the whole graph.
-The rest of the search runs on the far smaller graph of the communities found by then. The result is repeatable.
+As in the Louvain method (Blondel et al., 2008), nodes move between communities, and the search then goes on in the
+graph of those communities. On the way back, nodes move again at every level, which corrects early mistakes. Many nodes
+decide at once, so a step is a few joins and aggregations; a step that lowers the modularity is undone and repeated with
+fewer nodes. The search ends only when no level promises a gain. The result is repeatable.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +16,11 @@ from playmart.operators.joins import lookup
 from playmart.workspace import materialize
 
 
-def find_communities(edges: DataFrame, sweeps: int = 2, tolerance: float = 0.01) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """(node, community, degree) for the ends of ``edges``, which are (source, target, weight) in either direction.
 
-    A community is labelled with one node. An edge from a node to itself only declares that node. Each of the
-    ``sweeps`` is a merge and two moves on the whole graph. Merging then goes on until it shifts at most ``tolerance``
-    of all weight.
+    A community is labelled with one node. An edge from a node to itself only declares that node. A level is done once
+    the best moves of all its nodes together promise no more modularity than ``tolerance``.
     """
     # Every node gets a weightless link to itself, by which its own community is always a candidate.
     links = (
@@ -26,19 +29,71 @@ def find_communities(edges: DataFrame, sweeps: int = 2, tolerance: float = 0.01)
         .selectExpr("stack(4, a, b, weight, b, a, weight, a, a, 0D, b, b, 0D) AS (node, other, weight)")
     )
     links = materialize(_summed(links, "node", "other"), "links")
-    members = materialize(_each_alone(links), "members")
-    total = members.agg(F.sum("degree")).first()[0] or 1.0
-    for step in (_merge_communities, _move_nodes, _move_nodes) * sweeps:
-        members = materialize(step(links, members, total), "members")
-
-    coarse = materialize(_between_communities(links, members).toDF(*links.columns), "links")
-    groups = _each_alone(coarse)
-    while True:
-        groups = materialize(_merge_communities(coarse, groups, total), "members")
-        if (groups.where("merged").agg(F.sum("degree")).first()[0] or 0) <= tolerance * total:
-            break
-    grouped = lookup(members, groups.selectExpr("node AS community", "community AS group"), ["community"])
-    return grouped.selectExpr("node", "group AS community", "degree")
+    total = links.agg(F.sum("weight")).first()[0] or 1.0
+    return _search(links, total, tolerance) or _each_alone(links)
+
+
+class _State(NamedTuple):
+    """A division of the nodes, each with its ``best`` move and that move's ``gain``."""
+
+    nodes: DataFrame
+    modularity: float
+    promise: float
+    keenest: object
+
+
+def _search(links: DataFrame, total: float, tolerance: float) -> DataFrame | None:
+    """The (node, community, degree) of one level; None if its nodes are best left alone."""
+    alone = _assess(links, _each_alone(links), total)
+    if alone.promise <= tolerance:
+        return None
+    # What is left over here is picked up on the way back.
+    members = _climb(links, alone, total, max(tolerance, alone.promise / 4))
+    coarse = _between_communities(links, members).toDF(*links.columns)
+    groups = _search(materialize(coarse, "links"), total, tolerance)
+    if groups is not None:
+        merged = lookup(members, groups.selectExpr("node AS community", "community AS group"), ["community"])
+        members = merged.selectExpr("node", "group AS community", "degree")
+    return _climb(links, _assess(links, members, total), total, tolerance)
+
+
+def _climb(links: DataFrame, state: _State, total: float, enough: float) -> DataFrame:
+    """Let a changing share of the nodes make their best moves until these promise no more than ``enough``."""
+    share = 0.5
+    for step in count():
+        if state.promise <= enough:
+            return state.nodes.select("node", "community", "degree")
+        # The keenest node always moves. Alone it is sure to gain, so the climb cannot get stuck.
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2**30)) < int(share * 2**30)
+        community = F.when(is_drawn | (F.col("node") == state.keenest), F.col("best")).otherwise(F.col("community"))
+        moved = state.nodes.select("node", community.alias("community"), "degree")
+        tried = _assess(links, moved, total)
+        if tried.modularity > state.modularity:
+            state, share = tried, min(1.5 * share, 0.75)
+        else:
+            share /= 2
+
+
+def _assess(links: DataFrame, members: DataFrame, total: float) -> _State:
+    """Find for each node the community to which it has the most weight beyond what chance would give."""
+    outward = _with_candidates(links, members).groupBy("node", "candidate")
+    volumes = members.groupBy("community").agg(F.sum("degree")).toDF("candidate", "volume")
+    ties = (
+        outward.agg(F.sum("weight").alias("weight"), F.expr("sum(IF(node = other, weight, 0)) AS loop"))
+        .transform(lookup, volumes, ["candidate"])
+        .transform(lookup, members, ["node"])
+        .withColumn("own", F.expr("candidate = community"))
+        .withColumn("pull", F.expr("weight - loop") - F.expr("degree * (volume - IF(own, degree, 0))") / total)
+    )
+    nodes = ties.groupBy("node", "community", "degree").agg(
+        F.expr("max_by(candidate, struct(pull, own, candidate)) AS best"),
+        (2 * F.expr("max(pull) - max(IF(own, pull, NULL))") / total).alias("gain"),
+        (F.max(F.when(F.col("own"), F.col("weight") - F.expr("degree * volume") / total)) / total).alias("part"),
+    )
+    nodes = materialize(nodes, "members")
+    totals = nodes.selectExpr("sum(part)", "sum(gain)", "max_by(node, struct(gain, node))")
+    modularity, promise, keenest = totals.first()
+    return _State(nodes, round(modularity or 0.0, 12), promise or 0.0, keenest)
 
 
 def _summed(links: DataFrame, *keys: str) -> DataFrame:
@@ -46,11 +101,7 @@ def _summed(links: DataFrame, *keys: str) -> DataFrame:
 
 
 def _each_alone(links: DataFrame) -> DataFrame:
-    return _summed(links, "node").selectExpr("node", "weight AS degree", "node AS community")
-
-
-def _volumes(members: DataFrame) -> DataFrame:
-    return members.groupBy("community").agg(F.sum("degree").alias("volume"))
+    return _summed(links, "node").selectExpr("node", "node AS community", "weight AS degree")
 
 
 def _with_candidates(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -60,31 +111,3 @@ def _with_candidates(links: DataFrame, members: DataFrame) -> DataFrame:
 def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     both_ends = lookup(_with_candidates(links, members), members.select("node", "community"), ["node"])
     return _summed(both_ends, "community", "candidate")
-
-
-def _move_nodes(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """Put each node in the community to which it has the most weight beyond what chance would give."""
-    ties = (
-        _summed(_with_candidates(links, members), "node", "candidate")
-        .transform(lookup, _volumes(members).toDF("candidate", "volume"), ["candidate"])
-        .transform(lookup, members, ["node"])
-    )
-    gain = F.col("weight") - F.expr("degree * (volume - IF(candidate = community, degree, 0))") / total
-    best = F.max_by("candidate", F.struct(gain, "volume", "candidate"))
-    return ties.groupBy("node", "degree").agg(best.alias("community"))
-
-
-def _merge_communities(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """Let each community join the one with which it gains most. Only a larger one, so that two never swap."""
-    volumes = _volumes(members)
-    choices = (
-        lookup(_between_communities(links, members), volumes, ["community"])
-        .transform(lookup, volumes.toDF("candidate", "candidate_volume"), ["candidate"])
-        .withColumn("gain", F.col("weight") - F.expr("volume * candidate_volume") / total)
-        .where("gain > 0 AND (candidate_volume > volume OR candidate_volume = volume AND candidate > community)")
-        .groupBy("community")
-        .agg(F.max_by("candidate", F.struct("gain", "candidate")).alias("choice"))
-    )
-    return lookup(members, choices, ["community"], "left").selectExpr(
-        "node", "degree", "coalesce(choice, community) AS community", "choice IS NOT NULL AS merged"
-    )

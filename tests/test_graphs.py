@@ -46,6 +46,22 @@ def test_planted_communities_are_found_despite_stray_edges(spark):
     assert sorted(members.values(), key=min) == [*planted, {99}]
 
 
+def test_a_sparse_graph_of_many_groups_gets_nearly_their_modularity(spark):
+    draw, nodes, groups = random.Random(4), 3000, 30
+    sources = [draw.randrange(nodes) for _ in range(12_000)]
+    steps = [groups if draw.random() < 0.7 else 1 for _ in sources]
+    edges = [(a, draw.randrange(a % step, nodes, step)) for a, step in zip(sources, steps)]
+    edges = [(a, b, 1) for a, b in edges if a != b]
+
+    def modularity(community) -> float:
+        volumes = Counter(community(end) for edge in edges for end in edge[:2])
+        inside = sum(community(a) == community(b) for a, b, _ in edges)
+        return inside / len(edges) - sum((volume / len(edges) / 2) ** 2 for volume in volumes.values())
+
+    found = dict(rows_of(find_communities(literal_rows(spark, edges, "a int, b int, weight int")), "node", "community"))
+    assert modularity(found.get) > modularity(lambda node: node % groups) - 0.03
+
+
 def test_every_played_artist_is_in_one_community_that_is_named_after_a_member(spark, awkward_data):
     found = rows_of(artist_communities(spark, awkward_data), "artist", "community", "community_size")
     played = "SELECT DISTINCT artist FROM staging_events WHERE page = 'NextSong' AND artist IS NOT NULL"
