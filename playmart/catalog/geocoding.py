@@ -3,12 +3,13 @@
 Many artists have only one of the two. Those who have both show where each town lies, so no map is needed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.catalog.places import artist_places
 from playmart.functions import geo
 from playmart.operators.joins import lookup
+from playmart.operators.proximity import nearest_within
 from playmart.operators.ranking import first_row
 from playmart.star.events import having
 from playmart.workspace import materialize
@@ -51,15 +52,19 @@ def _centres(located: DataFrame) -> DataFrame:
 
 
 def _nearest_towns(artists: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
-    """(artist_id, found). A town is offered to the cube of space that holds it and to the 26 around that."""
+    """(artist_id, found). Regions agree if they are equal or either is unknown, and so do countries.
 
-    def cube(prefix: str) -> list[Column]:
-        position = geo.cartesian_km(f"{prefix}latitude", f"{prefix}longitude")
-        return [F.floor(position[axis] / radius_km).alias(axis) for axis in geo.AXES]
+    That is expressed by kinds, so that the search needs no condition: a town is offered under its own region and under
+    ``any``, and an artist asks for their own region and for ``unknown``, or else for ``any``.
+    """
+
+    def kinds(rows: DataFrame, choices: str) -> DataFrame:
+        for part in ("region", "country"):
+            rows = rows.withColumn(f"by_{part}", F.explode(F.expr(choices.format(name=f"'=' || place.{part}"))))
+        return rows.withColumn("kind", F.struct("by_region", "by_country"))
 
-    around = centres.select("*", *cube("centre."), geo.adjacent_steps())
-    offers = around.selectExpr("place AS found", "centre", "x + dx AS x", "y + dy AS y", "z + dz AS z")
-    km = geo.great_circle_km(*map(F.col, ("latitude", "longitude", "centre.latitude", "centre.longitude")))
-    agrees = F.expr("coalesce(region = found.region, true) AND coalesce(country = found.country, true)")
-    near = lookup(artists.select("*", *cube("")), offers, geo.AXES).where((km <= radius_km) & agrees)
-    return first_row(near, ["artist_id"], [km, "found"]).select("artist_id", "found")
+    site = ["kind", "latitude", "longitude"]
+    asking = kinds(artists, "IF({name} IS NULL, array('any'), array({name}, 'unknown'))")
+    offered = kinds(centres, "array(nvl({name}, 'unknown'), 'any')").select("kind", "centre.*", "place")
+    near = lookup(asking, nearest_within(asking.select(*site), offered, radius_km), site)
+    return first_row(near, ["artist_id"], ["km", "target"]).selectExpr("artist_id", "target AS found")

@@ -1,53 +1,59 @@
 """Each item's most similar items by the groups that they share (Jaccard), computed exactly.
 
-Counting shared groups pair by pair costs the square of each group's size, which one huge group makes
-prohibitive. So no pairs are formed in the huge groups. Membership in them is a bit mask on the item, and two
-items' share of them is the bit count of both masks. Items that meet in huge groups only are interchangeable
-within a mask, but for how many groups they have in all, so just the best few of each mask are candidates.
-The other groups are counted in tiles of bounded size.
+Counting shared groups pair by pair costs the square of each group's size, which huge groups make prohibitive. So no
+pairs are formed in them. Membership in them is a bit mask of any length on the item, and two items' share of them is
+the bit count of both masks. Items that meet in huge groups only are interchangeable within a mask, but for how many
+groups they have in all, so just the best few of each mask are candidates. Masks are compared in tiles, each of which
+hands on only its best; the other groups are counted in tiles too. Groups count as huge as far as that is less work.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import task_count
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_rows
+from playmart.shipping import ship_package
 from playmart.workspace import materialize
 
-_MASK_BITS = 63
 _PAIR = ("id", "total", "mask", "other_id", "other_total", "other_mask")
+# Counting a pair takes about as long as comparing this many words of two masks, and a pair of masks ten words more.
+_WORDS_PER_COUNT = 40
+_PLACES = 2**30
 
 
 def most_overlapping(memberships: DataFrame, count: int, min_shared: int = 1, tile: int = 500) -> DataFrame:
     """(item, rank, other, shared, similarity) from rows of (group, item), which may repeat but hold no null.
 
     Each item gets up to ``count`` others with which it shares at least ``min_shared`` groups, by falling
-    similarity and then by value. The 63 largest groups of over ``tile`` items count as huge.
+    similarity and then by value. A task compares about ``tile`` items with as many at a time.
     """
     members = materialize(memberships.toDF("group", "item").distinct(), "members")
     large = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > tile)
-    huge = [row.group for row in large.orderBy(F.desc("size"), "group").take(_MASK_BITS)]
+    huge_size, huge_count = _huge_groups(large, members)
+    words = -(-huge_count // 64)
 
-    mask = F.lit(0)
-    if huge:
-        bits = F.create_map(*(F.lit(value) for bit, group in enumerate(huge) for value in (group, 1 << bit)))
-        mask = F.coalesce(F.bit_or(F.try_element_at(bits, F.col("group"))), mask)
+    totals = members.groupBy("item").agg(F.count("*").alias("total")).where(F.col("total") >= min_shared)
+    masked = totals.withColumn("mask", F.lit(0))
+    if words:
+        masked = totals.join(_masks(members, large.where(F.col("size") >= huge_size), words), "item", "left")
     # Numbered in their own order, items can be paired and ranked as integers.
-    totals = members.groupBy("item").agg(F.count("*").alias("total"), mask.cast("bigint").alias("mask"))
-    items = number_rows(totals.where(F.col("total") >= min_shared).orderBy("item"), "id")
-
-    ordinary = lookup(members.where(~F.col("group").isin(huge)), items, ["item"]).drop("item")
-    pairs = _counted_pairs(lookup(ordinary, large, ["group"], "left"), tile)
-    if len(huge) >= min_shared:
-        both = pairs.unionByName(_pairs_by_mask(items, count, min_shared))
-        pairs = both.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-
-    scored = (
-        pairs.withColumn("shared", F.expr("shared + bit_count(mask & other_mask)"))
-        .where(F.col("shared") >= min_shared)
-        .selectExpr("id", "other_id", "shared", "shared / (total + other_total - shared) AS similarity")
+    items = number_rows(masked.orderBy("item"), "id")
+
+    ordinary = lookup(members, large, ["group"], "left").where(F.zeroifnull("size") < huge_size)
+    pairs = _counted_pairs(lookup(ordinary, items, ["item"]), tile)
+    pairs = pairs.withColumn("shared", F.col("shared") + _common(words)).drop("mask", "other_mask")
+    if huge_count >= min_shared:
+        both = pairs.unionByName(_pairs_by_mask(items, count, min_shared, tile))
+        pairs = both.groupBy("id", "total", "other_id", "other_total").agg(F.max("shared").alias("shared"))
+
+    scored = pairs.where(F.col("shared") >= min_shared).selectExpr(
+        "id", "other_id", "shared", "shared / (total + other_total - shared) AS similarity"
     )
     return (
         top_rows(scored, ["id"], [F.desc("similarity"), "other_id"], count)
@@ -57,35 +63,107 @@ def most_overlapping(memberships: DataFrame, count: int, min_shared: int = 1, ti
     )
 
 
+def _huge_groups(large: DataFrame, members: DataFrame) -> tuple[float, int]:
+    """The size from which on groups are best handled by masks, and their number. One row per size is collected."""
+    sizes = sorted(large.groupBy("size").count().collect(), reverse=True)
+    item_count = members.select("item").distinct().count() if sizes else 0
+    choices, groups, rows, pairs_spared = [(0, float("inf"), 0)], 0, 0, 0
+    for size, times in sizes:
+        groups, rows, pairs_spared = groups + times, rows + times * size, pairs_spared + times * size**2
+        masks = min(item_count, rows, 2 ** min(groups + 4, 64))
+        choices.append((masks**2 * (10 + groups / 64) / _WORDS_PER_COUNT - pairs_spared, size, groups))
+    return min(choices)[1:]
+
+
+def _masks(members: DataFrame, huge: DataFrame, words: int) -> DataFrame:
+    """(item, mask) of the members of huge groups, as an array of 64-bit words."""
+    bits = lookup(members, number_rows(huge.select("group"), "bit"), ["group"])
+    word, in_word = F.expr("bit div 64 AS word"), F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")
+    by_word = bits.groupBy("item", word).agg(in_word)
+    sparse = by_word.groupBy("item").agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
+    return sparse.selectExpr("item", f"transform(sequence(0L, {words - 1}L), word -> nvl(words[word], 0L)) AS mask")
+
+
+def _common(words: int) -> Column:
+    """The huge groups that a pair shares. Short masks are spelled out, which keeps the plan in generated code."""
+    each_word = " + ".join(["0", *(f"bit_count(mask[{word}] & other_mask[{word}])" for word in range(min(words, 16)))])
+    in_a_loop = "aggregate(zip_with(mask, other_mask, (a, b) -> bit_count(a & b)), 0, (sum, bits) -> sum + bits)"
+    return F.zeroifnull(F.expr(each_word if words <= 16 else in_a_loop))
+
+
 def _counted_pairs(members: DataFrame, tile: int) -> DataFrame:
-    """In how many groups each two items meet, in both directions. ``size`` is null for a group of one tile."""
-    placed = members.withColumn("blocks", F.expr(f"coalesce(ceil(size / {tile}), 1)")).selectExpr(
-        "group", "id", "total", "mask", "pmod(xxhash64(id), blocks)", "explode(sequence(0, blocks - 1))"
-    )
+    """In how many groups each two items meet, in both directions. ``size`` is null for a group of one tile.
+
+    All groups cut the same random order of the items into their blocks. So only the tiles on and above the diagonal
+    are built, and a pair has the same direction in every group.
+    """
+    place, blocks = f"pmod(xxhash64(id), {_PLACES}) AS place", f"nvl(ceil(size / {tile}), 1) AS blocks"
+    placed = members.selectExpr("group", "id", "total", "mask", place, blocks, f"place * blocks div {_PLACES} AS block")
     tiles, tasks = ["group", "tile_row", "tile_column"], task_count(members.sparkSession)
-    left = placed.toDF("group", "id", "total", "mask", "tile_row", "tile_column").repartition(tasks, *tiles)
-    right = placed.toDF("group", "other_id", "other_total", "other_mask", "tile_column", "tile_row")
-    one_way = left.join(right, tiles).where("id < other_id").groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    left = placed.selectExpr("*", "block AS tile_row", "explode(sequence(block, blocks - 1)) AS tile_column")
+    right = placed.selectExpr(
+        "group",
+        *(f"{name} AS other_{name}" for name in ("id", "total", "mask", "place")),
+        "explode(sequence(0, block)) AS tile_row",
+        "block AS tile_column",
+    )
+    comes_first = "place < other_place OR place = other_place AND id < other_id"
+    met = left.repartition(tasks, *tiles).join(right, tiles).where(comes_first)
+    one_way = met.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
     forward, backward = ", ".join(_PAIR), ", ".join(_PAIR[3:] + _PAIR[:3])
     return one_way.selectExpr(f"stack(2, {forward}, {backward}) AS ({forward})", "shared")
 
 
-def _pairs_by_mask(items: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """For each item, those others that could reach its top ``count`` on huge groups alone.
+def _pairs_by_mask(items: DataFrame, count: int, min_shared: int, tile: int) -> DataFrame:
+    """For each item, its top ``count`` on huge groups alone, and what it shares with them there.
 
-    Of the others with which it shares the same number of huge groups, the ones with the fewest groups in all
-    are the most similar. One more than ``count`` is kept, since the item itself may be among them.
+    Of the others with one mask, the ones with the fewest groups in all are the most similar. One more than ``count``
+    is kept throughout, since the item itself may be among them.
     """
-    masked = items.where(F.bit_count("mask") >= min_shared).select("id", "total", "mask")
-    each_bit = F.expr(f"explode(filter(sequence(0, {_MASK_BITS - 1}), place -> getbit(mask, place) = 1))")
-    masks = masked.select("mask").distinct().withColumn("bit", each_bit)
-    best = top_rows(masked, ["mask"], ["total", "id"], count + 1).select("id", "total", "mask", each_bit)
-    offers = (
-        lookup(masks, best.toDF("other_id", "other_total", "other_mask", "bit"), ["bit"])
-        # Two masks meet once, at their lowest common bit.
-        .where("mask & other_mask & (shiftleft(1L, bit) - 1) = 0")
-        .withColumn("common", F.expr("bit_count(mask & other_mask)"))
-        .where(F.col("common") >= min_shared)
+    ship_package(items.sparkSession)
+    masked = items.where(f"aggregate(mask, 0, (sum, word) -> sum + bit_count(word)) >= {min_shared}").drop("item")
+    profiles = materialize(masked.groupBy("mask", "total").agg(F.min("id").alias("id")), "profiles")
+    candidates = materialize(top_rows(masked, ["mask"], ["total", "id"], count + 1), "candidates")
+    rows, columns = (side.count() // tile + 1 for side in (profiles, candidates))
+
+    def blocks(side: DataFrame, name: str, number: int) -> DataFrame:
+        listed = F.sort_array(F.collect_list(F.struct("id", "total", "mask"))).alias(f"{name}_items")
+        return side.groupBy(F.pmod(F.xxhash64("id"), F.lit(number)).alias(name)).agg(listed)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ours, theirs in zip(batch["row_items"], batch["column_items"]):
+                yield _best_of_tile(ours.values, theirs.values, count + 1, min_shared)
+
+    tiles = items.sparkSession.range(rows * columns).selectExpr(f"id div {columns} AS row", f"id % {columns} AS column")
+    tiles = tiles.join(blocks(profiles, "row", rows), "row").join(blocks(candidates, "column", columns), "column")
+    # A tile stands for many comparisons, so the tiles go to all tasks however few bytes they have.
+    spread = tiles.repartitionById(task_count(items.sparkSession), F.expr(f"int((row * {columns} + column) % {2**31})"))
+    offer = "profile bigint, other_id bigint, other_total bigint, shared bigint, similarity double"
+    offers = spread.mapInArrow(compare, offer)
+    shortlist = top_rows(offers, ["profile"], [F.desc("similarity"), "other_id"], count + 1)
+    with_profile = lookup(masked, profiles.withColumnRenamed("id", "profile"), ["mask", "total"])
+    paired = lookup(with_profile, shortlist, ["profile"]).where("id != other_id")
+    return paired.select("id", "total", "other_id", "other_total", "shared")
+
+
+def _best_of_tile(ours: pa.StructArray, theirs: pa.StructArray, count: int, min_shared: int) -> pa.RecordBatch:
+    """For each profile, the most similar candidates. These are in the order of their ids, which settles ties."""
+    masks = [side.field("mask").flatten().to_numpy().view(np.uint64).reshape(len(side), -1) for side in (ours, theirs)]
+    shared = np.zeros((len(ours), len(theirs)), np.int64)
+    for our_word, their_word in zip(masks[0].T, masks[1].T):
+        shared += np.bitwise_count(our_word[:, None] & their_word)
+    either = ours.field("total").to_numpy()[:, None] + theirs.field("total").to_numpy() - shared
+    similarity = np.where(shared >= min_shared, shared / either, 0)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+    row, place = np.nonzero(np.take_along_axis(shared, best, axis=1) >= min_shared)
+    column = best[row, place]
+    return pa.record_batch(
+        {
+            "profile": ours.field("id").take(row),
+            "other_id": theirs.field("id").take(column),
+            "other_total": theirs.field("total").take(column),
+            "shared": shared[row, column],
+            "similarity": similarity[row, column],
+        }
     )
-    shortlist = top_rows(offers, ["mask", "common"], ["other_total", "other_id"], count + 1)
-    return lookup(masked, shortlist, ["mask"]).where("id != other_id").selectExpr(*_PAIR, "0L AS shared")

@@ -47,6 +47,39 @@ def neighbours_within(points: DataFrame, radius_km: float, comparisons: int = 16
     )
 
 
+def nearest_within(points: DataFrame, targets: DataFrame, radius_km: float, comparisons: int = 16_384) -> DataFrame:
+    """(kind, latitude, longitude, km, target) for each distinct point that has a target of its kind within the radius.
+
+    Points are (kind, latitude, longitude), and targets have their ``target`` as a fourth column. Ties go to the least.
+    Pairs of cells are refined as above, and dropped once another cell is sure to hold a nearer target.
+    """
+    site, reach = ["kind", *_SITE], geo.chord_km(radius_km)
+    least = targets.toDF(*site, "target").groupBy(*site).agg(F.min("target").alias("target"))
+    merged = (side.withColumn("points", F.lit(1)) for side in (points.toDF(*site).distinct(), least))
+    sides = [materialize(side.withColumns(geo.cartesian_km(*_SITE)), "sites") for side in merged]
+    compared, undecided = [], None
+    for level in range(_LAST_LEVEL + 1):
+        levels = {"cell": level, "parent": level - 1}
+        cells = {name: _cell(reach, at).withField("kind", F.col("kind")) for name, at in levels.items()}
+        asking, offered = (side.withColumns(cells) for side in sides)
+        boxes = _boxes(asking), _boxes(offered)
+        pairs = _with_distances(_adjacent_pairs(*boxes) if undecided is None else _child_pairs(undecided, *boxes))
+        assured = F.least(F.min("farthest").over(Window.partitionBy("cell")), F.lit(reach))
+        few = F.expr(f"double(a.sites) * b.sites <= {comparisons}") | F.lit(level == _LAST_LEVEL)
+        is_open = F.col("closest") <= assured + _MARGIN_KM
+        judged = pairs.select("cell", "other", few.alias("few"), is_open.alias("open"))
+        judged = materialize(judged.where("open"), "cell_pairs")
+        offers = offered.select("cell", *_SITE, "target").toDF("other", "other_latitude", "other_longitude", "target")
+        spread = lookup(asking, judged.where("few"), ["cell"]).repartition(task_count(points.sparkSession))
+        compared.append(lookup(spread, offers, ["other"]))
+        undecided = judged.where("NOT few")
+        if undecided.isEmpty():
+            break
+    km = geo.great_circle_km(*map(F.col, (*_SITE, "other_latitude", "other_longitude"))).alias("km")
+    near = union_all(compared).where(km <= radius_km)
+    return near.groupBy(*site).agg(F.min(F.struct(km, "target")).alias("nearest")).select(*site, "nearest.*")
+
+
 def _sites(points: DataFrame) -> DataFrame:
     """Each distinct position, with its number of points and their two least ids."""
     first_two = top_rows(points, _SITE, ["id"], 2)
@@ -61,7 +94,7 @@ def _findings(sites: DataFrame, radius_km: float, comparisons: int) -> list[Data
     for level in range(_LAST_LEVEL + 1):
         placed = sites.withColumns({"cell": _cell(reach, level), "parent": _cell(reach, level - 1)})
         cells = materialize(_boxes(placed), "cells")
-        pairs = _adjacent_pairs(cells) if undecided is None else _child_pairs(undecided, cells)
+        pairs = _adjacent_pairs(cells, cells) if undecided is None else _child_pairs(undecided, cells, cells)
         few = F.expr(f"double(a.sites) * b.sites <= {comparisons}") | F.lit(level == _LAST_LEVEL)
         judged = materialize(_judge(pairs, reach, few), "cell_pairs")
         verdicts = {row.verdict for row in judged.select("verdict").distinct().collect()}
@@ -87,34 +120,37 @@ def _boxes(placed: DataFrame) -> DataFrame:
     return placed.groupBy("parent", "cell").agg(box)
 
 
-def _adjacent_pairs(cells: DataFrame) -> DataFrame:
-    around = cells.select("cell", "box", geo.adjacent_steps()).selectExpr(
-        "cell", "box AS a", "struct(cell.x + dx AS x, cell.y + dy AS y, cell.z + dz AS z) AS other"
-    )
-    return around.join(cells.selectExpr("cell AS other", "box AS b"), "other")
+def _adjacent_pairs(cells: DataFrame, others: DataFrame) -> DataFrame:
+    other = F.col("cell")
+    for axis in geo.AXES:
+        other = other.withField(axis, F.col(f"cell.{axis}") + F.col(f"d{axis}"))
+    around = cells.select("cell", "box", geo.adjacent_steps()).select("cell", "box", other).toDF("cell", "a", "other")
+    return around.join(others.selectExpr("cell AS other", "box AS b"), "other")
 
 
-def _child_pairs(undecided: DataFrame, cells: DataFrame) -> DataFrame:
+def _child_pairs(undecided: DataFrame, cells: DataFrame, others: DataFrame) -> DataFrame:
     parents = undecided.selectExpr("cell AS parent", "other AS other_parent")
     return (
         parents.join(cells.toDF("parent", "cell", "a"), "parent")
         .repartition(task_count(cells.sparkSession), "cell")
-        .join(cells.toDF("other_parent", "other", "b"), "other_parent")
+        .join(others.toDF("other_parent", "other", "b"), "other_parent")
     )
 
 
-def _judge(pairs: DataFrame, reach: float, few: Column) -> DataFrame:
-    """Give each pair of a cell and an ``other`` that is not out of reach its verdict."""
+def _with_distances(pairs: DataFrame) -> DataFrame:
+    """Add the ``closest`` and ``farthest`` that points of the boxes ``a`` and ``b`` can be."""
     gaps = [f"pow(greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0), 2)" for axis in geo.AXES]
     spans = [f"pow(greatest(a.high_{axis} - b.low_{axis}, b.high_{axis} - a.low_{axis}), 2)" for axis in geo.AXES]
-    measured = pairs.select(
-        "cell",
-        "other",
-        F.col("b.points").alias("other_points"),
-        few.alias("few"),
-        F.expr(f"sqrt({' + '.join(gaps)}) AS closest"),
-        F.expr(f"sqrt({' + '.join(spans)}) AS farthest"),
-    ).where(F.col("closest") <= reach + _MARGIN_KM)
+    return pairs.selectExpr("*", f"sqrt({' + '.join(gaps)}) AS closest", f"sqrt({' + '.join(spans)}) AS farthest")
+
+
+def _judge(pairs: DataFrame, reach: float, few: Column) -> DataFrame:
+    """Give each pair of a cell and an ``other`` that is not out of reach its verdict."""
+    measured = (
+        _with_distances(pairs)
+        .select("cell", "other", F.col("b.points").alias("other_points"), few.alias("few"), "closest", "farthest")
+        .where(F.col("closest") <= reach + _MARGIN_KM)
+    )
     # Every site of the cell has some neighbour within this distance.
     assured = F.min(F.expr("IF(cell != other OR other_points > 1, farthest, NULL)")).over(Window.partitionBy("cell"))
     whole = (F.col("farthest") < reach - _MARGIN_KM) & (F.col("closest") > assured + _MARGIN_KM)

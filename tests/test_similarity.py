@@ -9,9 +9,9 @@ import pytest
 
 from playmart.operators.edit_distance import similar_texts
 from playmart.operators.overlap import most_overlapping
-from playmart.operators.proximity import neighbours_within
+from playmart.operators.proximity import nearest_within, neighbours_within
 from playmart.sources.tables import literal_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stages_of
 
 
 def edits(left: str, right: str) -> int:
@@ -29,6 +29,19 @@ def kilometres(point: tuple, other: tuple) -> float:
     return 2 * 6371 * math.asin(math.sqrt(north**2 + math.cos(lat) * math.cos(other_lat) * east**2))
 
 
+def closest_four(memberships: list[tuple[int, int]], min_shared: int) -> list[tuple]:
+    groups = defaultdict(set)
+    for group, item in memberships:
+        groups[item].add(group)
+    expected = []
+    for item, own in groups.items():
+        scored = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in groups.items()]
+        partners = [partner for partner in scored if partner[0] != item and partner[1] >= min_shared]
+        partners.sort(key=lambda partner: (-partner[2], partner[0]))
+        expected += [(item, rank, *partner) for rank, partner in enumerate(partners[:4], start=1)]
+    return expected
+
+
 @pytest.mark.parametrize("crowd", [1000, 12], ids=["plain", "refined"])
 def test_similar_texts_finds_exactly_the_pairs_within_two_edits(spark, crowd):
     draw = random.Random(4)
@@ -56,17 +69,25 @@ def test_most_overlapping_equals_jaccard_over_all_pairs(spark, tile, min_shared)
     memberships = [
         (group, item) for group, size in enumerate(sizes) for item in draw.sample(range(80 if size > 8 else 55), size)
     ]
-    groups = defaultdict(set)
-    for group, item in memberships:
-        groups[item].add(group)
-    expected = []
-    for item, own in groups.items():
-        scored = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in groups.items()]
-        partners = [partner for partner in scored if partner[0] != item and partner[1] >= min_shared]
-        partners.sort(key=lambda partner: (-partner[2], partner[0]))
-        expected += [(item, rank, *partner) for rank, partner in enumerate(partners[:4], start=1)]
     rows = literal_rows(spark, memberships + memberships[:50], "group int, item int")
-    assert_same_rows(rows_of(most_overlapping(rows, 4, min_shared, tile)), expected)
+    assert_same_rows(rows_of(most_overlapping(rows, 4, min_shared, tile)), closest_four(memberships, min_shared))
+
+
+@pytest.mark.parametrize("groups, items", [(100, 120), (1100, 24)])
+def test_any_number_of_huge_groups_is_handled_by_masks(spark, groups, items):
+    draw = random.Random(7)
+    memberships = [(group, item) for group in range(groups) for item in draw.sample(range(items), items // 2)]
+    memberships += [(-group, item) for group in range(1, 40) for item in draw.sample(range(items + 5), 3)]
+    found = most_overlapping(literal_rows(spark, memberships, "group int, item int"), 4, 2, tile=10)
+    assert_same_rows(rows_of(found), closest_four(memberships, 2))
+
+
+def test_huge_groups_that_differ_are_compared_by_all_tasks_and_never_as_rows(spark):
+    halves = spark.range(100 * 4000).where("hash(id) % 2 = 0").selectExpr("id div 4000", "id % 4000")
+    stages = stages_of(spark, lambda: most_overlapping(halves, 10, 2).collect())
+    busiest = max(stages, key=lambda stage: stage.shuffleWriteRecords())
+    assert busiest.shuffleWriteRecords() < 4000**2 / 20
+    assert busiest.numTasks() >= spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize("comparisons", [100_000, 200], ids=["plain", "split cells"])
@@ -84,3 +105,20 @@ def test_neighbours_equal_those_from_all_distances(spark, comparisons):
         expected.append((point[0], len(near), nearest, km))
     found = neighbours_within(literal_rows(spark, points, "id int, lat double, lon double"), 50, comparisons)
     assert_same_rows(rows_of(found), expected)
+
+
+@pytest.mark.parametrize("comparisons", [100_000, 50], ids=["plain", "split cells"])
+def test_the_nearest_target_of_the_same_kind_equals_that_from_all_distances(spark, comparisons):
+    draw = random.Random(8)
+    scattered = [(draw.randrange(2), draw.gauss(48, 0.5), (draw.gauss(0, 0.7) + 360) % 360 - 180) for _ in range(600)]
+    points = [*scattered[:400], *scattered[:1] * 30, (0, -30.0, 20.0), (2, 48.0, 180.0)]
+    targets = [(*site, number) for number, site in enumerate(scattered[390:] + scattered[-20:])]
+    expected = []
+    for point in set(points):
+        of_its_kind = [(kilometres(point, other[:3]), other[3]) for other in targets if other[0] == point[0]]
+        km, target = min(of_its_kind, default=(math.inf, None))
+        expected += [(*point, km, target)] * (km <= 50)
+    site = "kind int, lat double, lon double"
+    sides = literal_rows(spark, points, site), literal_rows(spark, targets, f"{site}, id int")
+    found = nearest_within(*sides, 50, comparisons)
+    assert_same_rows(rows_of(found), expected)
