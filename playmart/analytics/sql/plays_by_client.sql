@@ -1,3 +1,4 @@
+-- For apps, whose user agents read Client/1.0 (System 12; device). Browsers are recognised by further patterns.
 WITH ${with_plays}
 SELECT nullif(regexp_extract(ltrim(useragent, '" '), '^([^/" (]+)/', 1), '') AS client,
        nullif(trim(regexp_extract(details[1], '^\D*')), '') AS system, nullif(trim(details[2]), '') AS device,

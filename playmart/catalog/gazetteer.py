@@ -14,20 +14,44 @@ US_STATES = """
     PA Pennsylvania, RI Rhode Island, SC South Carolina, SD South Dakota, TN Tennessee, TX Texas, UT Utah,
     VT Vermont, VA Virginia, WA Washington, WV West Virginia, WI Wisconsin, WY Wyoming
 """
+# The provinces and territories of Canada, and the states and territories of Australia, by postal code.
+CANADIAN_PROVINCES = """
+    AB Alberta, BC British Columbia, MB Manitoba, NB New Brunswick, NL Newfoundland and Labrador,
+    NT Northwest Territories, NS Nova Scotia, NU Nunavut, ON Ontario, PE Prince Edward Island, QC Quebec,
+    SK Saskatchewan, YT Yukon
+"""
+AUSTRALIAN_STATES = """
+    ACT Australian Capital Territory, NSW New South Wales, NT Northern Territory, QLD Queensland, SA South Australia,
+    TAS Tasmania, VIC Victoria, WA Western Australia
+"""
 UK_COUNTRIES = ("England", "Northern Ireland", "Scotland", "Wales")
 COUNTRY_ALIASES = {"UK": "United Kingdom", "US": "United States", "USA": "United States"}
 
+# Rough boxes (south, north, west, east) around the countries whose regions are known.
+COUNTRY_BOXES = {
+    "Australia": (-44, -9, 112, 154),
+    "Canada": (41, 84, -142, -52),
+    "United Kingdom": (49, 61, -9, 2),
+    "United States": (18, 72, -180, -66),
+}
+
 
 def default_gazetteer(spark: SparkSession) -> DataFrame:
-    """(alias, region, country), with one row per lower-case alias: all ISO countries, US states and UK countries."""
+    """(alias, region, country), with a row for each meaning of a lower-case alias.
+
+    It has all ISO countries and the regions of ``COUNTRY_BOXES``. A region's code that is also some country's has a
+    further row of nulls, which says that it may mean something else.
+    """
     locale = spark._jvm.java.util.Locale
     english = locale.ENGLISH
-    countries = [locale("", code).getDisplayCountry(english) for code in locale.getISOCountries()]
-    places = {name: (None, name) for name in countries}
-    places |= {alias: (None, name) for alias, name in COUNTRY_ALIASES.items()}
-    places |= {name: (name, "United Kingdom") for name in UK_COUNTRIES}
-    for state in US_STATES.split(","):
-        code, name = state.strip().split(" ", 1)
-        places[code] = places[name] = (name, "United States")
-    rows = [(alias.lower(), *place) for alias, place in places.items()]
+    countries = {code: locale("", code).getDisplayCountry(english) for code in locale.getISOCountries()}
+    places = {(name, None, name) for name in countries.values()}
+    places |= {(alias, None, name) for alias, name in COUNTRY_ALIASES.items()}
+    places |= {(name, name, "United Kingdom") for name in UK_COUNTRIES}
+    coded = {"United States": US_STATES, "Canada": CANADIAN_PROVINCES, "Australia": AUSTRALIAN_STATES}
+    for country, regions in coded.items():
+        for region in regions.split(","):
+            code, name = region.strip().split(" ", 1)
+            places |= {(code, name, country), (name, name, country), *[(code, None, None)] * (code in countries)}
+    rows = [(alias.lower(), *place) for alias, *place in places]
     return literal_rows(spark, rows, "alias string, region string, country string")

@@ -5,20 +5,24 @@ These forms are understood, in any letter case: ``Town, Region``, ``Town, Region
 or country. A region is a name or a code.
 
 A gazetteer supplies the known regions and their countries. The rest is learned from the catalogue itself: which
-code stands for which region, which region a lone town lies in, and which town an abbreviation means. What stays
-ambiguous or unknown is null rather than guessed.
+code stands for which region, which region a lone town lies in, and which town an abbreviation means.
+
+Where a name or code has several meanings, the written country decides, then the artists' coordinates, and then the
+region that the town is seen in elsewhere. What stays ambiguous or unknown is null rather than guessed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.catalog.gazetteer import default_gazetteer
+from playmart.catalog.gazetteer import COUNTRY_BOXES, default_gazetteer
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.ranking import first_row
 from playmart.workspace import materialize
 
 _PLACE = ("town", "region", "country")
 _LONGEST_CODE = 3
+# The numbers of words that a region at the end of ``town region`` may have, in the order in which they are tried.
+_ENDINGS = (3, 2, 1)
 
 
 def artist_places(records: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
@@ -26,22 +30,40 @@ def artist_places(records: DataFrame, gazetteer: DataFrame | None = None) -> Dat
 
     ``gazetteer`` has the columns of ``default_gazetteer``, which it replaces.
     """
-    places = standard_places(records.select("artist_location"), gazetteer)
+    places = standard_places(records, gazetteer)
     placed = lookup(records.groupBy("artist_id", "artist_location").count(), places, ["artist_location"], "left")
     order = [*map(F.isnull, _PLACE), F.desc("count"), F.asc_nulls_last("artist_location")]
     return first_row(placed, ["artist_id"], order).select("artist_id", "artist_location", *_PLACE)
 
 
 def standard_places(locations: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
-    """The town, region and country of each distinct ``artist_location`` that has any text."""
+    """The town, region and country of each distinct ``artist_location`` that has any text.
+
+    ``artist_latitude`` and ``artist_longitude`` are used if ``locations`` has them.
+    """
     gazetteer = default_gazetteer(locations.sparkSession) if gazetteer is None else gazetteer
-    parts = materialize(_split(locations.distinct()), "location_parts")
+    parts = materialize(_split(_whereabouts(locations)), "location_parts")
     regions = materialize(_regions(parts, gazetteer), "regions")
     return _complete_towns(materialize(_interpret(parts, regions), "places"))
 
 
+def _whereabouts(locations: DataFrame) -> DataFrame:
+    """Each distinct location, ``seen_in`` those ``COUNTRY_BOXES`` that hold most of its coordinates, if it has any."""
+    if "artist_latitude" not in locations.columns:
+        return locations.select("artist_location", F.lit(None).cast("array<string>").alias("seen_in")).distinct()
+    latitude, longitude = F.col("artist_latitude"), F.col("artist_longitude")
+
+    def within(south: int, north: int, west: int, east: int) -> Column:
+        return F.count_if(latitude.between(south, north) & longitude.between(west, east))
+
+    located = within(-90, 90, -180, 180)
+    countries = [F.when(2 * within(*box) > located, country) for country, box in COUNTRY_BOXES.items()]
+    seen_in = F.when(located > 0, F.array_compact(F.array(countries)))
+    return locations.groupBy("artist_location").agg(seen_in.alias("seen_in"))
+
+
 def _split(locations: DataFrame) -> DataFrame:
-    """Cut each location into its ``first``, ``second`` and ``last`` part; ``dashed`` tells what separated them."""
+    """Cut each location into its ``first``, ``second`` and ``last`` part; two flags tell what separated them."""
     tidy = F.trim(F.regexp_replace("artist_location", r"(?:\[[^\]]*\]|[\s\h)])++", " "))
     return (
         locations.withColumn("tidy", tidy)
@@ -49,10 +71,12 @@ def _split(locations: DataFrame) -> DataFrame:
         .where("size(parts) > 0")
         .selectExpr(
             "artist_location",
+            "seen_in",
             "get(parts, 0) AS first",
             "get(parts, 1) AS second",
             "IF(size(parts) > 2, element_at(parts, -1), NULL) AS last",
             "size(parts) = 2 AND contains(tidy, ' - ') AS dashed",
+            "size(parts) = 2 AND contains(tidy, '(') AS bracketed",
         )
     )
 
@@ -100,32 +124,69 @@ def _regions(parts: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def _interpret(parts: DataFrame, regions: DataFrame) -> DataFrame:
-    """Decide which part is the town and which the region: (artist_location, town, short_town, region, country)."""
-    looked_up = parts.withColumn("ending", F.expr("IF(second IS NULL, substring_index(first, ' ', -1), NULL)"))
-    meanings = regions.select("alias", F.struct("region", "country"))
-    for part in ("first", "second", "last", "ending"):
+    """Decide which part is the town and which the region.
+
+    Returns (artist_location, town, short_town, region, country), and the ``meanings`` that the area may still have.
+    """
+    endings = {
+        f"ending{words}": F.expr(f"IF(second IS NULL, nullif(substring_index(first, ' ', -{words}), first), NULL)")
+        for words in _ENDINGS
+    }
+    looked_up = parts.withColumns(endings)
+    meanings = regions.groupBy("alias").agg(F.collect_set(F.struct("region", "country")))
+    for part in ("first", "second", "last", *endings):
         keyed = looked_up.withColumn("alias", F.lower(part))
-        looked_up = lookup(keyed, meanings.toDF("alias", f"{part}_area"), ["alias"], "left")
+        looked_up = lookup(keyed, meanings.toDF("alias", f"{part}_areas"), ["alias"], "left")
     is_short = f"length(second) <= {_LONGEST_CODE}"
-    region_first = f"""CASE WHEN dashed THEN first_area IS NOT NULL OR second_area IS NULL AND {is_short}
-                            ELSE second IS NULL AND first_area IS NOT NULL END"""
+    region_first = f"""CASE WHEN dashed THEN first_areas IS NOT NULL OR second_areas IS NULL AND {is_short}
+                            ELSE second IS NULL AND first_areas IS NOT NULL END"""
+    known_endings = (f"nvl2({name}_areas, struct({name} AS text, {name}_areas AS areas), NULL)" for name in endings)
+    ending = F.coalesce(*map(F.expr, known_endings))
     return (
-        looked_up.withColumn("region_first", F.expr(region_first))
-        .withColumn("area", F.expr("IF(region_first, first_area, coalesce(second_area, ending_area))"))
+        looked_up.withColumns({"region_first": F.expr(region_first), "ending": ending})
+        # As the last of three parts, a name stands for a country if it can.
+        .withColumn("written", F.expr("coalesce(array_min(last_areas).country, initcap(last))"))
+        .withColumn("meanings", F.expr("IF(region_first, first_areas, coalesce(second_areas, ending.areas))"))
+        .withColumn("meanings", _possible_meanings(F.expr(f"bracketed AND {is_short}")))
+        .withColumn("area", F.expr("IF(size(meanings) = 1, meanings[0], NULL)"))
         .selectExpr(
             "artist_location",
             f"""CASE WHEN region_first THEN IF({is_short}, NULL, second)
-                     WHEN ending_area IS NOT NULL THEN left(first, length(first) - length(ending) - 1)
+                     WHEN ending IS NOT NULL THEN left(first, length(first) - length(ending.text) - 1)
                      ELSE first END AS town""",
             f"IF(region_first AND {is_short}, lower(second), NULL) AS short_town",
-            "IF(area IS NULL, initcap(IF(region_first, first, second)), area.region) AS region",
-            "coalesce(last_area.country, area.country, initcap(last)) AS country",
+            "IF(meanings IS NULL, initcap(IF(region_first, first, second)), area.region) AS region",
+            "coalesce(written, area.country) AS country",
+            "meanings",
         )
     )
 
 
+def _possible_meanings(is_bracketed_code: Column) -> Column:
+    """The ``meanings`` that agree with the ``written`` country, or else, if there are several, with ``seen_in``.
+
+    Many countries put their own regions' codes in brackets, so there a known country's code may mean something else.
+    """
+    anything = F.expr("array(struct(string(NULL) AS region, string(NULL) AS country))")
+    is_known = F.exists("meanings", lambda meaning: meaning.country.isNotNull())
+    meanings = F.when(is_bracketed_code & is_known, F.array_union("meanings", anything)).otherwise(F.col("meanings"))
+
+    def fits_coordinates(meaning: Column) -> Column:
+        is_boxed = meaning.country.isin(list(COUNTRY_BOXES))
+        return F.when(is_boxed, F.array_contains("seen_in", meaning.country)).otherwise(F.size("seen_in") == 0)
+
+    def fits_country(meaning: Column) -> Column:
+        return F.coalesce(meaning.country == F.col("written"), meaning.region.isNotNull())
+
+    return (
+        F.when(F.isnotnull("written"), F.filter(meanings, fits_country))
+        .when(F.isnotnull("seen_in") & (F.size(meanings) > 1), F.filter(meanings, fits_coordinates))
+        .otherwise(meanings)
+    )
+
+
 def _complete_towns(places: DataFrame) -> DataFrame:
-    """Spell each town one way, expand abbreviated ones, and give a lone town the only region that it is seen in."""
+    """Spell each town one way, expand abbreviated ones, and give an unplaced town the only area that it is seen in."""
     places = places.withColumn("town_key", F.lower("town"))
     area = F.expr("IF(coalesce(region, country) IS NULL, NULL, struct(region, country))")
     towns = places.groupBy("town_key").agg(_best_spelling("town").alias("spelling"), _only(area).alias("home"))
@@ -137,6 +198,6 @@ def _complete_towns(places: DataFrame) -> DataFrame:
     )
     return (
         lookup(spelled, expansions, ["region", "short_town"], "left")
-        .withColumn("area", F.coalesce(area, "home"))
+        .withColumn("area", F.coalesce(area, F.expr("IF(nvl(array_contains(meanings, home), true), home, NULL)")))
         .selectExpr("artist_location", "coalesce(spelling, expanded) AS town", "area.*")
     )

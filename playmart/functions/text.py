@@ -14,6 +14,27 @@ _BASE_LETTERS = {
     if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
 }
 
+# Every browser calls itself Mozilla and names its forerunners too. The first pattern that it has tells what it is.
+_BROWSER_PARTS = {
+    "client": {
+        "Edge": r"Edg(e|A|iOS)?/",
+        "Opera": r"OPR/",
+        "Firefox": r"Firefox/|FxiOS/",
+        "Chrome": r"Chrome/|CriOS/",
+        "Safari": r"Safari/",
+        "Internet Explorer": r"MSIE |Trident/",
+    },
+    "system": {
+        "Windows": r"Windows",
+        "iOS": r"iPhone|iPad|iPod",
+        "macOS": r"Macintosh",
+        "Android": r"Android",
+        "ChromeOS": r"CrOS",
+        "Linux": r"Linux",
+    },
+    "device": {"tablet": r"iPad|Android(?!.*Mobile)", "phone": r"Mobile|iPhone", "desktop": r"Windows|Macintosh|X11"},
+}
+
 
 def cleaned(text: Column | str) -> Column:
     """Lower case, without leading and trailing spaces."""
@@ -37,6 +58,14 @@ def lead_artist(name: Column | str) -> Column:
 
 
 def user_agent_parts(agent: Column | str) -> dict[str, Column]:
-    """The names in ``Client/1.0 (System 12; device) ...``, which may be quoted; null for what is missing."""
+    """The client, system and device of a browser, or of an app that writes ``Client/1.0 (System 12; device) ...``.
+
+    The text may be quoted. What is missing or unknown is null.
+    """
     patterns = {"client": r'^[" ]*([^/" (]+)/', "system": r"^[^(]*\(([^;)\d]*)", "device": r"^[^(]*\([^;)]*;([^;)]*)"}
-    return {part: F.nullif(F.trim(F.regexp_extract(agent, regex, 1)), F.lit("")) for part, regex in patterns.items()}
+    of_app = {part: F.nullif(F.trim(F.regexp_extract(agent, regex, 1)), F.lit("")) for part, regex in patterns.items()}
+
+    def of_browser(part: str) -> Column:
+        return F.coalesce(*(F.when(F.rlike(agent, F.lit(sign)), name) for name, sign in _BROWSER_PARTS[part].items()))
+
+    return {part: F.when(of_app["client"] == "Mozilla", of_browser(part)).otherwise(of_app[part]) for part in patterns}

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from playmart.analytics import listeners, sessions, songs, traffic
 from playmart.star.matching import catalog_of
-from tests.support import event, events, millis, record, records, rows_of
+from tests.support import event, events, in_order, millis, record, records, rows_of
 
 
 def at(moment: str, **changes) -> dict:
@@ -50,3 +50,17 @@ def test_user_agents_are_grouped_without_versions_and_quotes(spark):
     agents = ["Player/1.2 (Box OS 11; phone) Build/7", '"Player/3 (Box OS 12; phone)"', "unheard of", None]
     found = rows_of(listeners.by_client(events(spark, *(event(useragent=agent) for agent in agents))))
     assert found == [(None, None, None, 2, 1), ("Player", "Box OS", "phone", 2, 1)]
+
+
+def test_browsers_are_told_apart(spark):
+    engine = "AppleWebKit/537.36 (KHTML, like Gecko)"
+    expected = {
+        f'"Mozilla/5.0 (Windows NT 6.1; WOW64) {engine} Chrome/36.0 Safari/537.36"': ("Chrome", "Windows", "desktop"),
+        "Mozilla/5.0 (X11; Linux x86_64; rv:31.0) Gecko/20100101 Firefox/31.0": ("Firefox", "Linux", "desktop"),
+        f"Mozilla/5.0 (Macintosh; Intel Mac OS X 10_9) {engine} Version/7.0 Safari/537": ("Safari", "macOS", "desktop"),
+        f"Mozilla/5.0 (iPad; CPU OS 7_1 like Mac OS X) {engine} Mobile/11D Safari/9537": ("Safari", "iOS", "tablet"),
+        f"Mozilla/5.0 (Linux; Android 14) {engine} Chrome/120 Mobile Safari/537 EdgA/120": ("Edge", "Android", "phone"),
+        "Mozilla/5.0 (compatible; unheard of)": (None, None, None),
+    }
+    found = listeners.by_client(events(spark, *(event(useragent=agent) for agent in expected)))
+    assert rows_of(found, "client", "system", "device") == in_order(expected.values())

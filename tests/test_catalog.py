@@ -44,13 +44,37 @@ def test_each_way_of_writing_a_location_is_understood(spark):
         "Hilltown, Marovia": ("Hilltown", "Marovia", None),
         "Laketown (MAR)": ("Laketown", "Marovia", None),
         "Salem, OR": ("Salem", "Oregon", usa),
-        "Salem, MA": ("Salem", "Massachusetts", usa),
+        "Salem, NH": ("Salem", "New Hampshire", usa),
         "Salem": ("Salem", None, None),
     }
     locations = literal_rows(spark, zip([*expected, "", " ", None]), "artist_location string")
     assert {text: tuple(place) for text, *place in rows_of(places.standard_places(locations))} == expected
 
 
+def test_a_name_with_several_meanings_is_decided_by_evidence_or_left_null(spark):
+    usa, nowhere = "United States", (None, None)
+    expected = {
+        ("Perth, WA, Australia", *nowhere): ("Perth", "Western Australia", "Australia"),
+        ("Tacoma, WA, USA", *nowhere): ("Tacoma", "Washington", usa),
+        ("Monza, MI, Italy", *nowhere): ("Monza", None, "Italy"),
+        ("Berlin, DE", *nowhere): ("Berlin", None, None),
+        ("Berlin, NH", *nowhere): ("Berlin", "New Hampshire", usa),
+        ("Bonn, DE", 50.7, 7.1): ("Bonn", None, None),
+        ("Dover, DE", *nowhere): ("Dover", "Delaware", usa),
+        ("Dover, Delaware", *nowhere): ("Dover", "Delaware", usa),
+        ("Salem, MA", 42.5, -70.9): ("Salem", "Massachusetts", usa),
+        ("Tbilisi, Georgia", 41.7, 44.8): ("Tbilisi", None, "Georgia"),
+        ("Batumi, Georgia", *nowhere): ("Batumi", None, None),
+        ("Atlanta, Georgia", 33.7, -84.4): ("Atlanta", "Georgia", usa),
+        ("Milano (MI)", *nowhere): ("Milano", None, None),
+        ("Detroit (MI)", 42.3, -83.0): ("Detroit", "Michigan", usa),
+        ("albany new york", *nowhere): ("Albany", "New York", usa),
+    }
+    locations = literal_rows(spark, expected, "artist_location string, artist_latitude double, artist_longitude double")
+    found = {text: tuple(place) for text, *place in rows_of(places.standard_places(locations))}
+    assert found == {written[0]: place for written, place in expected.items()}
+
+
 def test_an_artist_gets_their_fullest_location(spark):
     written = [None, "Ohio", "Ohio", "Dayton, OH"]
     catalog = records(spark, *(record(artist_location=text) for text in written), record(artist_id="A2"))
