@@ -1,8 +1,8 @@
-"""Checks: a query that Spark reduces to a few rows, and the result that is expected of it."""
+"""Checks: a query, a transform of its rows, and the result that is expected of that."""
 
 import logging
 import operator
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
+from playmart.sources.tables import sql_over
 
 log = logging.getLogger(__name__)
 
-PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
+PASSED, FAILED, SKIPPED, ERROR = "passed", "failed", "skipped", "error"
 
 # The values that the users dimension must hold, no more and no fewer.
 USER_VALUES = {"gender": ("M", "F"), "level": ("free", "paid")}
@@ -24,12 +25,49 @@ class CheckFailed(ValueError):
     """A check failed in strict mode."""
 
 
+class Rows(Sequence):
+    """The result of a check's query, of any size. It behaves like a list of rows, but leaves them in Spark.
+
+    ``len`` is a count there, and indexing and comparing fetch only the rows that they need. A transform can also go on
+    with the DataFrame ``query``. Only a loop brings all rows here, one partition at a time.
+    """
+
+    _SHOWN = 20
+
+    def __init__(self, query: DataFrame):
+        self.query = query
+        self._first = query.take(self._SHOWN + 1)
+        self._is_all = len(self._first) <= self._SHOWN
+
+    def __len__(self) -> int:
+        return len(self._first) if self._is_all else self.query.count()
+
+    def __bool__(self) -> bool:
+        return bool(self._first)
+
+    def __getitem__(self, at: int) -> Row:
+        at = at if at >= 0 else len(self) + at
+        return self._take(at + 1)[at]
+
+    def __iter__(self) -> Iterator[Row]:
+        return iter(self._first) if self._is_all else self.query.toLocalIterator()
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Sequence) and self._take(len(other) + 1) == list(other)
+
+    def __repr__(self) -> str:
+        return str(self._first) if self._is_all else f"{self._first[: self._SHOWN]} and more"
+
+    def _take(self, count: int) -> list[Row]:
+        return self._first[:count] if self._is_all or count <= len(self._first) else self.query.take(count)
+
+
 @dataclass(frozen=True)
 class Check:
     """One data check.
 
     Attributes:
-        query: A DataFrame or SQL text. It must aggregate: over ``max_rows`` rows are an error.
+        query: A DataFrame or SQL text, with any number of rows.
         transform: Turns the query's rows into the observed result. Without it, the rows are the result.
         message: What a failure says; ``{observed}`` and ``{expected}`` are filled in.
         passes: Compares the observed with the expected result.
@@ -38,20 +76,23 @@ class Check:
     name: str
     query: DataFrame | str
     expected: Any
-    transform: Callable[[list[Row]], Any] | None = None
+    transform: Callable[[Rows], Any] | None = None
     message: str = "Data check failed! Expected {observed} to equal {expected}!"
     passes: Callable[[Any, Any], bool] = operator.eq
-    max_rows: int = 10_000
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a check went. Only a failure has a message, and a skipped check has observed nothing."""
+    """How a check went. Only a failure or an error has a message, and a check that did not run has observed nothing.
+
+    ``measure`` is the first value that the query returned, before any transform, if that is an integer.
+    """
 
     check: Check
     status: str
     observed: Any = None
     message: str | None = None
+    measure: int | None = None
 
 
 def as_text(value: Any) -> str:
@@ -59,11 +100,16 @@ def as_text(value: Any) -> str:
     return str(value).lower() if isinstance(value, bool) else str(value)
 
 
-def single_value(rows: list[Row]) -> Any:
+def single_value(rows: Rows) -> Any:
     """The transform for a query of one row and one column."""
     return rows[0][0]
 
 
+def at_least(percent: int) -> Callable[[Rows], bool]:
+    """The transform for a query of a part and a whole: whether the part is that many percent of it."""
+    return lambda rows: 100 * rows[0][0] >= percent * rows[0][1]
+
+
 def has_data(table: DataFrame, column: str) -> Check:
     """Observes the rows in which ``column`` isn't null, and needs at least one."""
     message = "Data check failed! Expected {observed} to exceed {expected}!"
@@ -93,19 +139,27 @@ def dimension_suite(dimensions: Mapping[str, tuple[DataFrame, str]]) -> dict[str
     return suite
 
 
-def run_check(spark: SparkSession, check: Check, label: str | None = None) -> Outcome:
-    """Run one check and log its outcome, under ``label`` if given."""
-    query = spark.sql(check.query) if isinstance(check.query, str) else check.query
-    rows = query.take(check.max_rows + 1)
-    if len(rows) > check.max_rows:
-        raise ValueError(f"Check {check.name} returns over {check.max_rows} rows; aggregate them in its query.")
-    observed = check.transform(rows) if check.transform else rows
-    if check.passes(observed, check.expected):
+def run_check(
+    spark: SparkSession, check: Check, label: str | None = None, tables: Mapping[str, DataFrame] | None = None
+) -> Outcome:
+    """Run one check and log its outcome, under ``label`` if given. Its SQL may read ``tables`` by name.
+
+    If its query or transform raises an error, that is its outcome, so other checks still report.
+    """
+    try:
+        rows = Rows(sql_over(spark, check.query, tables or {}) if isinstance(check.query, str) else check.query)
+        observed = check.transform(rows) if check.transform else rows
+        passed = check.passes(observed, check.expected)
+    except Exception as error:
+        log.warning("Check %s could not be run: %s", label or check.name, error)
+        return Outcome(check, ERROR, message=f"{type(error).__name__}: {error}")
+    measure = rows[0][0] if rows and type(rows[0][0]) is int else None
+    if passed:
         log.info("Check %s passed.", label or check.name)
-        return Outcome(check, PASSED, observed)
+        return Outcome(check, PASSED, observed, measure=measure)
     message = check.message.format(observed=as_text(observed), expected=as_text(check.expected))
     log.warning("Check %s failed: %s", label or check.name, message)
-    return Outcome(check, FAILED, observed, message)
+    return Outcome(check, FAILED, observed, message, measure)
 
 
 def run_checks(spark: SparkSession, checks: Sequence[Check]) -> list[Outcome]:
@@ -113,32 +167,53 @@ def run_checks(spark: SparkSession, checks: Sequence[Check]) -> list[Outcome]:
     return run_together(spark, [partial(run_check, spark, check) for check in checks])
 
 
+def run_until_failure(
+    spark: SparkSession, checks: Sequence[Check], subject: str, tables: Mapping[str, DataFrame] | None = None
+) -> list[Outcome]:
+    """Run the checks of a table or run in order, and skip the rest once one has not passed."""
+    outcomes: list[Outcome] = []
+    for check in checks:
+        if outcomes and outcomes[-1].status != PASSED:
+            log.info("Check %s.%s skipped.", subject, check.name)
+            outcomes.append(Outcome(check, SKIPPED))
+        else:
+            outcomes.append(run_check(spark, check, f"{subject}.{check.name}", tables))
+    return outcomes
+
+
 def run_suite(
-    spark: SparkSession, suite: Mapping[str, Sequence[Check]], strict: bool = False
+    spark: SparkSession,
+    suite: Mapping[str, Sequence[Check]],
+    strict: bool = False,
+    tables: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, list[Outcome]]:
     """Run each table's checks in order, skipping the rest of them after a failure. Tables run side by side.
 
     Raises:
-        CheckFailed: In strict mode, naming each failed check with its observed and expected results.
+        CheckFailed: In strict mode, naming each check that failed or could not be run, and why.
     """
-
-    def until_failure(table: str) -> list[Outcome]:
-        outcomes: list[Outcome] = []
-        for check in suite[table]:
-            if outcomes and outcomes[-1].status != PASSED:
-                log.info("Check %s.%s skipped.", table, check.name)
-                outcomes.append(Outcome(check, SKIPPED))
-            else:
-                outcomes.append(run_check(spark, check, f"{table}.{check.name}"))
-        return outcomes
-
-    results = dict(zip(suite, run_together(spark, [partial(until_failure, table) for table in suite]), strict=True))
+    runs = [partial(run_until_failure, spark, checks, table, tables) for table, checks in suite.items()]
+    results = dict(zip(suite, run_together(spark, runs), strict=True))
     failures = [
         f"{table}.{outcome.check.name}: {outcome.message}"
         for table, outcomes in results.items()
         for outcome in outcomes
-        if outcome.status == FAILED
+        if outcome.status in (FAILED, ERROR)
     ]
     if strict and failures:
         raise CheckFailed("\n".join(failures))
     return results
+
+
+def read_checks(spark: SparkSession, path: str) -> dict[str, list[Check]]:
+    """Checks by table from a JSON file ``[{"table": ..., "name": ..., "query": ..., "expected": ...}, ...]``.
+
+    Each query gives one value, which is compared with ``expected`` as text. The table defaults to songplays.
+    """
+    fields = "table string, name string, query string, expected string"
+    listed = spark.read.json(path, fields, multiLine=True, mode="FAILFAST")
+    suite: dict[str, list[Check]] = {}
+    for table, name, query, expected in listed.collect():
+        check = Check(name, query, expected, lambda rows: as_text(single_value(rows)))
+        suite.setdefault(table or "songplays", []).append(check)
+    return suite

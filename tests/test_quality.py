@@ -7,7 +7,7 @@ import pytest
 
 from playmart.operators.screening import max_bytes, not_null, screen
 from playmart.quality import checks
-from playmart.quality.checks import FAILED, PASSED, SKIPPED, Check, CheckFailed
+from playmart.quality.checks import ERROR, FAILED, PASSED, SKIPPED, Check, CheckFailed
 from playmart.sources.tables import literal_rows
 from tests.support import event, events, rows_of
 
@@ -46,9 +46,22 @@ def test_a_custom_check_may_be_sql_with_its_own_transform_and_message(spark):
     assert [(found.status, found.message) for found in outcomes] == [(FAILED, "Found 2, wanted 3."), (PASSED, None)]
 
 
-def test_a_check_that_does_not_aggregate_is_refused(spark):
-    with pytest.raises(ValueError, match="aggregate"):
-        checks.run_check(spark, Check("unbounded", spark.range(11), 0, len, max_rows=10))
+def test_a_check_over_many_rows_fails_normally_and_a_broken_one_stops_no_other(spark):
+    repeated = Check("keys", "SELECT id % 20000 FROM range(40000) GROUP BY 1 HAVING count(*) > 1", 0, len)
+    listed = Check("listed", spark.range(10**12), [(0,), (1,)])
+    in_spark = Check("in_spark", spark.range(50_000), 49_999, lambda rows: rows.query.agg({"id": "max"}).first()[0])
+    looped = Check("looped", spark.range(100), (4950, 99), lambda rows: (sum(row.id for row in rows), rows[-1].id))
+    outcomes = checks.run_checks(spark, [repeated, Check("broken", "SELECT nothing", 0), listed, in_spark, looped])
+    assert [outcome.status for outcome in outcomes] == [FAILED, ERROR, FAILED, PASSED, PASSED]
+    assert outcomes[0].message == "Data check failed! Expected 20000 to equal 0!"
+    with pytest.raises(CheckFailed, match="table.broken: AnalysisException"):
+        checks.run_suite(spark, {"table": [outcomes[1].check]}, strict=True)
+
+
+def test_a_check_reads_tables_by_names_that_mean_nothing_elsewhere(spark):
+    check = Check("braces", "WITH own AS (SELECT '{a}' AS text FROM numbers) SELECT * FROM own -- all of them;", 3, len)
+    assert checks.run_check(spark, check, tables={"numbers": spark.range(3)}).status == PASSED
+    assert not spark.catalog.tableExists("numbers")
 
 
 def test_a_suite_stops_each_table_at_its_first_failure(spark, caplog):
