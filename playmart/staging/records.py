@@ -2,17 +2,19 @@
 
 A line counts if it is exactly one JSON object. Of repeated field names the last wins. Numbers may be
 quoted; a value that doesn't fit its column becomes null; a non-string in a text column gives its JSON text.
+For a number that is the text as written; arrays and objects are written anew, without spaces. An integer column takes
+only digits, so ``200.0`` and ``2e2`` count as fractions.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.screening import Screened, broken_rules, declared_rules
-from playmart.schemas import Table
+from playmart.schemas import Table, inputs
 
 NOT_AN_OBJECT = "not_an_object"
 
@@ -23,6 +25,8 @@ _FIELDS = "map<string,string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER = r"^[+-]?\d+\z"
 _NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\z"
+# How Spark's parser spells a number that is no plain integer.
+_RESPELLED = r'(?m)^(-?\d+\.\d+(E-?\d+)?|"-?Infinity")$'
 _TOP_LEVEL_PATH = re.compile(r"\$\.([^.\[\]]+)|\$\['([^']*)'\]")
 
 
@@ -40,6 +44,11 @@ class RecordFormat:
         spelled = {field.lower(): field for field in spellings}
         return cls(table, {column: spelled.get(column, column) for column in table.columns})
 
+    @classmethod
+    def as_logged(cls, table: Table) -> "RecordFormat":
+        """Match names exactly, as the activity log and the song files spell them."""
+        return cls.by_name(table, inputs.EVENT_FIELDS)
+
     @classmethod
     def any_case(cls, table: Table) -> "RecordFormat":
         """Match names in any letter case."""
@@ -56,6 +65,15 @@ class RecordFormat:
         return cls(table, fields)
 
 
+# How a source's fields find a table's columns: ``RecordFormat.as_logged``, ``RecordFormat.any_case`` or ``path_list``.
+JsonFormat = Callable[[Table], RecordFormat]
+
+
+def path_list(paths: DataFrame) -> JsonFormat:
+    """The format that follows a list of (column_no, json_path)."""
+    return lambda table: RecordFormat.by_paths(table, paths)
+
+
 def read_path_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a file of the form ``{"jsonpaths": ["$.artist", ...]}`` as (column_no, json_path)."""
     listing = spark.read.json(path, "jsonpaths array<string>", multiLine=True, mode="FAILFAST")
@@ -101,7 +119,33 @@ def field_texts(lines: DataFrame, layout: RecordFormat) -> DataFrame:
         return F.get("_values", F.coalesce(found, F.lit(wanted.index(field))))
 
     texts = [text_of(layout.fields.get(column)).alias(column) for column in layout.table.columns]
-    return objects.select(*lines.columns, F.isnotnull("_values").alias("is_object"), *texts)
+    found = objects.select(*lines.columns, F.isnotnull("_values").alias("is_object"), *texts)
+    return _with_numbers_as_written(found, layout)
+
+
+def _with_numbers_as_written(found: DataFrame, layout: RecordFormat) -> DataFrame:
+    """Where the parser has respelled a number in a text column, take it from the line itself.
+
+    Nearly all lines are spared the search, which is a loop over the fields to keep the generated code short.
+    """
+    fields = {name: field for name, field in layout.fields.items() if layout.table.columns[name] == "string"}
+    if not fields:
+        return found
+    # Signs and digits sort before a colon.
+    suspect = (F.least(F.lit(":"), *fields) < ":") & F.concat_ws("\n", *fields).rlike(_RESPELLED)
+    patterns = F.lit([_last_number(field, layout.ignore_case) for field in fields.values()])
+    numbers = F.transform(patterns, lambda last: F.nullif(F.call_function("regexp_extract", "line", last), F.lit("")))
+    texts = {name: F.coalesce(F.get("_numbers", at), name) for at, name in enumerate(fields)}
+    return found.withColumn("_numbers", F.when(suspect, numbers)).withColumns(texts).drop("_numbers")
+
+
+def _last_number(field: str, ignore_case: bool) -> str:
+    """A pattern for the last value of a top-level field, if it is a number. It steps over four levels of nesting."""
+    string, nested = r'"(?:[^"\\]++|\\.)*+"', "(?!)"
+    for _ in range(4):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
+    own = rf'(?{"i" * ignore_case}:"\Q{field}\E")\s*:\s*([-+.\deE]*)'
+    return rf'^\s*\{{(?:{own}|[^"\[\]{{}}]++|{string}|{nested})*+\}}'
 
 
 def converted(column: str, kind: str) -> str:
@@ -115,12 +159,12 @@ def converted(column: str, kind: str) -> str:
 
 
 def parse_records(lines: DataFrame, layout: RecordFormat) -> DataFrame:
-    """One row per (file_path, line): its typed columns and, if the table refuses it, ``reason`` and ``record``."""
+    """Replace each ``line`` by its typed columns and, if the table refuses it, by ``reason`` and ``record``."""
     values = [f"{converted(name, kind)} AS `{name}`" for name, kind in layout.table.columns.items()]
     breaches = F.nullif(broken_rules(declared_rules(layout.table)), F.lit(""))
     return (
         field_texts(lines, layout)
-        .selectExpr("file_path", "line", "is_object", *values)
+        .selectExpr(*lines.columns, "is_object", *values)
         .withColumn("reason", F.when(F.col("is_object"), breaches).otherwise(NOT_AN_OBJECT))
         .withColumn("record", F.when(F.isnotnull("reason"), F.col("line")))
         .drop("line", "is_object")

@@ -74,3 +74,17 @@ def test_a_refused_row_names_all_the_rules_that_it_breaks(spark):
         '{"name": "é", "big": 1}': "not_null(small),max_1_byte(name)",
     }
     assert parsed(spark, RecordFormat.by_name(strict), expected, "reason") == expected
+
+
+@pytest.mark.parametrize("layout", FORMATS, ids=["by_name", "any_case"])
+def test_a_number_in_a_text_column_stays_as_it_was_written(spark, layout):
+    expected = {f'{{"name": {text}}}': text for text in ("1.50", "12345678.5", "1e999", "-2E+3", "0.1")}
+    expected |= {
+        '{"name": 1.0, "name" : 2.50, "other": [{"name": 3.50}], "x": "\\"name\\": 4.50"}': "2.50",
+        '{"name": 1.50, "name": "1.5"}': "1.5",
+    }
+    assert parsed(spark, layout, expected, "name") == expected
+
+
+def test_an_integer_column_takes_only_digits(spark):
+    assert set(parsed(spark, FORMATS[0], ['{"small": 200.0}', '{"small": 2e2}'], "small").values()) == {None}
