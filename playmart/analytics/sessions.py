@@ -34,7 +34,7 @@ def summaries(events: DataFrame) -> DataFrame:
 def play_sequence(events: DataFrame) -> DataFrame:
     """The distinct (sessionid, ts, artist, song), each with the ``next`` play of its session."""
     order = ["ts", "artist", "song"]
-    return distinct_with_next(plays_of(events, "sessionid", *order), "sessionid", order, clock.slot("ts", clock.HOUR))
+    return distinct_with_next(plays_of(events, "sessionid", *order), "sessionid", order)
 
 
 def skip_rates(events: DataFrame, within: int = 30 * clock.SECOND) -> DataFrame:

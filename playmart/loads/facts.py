@@ -4,94 +4,93 @@ The appends compare their rows with what is stored rather than keeping a list of
 then adds nothing, and a load that was cut off half-way is completed by the next.
 """
 
-from dataclasses import replace
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.functions import clock
-from playmart.operators.joins import lookup, measured
-from playmart.operators.numbering import next_number, number_rows
-from playmart.operators.ranking import first_row
-from playmart.operators.repeats import possibly_among, unseen_rows
-from playmart.operators.screening import not_null, screen
-from playmart.schemas import Table, hourly, lake, warehouse
-from playmart.sinks import LoadMode, SettlingFolder, StoredTable, VersionedFolder
+from playmart.operators.joins import broadcast_limit
+from playmart.operators.numbering import number_rows
+from playmart.operators.repeats import unseen_rows
+from playmart.operators.screening import screen
+from playmart.schemas import hourly, lake, warehouse
+from playmart.sinks import LoadMode, StoredTable, VersionedFolder
 from playmart.star import facts
 from playmart.star.events import plays_of
 from playmart.star.matching import SongIndex
+from playmart.star.storage import with_day_columns
+from playmart.workspace import materialize
 
-DAY_COLUMNS = ("start_date", "start_month")
-
-# The size of the Bloom filter of an append, shared out over its days. Good for several million late plays.
-_FILTER_WORDS = 2**20
-
-
-def by_day(table: Table) -> Table:
-    """A fact table in monthly folders whose files are sorted by time, so that an append reads only its days."""
-    return replace(table.with_columns(start_date="date").partitioned(start_month="date"), sort_by=("start_time",))
-
-
-APPENDED_SONGPLAYS = by_day(hourly.SONGPLAYS)
-NUMBERED_SONGPLAYS = by_day(warehouse.SONGPLAYS.with_columns(load_no="int"))
+APPENDED_SONGPLAYS = hourly.SONGPLAYS.by_day()
+NUMBERED_SONGPLAYS = warehouse.SONGPLAYS.with_columns(load_no="int").by_day()
 # The quarantine of the appends. A load that is run again replaces its own partition.
 REFUSED_PLAYS = warehouse.SONGPLAYS.rejects().partitioned(load_no="int")
 MONTHLY_SONGPLAYS = lake.SONGPLAYS.with_columns(log_date="date")
 COUNTED_SONGPLAYS = hourly.SONGPLAYS.with_columns(copies="bigint")
-REMATCHED_SONGPLAYS = facts.UNKEYED_SONGPLAYS.with_columns(
-    log_date="date", artist="string", song="string", load_date="date"
-)
 
+# What a key of eight bytes takes in a broadcast hash table.
+_KEY_BYTES = 48
 
-def with_day_columns(fact: DataFrame) -> DataFrame:
-    """Add the columns that ``by_day`` tables are laid out by."""
-    day = F.col("start_time").cast("date")
-    return fact.withColumns({"start_date": day, "start_month": F.trunc(day, "month")})
 
+def unstored_rows(target: StoredTable, fact: DataFrame, session: str = "session_id") -> DataFrame:
+    """The distinct rows of ``fact``, which should be stored or cached, that a ``Table.by_day`` table lacks.
 
-def unstored_rows(target: StoredTable, plays: DataFrame, fact: DataFrame, session: str = "session_id") -> DataFrame:
-    """The distinct rows of ``fact``, built from ``plays``, that a ``by_day`` table lacks.
-
-    A few late plays reach back over weeks of stored rows. Those days have to be read, but only the rows that may
-    share a play's ``session`` and second are shuffled.
+    Only the folders and days that ``fact`` has rows for are read. A few late plays reach back over weeks of stored
+    rows, so if the batch's keys fit a broadcast, only rows that share a ``session`` and second with it are shuffled.
     """
-    keys = with_day_columns(plays.select(clock.utc_second("ts"), "sessionid").toDF("start_time", session))
-    days = keys.agg(F.collect_set("start_date")).first()[0]
-    months = {day.replace(day=1) for day in days}
-    stored = target.read_since(min(months, default=date.max))
-    stored = stored.where(F.col("start_month").isin(months) & F.col("start_date").isin(days))
-    if not stored.isEmpty():
-        stored = possibly_among(stored, keys, "start_date", [session, "start_time"], _FILTER_WORDS // len(days) + 1)
+    days, count = fact.agg(F.collect_set(F.col("start_time").cast("date")), F.count("*")).first()
+    months = [{"start_month": month} for month in {day.replace(day=1) for day in days}]
+    stored = target.read_partitions(months).where(F.col("start_date").isin(days))
+    if count * _KEY_BYTES <= broadcast_limit(fact.sparkSession):
+        key = F.xxhash64(session, "start_time")
+        stored = stored.join(F.broadcast(fact.select(key.alias("_key"))), key == F.col("_key"), "left_semi")
     return with_day_columns(unseen_rows(fact, stored))
 
 
+def append_screened(
+    plays: DataFrame,
+    needs: Sequence[str],
+    build: Callable[[DataFrame], DataFrame],
+    append: Callable[[DataFrame], None],
+    rejects: StoredTable,
+    load: Mapping[str, object],
+) -> None:
+    """Keep the fact rows that are built from the acceptable plays and ``append`` them; quarantine the other plays."""
+    accepted, refused = screen(plays, facts.play_rules(needs))
+    steps = [lambda: append(materialize(build(accepted), "batch")), lambda: rejects.load(refused, partition=load)]
+    run_together(plays.sparkSession, steps)
+
+
 def append_once(target: StoredTable, rejects: StoredTable, events: DataFrame, index: SongIndex, load_no: int) -> None:
     """Append to ``APPENDED_SONGPLAYS`` the hourly fact rows that it lacks.
 
     All columns are compared, since different plays can share a songplayid.
     """
-    plays, refused = screen(plays_of(events), not_null(facts.HOURLY_PLAY_NEEDS))
-
-    def append() -> None:
-        target.load(unstored_rows(target, plays, facts.hourly_songplays(plays, index), "sessionid"), LoadMode.APPEND)
-
-    run_together(events.sparkSession, [append, lambda: rejects.load(refused, partition={"load_no": load_no})])
+    append_screened(
+        plays_of(events),
+        facts.HOURLY_PLAY_NEEDS,
+        lambda plays: facts.hourly_songplays(plays, index),
+        lambda fact: target.load(unstored_rows(target, fact, "sessionid"), LoadMode.APPEND),
+        rejects,
+        {"load_no": load_no},
+    )
 
 
 def append_numbered(
     target: StoredTable, rejects: StoredTable, events: DataFrame, index: SongIndex, load_no: int
 ) -> None:
     """Append to ``NUMBERED_SONGPLAYS`` the warehouse fact rows that it lacks, continuing its songplay_id."""
-    plays, refused = screen(plays_of(events), not_null(facts.WAREHOUSE_PLAY_NEEDS))
 
-    def append() -> None:
-        new = unstored_rows(target, plays, facts.fact_rows(index.match(plays)))
-        numbered = number_rows(new, "songplay_id", next_number(target.read(), "songplay_id"))
+    def append(fact: DataFrame) -> None:
+        first = target.next_id("songplay_id")
+        numbered = number_rows(unstored_rows(target, fact), "songplay_id", first)
         target.load(numbered.withColumn("load_no", F.lit(load_no)), LoadMode.APPEND)
+        target.note_next_id(first + numbered.count())
 
-    run_together(events.sparkSession, [append, lambda: rejects.load(refused, partition={"load_no": load_no})])
+    needs, load = facts.WAREHOUSE_PLAY_NEEDS, {"load_no": load_no}
+    append_screened(plays_of(events), needs, lambda plays: facts.fact_rows(index.match(plays)), append, rejects, load)
 
 
 def refresh_months(target: StoredTable, events: DataFrame, index: SongIndex) -> None:
@@ -99,43 +98,22 @@ def refresh_months(target: StoredTable, events: DataFrame, index: SongIndex) ->
 
     The lake keeps repeated plays, so a row is stored as often as its delivery (``log_date``) holds it.
     """
-    plays = plays_of(events, "ts")
-    extent = plays.agg(F.collect_set(clock.month_start("ts")), F.min("log_date"), F.max("log_date"))
-    months, first, last = extent.first()
-    in_months = F.make_date("year", "month", F.lit(1)).isin(months)
-    stored = target.read().where(in_months & F.col("log_date").between(first, last))
+    plays, day = plays_of(events, "ts"), clock.utc_date("ts")
+    month = F.struct(F.year(day).alias("year"), F.month(day).alias("month"))
+    touched, first, last = plays.agg(F.collect_set(month), F.min("log_date"), F.max("log_date")).first()
+    months = [row.asDict() for row in touched]
+    stored = target.read_partitions(months).where(F.col("log_date").between(first, last))
     new = facts.lake_songplays(plays, index, "log_date")
     if not stored.isEmpty():
         new = new.exceptAll(stored.select(*new.columns))
+    first_id = target.next_id("songplays_id")
+    target.note_next_id(first_id)
     target.load(new, LoadMode.APPEND)
+    added = target.read_partitions(months).where(F.col("songplays_id") >= first_id)
+    target.note_next_id(added.agg(F.max("songplays_id") + 1).first()[0] or first_id)
 
 
 def repair_repeats(target: VersionedFolder) -> None:
     """Fold the equal rows of a ``COUNTED_SONGPLAYS`` table into one, adding up their ``copies``."""
     stored = target.read()
     target.publish(stored.groupBy(*stored.drop("copies").columns).agg(F.sum("copies").alias("copies")))
-
-
-def first_records(records: DataFrame) -> DataFrame:
-    """The ids and ``load_date`` of the record with which each (song, artist) first reached the catalogue."""
-    entries = records.selectExpr("title AS song", "artist_name AS artist", "load_date", "song_id", "artist_id")
-    return measured(first_row(entries, ["song", "artist"], ["load_date", "song_id", "artist_id"]))
-
-
-def add_plays_as_delivered(target: SettlingFolder, events: DataFrame, firsts: DataFrame) -> None:
-    """Add plays to ``REMATCHED_SONGPLAYS``, matched to those ``first_records`` that had come by their ``log_date``.
-
-    Matched plays are final. The others stay open and keep their title and artist name for ``rematch``.
-    """
-    known_then = F.col("load_date") <= F.col("log_date")
-    found = {name: F.when(known_then, F.col(name)) for name in ("song_id", "artist_id", "load_date")}
-    matched = lookup(plays_of(events), firsts, ["song", "artist"], "left").withColumns(found)
-    added = facts.fact_rows(matched, "log_date", "artist", "song", "load_date")
-    target.publish(target.read_open().unionByName(added).withColumn("settled", F.isnotnull("song_id")))
-
-
-def rematch(target: SettlingFolder, firsts: DataFrame) -> None:
-    """Fill in the ids of unmatched plays from ``first_records``. Matched plays aren't even read."""
-    waiting = target.read_open().drop("song_id", "artist_id", "load_date")
-    matched = lookup(waiting, firsts, ["song", "artist"], "left")
-    target.publish(matched.withColumn("settled", F.isnotnull("song_id")))

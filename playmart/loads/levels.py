@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.operators.joins import lookup, measured, union_all
-from playmart.operators.sequence import with_next, with_position, with_previous, with_running_sum
+from playmart.operators.sequence import in_stretches, with_next, with_position, with_previous, with_running_sum
 from playmart.star.events import delivered_once, having, plays_of
 from playmart.workspace import materialize
 
@@ -18,10 +18,10 @@ _USER = ["user_id"]
 
 def level_history(events: DataFrame) -> DataFrame:
     """Each user's unbroken free and paid periods, numbered by ``version``; ``valid_to`` is excluded."""
-    hour = clock.slot("ts", clock.HOUR)
-    marks = with_previous(_level_marks(events), _USER, ["ts", "is_paid"], hour)
+    order, stretch = ["ts", "is_paid"], F.col("stretch")
+    marks = with_previous(in_stretches(_level_marks(events), _USER, order), _USER, order, stretch)
     changes = materialize(marks.where("NOT previous.is_paid <=> is_paid").drop("previous"), "level_changes")
-    return with_next(with_position(changes, _USER, ["ts"], hour), _USER, ["ts"], hour).select(
+    return with_next(with_position(changes, _USER, ["ts"], stretch), _USER, ["ts"], stretch).select(
         "user_id",
         F.col("position").cast("int").alias("version"),
         F.expr("IF(is_paid, 'paid', 'free') AS level"),
@@ -47,10 +47,10 @@ def plays_per_period(events: DataFrame, periods: DataFrame) -> DataFrame:
         .groupBy("user_id", F.expr("IF(has_start, time, to_timestamp_ntz(day)) AS time"))
         .count()
     )
-    timeline = union_all([materialize(moments, "moments"), starts])
-    hour, is_start = F.expr("unix_date(date(time)) * 24 + hour(time)"), F.expr("int(count = 0)")
+    order, is_start = ["time", "count"], F.expr("int(count = 0)")
+    timeline = in_stretches(union_all([moments, starts]), _USER, order)
     totals = (
-        with_running_sum(timeline, _USER, ["time", "count"], hour, is_start, "version")
+        with_running_sum(timeline, _USER, order, F.col("stretch"), is_start, "version")
         .groupBy("user_id", "version")
         .agg(F.sum("count").alias("plays"), F.expr("count(DISTINCT IF(count > 0, date(time), NULL)) AS active_days"))
     )

@@ -29,19 +29,3 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     columns = incoming.columns
     both = incoming.withColumn("_stored", F.lit(False)).union(stored.select(*columns, F.lit(True)))
     return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
-
-
-def possibly_among(rows: DataFrame, others: DataFrame, part: str, keys: Sequence[str], words: int) -> DataFrame:
-    """All ``rows`` whose ``part`` and ``keys`` occur in ``others``, and a few more, found without shuffling them.
-
-    This is a Bloom filter of at most ``words`` 64-bit words for each non-null value of ``part`` in ``others``, which
-    bounds what is broadcast. A part with too many keys merely lets all of its own rows pass.
-    """
-
-    def marked(table: DataFrame) -> DataFrame:
-        three_bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52))
-        hashed = table.withColumn("_hash", F.xxhash64(*keys))
-        return hashed.withColumns({"_word": F.pmod("_hash", F.lit(words)), "_bits": F.expr(three_bits)})
-
-    bloom = marked(others).groupBy(part, "_word").agg(F.bit_or("_bits").alias("_set"))
-    return marked(rows).join(F.broadcast(bloom), [part, "_word"]).where("_bits & _set = _bits").select(*rows.columns)

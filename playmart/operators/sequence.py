@@ -1,10 +1,11 @@
 """Lead, lag, row number and running sum for groups that are too large for one task.
 
 A plain window sorts a whole group in one task, which a shared account or a stuck session id overwhelms.
-Here each group is cut into stretches, such as hours, that are sorted separately. Only their first and
-last rows, or their sums, meet in one place.
+Here each group is cut into stretches that are sorted separately. Only their first and last rows, or their sums,
+meet in one place.
 
-``stretch`` must not be null and must never fall along ``order``; ``order`` must leave no ties in a group.
+``stretch`` must not be null and must never fall along ``order``; ``order`` must leave no ties in a group. Where no
+column bounds the size of a stretch, ``in_stretches`` makes one that does.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,11 +13,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.concurrency import task_count
 from playmart.operators.hot_keys import split_hot
 from playmart.operators.joins import union_all
+from playmart.workspace import materialize
 
 
-def distinct_with_next(rows: DataFrame, key: str, order: Sequence[str], stretch: Column) -> DataFrame:
+def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Store the rows with a column ``stretch`` that cuts their full order into parts of about equally many rows."""
+    ranges = rows.repartitionByRange(4 * task_count(rows.sparkSession), *keys, *order)
+    return materialize(ranges.withColumn("stretch", F.spark_partition_id()), "stretches")
+
+
+def distinct_with_next(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The distinct (key, order columns) of ``rows``, each with ``next`` as in ``with_next``.
 
     Only hot keys are cut into stretches. For all others, one shuffle and sort both orders the rows and drops repeats.
@@ -27,7 +36,8 @@ def distinct_with_next(rows: DataFrame, key: str, order: Sequence[str], stretch:
         followed = ordinary.withColumn("next", F.lead(value).over(Window.partitionBy(key).orderBy(*order)))
         parts.append(followed.where(~value.eqNullSafe(F.col("next"))))
     if hot is not None:
-        parts.append(with_next(hot.distinct(), [key], order, stretch))
+        stretches = in_stretches(hot.distinct(), [key], order)
+        parts.append(with_next(stretches, [key], order, F.col("stretch")).drop("stretch"))
     return union_all(parts)
 
 

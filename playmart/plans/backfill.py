@@ -1,7 +1,7 @@
 """Staging the log one run date at a time, so that any date or range of dates can be loaded again."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +40,7 @@ def backfill(spark: SparkSession, logs: Source, output: str, first: date, last:
 
     Each date has its own folder, so the dates run side by side.
     """
-    dates = [first + timedelta(days) for days in range(((last or first) - first).days + 1)]
-    if not dates:
-        raise ValueError(f"The range ends on {last}, before it starts on {first}.")
+    dates = clock.dates_between(first, last or first)
     found = run_together(spark, [partial(stage_date, spark, logs, output, day) for day in dates])
     return [day for day, has_files in zip(dates, found, strict=True) if not has_files]
 

@@ -3,25 +3,26 @@
 Any scheduler can start it. Starting it again with the same run time resumes that run.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.operators.screening import not_null, screen
+from playmart.operators.screening import screen
 from playmart.plans.steps import Retries, StepLog
-from playmart.quality.checks import dimension_suite, run_suite
+from playmart.quality.checks import Check, dimension_suite, run_suite
 from playmart.schemas import Table, hourly
 from playmart.schemas.hourly import ARTISTS, SONGS, STAGING_SONGS, TIME, USERS
 from playmart.sinks import Database, LoadMode
 from playmart.sources.raw_files import Source, read_lines, read_small_files, resolve
 from playmart.staging.load import stage_into_tables
-from playmart.staging.records import RecordFormat
+from playmart.staging.records import JsonFormat, RecordFormat
 from playmart.star import dimensions
 from playmart.star.events import plays_of
-from playmart.star.facts import HOURLY_PLAY_NEEDS, hourly_index, hourly_songplays
+from playmart.star.facts import HOURLY_PLAY_NEEDS, hourly_index, hourly_songplays, play_rules
 
 # A run appends to these by loading a partition of its own. Repeating the step replaces only that partition.
 STAGING_EVENTS = hourly.STAGING_EVENTS.partitioned(run_id="string")
@@ -41,16 +42,23 @@ def run_hourly_job(
     database_name: str,
     run_time: datetime,
     retries: Retries = Retries(),
+    *,
+    log_format: JsonFormat = RecordFormat.any_case,
+    song_format: JsonFormat = RecordFormat.any_case,
+    checks: Mapping[str, Sequence[Check]] | None = None,
 ) -> None:
     """Run, or resume, the load for ``run_time``.
 
     Each run appends all the plays that ``logs`` gives it, so successive runs need a rule that picks their own
     files. ``songs`` is the whole catalogue.
 
+    ``checks`` lists the caller's own by the table that they are about; their SQL reads the job's tables by name. Those
+    for a dimension replace its standard checks.
+
     Raises:
-        CheckFailed: A dimension failed a check. The tables stay loaded and ``job_steps`` marks the run as failed.
+        CheckFailed: A table failed a check. The tables stay loaded and ``job_steps`` marks the run as failed.
     """
-    run = HourlyRun(Database(spark, database_name), logs, songs, run_time)
+    run = HourlyRun(Database(spark, database_name), logs, songs, run_time, log_format, song_format, checks or {})
     steps = run.begin(retries)
     steps.run(run.stage_events, run.stage_songs)
     steps.run(run.append_songplays)
@@ -66,6 +74,9 @@ class HourlyRun:
     logs: Source
     songs: Source
     run_time: datetime
+    log_format: JsonFormat = RecordFormat.any_case
+    song_format: JsonFormat = RecordFormat.any_case
+    checks: Mapping[str, Sequence[Check]] = field(default_factory=dict)
 
     @property
     def run_id(self) -> str:
@@ -80,7 +91,7 @@ class HourlyRun:
     def stage_events(self) -> None:
         """Add this run's log files to the staged events."""
         lines = read_lines(self.database.spark, resolve(self.logs, self.run_time))
-        layout = RecordFormat.any_case(hourly.STAGING_EVENTS)
+        layout = self.log_format(hourly.STAGING_EVENTS)
         target, rejects = self.database[STAGING_EVENTS], self.database[EVENT_REJECTS]
         stage_into_tables(lines, layout, target, rejects, LoadMode.RELOAD, {"run_id": self.run_id})
 
@@ -88,13 +99,13 @@ class HourlyRun:
         """Replace the staged catalogue. Appending it on every run would multiply the matches."""
         lines = read_small_files(self.database.spark, resolve(self.songs, self.run_time))
         target, rejects = self.database[STAGING_SONGS], self.database[STAGING_SONGS.rejects()]
-        stage_into_tables(lines, RecordFormat.any_case(STAGING_SONGS), target, rejects, LoadMode.RELOAD)
+        stage_into_tables(lines, self.song_format(STAGING_SONGS), target, rejects, LoadMode.RELOAD)
 
     def append_songplays(self) -> None:
         """Add this run's plays to the fact, and quarantine those that lack a time, user or session."""
         own = {"run_id": self.run_id}
         events = self.database[STAGING_EVENTS].read().where(F.col("run_id") == self.run_id)
-        plays, refused = screen(plays_of(events), not_null(HOURLY_PLAY_NEEDS))
+        plays, refused = screen(plays_of(events), play_rules(HOURLY_PLAY_NEEDS))
 
         def append() -> None:
             fact = hourly_songplays(plays, hourly_index(self.database[STAGING_SONGS].read()))
@@ -119,9 +130,10 @@ class HourlyRun:
         self._reload(TIME, dimensions.time(self.database[SONGPLAYS].read()))
 
     def check_dimensions(self) -> None:
-        """Raise ``CheckFailed`` unless all four dimensions pass the standard checks."""
-        suite = dimension_suite({table.name: (self.database[table].read(), table.names[0]) for table in DIMENSIONS})
-        run_suite(self.database.spark, suite, strict=True)
+        """Raise ``CheckFailed`` unless the four dimensions pass the standard checks, and all tables the caller's."""
+        tables = {table.name: self.database[table].read() for table in TABLES}
+        suite = dimension_suite({table.name: (tables[table.name], table.names[0]) for table in DIMENSIONS})
+        run_suite(self.database.spark, {**suite, **self.checks}, strict=True, tables=tables)
 
     def _reload(self, table: Table, rows: DataFrame) -> None:
         self.database[table].load(rows, LoadMode.RELOAD, columns=table.names)

@@ -12,7 +12,7 @@ from playmart.sinks import Folder
 from playmart.sources.raw_files import read_json_at_depth, read_lines
 from playmart.staging.records import RecordFormat, parse_records, split_records
 from playmart.star import dimensions
-from playmart.star.events import plays_of
+from playmart.star.events import IS_PLAY, plays_of
 from playmart.star.facts import lake_index, lake_songplays
 from playmart.workspace import materialize
 
@@ -81,7 +81,8 @@ def inspect_lake(spark: SparkSession, output: str) -> list[TableProfile]:
 
 def _parse_logs(spark: SparkSession, folder: str) -> Screened:
     parsed = parse_records(read_lines(spark, folder), RecordFormat.by_name(inputs.EVENTS, inputs.EVENT_FIELDS))
-    return split_records(materialize(parsed.drop(*_UNUSED_EVENT_FIELDS), "events"))
+    needed = parsed.where(f"{IS_PLAY} OR reason IS NOT NULL").drop(*_UNUSED_EVENT_FIELDS)
+    return split_records(materialize(needed, "plays"))
 
 
 def _parse_songs(spark: SparkSession, folder: str) -> Screened:

@@ -3,23 +3,28 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.operators.numbering import number_rows
+from playmart.functions import clock
+from playmart.operators.numbering import number_groups
 from playmart.operators.ranking import greatest_row
-from playmart.operators.screening import breaks_any, declared_rules, not_null, screen
-from playmart.schemas.warehouse import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TABLES, TIME, USERS
+from playmart.operators.screening import breaks_any, declared_rules, screen
+from playmart.schemas.warehouse import DAILY_SONGPLAYS, DAILY_TIME, STAGING_EVENTS, STAGING_SONGS, TABLES, USERS
 from playmart.sinks import Database, LoadMode
 from playmart.sources.raw_files import read_lines, read_small_files
 from playmart.staging.load import stage_into_tables
 from playmart.staging.records import RecordFormat
 from playmart.star import dimensions
 from playmart.star.events import plays_of
-from playmart.star.facts import WAREHOUSE_PLAY_NEEDS, warehouse_songplays
-from playmart.star.matching import MatchRule, SongIndex, join_catalog
+from playmart.star.facts import WAREHOUSE_PLAY_NEEDS, play_rules, warehouse_songplays
+from playmart.star.matching import MatchRule, SongIndex
+from playmart.star.storage import read_catalog_by_artist, store_catalog_by_artist, with_day_columns
 from playmart.workspace import cached
 
-QUARANTINES = tuple(table.rejects() for table in (STAGING_EVENTS, STAGING_SONGS, USERS, SONGPLAYS))
+PLAYS_PER_SLICE = 1_000_000
+
+QUARANTINES = tuple(table.rejects() for table in (STAGING_EVENTS, STAGING_SONGS, USERS, DAILY_SONGPLAYS))
 
 # The songs dimension needs a year, so a record without one is set aside on arrival.
 _SONG_FORMAT = RecordFormat.by_name(replace(STAGING_SONGS, required=(*STAGING_SONGS.required, "year")))
@@ -37,6 +42,9 @@ def run_warehouse_job(
 
     ``path_list`` holds (column_no, json_path) for the log. Whatever would break a declared constraint is
     stored with its reason in the ``..._rejects`` table of its target.
+
+    Songs and artists are bucketed alike, so their join needs no shuffle. The fact and time lie in monthly folders, in
+    files that hold whole days or slices of one; read a range of them with ``star.storage.on_dates``.
     """
     database = Database(spark, database_name)
     database.reset(TABLES + QUARANTINES)
@@ -53,20 +61,32 @@ def run_warehouse_job(
     )
 
     records = database[STAGING_SONGS].read()
-    plays, refused = screen(plays_of(database[STAGING_EVENTS].read()), not_null(WAREHOUSE_PLAY_NEEDS))
+    plays, refused = screen(plays_of(database[STAGING_EVENTS].read()), play_rules(WAREHOUSE_PLAY_NEEDS))
+    seconds = with_day_columns(dimensions.play_seconds(plays)).hint("rebalance", "start_date")
     run_together(
         spark,
         [
-            lambda: database[ARTISTS].load(dimensions.artists(records), LoadMode.APPEND),
-            lambda: database[SONGS].load(dimensions.songs(records), LoadMode.APPEND),
+            lambda: store_catalog_by_artist(database, records),
             lambda: _insert_users(database, plays),
-            lambda: database[TIME].load(dimensions.play_seconds(plays), LoadMode.APPEND),
-            lambda: database[SONGPLAYS.rejects()].load(refused, LoadMode.APPEND),
+            lambda: database[DAILY_TIME].load(seconds, LoadMode.APPEND),
+            lambda: database[DAILY_SONGPLAYS.rejects()].load(refused, LoadMode.APPEND),
         ],
     )
 
-    index = SongIndex(join_catalog(database[SONGS].read(), database[ARTISTS].read()), MatchRule.TITLE_ARTIST)
-    database[SONGPLAYS].load(number_rows(warehouse_songplays(plays, index), "songplay_id"), LoadMode.APPEND)
+    index = SongIndex(read_catalog_by_artist(database), MatchRule.TITLE_ARTIST)
+    database[DAILY_SONGPLAYS].load(_numbered_by_day(warehouse_songplays(plays, index), plays), LoadMode.APPEND)
+
+
+def _numbered_by_day(fact: DataFrame, plays: DataFrame) -> DataFrame:
+    """Bring each day's rows together, a busy day's in several slices, and number them there on their way to the files.
+
+    What is broadcast has one row per day.
+    """
+    days = plays.groupBy(clock.utc_date("ts").alias("start_date")).count()
+    slices = days.select("start_date", F.ceil(F.col("count") / PLAYS_PER_SLICE).alias("slice"))
+    dated = with_day_columns(fact).join(F.broadcast(slices), "start_date")
+    sliced = dated.withColumn("slice", F.pmod(F.xxhash64(*fact.columns), F.col("slice")))
+    return number_groups(sliced, "songplay_id", ["start_date", "slice"])
 
 
 def _insert_users(database: Database, plays: DataFrame) -> None:

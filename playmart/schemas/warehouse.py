@@ -65,4 +65,7 @@ SONGPLAYS = Table(
     sort_by=("start_time",),
 )
 
-TABLES = (STAGING_EVENTS, STAGING_SONGS, ARTISTS, SONGS, USERS, TIME, SONGPLAYS)
+# The job stores the fact and time divided alike.
+DAILY_TIME, DAILY_SONGPLAYS = TIME.by_day(), SONGPLAYS.by_day()
+
+TABLES = (STAGING_EVENTS, STAGING_SONGS, ARTISTS, SONGS, USERS, DAILY_TIME, DAILY_SONGPLAYS)

@@ -3,6 +3,6 @@
 from playmart.sinks.database import Database
 from playmart.sinks.folder import Folder
 from playmart.sinks.stored import LoadMode, StoredTable
-from playmart.sinks.versioned import SettlingFolder, VersionedFolder
+from playmart.sinks.versioned import MergingFolder, SettlingFolder, VersionedFolder
 
-__all__ = ["Database", "Folder", "LoadMode", "SettlingFolder", "StoredTable", "VersionedFolder"]
+__all__ = ["Database", "Folder", "LoadMode", "MergingFolder", "SettlingFolder", "StoredTable", "VersionedFolder"]

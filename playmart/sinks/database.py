@@ -1,6 +1,9 @@
 """Parquet tables in a database of the session's catalog."""
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,9 @@ from playmart.schemas import Table
 from playmart.sinks.stored import LoadMode, StoredTable, own_attempt
 from playmart.workspace import new_folder, unique_name
 
+# Inserts into one table share a scratch folder, which the first to finish removes. So they take turns.
+_inserting: dict[str, threading.Lock] = defaultdict(threading.Lock)
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -18,6 +24,11 @@ def _text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(fixed: Mapping[str, object], columns: Iterable[str]) -> str:
+    parts = (_identifier(name) + (f" = {_text(fixed[name])}" if name in fixed else "") for name in columns)
+    return f"PARTITION ({', '.join(parts)})" if fixed else ""
+
+
 class DatabaseTable(StoredTable):
     """A table of the catalog; ``full_name`` names it in SQL."""
 
@@ -25,6 +36,11 @@ class DatabaseTable(StoredTable):
         super().__init__(spark, table)
         self.full_name = f"{_identifier(database)}.{_identifier(table.name)}"
 
+    @cached_property
+    def path(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
+
     def create(self, over_files: str | None = None) -> None:
         """Create the table unless it exists: managed and empty, or else over the files in a folder."""
         partitions = ", ".join(map(_identifier, self.table.partition_by))
@@ -41,13 +57,20 @@ class DatabaseTable(StoredTable):
     def read(self) -> DataFrame:
         return self.spark.table(self.full_name).select(*self.table.names)
 
+    def adopt(self, folder: str, mode: LoadMode, partition: Mapping[str, object]) -> None:
+        super().adopt(folder, mode, partition)
+        if partition:
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {_partition_clause(partition, partition)}")
+        self.spark.catalog.refreshTable(self.full_name)
+
     def _write(self, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
         verb = "OVERWRITE" if mode is LoadMode.RELOAD else "INTO"
-        options = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in own_attempt().items())
-        fixed = ", ".join(f"{_identifier(name)} = {_text(value)}" for name, value in partition.items())
-        target = f"{self.full_name} WITH ({options})" + (f" PARTITION ({fixed})" if fixed else "")
+        settings = {"partitionOverwriteMode": "static", **own_attempt()}
+        options = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in settings.items())
+        target = f"{self.full_name} WITH ({options}) {_partition_clause(partition, self.table.partition_by)}"
         columns = ", ".join(map(_identifier, rows.columns))
-        self.spark.sql(f"INSERT {verb} {target} ({columns}) SELECT * FROM {{rows}}", rows=rows)
+        with _inserting[self.full_name]:
+            self.spark.sql(f"INSERT {verb} {target} ({columns}) SELECT * FROM {{rows}}", rows=rows)
 
 
 class Database:
@@ -67,6 +90,12 @@ class Database:
     def __getitem__(self, table: Table) -> DatabaseTable:
         return DatabaseTable(self.spark, self.name, table)
 
+    def existing(self, name: str) -> DatabaseTable:
+        """A table of the database, as the catalog declares it."""
+        columns = self.spark.catalog.listColumns(f"{_identifier(self.name)}.{_identifier(name)}")
+        folders = tuple(column.name for column in columns if column.isPartition)
+        return self[Table(name, {column.name: column.dataType for column in columns}, partition_by=folders)]
+
     def create(self, tables: Iterable[Table]) -> None:
         """Create those of the tables that are missing.
 
@@ -74,17 +103,32 @@ class Database:
         declared again over those files, so that a job can go on in a new session.
         """
         forgets = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        home = self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
         for table in tables:
             if not self.spark.catalog.tableExists(self[table].full_name):
-                folder = f"{home}/{table.name}"
-                self[table].create(folder if forgets and filesystem.exists(self.spark, f"{folder}/*") else None)
+                self[table].create(self._files_left_by(table) if forgets else None)
 
     def reset(self, tables: Iterable[Table]) -> None:
-        """Drop the tables that exist and create all of them empty.
+        """Drop the tables that exist and create all of them empty. Other tables are left alone.
 
-        Other tables are left alone. So are files that the catalog doesn't know: Spark refuses to create a table there.
+        A table whose files outlive the drop, as those of an earlier session do, is declared over them and reloaded
+        with no rows.
         """
         for table in tables:
-            self[table].drop()
-            self[table].create()
+            stored = self[table]
+            stored.drop()
+            folder = self._files_left_by(table)
+            stored.create(folder)
+            if folder:
+                stored.empty()
+
+    @cached_property
+    def _home(self) -> str:
+        return self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
+
+    def folder_of(self, table: Table) -> str:
+        """Where the database keeps a table of that name."""
+        return f"{self._home}/{table.name}"
+
+    def _files_left_by(self, table: Table) -> str | None:
+        folder = self.folder_of(table)
+        return folder if filesystem.exists(self.spark, f"{folder}/*") else None

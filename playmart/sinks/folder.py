@@ -1,16 +1,21 @@
 """A table kept as a Parquet folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart import filesystem
+from playmart.operators.joins import union_all
 from playmart.schemas import Table
-from playmart.sinks.stored import LoadMode, StoredTable, own_attempt
+from playmart.sinks.replacement import Replacement, source_file
+from playmart.sinks.stored import LoadMode, StoredTable, own_attempt, subfolder
 from playmart.sources.tables import literal_rows
 
+# Spark files empty text under the same folder name as null, so it gets a name of its own.
+_EMPTY_FOLDER = "__EMPTY_TEXT__"
+
 
 class Folder(StoredTable):
     """The Parquet folder ``parent/NAME``. It reads as empty until it is first loaded."""
@@ -18,29 +23,78 @@ class Folder(StoredTable):
     def __init__(self, spark: SparkSession, parent: str, table: Table):
         super().__init__(spark, table)
         self.path = f"{parent}/{table.name}"
+        self._id_note = f"{self.path}/_next_id"
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Folder":
+        """A stored folder, with the columns that its files have. Values that name subfolders are kept as text."""
+        parent, _, name = filesystem.qualified(spark, path).rpartition("/")
+        found = spark.read.parquet(path, mergeSchema=True)
+        folders = []
+        while below := filesystem.matching_paths(spark, path + "/*=*" * (len(folders) + 1)):
+            folders.append(below[0].rpartition("/")[2].partition("=")[0])
+        return cls(spark, parent, Table(name, dict(found.dtypes)).partitioned(**dict.fromkeys(folders, "string")))
 
     def exists(self) -> bool:
         """Whether the folder has been written."""
         return filesystem.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        return self._read([self.path] if self.exists() else [])
+    def read(self, *extra: Column) -> DataFrame:
+        """The rows stored now, with any ``extra`` columns, which may use the ``_metadata`` of their files."""
+        return self._read(lambda root: filesystem.matching_paths(self.spark, root), *extra)
 
     def read_since(self, first: date) -> DataFrame:
         # Spark would list the files of the whole history before it pruned any.
         column = self.table.partition_by[0]
-        names = filesystem.matching_names(self.spark, f"{self.path}/{column}=[0-9]*")
-        return self._read([f"{self.path}/{name}" for name in names if name >= f"{column}={first}"])
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return literal_rows(self.spark, [], self.table.ddl)
+        def recent(root: str) -> list[str]:
+            names = filesystem.matching_names(self.spark, f"{root}/{column}=[0-9]*")
+            return [f"{root}/{name}" for name in names if name >= f"{column}={first}"]
+
+        return self._read(recent)
+
+    def read_partitions(self, partitions: Iterable[Mapping[str, object]]) -> DataFrame:
+        names = ",".join(subfolder("", partition)[1:] for partition in partitions)
+        return self._read(lambda root: filesystem.matching_paths(self.spark, f"{root}/{{{names}}}") if names else [])
+
+    def next_id(self, column: str) -> int:
+        noted = filesystem.read_note(self.spark, self._id_note)
+        return int(noted) if noted else super().next_id(column)
+
+    def note_next_id(self, number: int | None) -> None:
+        if number is not None or filesystem.exists(self.spark, self._id_note):
+            filesystem.write_note(self.spark, self._id_note, "" if number is None else str(number))
+
+    def _read(self, choose: Callable[[str], list[str]], *extra: Column) -> DataFrame:
+        """The rows under the paths that ``choose`` picks from a root folder, as they are after all replacements."""
+        replacements = Replacement.committed(self.spark, self.path)
+        roots = [self.path, *(replacement.new_files for replacement in replacements)]
+        old = [file for replacement in replacements for file in replacement.old_files]
+        scans = [self._scan(root, paths) for root in roots if (paths := choose(root))]
+        if not scans:
+            return literal_rows(self.spark, [], f"{self.table.ddl}, _metadata struct<file_path: string>").select(
+                *self.table.names, *extra
+            )
+        current = [scan.where(~source_file().isin(old)) if old else scan for scan in scans]
+        return union_all(scan.select(*self._stored_columns(), *extra) for scan in current)
+
+    def _scan(self, root: str, paths: Sequence[str]) -> DataFrame:
         # The declared schema also types the folder names: artist_id=007 stays text.
-        reader = self.spark.read.schema(self.table.ddl).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.table.names)
+        return self.spark.read.schema(self.table.ddl).option("basePath", root).parquet(*paths)
+
+    def _stored_columns(self) -> list[Column | str]:
+        swapped = self._swapped_in_folders(_EMPTY_FOLDER, "")
+        return [swapped.get(name, name) for name in self.table.names]
+
+    def _swapped_in_folders(self, old: str, new: str) -> dict[str, Column]:
+        """The free-text columns that name folders, with one value in place of another."""
+        names = self.table.partition_by if self.table.many_folders else ()
+        texts = [name for name in names if self.table.columns[name] == "string"]
+        return {name: F.when(F.col(name) == old, new).otherwise(F.col(name)).alias(name) for name in texts}
 
     def _write(self, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
-        path = "/".join([self.path, *(f"{name}={quote(str(value), safe='')}" for name, value in partition.items())])
+        if swapped := self._swapped_in_folders("", _EMPTY_FOLDER):
+            rows = rows.select(*(swapped.get(name, name) for name in rows.columns))
         # A reload must also remove partitions that have no rows any more, whatever the session's default.
         writer = rows.write.mode(mode.value).options(partitionOverwriteMode="static", **own_attempt())
-        writer.partitionBy(*self.table.within(partition).partition_by).parquet(path)
+        writer.partitionBy(*self.table.within(partition).partition_by).parquet(subfolder(self.path, partition))

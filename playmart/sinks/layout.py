@@ -25,6 +25,11 @@ def arrange(rows: DataFrame, table: Table, first_id: int = 0) -> DataFrame:
     if table.unique_id:
         # Drawn after the last shuffle: before it, a recomputed map task could give one number to two rows.
         rows = rows.withColumn(table.unique_id, F.monotonically_increasing_id() + first_id)
+    return sort_files(rows, table)
+
+
+def sort_files(rows: DataFrame, table: Table) -> DataFrame:
+    """Put the rows of each task in the order that the files of ``table`` have."""
     order = (table.range_by, *table.sort_by) if table.range_by else table.sort_by
     return rows.sortWithinPartitions(*table.partition_by, *order) if order else rows
 

@@ -2,17 +2,22 @@
 
 import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from enum import Enum
+from functools import reduce
+from operator import and_, or_
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart import filesystem
 from playmart.operators.numbering import next_number
 from playmart.operators.screening import declared_rules
 from playmart.schemas import Table
 from playmart.sinks.layout import arrange
+from playmart.sources.tables import literal_rows
 
 
 class LoadMode(Enum):
@@ -30,6 +35,21 @@ def own_attempt() -> dict[str, str]:
     return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
 
 
+def subfolder(path: str, partition: Mapping[str, object]) -> str:
+    """The folder of a partition, in a table at ``path``."""
+    names = ("__HIVE_DEFAULT_PARTITION__" if value is None else quote(str(value), " ") for value in partition.values())
+    return "/".join([path, *(f"{column}={name}" for column, name in zip(partition, names))])
+
+
+def named_by_position(rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+    """Call the columns of ``rows`` by a list of the table's columns, which must fit them."""
+    if unknown := [name for name in columns if name not in table.columns]:
+        raise ValueError(f"Table {table.name} has no column {', '.join(unknown)}.")
+    if not len(rows.columns) == len(columns) == len(set(columns)):
+        raise ValueError(f"{len(rows.columns)} values need as many different columns, not {', '.join(columns)}.")
+    return rows.toDF(*columns)
+
+
 def conform(rows: DataFrame, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
     """Give ``rows`` the columns and types of ``table``; a row that breaks a constraint fails the write.
 
@@ -37,10 +57,8 @@ def conform(rows: DataFrame, table: Table, columns: Sequence[str] | None = None)
     """
     if columns is None:
         columns = [name for name in table.columns if name != table.unique_id]
-    elif unknown := [name for name in columns if name not in table.columns]:
-        raise ValueError(f"Table {table.name} has no column {', '.join(unknown)}.")
     else:
-        rows = rows.toDF(*columns)
+        rows = named_by_position(rows, table, columns)
     values = {
         name: f"CAST(`{name}` AS {kind})" if name in columns else f"CAST(NULL AS {kind})"
         for name, kind in table.columns.items()
@@ -55,7 +73,9 @@ def conform(rows: DataFrame, table: Table, columns: Sequence[str] | None = None)
 
 
 class StoredTable(ABC):
-    """A declared table at some place."""
+    """A declared table whose files lie under ``path``."""
+
+    path: str
 
     def __init__(self, spark: SparkSession, table: Table):
         self.spark = spark
@@ -76,9 +96,28 @@ class StoredTable(ABC):
         partition = partition or {}
         target = self.table.within(partition)
         rows_stay = partition or mode is LoadMode.APPEND
-        first_id = next_number(self.read(), target.unique_id) if target.unique_id and rows_stay else 0
+        first_id = self.next_id(target.unique_id) if target.unique_id and rows_stay else 0
+        self.note_next_id(None)
         self._write(arrange(conform(rows, target, columns), target, first_id), mode, partition)
 
+    def adopt(self, folder: str, mode: LoadMode, partition: Mapping[str, object]) -> None:
+        """Load Parquet files that already fit the table by renaming them. ``folder`` may be missing."""
+        place = subfolder(self.path, partition)
+        if mode is LoadMode.RELOAD and filesystem.exists(self.spark, f"{place}/*"):
+            self.empty(partition)
+        filesystem.move_contents(self.spark, folder, place)
+
+    def empty(self, partition: Mapping[str, object] | None = None) -> None:
+        """Reload the table, or one partition, with no rows."""
+        self.load(literal_rows(self.spark, [], self.table.ddl), LoadMode.RELOAD, partition=partition)
+
+    def next_id(self, column: str) -> int:
+        """The least number above all that the table's id column holds."""
+        return next_number(self.read(), column)
+
+    def note_next_id(self, number: int | None) -> None:
+        """Tell the table its next id, which spares it the search. Every load first makes it forget, with None."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The rows stored now, in the declared columns and types."""
@@ -87,6 +126,11 @@ class StoredTable(ABC):
         """The partitions from ``first`` on, of a table whose outermost partition column is a date."""
         return self.read().where(F.col(self.table.partition_by[0]) >= first)
 
+    def read_partitions(self, partitions: Iterable[Mapping[str, object]]) -> DataFrame:
+        """The rows of some partitions, each given by the values of the outermost partition columns."""
+        matches = ([F.col(name).eqNullSafe(value) for name, value in partition.items()] for partition in partitions)
+        return self.read().where(reduce(or_, (reduce(and_, match) for match in matches), F.lit(False)))
+
     @abstractmethod
     def _write(self, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
         """Store rows that are already conformed and arranged."""

@@ -1,10 +1,13 @@
 """Parquet tables that change all at once.
 
 Spark cannot overwrite a folder that it is reading, and a stop in the middle of an overwrite would lose
-rows. So each change is written to a new ``version=N`` subfolder, and counts once Spark has put its
-``_SUCCESS`` marker there. A table has one writer at a time.
+rows. So each change is written to a new ``version=N`` subfolder, and counts once the note ``_current``
+names it. Without a whole note, it counts once Spark has marked it with ``_SUCCESS``. A table has one writer at a time.
 """
 
+from collections.abc import Callable, Iterable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +28,12 @@ class VersionedFolder:
         self.spark = spark
         self.table = table
         self.path = f"{parent}/{table.name}"
+        self.history = Folder(spark, parent, table.partitioned(version="bigint"))
 
     def version(self) -> int:
         """The number of the latest complete version, or ``NO_VERSION``."""
+        if noted := filesystem.read_note(self.spark, f"{self.path}/_current"):
+            return int(noted)
         names = filesystem.matching_names(self.spark, f"{self.path}/version=*")
         for number in sorted((int(name.removeprefix("version=")) for name in names), reverse=True):
             if filesystem.exists(self.spark, f"{self.path}/version={number}/_SUCCESS"):
@@ -42,6 +48,10 @@ class VersionedFolder:
         files = self.spark.read.schema(self.table.ddl).parquet(f"{self.path}/version={version}")
         return files.select(*self.table.names)
 
+    def read_all(self) -> DataFrame:
+        """The rows of all complete versions, with their ``version``, for tables in which each adds to the others."""
+        return self.history.read().where(F.col("version") <= self.version())
+
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Write the next version. A stream passes its batch id, so that a replayed batch changes nothing."""
         current = self.version()
@@ -56,6 +66,53 @@ class VersionedFolder:
             .partitionBy(*self.table.partition_by)
             .parquet(f"{self.path}/version={version}")
         )
+        filesystem.write_note(self.spark, f"{self.path}/_current", str(version))
+
+
+class MergingFolder:
+    """A table that is kept as a full copy and the changes since, so that a change costs as much as its own rows.
+
+    ``merge`` reduces any rows to those that count, such as the latest of each key. Once the changes are as large as
+    the full copy, or too many to open, the next is merged into a new copy. All that is older can then be expired.
+    """
+
+    MAX_CHANGES = 200
+
+    def __init__(self, spark: SparkSession, parent: str, table: Table, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.table, self._merge = spark, table, merge
+        self._copies = VersionedFolder(spark, parent, table)
+        self._changes = VersionedFolder(spark, parent, replace(table, name=f"{table.name}_changes"))
+
+    def version(self) -> int:
+        """The number of the latest complete version, or ``NO_VERSION``."""
+        return max(self._copies.version(), self._changes.version())
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merge(self.read_unmerged()) if self._pending() else self._copies.read()
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows and some that they supersede, for a reader that filters before it merges."""
+        changes = self._changes.history.read_partitions({"version": number} for number in self._pending())
+        return self._copies.read().unionByName(changes.drop("version"))
+
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Merge rows in. Versions count up from 0, and one that the table has already changes nothing."""
+        if version <= self.version():
+            return
+        rows, copied = rows.select(*self.table.names), self._copies.version()
+        is_recent = version - copied <= self.MAX_CHANGES
+        if is_recent and self._size(self._changes, self._pending()) < self._size(self._copies, [copied]):
+            self._changes.publish(self._merge(rows), version)
+        else:
+            self._copies.publish(self._merge(self.read_unmerged().unionByName(rows)), version)
+
+    def _pending(self) -> range:
+        return range(self._copies.version() + 1, self._changes.version() + 1)
+
+    def _size(self, table: VersionedFolder, versions: Iterable[int]) -> int:
+        folders = filesystem.matching_paths(self.spark, f"{table.path}/version={{{','.join(map(str, versions))}}}")
+        return sum(filesystem.size(self.spark, folder) for folder in folders)
 
 
 class SettlingFolder:
@@ -69,7 +126,6 @@ class SettlingFolder:
         self.spark = spark
         self.table = table
         self._versions = VersionedFolder(spark, parent, table.partitioned(settled="boolean"))
-        self._history = Folder(spark, parent, self._versions.table.partitioned(version="bigint"))
 
     def version(self) -> int:
         """The number of the latest complete version, or ``NO_VERSION``."""
@@ -77,9 +133,8 @@ class SettlingFolder:
 
     def read(self) -> DataFrame:
         """All current rows, settled and open."""
-        version, latest = F.col("version"), self.version()
-        current = (version == latest) | ((version < latest) & F.col("settled"))
-        return self._history.read().where(current).select(*self.table.names)
+        current = F.col("settled") | (F.col("version") == self.version())
+        return self._versions.read_all().where(current).select(*self.table.names)
 
     def read_open(self) -> DataFrame:
         """The rows that the next version replaces."""

@@ -6,9 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.filesystem import own_folders
+from playmart.schemas import Table
 from playmart.sinks import Folder, LoadMode, StoredTable
-from playmart.staging.records import RecordFormat, parse_records, split_records
-from playmart.workspace import cached
+from playmart.staging.records import RecordFormat, parse_records
+from playmart.workspace import new_folder
 
 
 class StagingFolder:
@@ -21,15 +23,13 @@ class StagingFolder:
     def __init__(self, spark: SparkSession, parent: str, layout: RecordFormat, **load_columns: str):
         self.layout = layout
         self._load_columns = list(load_columns)
-        both = replace(layout.table, required=(), max_bytes={}).with_columns(**layout.table.rejects().columns)
-        self._folder = Folder(spark, parent, both.partitioned(**load_columns, outcome="string"))
+        self._folder = Folder(spark, parent, _by_outcome(layout.table).partitioned(**load_columns))
 
     def load(
         self, lines: DataFrame, mode: LoadMode = LoadMode.APPEND, partition: Mapping[str, object] | None = None
     ) -> None:
         """Store each (file_path, line) as a typed row or, with a reason, as a reject."""
-        outcome = F.when(F.isnull("reason"), "staged").otherwise("rejected")
-        self._folder.load(parse_records(lines, self.layout).withColumn("outcome", outcome), mode, partition=partition)
+        self._folder.load(_with_outcome(lines, self.layout), mode, partition=partition)
 
     def staged(self) -> DataFrame:
         """The typed rows, each with its ``file_path`` and its load."""
@@ -50,8 +50,28 @@ def stage_into_tables(
     mode: LoadMode = LoadMode.APPEND,
     partition: Mapping[str, object] | None = None,
 ) -> None:
-    """Store each (file_path, line) in ``target`` or, with a reason, in ``rejects``, where those must be two tables."""
-    with cached(parse_records(lines, layout)) as parsed:
-        accepted, rejected = split_records(parsed)
-        target.load(accepted, mode, partition=partition)
-        rejects.load(rejected, mode, partition=partition)
+    """Store each (file_path, line) in ``target`` or, with a reason, in ``rejects``, where those must be two tables.
+
+    One write divides the rows by outcome in a hidden folder beside the tables, and its files are then renamed into
+    them. Nothing is cached or copied. ``partition`` applies to each table that has its columns.
+    """
+    spark, partition = lines.sparkSession, partition or {}
+    incoming = new_folder(spark, "_incoming", target.path.rpartition("/")[0])
+    both = Folder(spark, incoming, _by_outcome(target.table.within(partition)))
+    try:
+        both.load(_with_outcome(lines, layout))
+        for table, outcome in ((target, "staged"), (rejects, "rejected")):
+            own = {name: partition[name] for name in table.table.partition_by}
+            table.adopt(f"{both.path}/outcome={outcome}", mode, own)
+    finally:
+        own_folders.remove(spark, incoming)
+
+
+def _by_outcome(table: Table) -> Table:
+    """A table for both the rows that ``table`` accepts and those that it refuses."""
+    unconstrained = replace(table, required=(), max_bytes={})
+    return unconstrained.with_columns(**table.rejects().columns).partitioned(outcome="string")
+
+
+def _with_outcome(lines: DataFrame, layout: RecordFormat) -> DataFrame:
+    return parse_records(lines, layout).withColumn("outcome", F.expr("IF(reason IS NULL, 'staged', 'rejected')"))

@@ -11,10 +11,13 @@ hourly      those and the duration in seconds   kept        hash of session and
 A play without a match stays in the fact, with null ids.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
+from playmart.operators.screening import Rule, not_null
 from playmart.schemas import Table, hourly, lake, warehouse
 from playmart.star import dimensions
 from playmart.star.matching import MatchRule, SongIndex, catalog_of, join_catalog
@@ -40,6 +43,11 @@ _PLAY_COLUMNS = (
 )
 
 
+def play_rules(needs: Iterable[str]) -> list[Rule]:
+    """What a play must keep to enter a stored fact: values in ``needs``, and a time that gives a start_time."""
+    return [*not_null(needs), Rule("on_calendar", "ts", f"nvl(ts, 0) NOT BETWEEN {clock.EARLIEST} AND {clock.LATEST}")]
+
+
 def fact_rows(matched: DataFrame, *carried: str) -> DataFrame:
     """The eight columns that all forms share, from plays with their ids, and any ``carried`` along."""
     return matched.withColumn("start_time", clock.utc_second("ts")).selectExpr("start_time", *_PLAY_COLUMNS, *carried)
@@ -73,7 +81,7 @@ def hourly_index(records: DataFrame, repeats: bool = True) -> SongIndex:
     return SongIndex(records, MatchRule.ROUNDED_DURATION, repeats)
 
 
-def hourly_songplays(plays: DataFrame, index: SongIndex) -> DataFrame:
+def hourly_songplays(plays: DataFrame, index: SongIndex, *carried: str) -> DataFrame:
     """The fact rows with their ``songplayid``, which two plays of a session in one second share."""
     songplayid = "md5(concat(string(session_id), string(start_time)))"
-    return fact_rows(index.match(plays)).selectExpr(songplayid, "*").toDF(*hourly.SONGPLAYS.names)
+    return fact_rows(index.match(plays), *carried).selectExpr(songplayid, "*").toDF(*hourly.SONGPLAYS.names, *carried)

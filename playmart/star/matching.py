@@ -55,8 +55,8 @@ class SongIndex:
         self._entries = measured(keyed.groupBy(*self._KEY, "song_id", "artist_id").agg(F.count("*").alias("_copies")))
 
     def match(self, plays: DataFrame) -> DataFrame:
-        """Add ``song_id`` and ``artist_id`` to plays: a row per match, or one with null ids."""
+        """Add ``song_id``, ``artist_id`` and ``matched`` to plays: a row per match, or one with null ids."""
         matched = lookup(plays.withColumn("_seconds", self.rule.key("length")), self._entries, self._KEY, "left")
         if self.repeats:
             matched = count_off(matched, F.coalesce("_copies", F.lit(1)), "_copy")
-        return matched.drop("_seconds", "_copies", "_copy")
+        return matched.withColumn("matched", F.isnotnull("_copies")).drop("_seconds", "_copies", "_copy")

@@ -13,13 +13,15 @@ from playmart.star.events import plays_of
 from playmart.star.facts import warehouse_index, warehouse_songplays
 from playmart.workspace import new_folder
 
+_SONGS_OF_ANY_YEAR = replace(warehouse.SONGS, required=("song_id",))
+
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the songs dimension with one row per song; a song of unknown year is kept.
 
     Where the records of a song disagree, the whole record with the greatest year is kept.
     """
-    return _reloaded(replace(warehouse.SONGS, required=("song_id",)), dimensions.songs(staged_songs(spark, data_dir)))
+    return _reloaded(_SONGS_OF_ANY_YEAR, dimensions.songs(staged_songs(spark, data_dir)))
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def catalog_by_artist_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per song, with its artist's name. The shared buckets spare the join its shuffle.
     """
     database = Database.scratch(spark, "catalog")
-    storage.store_catalog_by_artist(database, staged_songs(spark, data_dir))
+    storage.store_catalog_by_artist(database, staged_songs(spark, data_dir), _SONGS_OF_ANY_YEAR)
     return storage.read_catalog_by_artist(database)
 
 

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,25 @@ from playmart.concurrency import run_together
 from playmart.operators.joins import lookup
 from playmart.schemas import Table, warehouse
 from playmart.sinks import Database, Folder
+from playmart.sinks.stored import conform
 from playmart.star import dimensions
 
 SONGS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 4
 
 
+def with_day_columns(rows: DataFrame) -> DataFrame:
+    """Add the columns that ``Table.by_day`` lays rows out by."""
+    day = F.col("start_time").cast("date")
+    return rows.withColumns({"start_date": day, "start_month": F.trunc(day, "month")})
+
+
+def on_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows of a ``Table.by_day`` table from one date to another, both included. Other dates' files are skipped."""
+    in_months = F.col("start_month").between(first.replace(day=1), last)
+    return rows.where(in_months & F.col("start_date").between(first, last))
+
+
 class TimeOrderedFact:
     """A fact table whose files each hold one sorted range of ``start_time``.
 
@@ -42,20 +55,21 @@ class TimeOrderedFact:
         )
 
 
-def store_catalog_by_artist(database: Database, records: DataFrame) -> None:
+def store_catalog_by_artist(database: Database, records: DataFrame, songs: Table = warehouse.SONGS) -> None:
     """Store songs and artists in the same buckets of artist_id, each sorted as its table declares."""
     buckets = max(MIN_BUCKETS, math.ceil(records.count() / SONGS_PER_BUCKET))
 
     def store(table: Table, rows: DataFrame) -> None:
         # One writer per bucket, but several for the bucket of an artist with very many songs.
-        gathered = rows.withColumn("_bucket", F.pmod(F.hash("artist_id"), F.lit(buckets))).hint("rebalance", "_bucket")
-        writer = gathered.drop("_bucket").write.bucketBy(buckets, "artist_id").sortBy(*table.sort_by)
-        writer.saveAsTable(database[table].full_name, format="parquet", mode="overwrite")
+        bucketed = conform(rows, table).withColumn("_bucket", F.pmod(F.hash("artist_id"), F.lit(buckets)))
+        writer = bucketed.hint("rebalance", "_bucket").drop("_bucket").write.bucketBy(buckets, "artist_id")
+        name, path = database[table].full_name, database.folder_of(table)
+        writer.sortBy(*table.sort_by).saveAsTable(name, format="parquet", mode="overwrite", path=path)
 
     run_together(
         database.spark,
         [
-            lambda: store(warehouse.SONGS, dimensions.songs(records)),
+            lambda: store(songs, dimensions.songs(records)),
             lambda: store(warehouse.ARTISTS, dimensions.artists(records)),
         ],
     )

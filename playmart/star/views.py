@@ -10,11 +10,12 @@ from playmart.star.facts import warehouse_songplays
 from playmart.star.matching import MatchRule, SongIndex, join_catalog
 from playmart.workspace import materialize
 
+# Time has a row per second and soon outgrows a broadcast, so its attributes are computed instead of joined.
 WIDE_PLAYS = """
 SELECT p.start_time, p.user_id, p.session_id, p.level, p.song_id,
-       c.title, c.year AS song_year, c.artist_name, t.hour, t.weekday, u.level AS user_level
+       c.title, c.year AS song_year, c.artist_name,
+       hour(p.start_time) AS hour, dayofweek(p.start_time) - 1 AS weekday, u.level AS user_level
 FROM songplays p
-LEFT JOIN time t ON t.start_time = p.start_time
 LEFT JOIN users u ON u.user_id = p.user_id
 LEFT JOIN songs_with_artists c ON c.song_id = p.song_id
 """
@@ -24,7 +25,8 @@ def register_star(events: DataFrame, records: DataFrame) -> None:
     """Build the star and make it the session's views songplays, songs, artists, users and time.
 
     A sixth view, songs_with_artists, lets the fact reach both of those by one join. The tables are stored, so queries
-    don't rebuild them, and a dimension that measures small is broadcast in every join.
+    don't rebuild them, and a dimension that measures small is broadcast in every join. Only time is derived from the
+    stored fact when a query asks for it.
     """
     spark = events.sparkSession
 
@@ -43,16 +45,9 @@ def register_star(events: DataFrame, records: DataFrame) -> None:
         catalog = materialize(join_catalog(songs, artists), "catalog")
         register("songs_with_artists", broadcast_if_small(catalog))
         fact = warehouse_songplays(plays_of(events), SongIndex(catalog, MatchRule.TITLE_ARTIST))
-        register("songplays", materialize(fact, "songplays"))
-
-    run_together(
-        spark,
-        [
-            register_songs_and_fact,
-            lambda: register("users", measured(dimensions.users(events))),
-            lambda: register("time", measured(dimensions.play_seconds(events))),
-        ],
-    )
+        register("time", dimensions.time(register("songplays", materialize(fact, "songplays"))))
+
+    run_together(spark, [register_songs_and_fact, lambda: register("users", measured(dimensions.users(events)))])
 
 
 def wide_plays(spark: SparkSession) -> DataFrame:

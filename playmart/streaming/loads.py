@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.loads.facts import DAY_COLUMNS, by_day, unstored_rows
-from playmart.operators.joins import broadcast_if_small, lookup, union_all
+from playmart.loads.facts import append_screened, unstored_rows
+from playmart.operators.joins import broadcast_if_small, lookup, union_all, with_key_among
 from playmart.operators.repeats import unseen_rows
-from playmart.operators.screening import not_null, screen
 from playmart.schemas import Table, inputs, lake
-from playmart.sinks import Folder, LoadMode, VersionedFolder
+from playmart.schemas.table import DAY_COLUMNS
+from playmart.sinks import Folder, LoadMode, MergingFolder
 from playmart.staging.load import StagingFolder
 from playmart.staging.records import RecordFormat
 from playmart.star import dimensions
@@ -23,7 +23,9 @@ from playmart.streaming.job import StreamJob
 from playmart.workspace import cached
 
 DELIVERED_SONGS = Table(
-    "delivered_songs", {"artist": "string", "song": "string", "song_id": "string", "load_date": "date"}
+    "delivered_songs",
+    {"artist": "string", "song": "string", "song_id": "string", "load_date": "date"},
+    sort_by=("song",),
 )
 _DELIVERED_PLAY = {
     "log_date": "date",
@@ -71,21 +73,20 @@ class Songplays(StreamJob):
     def __init__(self, spark: SparkSession, output: str, index: SongIndex):
         super().__init__(spark, output)
         self.index = index
-        self.fact = Folder(spark, output, by_day(UNKEYED_SONGPLAYS))
+        self.fact = Folder(spark, output, UNKEYED_SONGPLAYS.by_day())
         self.rejects = self._by_batch(UNKEYED_SONGPLAYS.rejects())
 
     def select(self, events: DataFrame) -> DataFrame:
         return plays_of(events).select(*FACT_SOURCES)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        plays, refused = screen(batch, not_null(["ts"]))
-        rows = fact_rows(self.index.match(plays))
-        run_together(
-            self.spark,
-            [
-                lambda: self.fact.load(unstored_rows(self.fact, plays, rows), LoadMode.APPEND),
-                lambda: self.rejects.load(refused, partition={"batch": batch_id}),
-            ],
+        append_screened(
+            batch,
+            ["ts"],
+            lambda plays: fact_rows(self.index.match(plays)),
+            lambda rows: self.fact.load(unstored_rows(self.fact, rows), LoadMode.APPEND),
+            self.rejects,
+            {"batch": batch_id},
         )
 
     def read(self) -> DataFrame:
@@ -97,13 +98,14 @@ class Users(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.users = VersionedFolder(spark, output, lake.USERS.with_columns(last_ts="bigint"))
+        sightings = lake.USERS.with_columns(last_ts="bigint")
+        self.users = MergingFolder(spark, output, sightings, dimensions.latest_sightings)
 
     def select(self, events: DataFrame) -> DataFrame:
         return dimensions.user_sightings(events)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.users.publish(dimensions.latest_sightings(self.users.read().unionByName(batch)), batch_id)
+        self.users.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.users.read()
@@ -113,13 +115,14 @@ class LateSongMatch(StreamJob):
     """Matches streamed plays to a streamed catalogue, letting a play wait ``wait_days`` for its song.
 
     A play is stored once, with the songs that are known when it comes. Records that come later add their matches to a
-    second table, so nothing is ever rewritten, and either stream may run ahead of the other.
+    second table, so nothing is ever rewritten, and either stream may run ahead of the other. The catalogue is kept
+    merged to each song's earliest delivery, and a small batch reads only its own titles from it.
     """
 
     def __init__(self, spark: SparkSession, output: str, wait_days: int = 7):
         super().__init__(spark, output)
         self.wait_days = wait_days
-        self.records = self._by_batch(DELIVERED_SONGS)
+        self.catalog = MergingFolder(spark, output, DELIVERED_SONGS, self._earliest)
         self.plays = self._history(MATCHED_PLAYS)
         self.late_matches = self._by_batch(replace(MATCHED_PLAYS, name="late_matches"))
 
@@ -128,27 +131,36 @@ class LateSongMatch(StreamJob):
         return union_all([plays.select(*_DELIVERED_PLAY), as_logged(records).select(*DELIVERED_SONGS.names)])
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The catalogue is written last, so its version tells that the whole batch is done.
+        if self.catalog.version() >= batch_id:
+            return
         plays, records = having(batch, "log_date").select(*_DELIVERED_PLAY), having(batch, "load_date")
-        self.records.load(records, partition={"batch": batch_id})
         dates = batch.agg(F.min("log_date"), F.max("log_date"), F.min("load_date"))
         first_play, last_play, first_record = dates.first()
-        with cached(self._first_deliveries(batch_id)) as deliveries:
+        with cached(self._first_deliveries(batch)) as deliveries:
             songs, steps = broadcast_if_small(deliveries), []
             if first_play:
                 steps.append(lambda: self._match_new(plays, songs, first_play, last_play, batch_id))
             if first_record:
                 steps.append(lambda: self._match_waiting(songs, first_record, batch_id))
             run_together(self.spark, steps)
+        if first_record:
+            self.catalog.add(records, batch_id)
 
     def read(self) -> DataFrame:
         plays, late = (table.read().select(*MATCHED_PLAYS.names) for table in (self.plays, self.late_matches))
         still_unmatched = unseen_rows(plays.where("song_id IS NULL").drop("song_id"), late)
         return union_all([having(plays, "song_id"), late, still_unmatched])
 
-    def _first_deliveries(self, batch_id: int) -> DataFrame:
-        """Each song's earliest delivery: ``loaded`` with this batch's records, and ``loaded_before`` without them."""
-        before = F.min(F.when(F.col("batch") < batch_id, F.col("load_date"))).alias("loaded_before")
-        return self.records.read().groupBy(*_TITLE, "song_id").agg(F.min("load_date").alias("loaded"), before)
+    @staticmethod
+    def _earliest(records: DataFrame) -> DataFrame:
+        return records.groupBy(*_TITLE, "song_id").agg(F.min("load_date").alias("load_date"))
+
+    def _first_deliveries(self, batch: DataFrame) -> DataFrame:
+        """When the batch's titles were first delivered: ``loaded`` with its own records, ``loaded_before`` without."""
+        known = with_key_among(self.catalog.read_unmerged(), batch, "song").withColumn("before", F.col("load_date"))
+        both = union_all([known, having(batch, "load_date")]).groupBy(*_TITLE, "song_id")
+        return both.agg(F.min("load_date").alias("loaded"), F.min("before").alias("loaded_before"))
 
     def _match_new(self, plays: DataFrame, songs: DataFrame, first: date, last: date, batch_id: int) -> None:
         unseen = unseen_rows(plays, self._earlier_plays(first, batch_id))

@@ -1,7 +1,5 @@
 """Streaming summaries: plays per hour, listening spells, and the quality of each day's delivery."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +60,9 @@ DELIVERY_CHECKS = Table(
 )
 
 
-class OutOfOrderDelivery(ValueError):
-    """A job that needs its deliveries in date order got an older one, which its final rows might contradict."""
-
-
-def _late_event() -> Column:
-    """The play if it was delivered more than ``LATE_AFTER_DAYS`` after its UTC day, and otherwise null."""
-    is_late = F.unix_date("log_date") - clock.slot("ts", clock.DAY) > LATE_AFTER_DAYS
+def _late_event(delivered: Column | str = "log_date") -> Column:
+    """The play if it was ``delivered`` more than ``LATE_AFTER_DAYS`` after its UTC day, and otherwise null."""
+    is_late = F.unix_date(delivered) - clock.slot("ts", clock.DAY) > LATE_AFTER_DAYS
     return F.when(is_late, F.struct(*LATE_PLAYS.names)).alias("late")
 
 
@@ -126,8 +120,9 @@ class HourlyPlays(StreamJob):
 class ListeningSpells(StreamJob):
     """Groups each user's plays into spells that end after a pause of over ``gap`` milliseconds.
 
-    Events must arrive in ``log_date`` order. Late plays go to a side output, so a spell is final once no play that
-    is still in time could reach it. Until then it can grow, or be joined to another.
+    Late plays go to a side output, so a spell is final once no play that is still in time could reach it. Until then
+    it can grow, or be joined to another. A delivery that comes out of order counts as made on the latest ``log_date``
+    that the job has reached.
     """
 
     def __init__(self, spark: SparkSession, output: str, gap: int = 30 * clock.MINUTE):
@@ -137,42 +132,31 @@ class ListeningSpells(StreamJob):
         self.late = self._by_batch(LATE_PLAYS)
 
     def select(self, events: DataFrame) -> DataFrame:
-        return plays_of(events, "userid", "ts").select("userid", "ts", "log_date", _late_event())
+        return plays_of(events, "userid", "ts").select(*LATE_PLAYS.names)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            run_together(
-                self.spark,
-                [
-                    lambda: self._extend_spells(batch.where("late IS NULL"), batch_id),
-                    lambda: self.late.load(having(batch, "late").select("late.*"), partition={"batch": batch_id}),
-                ],
-            )
+        # The spells are written last, so their version tells that the whole batch is done.
+        if self.spells.version() >= batch_id:
+            return
+        open_spells = self.spells.read_open()
+        reached = F.lit(open_spells.agg(F.max("log_date")).first()[0]).cast("date")
+        judged = batch.select("userid", "ts", "log_date", _late_event(F.greatest("log_date", reached)))
+        self.late.load(having(judged, "late").select("late.*"), partition={"batch": batch_id})
+        self._extend_spells(open_spells, judged.where("late IS NULL"), batch_id)
 
     def read(self) -> DataFrame:
         times = {name: clock.utc_time(name) for name in ("started", "ended")}
         return self.spells.read().withColumns(times).drop("log_date")
 
-    def _extend_spells(self, plays: DataFrame, batch_id: int) -> None:
-        if self.spells.version() >= batch_id:
-            return
-        open_spells = self.spells.read_open()
-        today = F.lit(self._latest_delivery(open_spells, plays)).cast("date")
+    def _extend_spells(self, open_spells: DataFrame, plays: DataFrame, batch_id: int) -> None:
         spans = open_spells.union(plays.selectExpr("userid", "ts", "ts", "1L", "log_date"))
+        # The latest day may go on in the next batch, but all earlier ones are complete.
+        today = F.lit(spans.agg(F.max("log_date")).first()[0]).cast("date")
         totals = (F.sum("plays").alias("plays"), F.max("log_date").alias("log_date"))
         spells = merge_spans(spans, "user_id", self.gap, *totals)
         earliest_to_come = (F.unix_date(today) - LATE_AFTER_DAYS).cast("bigint") * clock.DAY
         self.spells.publish(spells.withColumn("settled", F.col("ended") < earliest_to_come - self.gap), batch_id)
 
-    @staticmethod
-    def _latest_delivery(open_spells: DataFrame, plays: DataFrame) -> date | None:
-        """The greatest ``log_date`` so far. That day may go on in the next batch, but all earlier ones are complete."""
-        before = open_spells.agg(F.max("log_date")).scalar()
-        first, last, reached = plays.agg(F.min("log_date"), F.max("log_date")).select("*", before).first()
-        if first and reached and first < reached:
-            raise OutOfOrderDelivery(f"Plays delivered on {first} arrived after those of {reached}.")
-        return last or reached
-
 
 class DeliveryChecks(StreamJob):
     """Checks each ``log_date`` for users, repeated (session, item) keys and account types while it streams in.

@@ -5,8 +5,9 @@ from datetime import date, datetime
 import pytest
 
 from playmart.loads import dimensions, facts, levels
+from playmart.loads.rematch import RematchedFact, first_records
 from playmart.schemas import inputs
-from playmart.sinks import Folder, SettlingFolder, VersionedFolder
+from playmart.sinks import Folder, LoadMode, VersionedFolder
 from playmart.star.facts import hourly_index, lake_index, warehouse_index
 from playmart.workspace import materialize
 from tests.support import event, events, frame, millis, parquet_files, record, records, rows_of
@@ -95,13 +96,32 @@ def test_repairing_again_removes_nothing(spark, output):
 
 def test_rematching_fills_in_late_songs_and_nothing_else(spark, output):
     late = record(song_id="S2", title="Day", load_date=date(2024, 12, 2))
-    firsts = facts.first_records(records(spark, record(), late, {**late, "song_id": "S0", "title": "Night"}))
-    target = SettlingFolder(spark, output, facts.REMATCHED_SONGPLAYS)
-    facts.add_plays_as_delivered(target, events(spark, *(event(song=song) for song in ("Night", "Day", "No"))), firsts)
+    firsts = first_records(records(spark, record(), late, {**late, "song_id": "S0", "title": "Night"}))
+    target = RematchedFact(spark, output)
+    target.add_plays(events(spark, *(event(song=song) for song in ("Night", "Day", "No"))), firsts)
     assert rows_of(target.read(), "song", "song_id") == [("Day", None), ("Night", "S1"), ("No", None)]
     for _ in range(2):
-        facts.rematch(target, firsts)
+        target.rematch(firsts)
         assert rows_of(target.read(), "song", "song_id") == [("Day", "S2"), ("Night", "S1"), ("No", None)]
+    target.add_plays(events(spark, event(song="Day")), firsts)
+    assert rows_of(target.read().where("song = 'Day'"), "song_id") == [(None,), ("S2",)]
+
+
+@pytest.mark.parametrize(
+    "append, table", [(facts.append_once, facts.APPENDED_SONGPLAYS), (facts.append_numbered, facts.NUMBERED_SONGPLAYS)]
+)
+def test_an_append_quarantines_a_time_in_microseconds(spark, output, append, table):
+    target, rejects = Folder(spark, output, table), Folder(spark, output, facts.REFUSED_PLAYS)
+    append(target, rejects, events(spark, event(), event(ts=1000 * event()["ts"])), hourly_index(records(spark)), 1)
+    assert (target.read().count(), rows_of(rejects.read(), "reason")) == (1, [("on_calendar(ts)",)])
+
+
+def test_a_load_that_leaves_no_note_of_the_next_id_cannot_cause_repeats(spark, output):
+    target, index = Folder(spark, output, facts.MONTHLY_SONGPLAYS), lake_index(records(spark))
+    facts.refresh_months(target, events(spark, event()), index)
+    target.load(frame(spark, target.table, [{"year": 2020, "month": 1}]), LoadMode.APPEND)
+    facts.refresh_months(target, events(spark, event(log_date=date(2025, 1, 2))), index)
+    assert len(set(rows_of(target.read(), "songplays_id"))) == 3
 
 
 def test_a_play_belongs_to_the_period_that_starts_with_it(spark):

@@ -1,19 +1,19 @@
 """The general operators against plain Python, on rows of which one key holds a third or more."""
 
 import random
-from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators.differences import differences
 from playmart.operators.hot_keys import HOT_ROWS_SETTING, split_hot
 from playmart.operators.intervals import merge_spans
 from playmart.operators.joins import count_off, lookup
-from playmart.operators.numbering import next_number, number_rows
+from playmart.operators.numbering import next_number, number_groups, number_rows
 from playmart.operators.ranking import greatest_row, top_rows
-from playmart.operators.repeats import distinct_rows, possibly_among, unseen_rows
-from playmart.operators.sequence import distinct_with_next, with_next, with_position, with_previous
+from playmart.operators.repeats import distinct_rows, unseen_rows
+from playmart.operators.sequence import distinct_with_next, in_stretches, with_next, with_position, with_previous
 from playmart.sources.tables import literal_rows
 from tests.support import in_order, rows_of, session_with
 
@@ -42,7 +42,7 @@ def test_neighbours_and_positions_reach_across_stretches(pairs):
 @pytest.mark.parametrize("hot_rows", [0, 100, 1000], ids=["all hot", "one hot", "none hot"])
 def test_the_next_distinct_row_is_the_same_for_hot_and_ordinary_keys(spark, hot_rows):
     rows = literal_rows(session_with(spark, {HOT_ROWS_SETTING: hot_rows}), PAIRS, "key int, value bigint")
-    followed = distinct_with_next(rows, "key", ["value"], F.expr("floor(value / 10)"))
+    followed = distinct_with_next(rows, "key", ["value"])
     assert rows_of(followed, "key", "value", "next.value") == FOLLOWERS
 
 
@@ -110,10 +110,19 @@ def test_unseen_rows_treats_nulls_as_equal(spark):
     assert rows_of(unseen_rows(incoming, stored)) == [(None, None), (2, None)]
 
 
-def test_the_bloom_filter_misses_nothing_and_a_full_part_spoils_no_other(spark):
-    rows = spark.range(30_000).selectExpr("id % 3 AS part", "id")
-    others = rows.where("part = 0 OR part = 1 AND id < 150")
-    passed = rows_of(possibly_among(rows, others, "part", ["id"], words=32))
-    assert set(passed) >= set(rows_of(others))
-    by_part = Counter(part for part, _ in passed)
-    assert by_part[1] < 150 and by_part[2] == 0
+def test_a_hot_key_is_cut_by_row_count_however_close_its_values_lie(spark):
+    rows = spark.range(40_000).selectExpr("1 AS key", "id % 3 AS ts", "string(hash(id)) AS song")
+    sizes = [size for _, size in rows_of(in_stretches(rows, ["key"], ["ts", "song"]).groupBy("stretch").count())]
+    assert len(sizes) >= spark.sparkContext.defaultParallelism and max(sizes) < 2 * 40_000 / len(sizes)
+
+
+def test_groups_are_numbered_in_order_without_gaps(pairs):
+    expected = [(number, *row) for number, row in enumerate(sorted(set(PAIRS)))]
+    assert rows_of(number_groups(pairs.distinct(), "number", ["key"])) == expected
+
+
+def test_differences_count_repeats_and_treat_nulls_as_equal(spark):
+    left = literal_rows(spark, [(1, None), (2, "a"), (2, "a"), (3, "")], "a int, b string")
+    right = literal_rows(spark, [(None, "1"), ("a", "2"), (None, "3")], "x string, y string")
+    found = differences(left, right, [("a", F.col("y").cast("int")), ("b", "x")])
+    assert rows_of(found) == [(2, "a", 2, 1), (3, None, 0, 1), (3, "", 1, 0)]

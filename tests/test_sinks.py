@@ -9,8 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from playmart import filesystem
+from playmart.loads.from_sql import load_from_sql
+from playmart.operators.ranking import greatest_row
 from playmart.schemas import Table
-from playmart.sinks import Database, Folder, LoadMode, SettlingFolder, VersionedFolder
+from playmart.sinks import Database, Folder, LoadMode, MergingFolder, SettlingFolder, VersionedFolder
 from playmart.sinks.layout import split_by_range, spread_folders
 from playmart.sources.tables import literal_rows
 from playmart.workspace import unique_name
@@ -153,13 +156,60 @@ def test_settled_rows_stay_while_open_ones_are_replaced(spark, tmp_path):
     assert rows_of(target.read_open()) == [(3, "open")]
 
 
-def test_tables_of_an_earlier_session_are_found_again_and_never_wiped(spark, tmp_path):
+def test_tables_of_an_earlier_session_are_found_again_and_emptied_only_by_a_reset(spark, tmp_path):
     # A new name at the same place is a database as a new session without a metastore finds it.
-    first, second = (Database(spark, unique_name("test"), str(tmp_path)) for _ in range(2))
-    table = ITEMS.partitioned(run="string")
-    first.create([table])
+    first, second, third = (Database(spark, unique_name("test"), str(tmp_path)) for _ in range(3))
+    table, other = ITEMS.partitioned(run="string"), replace(ITEMS, name="other")
+    first.create([table, other])
     first[table].load(items(spark, (1, "kept")), partition={"run": "one"})
-    with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
-        second.reset([table])
+    first[other].load(items(spark, (2, "kept")))
     second.create([table])
     assert rows_of(second[table].read()) == [(1, "kept", "one")]
+    for _ in range(2):
+        third.reset([table])
+        assert rows_of(third[table].read()) == []
+        third[table].load(items(spark, (3, "new")), partition={"run": "two"})
+    assert rows_of(first[other].read()) == [(2, "kept")]
+
+
+def test_the_current_version_is_found_without_a_listing_and_despite_a_torn_note(spark, tmp_path, monkeypatch):
+    target = VersionedFolder(spark, str(tmp_path), ITEMS)
+    target.publish(items(spark, (1, "a")), 12)
+    with monkeypatch.context() as patched:
+        patched.delattr(filesystem, "matching_paths")
+        assert target.version() == 12
+    (tmp_path / "items/_current").write_text("1")
+    assert target.version() == 12
+
+
+def test_changes_are_merged_into_a_copy_once_they_are_as_large(spark, tmp_path):
+    target = MergingFolder(spark, str(tmp_path), ITEMS, lambda rows: greatest_row(rows, ["id"], ["label"]))
+    for version in (0, 1, 1, 3, 4, 7, 8):
+        target.add(items(spark, (0, str(version)), (version, "new")), version)
+    assert rows_of(target.read()) == [(version, "new") for version in (0, 1, 3, 4, 7, 8)]
+    assert 1 < len(list(tmp_path.glob("items/version=*"))) < 6
+
+
+def test_only_the_named_partitions_are_read(spark, store):
+    target = store(ITEMS.partitioned(year="int", month="int"))
+    target.load(literal_rows(spark, [(1, "a", 2024, 1), (2, "a", 2024, 11), (3, "a", None, None)], target.table.ddl))
+    wanted = [{"year": year, "month": month} for year, month in [(2024, 1), (2030, 1), (None, None)]]
+    assert rows_of(target.read_partitions(wanted), "id") == [(1,), (3,)]
+    assert rows_of(target.read_partitions([])) == []
+
+
+def test_empty_text_and_null_are_different_folders(spark, tmp_path):
+    target = Folder(spark, str(tmp_path), replace(ITEMS, partition_by=("label",), many_folders=True))
+    target.load(items(spark, (1, ""), (2, None)))
+    assert rows_of(target.read()) == [(1, ""), (2, None)]
+
+
+def test_a_load_from_sql_goes_by_position_and_refuses_a_list_that_does_not_fit(spark, store):
+    target, sources = store(ITEMS.with_columns(small="tinyint")), {"numbers": spark.range(1)}
+    load_from_sql(target, "SELECT 9, 'old', 1")
+    load_from_sql(target, "SELECT id + 7 AS id, id AS label FROM numbers", ["label", "id"], sources=sources)
+    load_from_sql(target, "SELECT 1, 'new', 999", mode=LoadMode.APPEND, null_if_unfit=True)
+    for columns in (["id"], ["id", "id"], ["id", "name"]):
+        with pytest.raises(ValueError):
+            load_from_sql(target, "SELECT 1, 2", columns)
+    assert rows_of(target.read()) == [(0, "7", None), (1, "new", None)]

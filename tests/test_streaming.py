@@ -92,8 +92,17 @@ def test_a_delayed_play_joins_two_spells_and_a_late_one_is_set_aside(spark, tmp_
     job.add_batch(job.select(events(spark, played("10:30", 3), played("11:01", 4))), 1)
     assert rows_of(job.read()) == [(1, datetime(2024, 12, 1, 10), datetime(2024, 12, 1, 11), 3)]
     assert rows_of(job.late.read(), "log_date") == [(date(2024, 12, 4),)]
-    with pytest.raises(metrics.OutOfOrderDelivery):
-        job.add_batch(job.select(events(spark, played("09:00", 1))), 2)
+
+    backfill = events(spark, played("09:45", 1), event(ts=millis("2024-11-20"), log_date=date(2024, 11, 20)))
+    job.add_batch(job.select(backfill), 2)
+    assert rows_of(job.read()) == [(1, datetime(2024, 12, 1, 9, 45), datetime(2024, 12, 1, 11), 4)]
+    assert rows_of(job.late.read(), "log_date") == [(date(2024, 11, 20),), (date(2024, 12, 4),)]
+
+
+def test_the_streamed_fact_quarantines_a_time_in_microseconds(spark, tmp_path):
+    job = loads.Songplays(spark, str(tmp_path), warehouse_index(records(spark)))
+    job.add_batch(job.select(events(spark, event(), event(ts=1000 * event()["ts"]))), 0)
+    assert (job.read().count(), rows_of(job.rejects.read(), "reason")) == (1, [("on_calendar(ts)",)])
 
 
 def test_a_listener_counts_once_in_an_hour_that_spans_batches(spark, tmp_path):
