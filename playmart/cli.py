@@ -7,19 +7,27 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from playmart.functions.clock import dates_between
+from playmart.loads.erasure import Holding, erase_users, line_owner
+from playmart.loads.from_sql import load_from_sql
 from playmart.plans.backfill import backfill
+from playmart.plans.gated import run_gated_job
 from playmart.plans.hourly import run_hourly_job
 from playmart.plans.lake import inspect_lake, run_lake_job
+from playmart.plans.migration import migrate_to_lake
 from playmart.plans.steps import Retries
 from playmart.plans.warehouse import reset_warehouse, run_warehouse_job
-from playmart.quality.checks import CheckFailed
+from playmart.quality.checks import CheckFailed, read_checks
 from playmart.registry import Query, named_queries
 from playmart.schemas import inputs
 from playmart.session import build_session
+from playmart.sinks import Database, Folder, LoadMode
+from playmart.sinks.upkeep import compact
 from playmart.sources.raw_files import watch_lines
 from playmart.sources.tables import watch_table
-from playmart.staging.records import read_path_list
+from playmart.staging.records import JsonFormat, RecordFormat, path_list, read_path_list
 from playmart.star.facts import warehouse_index
 from playmart.streaming.loads import LateSongMatch, LogStaging, Songplays, Users
 from playmart.streaming.metrics import DeliveryChecks, HourlyPlays, ListeningSpells
@@ -27,6 +35,7 @@ from playmart.streaming.metrics import DeliveryChecks, HourlyPlays, ListeningSpe
 log = logging.getLogger(__name__)
 
 _DATED_LOGS = "a path or glob of log files; {run:FORMAT} in it stands for the run's date or time"
+_FORMATS = {"any-case": RecordFormat.any_case, "exact": RecordFormat.as_logged}
 _SUMMARIES = {"users": Users, "hourly-plays": HourlyPlays, "spells": ListeningSpells, "checks": DeliveryChecks}
 
 
@@ -70,7 +79,46 @@ def _reset_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
 def _hourly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run or resume one scheduled load."""
     retries = Retries(options.retries, options.retry_delay)
-    run_hourly_job(spark, options.logs, options.songs, options.database, options.run_time, retries)
+    checks = read_checks(spark, options.checks) if options.checks else None
+    sources = (options.logs, options.songs, options.database)
+    run_hourly_job(spark, *sources, options.run_time, retries, checks=checks, **_formats(spark, options))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a range of run dates, and publish the fact rows of those that pass their checks."""
+    dates = dates_between(options.first, options.last or options.first)
+    checks = [check for listed in read_checks(spark, options.checks).values() for check in listed]
+    sources = (options.logs, options.songs, options.database)
+    if held_back := run_gated_job(spark, dates, *sources, checks, fresh=options.fresh, **_formats(spark, options)):
+        raise CheckFailed(f"Not published: {', '.join(map(str, held_back))}.")
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move a stored fact, its users and the song records into a lake, and verify it."""
+    migrate_to_lake(*map(spark.read.parquet, (options.songplays, options.users, options.records)), options.output)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a table of the catalog from a SQL query."""
+    mode = LoadMode.APPEND if options.append else LoadMode.RELOAD
+    load_from_sql(Database(spark, options.database).existing(options.table), options.sql, options.columns, mode)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a Parquet table, and print the obsolete paths, to be deleted in that order."""
+    for path in compact(Folder.existing(spark, options.table), file_bytes=options.file_mib * 2**20):
+        print(path)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take users out of Parquet tables, and print the obsolete paths, to be deleted in that order."""
+    holdings = []
+    for path, column in options.table:
+        folder = Folder.existing(spark, path)
+        is_raw = folder.table.columns[column] == "string"
+        holdings.append(Holding(folder, line_owner(column) if is_raw else F.col(column)))
+    for path in erase_users(spark.read.parquet(options.requests).select("userid"), holdings):
+        print(path)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,6 +165,11 @@ def _described(name: str, query: Query, in_full: bool) -> str:
     return f"{name}\n{purpose}\n{details}\n" if in_full else f"{name:26}{purpose}"
 
 
+def _formats(spark: SparkSession, options: argparse.Namespace) -> dict[str, JsonFormat]:
+    chosen = {"log_format": options.log_format, "song_format": options.song_format}
+    return {source: _FORMATS.get(name) or path_list(read_path_list(spark, name)) for source, name in chosen.items()}
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -147,12 +200,30 @@ def _parser() -> argparse.ArgumentParser:
     hourly.add_argument("--retries", type=int, default=Retries.times, help="how often a failed step is tried again")
     hourly.add_argument("--retry-delay", type=float, default=Retries.delay_seconds, metavar="SECONDS")
 
-    dates = command("backfill", _backfill, logs=_DATED_LOGS, output="the staging folder")
-    dates.add_argument("--first", type=date.fromisoformat, required=True, help="the run date, or the first of them")
-    dates.add_argument("--last", type=date.fromisoformat, help="the last run date")
+    checks = 'a JSON file [{"table", "name", "query", "expected"}, ...]'
+    hourly.add_argument("--checks", help=checks)
+    gated = command("publish", _publish, logs=_DATED_LOGS, songs=songs, database=database, checks=checks)
+    gated.add_argument("--fresh", action="store_true", help="drop and create the job's tables first")
+    for job in (hourly, gated):
+        for option in ("--log-format", "--song-format"):
+            job.add_argument(option, default="any-case", help="any-case, exact, or a file of JSON paths")
+    for job in (gated, command("backfill", _backfill, logs=_DATED_LOGS, output="the staging folder")):
+        job.add_argument("--first", type=date.fromisoformat, required=True, help="the run date, or the first of them")
+        job.add_argument("--last", type=date.fromisoformat, help="the last run date")
 
-    streamed = {"events": "the Parquet folder of staged events", "output": "the folder for results and progress"}
     records = "the Parquet folder of staged song records"
+    stored = {"songplays": "the stored fact", "users": "the stored users", "records": records}
+    command("migrate", _migrate, **stored, output="the lake's folder")
+    load = command("load", _load, database=database, table="the target table", sql="the query")
+    load.add_argument("--columns", nargs="+", help="the target's columns in the order of the query's; by default all")
+    load.add_argument("--append", action="store_true", help="keep the stored rows")
+    merge = command("compact", _compact, table="the table's folder")
+    merge.add_argument("--file-mib", type=int, default=128, help="the size to aim for")
+    erase = command("erase", _erase, requests="a Parquet table with a column userid")
+    owner = "a table, and its column of user ids or of raw JSON"
+    erase.add_argument("--table", nargs=2, action="append", required=True, metavar=("FOLDER", "COLUMN"), help=owner)
+
+    streamed = {"events": "the Parquet folder of staged events", "output": "the folder for results and progress"}
     streams = [
         command("watch-logs", _watch_logs, logs=logs, output="the staging folder"),
         command("stream-songplays", _stream_songplays, records=records, **streamed),

@@ -1,22 +1,59 @@
 """Incremental loads, run on the tables of a data folder. Their targets are new tables in the working folder."""
 
+from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.concurrency import run_together
 from playmart.functions import clock
 from playmart.loads import dimensions, facts, levels
-from playmart.schemas import hourly, inputs
-from playmart.sinks import Folder, LoadMode, SettlingFolder, VersionedFolder
+from playmart.loads.erasure import Holding, erase_users, line_owner, rows_per_user
+from playmart.loads.from_sql import load_from_sql
+from playmart.loads.rematch import RematchedFact, first_records
+from playmart.operators.joins import union_all
+from playmart.operators.screening import breaks_any, not_null
+from playmart.schemas import Table, hourly, inputs
+from playmart.schemas.table import DAY_COLUMNS
+from playmart.sinks import Folder, LoadMode, VersionedFolder
+from playmart.sinks.replacement import source_file
+from playmart.sinks.upkeep import compact
+from playmart.sources.archive import restore_hourly_files
 from playmart.sources.tables import read_table, staged_events, staged_songs
+from playmart.staging.records import with_object
 from playmart.star.dimensions import users
-from playmart.star.events import plays_of
-from playmart.star.facts import hourly_index, lake_index, warehouse_index
+from playmart.star.events import having, plays_of
+from playmart.star.facts import HOURLY_PLAY_NEEDS, hourly_index, lake_index, warehouse_index
+from playmart.star.storage import with_day_columns
 from playmart.workspace import materialize, new_folder
 
 SECOND_LOAD_FROM = date(2025, 1, 1)
 
+DAILY_PLAYS = Table(
+    "daily_plays",
+    {
+        "play_date": "date",
+        "userid": "bigint",
+        "level": "string",
+        "weekday": "string",
+        "plays": "bigint",
+        "longest_song": hourly.WHOLE,
+    },
+)
+STORED_PLAYS_BY_DAY = """
+    SELECT date(start_time) AS day, userid, level, dayofweek(start_time) - 1, count(*)
+    FROM prior_songplays
+    GROUP BY ALL
+"""
+STAGED_PLAYS_BY_DAY = """
+    SELECT max(length), count(*), dayofweek(day) - 1, level, userid, day
+    FROM (SELECT *, date_from_unix_date(int(floor(ts / 86400000))) AS day FROM staging_events)
+    WHERE page = 'NextSong' AND ts IS NOT NULL
+    GROUP BY ALL
+"""
+
 
 def dim_users_append_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each user's latest values to the stored users dimension, leaving its rows as they are.
@@ -101,11 +138,11 @@ def fact_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "loads")
     target = Folder(spark, output, facts.APPENDED_SONGPLAYS)
     rejects = Folder(spark, output, facts.REFUSED_PLAYS)
-    target.load(facts.with_day_columns(read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS)))
+    target.load(with_day_columns(read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS)))
     index = hourly_index(staged_songs(spark, data_dir), repeats=False)
     for _ in range(2):
         facts.append_once(target, rejects, staged_events(spark, data_dir), index, load_no=1)
-    return target.read().drop(*facts.DAY_COLUMNS)
+    return target.read().drop(*DAY_COLUMNS)
 
 
 def fact_identity_append(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
@@ -119,7 +156,7 @@ def fact_identity_append(spark: SparkSession, data_dir: str, second_from: date =
     index = warehouse_index(staged_songs(spark, data_dir))
     for load_no, events in enumerate(_two_loads(staged_events(spark, data_dir), second_from), start=1):
         facts.append_numbered(target, rejects, events, index, load_no)
-    return target.read().drop(*facts.DAY_COLUMNS)
+    return target.read().drop(*DAY_COLUMNS)
 
 
 def fact_month_refresh(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
@@ -158,10 +195,9 @@ def fact_rematch_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per updated play, with the days between its delivery and that of its song.
     """
-    target = SettlingFolder(spark, new_folder(spark, "loads"), facts.REMATCHED_SONGPLAYS)
-    firsts = facts.first_records(staged_songs(spark, data_dir))
-    facts.add_plays_as_delivered(target, staged_events(spark, data_dir), firsts)
-    facts.rematch(target, firsts)
+    target, firsts = RematchedFact(spark, new_folder(spark, "loads")), first_records(staged_songs(spark, data_dir))
+    target.add_plays(staged_events(spark, data_dir), firsts)
+    target.rematch(firsts)
     return (
         target.read()
         .withColumn("days_waited", F.datediff("load_date", "log_date"))
@@ -170,5 +206,72 @@ def fact_rematch_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact as hourly appends leave it, and merge each month's small files, with a stop and a restart.
+
+    Returns the whole table, each row with the number of files that its month had before and has afterwards.
+    """
+    month = ["year", "month"]
+    target = Folder(spark, new_folder(spark, "loads"), hourly.SONGPLAYS.partitioned(year="int", month="int"))
+    restore_hourly_files(read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS), target.path)
+
+    def files(name: str) -> DataFrame:
+        return target.read(source_file().alias("file")).groupBy(*month).agg(F.count_distinct("file").alias(name))
+
+    def stop() -> None:
+        raise InterruptedError
+
+    before = materialize(files("files_before"), "files")
+    with suppress(InterruptedError):
+        compact(target, [row.asDict() for row in before.select(*month).take(1)], before_commit=stop)
+    compact(target)
+    return target.read().join(F.broadcast(before.join(files("files_after"), month)), month).drop(*month)
+
+
+def sql_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a table of daily plays from SQL texts and column lists: append, then empty and load, then append again.
+
+    Returns the whole table: one row per day, user and level of the stored fact, and one of the staged plays.
+    """
+    target = Folder(spark, new_folder(spark, "loads"), DAILY_PLAYS)
+    read = (inputs.PRIOR_SONGPLAYS, inputs.STAGING_EVENTS)
+    sources = {table.name: read_table(spark, data_dir, table) for table in read}
+    load = partial(load_from_sql, target, sources=sources, null_if_unfit=True)
+    load(STAGED_PLAYS_BY_DAY, DAILY_PLAYS.names[::-1], LoadMode.APPEND)
+    load(STORED_PLAYS_BY_DAY, DAILY_PLAYS.names[:-1])
+    load(STAGED_PLAYS_BY_DAY, DAILY_PLAYS.names[::-1], LoadMode.APPEND)
+    return target.read()
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who asked for it from stored copies of raw lines, staging, fact, dimension and quarantines.
+
+    One row per table and listed user, and one with a null userid for everyone else, with the rows before and after.
+    """
+    events, output = staged_events(spark, data_dir), new_folder(spark, "loads")
+    lines = union_all(read_table(spark, data_dir, table) for table in (inputs.LOG_LINES, inputs.LOG_CORRECTIONS))
+    copies = {
+        "staging_events": events,
+        "songplays": read_table(spark, data_dir, inputs.PRIOR_SONGPLAYS),
+        "users": read_table(spark, data_dir, inputs.PRIOR_USERS),
+        "refused_plays": plays_of(events).where(breaks_any(not_null(HOURLY_PLAY_NEEDS))),
+        "raw_lines": lines,
+        "rejected_lines": with_object(lines).where("object IS NULL").drop("object"),
+    }
+
+    def store(name: str, rows: DataFrame) -> Holding:
+        folder = Folder(spark, output, Table(name, dict(rows.dtypes)))
+        folder.load(rows)
+        return Holding(folder, line_owner("line") if "line" in rows.columns else F.col("userid"))
+
+    holdings = run_together(spark, [partial(store, *copy) for copy in copies.items()])
+    listed = having(read_table(spark, data_dir, inputs.ERASURE_REQUESTS), "userid").select("userid")
+    before = materialize(rows_per_user(listed, holdings).withColumnRenamed("row_count", "rows_before"), "before")
+    erase_users(listed, holdings)
+    both = union_all([before, rows_per_user(listed, holdings).withColumnRenamed("row_count", "rows_after")])
+    totals = (F.sum(name).alias(name) for name in ("rows_before", "rows_after"))
+    return both.groupBy("table_name", "userid").agg(*totals)
+
+
 def _two_loads(events: DataFrame, second_from: date) -> list[DataFrame]:
     return [events.where(F.col("log_date") < second_from), events.where(F.col("log_date") >= second_from)]

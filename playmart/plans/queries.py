@@ -8,21 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import filesystem
 from playmart.concurrency import run_together
-from playmart.plans import backfill, hourly
+from playmart.functions.clock import dates_between
+from playmart.plans import backfill, gated, hourly
 from playmart.plans.lake import inspect_lake, run_lake_job
+from playmart.plans.migration import migrate_to_lake
 from playmart.plans.steps import Retries
 from playmart.plans.warehouse import reset_warehouse, run_warehouse_job
-from playmart.quality.checks import CheckFailed
+from playmart.quality.checks import Check, CheckFailed, at_least, single_value
 from playmart.quality.reports import labelled
 from playmart.schemas import Table, inputs, lake, warehouse
+from playmart.schemas.table import DAY_COLUMNS
 from playmart.sinks import Database, Folder, LoadMode
 from playmart.sources.archive import restored_logs, restored_logs_and_songs
 from playmart.sources.raw_files import daily_logs
 from playmart.sources.tables import literal_rows, read_table, staged_events, staged_songs
+from playmart.staging.records import RecordFormat, path_list
 from playmart.workspace import new_folder
 
 RUN_TIME = datetime(2025, 1, 4)
 RETRY_AT_ONCE = Retries(delay_seconds=0)
+DELIVERY_CHECKS = (
+    Check("has_data", "SELECT count(*) FROM new_songplays", True, lambda rows: single_value(rows) > 0),
+    Check("matched", "SELECT count_if(matched), count(*) FROM new_songplays", True, at_least(percent=50)),
+    Check(
+        "on_time",
+        "SELECT count_if(date(start_time) = run_date), count(*) FROM new_songplays",
+        True,
+        at_least(percent=95),
+    ),
+)
 
 
 def lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +73,8 @@ def warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a warehouse's staging tables and reset it; show each table's columns and its rows before and after.
 
-    One row for each of the seven tables. It shows that a reset keeps the declared schemas and no rows.
+    One row for each of the seven tables. It shows that a reset keeps the declared schemas and no rows. The two columns
+    that only lay out the files of the fact and time are not listed.
     """
     database = Database.scratch(spark, "warehouse")
     reset_warehouse(spark, database.name)
@@ -73,10 +88,8 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     before = dict(_row_counts(database, warehouse.TABLES).collect())
     reset_warehouse(spark, database.name)
     after = dict(_row_counts(database, warehouse.TABLES).collect())
-    report = [
-        (table.name, ",".join(spark.table(database[table].full_name).columns), before[table.name], after[table.name])
-        for table in warehouse.TABLES
-    ]
+    stored = {table.name: spark.table(database[table].full_name).drop(*DAY_COLUMNS) for table in warehouse.TABLES}
+    report = [(name, ",".join(rows.columns), before[name], after[name]) for name, rows in stored.items()]
     return literal_rows(spark, report, "table_name string, column_names string, rows_before bigint, rows_after bigint")
 
 
@@ -126,6 +139,43 @@ def daily_backfill_job(
     return backfill.staged_by_date(spark, output)
 
 
+def checked_publish_job(
+    spark: SparkSession, data_dir: str, first: date = date(2024, 12, 27), last: date = date(2025, 1, 3)
+) -> DataFrame:
+    """Load each day's delivery, and publish its fact rows only if enough of them exist, match a song and are on time.
+
+    One row per run date and check, with what it counted, whether it passed, failed or was skipped after a failure, and
+    how many rows the run has in the fact.
+    """
+    logs, songs = restored_logs_and_songs(spark, data_dir)
+    database = Database.scratch(spark, "gated")
+    gated.run_gated_job(
+        spark,
+        dates_between(first, last),
+        daily_logs(f"{logs}/log_data"),
+        songs,
+        database.name,
+        DELIVERY_CHECKS,
+        log_format=path_list(read_table(spark, data_dir, inputs.LOG_PATHS)),
+        song_format=RecordFormat.as_logged,
+        fresh=True,
+    )
+    published = database[gated.SONGPLAYS].read().groupBy("run_date").count()
+    outcomes = database[gated.RUN_CHECKS].read().join(published, "run_date", "left")
+    return outcomes.selectExpr("run_date", "check_name", "observed", "status", "zeroifnull(count) AS published_rows")
+
+
+def warehouse_to_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored fact, users and song records into a new lake, verify all five folders, and return its fact.
+
+    One row per stored fact row, repeats included, under a new unique songplays_id and with start_time as text.
+    """
+    output = new_folder(spark, "lake")
+    fact, users = (read_table(spark, data_dir, table) for table in (inputs.PRIOR_SONGPLAYS, inputs.PRIOR_USERS))
+    migrate_to_lake(fact, users, staged_songs(spark, data_dir), output)
+    return Folder(spark, output, lake.SONGPLAYS).read()
+
+
 def _built_lake(spark: SparkSession, data_dir: str) -> str:
     logs, songs = restored_logs_and_songs(spark, data_dir)
     output = new_folder(spark, "lake")

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.functions import clock
+from playmart.operators.differences import differences
 from playmart.operators.screening import max_bytes, not_null, screen
 from playmart.quality import checks, reports
 from playmart.quality.checks import Check, as_text, single_value
 from playmart.schemas import inputs
 from playmart.sinks import Folder
 from playmart.sources.tables import literal_rows, read_table, staged_events, staged_songs
+from playmart.star import facts
 from playmart.star.events import having, plays_of
 from playmart.star.facts import WAREHOUSE_PLAY_NEEDS
 from playmart.workspace import cached, new_folder
@@ -166,3 +168,19 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             "users": reports.conflicts(plays, "userid", ["firstname", "lastname", "gender", "level"]),
         },
     )
+
+
+def lake_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the lake's fact with the warehouse's row by row, to show analysts where the two disagree.
+
+    One row per distinct fact row that they hold differently often: in the lake only, the warehouse only, or as repeats.
+    """
+    events, records = staged_events(spark, data_dir), staged_songs(spark, data_dir)
+    indexes = run_together(spark, [lambda: facts.warehouse_index(records), lambda: facts.lake_index(records)])
+    warehouse = facts.warehouse_songplays(plays_of(events, *WAREHOUSE_PLAY_NEEDS), indexes[0])
+    lake = facts.lake_songplays(plays_of(events), indexes[1])
+    pairs = [(name, F.col(name).cast(kind)) for name, kind in facts.UNKEYED_SONGPLAYS.columns.items()]
+    kind = "CASE WHEN left_rows = 0 THEN 'lake_only' WHEN right_rows = 0 THEN 'warehouse_only' ELSE 'repeats' END"
+    return differences(warehouse, lake, pairs).selectExpr(
+        *warehouse.columns, "left_rows AS warehouse_rows", "right_rows AS lake_rows", f"{kind} AS difference"
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.joins import union_all
 from playmart.schemas import Table, hourly, inputs, warehouse
 from playmart.sinks import Folder, LoadMode
 from playmart.sources.archive import restored_logs, restored_songs
@@ -10,6 +11,7 @@ from playmart.sources.tables import read_table, staged_events
 from playmart.staging import audit
 from playmart.staging.load import StagingFolder
 from playmart.staging.records import RecordFormat
+from playmart.staging.replay import LINE_KEY, CorrectableStaging
 from playmart.workspace import new_folder
 
 LOAD_ERRORS = Table("load_errors", {**inputs.LOG_LINES.columns, "field": "string", "reason": "string"})
@@ -41,6 +43,19 @@ def stage_songs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staged(lines, RecordFormat.by_name(warehouse.STAGING_SONGS))
 
 
+def stage_replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the log, then load its quarantined lines from their corrections; a second replay changes nothing.
+
+    One row per log line, whose outcome is staged, replayed or quarantined, with the day of the correction used.
+    """
+    staging = CorrectableStaging(spark, new_folder(spark, "staging"), RecordFormat.any_case(hourly.STAGING_EVENTS))
+    staging.load(read_table(spark, data_dir, inputs.LOG_LINES))
+    for _ in range(2):
+        staging.replay(read_table(spark, data_dir, inputs.LOG_CORRECTIONS))
+    lines = union_all([staging.staged.read(), staging.quarantine.read()])
+    return lines.selectExpr(*LINE_KEY, "nvl(origin, 'quarantined') AS outcome", "sent_date", *inputs.EVENTS.names)
+
+
 def stage_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines and fields of the raw log that a strict load would refuse, and store them with their lines.
 

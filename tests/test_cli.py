@@ -8,7 +8,7 @@ import pytest
 from playmart.cli import main
 from playmart.plans.backfill import daily_staging
 from playmart.schemas import inputs, warehouse
-from playmart.sinks import Database
+from playmart.sinks import Database, Folder
 from playmart.streaming.loads import LogStaging
 from tests.support import event, events, log_line, record, records, rows_of, song_body, write_files
 
@@ -73,3 +73,35 @@ def test_a_named_query_is_listed_and_written(spark, sample_data, tmp_path, capsy
     assert "paid_listening_hours" in capsys.readouterr().out
     main(["query", "paid_listening_hours", "--data", sample_data, "--output", f"{tmp_path}/hours"], spark)
     assert spark.read.parquet(f"{tmp_path}/hours").count() == 24
+
+
+def test_runs_are_published_or_held_back_by_the_checks_in_a_file(spark, raw, caplog):
+    check = {"name": "one_play", "query": "SELECT count(*) FROM new_songplays", "expected": 1}
+    write_files(Path(raw), {"checks.json": [json.dumps([check])]})
+    database = Database.scratch(spark, "test")
+    sources = f"--logs {raw}/logs/{{run:%Y-%m-%d}}.json --log-format {raw}/paths.json --songs {raw}/songs"
+    dates = "--first 2024-11-30 --last 2024-12-01 --fresh"
+    assert main(f"publish {sources} --database {database.name} --checks {raw}/checks.json {dates}".split(), spark) == 1
+    assert "Not published: 2024-11-30." in caplog.text
+    assert rows_of(database.existing("songplays").read(), "songid") == [("S1",)]
+
+
+def test_a_table_is_loaded_from_sql(spark):
+    database = Database.scratch(spark, "test")
+    database.create([inputs.PRIOR_USERS])
+    target = f"load --database {database.name} --table prior_users --columns level userid".split()
+    main([*target, "--sql", "SELECT 'free', 1"], spark)
+    main([*target, "--sql", "SELECT 'paid', 2", "--append"], spark)
+    assert rows_of(database[inputs.PRIOR_USERS].read(), "userid", "level") == [(1, "free"), (2, "paid")]
+
+
+def test_a_history_is_migrated_and_a_user_erased_from_the_lake(spark, sample_data, tmp_path, capsys):
+    sources = {"songplays": "prior_songplays", "users": "prior_users", "records": "staging_songs"}
+    options = [f"--{key}={sample_data}/{name}.parquet" for key, name in sources.items()]
+    main(["migrate", f"--output={tmp_path}", *options], spark)
+    user = spark.read.parquet(f"{tmp_path}/songplays").first().user_id
+    spark.range(user, user + 1).toDF("userid").write.parquet(f"{tmp_path}/requests")
+    main(f"erase --requests {tmp_path}/requests --table {tmp_path}/songplays user_id".split(), spark)
+    main(f"compact --table {tmp_path}/songplays".split(), spark)
+    assert f"{tmp_path}/songplays/year=2024/month=" in capsys.readouterr().out
+    assert Folder.existing(spark, f"{tmp_path}/songplays").read().where(f"user_id = {user}").isEmpty()

@@ -8,20 +8,35 @@ from unittest.mock import Mock
 
 import pytest
 
-from playmart.plans import backfill, hourly
+from playmart.plans import backfill, gated, hourly
 from playmart.plans.lake import inspect_lake, run_lake_job
+from playmart.plans.migration import migrate_to_lake, verify_copy
 from playmart.plans.steps import JOB_STEPS, Retries, StepLog
 from playmart.plans.warehouse import reset_warehouse, run_warehouse_job
-from playmart.quality.checks import CheckFailed
+from playmart.quality.checks import Check, CheckFailed, single_value
 from playmart.schemas import Table, inputs, lake, warehouse
 from playmart.sinks import Database, Folder
 from playmart.sources.raw_files import daily_logs
 from playmart.sources.tables import literal_rows
-from tests.support import log_line, millis, parquet_files, record, records, rows_of, song_body, write_files
+from playmart.staging.records import path_list
+from playmart.star.storage import on_dates
+from tests.support import (
+    frame,
+    log_line,
+    millis,
+    parquet_files,
+    record,
+    records,
+    rows_of,
+    rows_read,
+    song_body,
+    write_files,
+)
 
 SUNDAY_AT_TEN = datetime(2024, 12, 1, 10)
 AT_ONCE = Retries(delay_seconds=0)
 OTHER_PLAY = log_line(userid=2, sessionid=2, gender="M", level="paid", song="Unlisted", ts=millis("2025-01-02"))
+IN_MICROSECONDS = log_line(ts=1000 * millis("2025-01-02"))
 
 
 @pytest.fixture
@@ -40,6 +55,11 @@ def songs(tmp_path):
     return write_files(tmp_path / "songs", files)
 
 
+@pytest.fixture
+def paths(spark):
+    return literal_rows(spark, enumerate((f"$.{name}" for name in inputs.EVENT_FIELDS), 1), inputs.LOG_PATHS.ddl)
+
+
 @pytest.fixture
 def database(spark):
     return Database.scratch(spark, "test")
@@ -72,9 +92,8 @@ def test_inspecting_a_lake_names_its_missing_folders(spark, tmp_path):
         inspect_lake(spark, str(tmp_path))
 
 
-def test_the_warehouse_job_quarantines_whatever_breaks_a_constraint(spark, logs, songs, database):
-    write_files(Path(logs), {"more.json": [log_line(userid=4, gender="unknown")]})
-    paths = literal_rows(spark, enumerate((f"$.{name}" for name in inputs.EVENT_FIELDS), 1), inputs.LOG_PATHS.ddl)
+def test_the_warehouse_job_quarantines_whatever_breaks_a_constraint(spark, logs, paths, songs, database):
+    write_files(Path(logs), {"more.json": [log_line(userid=4, gender="unknown"), IN_MICROSECONDS]})
     run_warehouse_job(spark, logs, paths, songs, database.name)
 
     def reasons(table):
@@ -87,7 +106,7 @@ def test_the_warehouse_job_quarantines_whatever_breaks_a_constraint(spark, logs,
     assert rows_of(database[warehouse.USERS].read(), "user_id") == [(1,), (2,)]
     assert reasons(warehouse.STAGING_EVENTS) == ["not_an_object"]
     assert reasons(warehouse.STAGING_SONGS) == ["not_an_object", "not_null(year)"]
-    assert reasons(warehouse.SONGPLAYS) == ["not_null(userid)"]
+    assert reasons(warehouse.SONGPLAYS) == ["not_null(userid)", "on_calendar(ts)"]
     assert reasons(warehouse.USERS) == ["max_1_byte(gender)"]
 
 
@@ -102,7 +121,7 @@ def test_a_reset_copes_with_missing_tables_and_spares_others(spark, database):
 
 
 def test_hourly_runs_append_their_own_files_and_a_failed_check_fails_the_run(spark, songs, database, tmp_path):
-    files = {"10.json": [log_line(length=199.5), log_line(ts=None)], "11.json": [OTHER_PLAY]}
+    files = {"10.json": [log_line(length=199.5), log_line(ts=None), IN_MICROSECONDS], "11.json": [OTHER_PLAY]}
     by_hour = write_files(tmp_path / "hours", files) + "/{run:%H}.json"
     with pytest.raises(CheckFailed, match="users.valid_gender"):
         hourly.run_hourly_job(spark, by_hour, songs, database.name, SUNDAY_AT_TEN, AT_ONCE)
@@ -116,7 +135,7 @@ def test_hourly_runs_append_their_own_files_and_a_failed_check_fails_the_run(spa
     ]
     assert rows_of(database[hourly.TIME].read(), "month", "weekday") == [("1", "4"), ("12", "0")]
     assert rows_of(database[hourly.SONGS].read(), "duration") == [(Decimal(200),)] * 2
-    assert rows_of(database[hourly.PLAY_REJECTS].read(), "reason") == [("not_null(ts)",)]
+    assert rows_of(database[hourly.PLAY_REJECTS].read(), "reason") == [("not_null(ts)",), ("on_calendar(ts)",)]
 
 
 def test_steps_that_were_done_but_not_recorded_add_nothing_twice(spark, logs, songs, database):
@@ -152,3 +171,65 @@ def test_a_backfill_reports_dates_without_files_and_a_rerun_touches_only_its_dat
     assert rows_of(staging.staged(), "run_date", "userid") == [(first, 1), (third, 2)]
     assert rows_of(staging.rejected(), "run_date", "record") == [(first, "junk")]
     assert untouched and untouched.items() <= parquet_files(output).items()
+
+
+def test_a_date_range_of_the_warehouse_skips_other_dates(spark, paths, songs, database, tmp_path):
+    days = ["2024-10-31", "2024-11-01", "2024-11-30", "2024-12-01"]
+    plays = [log_line(ts=millis(day) + 1000 * second) for day in days for second in range(50)]
+    run_warehouse_job(spark, write_files(tmp_path / "logs", {"all.json": plays}), paths, songs, database.name)
+    for table in (warehouse.DAILY_SONGPLAYS, warehouse.DAILY_TIME):
+        november = on_dates(database[table].read(), date(2024, 11, 1), date(2024, 11, 30))
+        assert rows_read(spark, november.collect) == november.count() == 100
+    assert rows_of(database[warehouse.SONGPLAYS].read(), "songplay_id") == list(zip(range(200)))
+
+
+def test_the_hourly_job_takes_the_callers_format_and_checks(spark, songs, database, tmp_path):
+    renamed = [line.replace('"song"', '"track"') for line in (log_line(), OTHER_PLAY)]
+    fields = (f"$.{name}".replace("$.song", "$.track") for name in inputs.EVENT_FIELDS)
+    options = {
+        "log_format": path_list(literal_rows(spark, enumerate(fields, 1), inputs.LOG_PATHS.ddl)),
+        "checks": {"songplays": [Check("all_matched", "SELECT * FROM songplays WHERE songid IS NULL", 0, len)]},
+    }
+    logs = write_files(tmp_path / "logs", {"events.json": renamed})
+    with pytest.raises(CheckFailed, match="^songplays.all_matched: .* Expected 1 to equal 0!$"):
+        hourly.run_hourly_job(spark, logs, songs, database.name, SUNDAY_AT_TEN, AT_ONCE, **options)
+
+
+def test_the_gated_job_publishes_only_runs_that_pass_and_nothing_twice(spark, songs, database, tmp_path):
+    days = [date(2024, 12, day) for day in (1, 2, 3)]
+    first = [log_line(), "junk", log_line(userid="")]
+    files = {"01.json": first, "02.json": [OTHER_PLAY], "03.json": [log_line(userid=5)]}
+    logs = write_files(tmp_path / "logs", files) + "/{run:%d}.json"
+    checks = [Check("matched", "SELECT count_if(NOT matched) FROM new_songplays", 0, single_value)]
+
+    def run(**options) -> list[date]:
+        return gated.run_gated_job(spark, days, logs, songs, database.name, checks, **options)
+
+    def stored(table, *columns):
+        return rows_of(database[table].read(), *columns)
+
+    assert run(fresh=True) == [days[1]]
+    assert stored(gated.SONGPLAYS, "run_date", "userid") == [(days[0], 1), (days[2], 5)]
+    assert stored(gated.TIME, "start_time") == [(SUNDAY_AT_TEN,)]
+    assert stored(gated.RUN_CHECKS, "status", "check_name", "run_date")[0] == ("failed", "matched", days[1])
+    assert stored(gated.EVENT_REJECTS, "record") == [("junk",)]
+    assert stored(gated.PLAY_REJECTS, "reason") == [("not_null(userid)",)]
+
+    write_files(tmp_path / "logs", {"02.json": [log_line(userid=2, ts=millis("2024-12-02"))]})
+    assert run() == []
+    assert stored(gated.SONGPLAYS, "userid") == [(1,), (2,), (5,)] and len(stored(gated.TIME)) == 2
+    assert len(stored(gated.STAGING_EVENTS)) == 4
+    assert rows_read(spark, database[gated.SONGPLAYS].read().where("start_date > '2024-12-01'").collect) == 1
+
+
+def test_a_migration_fills_all_five_folders_and_a_difference_names_its_table(spark, tmp_path):
+    play = {"songplayid": "a", "start_time": SUNDAY_AT_TEN.replace(microsecond=500), "userid": 9, "location": ""}
+    users = frame(spark, inputs.PRIOR_USERS, [{"userid": 1, "level": "free"}, {"userid": 1, "level": "paid"}])
+    catalog, output = records(spark, record(), record(), record(artist_id="")), str(tmp_path)
+    for copies in (3, 2):
+        migrate_to_lake(frame(spark, inputs.PRIOR_SONGPLAYS, [play] * copies), users, catalog, output)
+    sizes = {profile.name: profile.row_count for profile in inspect_lake(spark, output)}
+    assert sizes == {"songs": 3, "artists": 2, "users": 1, "time": 1, "songplays": 2}
+    assert rows_of(Folder(spark, output, lake.TIME).read()) == [("2024-12-01 10:00:00", 10, 1, 48, 12, 2024, 1)]
+    with pytest.raises(CheckFailed, match="songs differ"):
+        verify_copy(Folder(spark, output, lake.SONGS), catalog.distinct())

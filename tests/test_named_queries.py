@@ -13,6 +13,7 @@ QUERIES = named_queries()
 # Queries with a column that SQL cannot state: that column, and the definition of all the others.
 PARTLY_DEFINED = {
     "lake_job": ("songplays_id", "lake_songplays"),
+    "warehouse_to_lake_job": ("songplays_id", "migrated_songplays"),
     "warehouse_job": ("songplay_id", "warehouse_songplays"),
     "fact_identity_append": ("songplay_id", "songplays_of_two_loads"),
     "churn_prediction": ("score", "churn_outcomes"),
