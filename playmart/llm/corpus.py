@@ -1,18 +1,15 @@
 """What all corpus operators need from Spark: well-defined documents, stored steps and joins back to the texts."""
 
-import io
-import zipfile
-from functools import cache, cached_property
-from pathlib import Path
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.llm.files import SharedFolder
-from playmart.operators.joins import BROADCAST_SETTING, lookup
+from playmart.operators.joins import broadcast_limit, lookup
 from playmart.operators.ranking import first_row
-from playmart.workspace import materialize, new_folder, unique_name
+from playmart.shipping import ship_package
+from playmart.workspace import materialize
 
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
@@ -65,9 +62,9 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_FREE_SHUFFLES_SETTING, before)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that an operator sends to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether an operator may send that much to every executor."""
+    return size_bytes < broadcast_limit(spark, DEFAULT_BROADCAST_BYTES)
 
 
 def attach(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -78,7 +75,7 @@ def attach(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFram
     """
     findings = stored(findings, "findings")
     size = findings.agg(F.sum(_bytes_of(F.struct("*"), findings.schema))).first()[0] or 0
-    strategy = "broadcast" if size < broadcast_limit(texts.sparkSession) else "shuffle_hash"
+    strategy = "broadcast" if fits_broadcast(texts.sparkSession, size) else "shuffle_hash"
     return texts.join(findings.hint(strategy), "doc_id", how)
 
 
@@ -95,7 +92,7 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
 
 
 def in_blocks(rows: DataFrame, key: str, unit: str, weight: Column, limit: int) -> DataFrame:
-    """Divide the rows of each ``key`` into ``blocks`` that weigh about ``limit``, and add the number of their ``block``.
+    """Divide the rows of each ``key`` into ``blocks`` that weigh about ``limit``, and add the number of each ``block``.
 
     Rows with the same ``unit`` stay together. This makes a group of any size safe to collect, block by block.
     """
@@ -106,18 +103,3 @@ def in_blocks(rows: DataFrame, key: str, unit: str, weight: Column, limit: int)
 def drawn(share: Column | float, *columns: str) -> Column:
     """Whether a row belongs to a sample of that share. It depends on the row alone, not on partitions or retries."""
     return F.pmod(F.xxhash64(*columns), F.lit(2**52)) < F.lit(share) * 2**52
-
-
-@cache
-def ship_package(spark: SparkSession) -> None:
-    """Send this package's code to the executors, so that it need not be installed there."""
-    root = Path(__file__).parents[1]
-    if not root.is_dir():
-        return  # It is imported from an archive, which spark-submit has distributed.
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for path in sorted(root.rglob("*.py")):
-            modules.writestr(path.relative_to(root.parent).as_posix(), path.read_bytes())
-    folder, name = SharedFolder.create(spark, new_folder(spark, "code")), f"{unique_name(root.name)}.zip"
-    folder.write(name, archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import bounds_of, covered, flat, owners, ranges, run_bounds, run_heads
+from playmart.llm.arrays import bounds_of, flat, owners, ranges, run_bounds, run_heads
 from playmart.llm.corpus import stored, text_rows
 from playmart.llm.hashing import hash_windows
 from playmart.llm.simhash import HammingIndex, fingerprints
@@ -25,7 +25,7 @@ from playmart.llm.text import Texts, Words, slice_bounds, sliced
 from playmart.operators.joins import lookup
 
 MATCHES = "array<struct<similarity: double, item_id: bigint, start: bigint, length: bigint>>"
-_MATCHES = pa.list_(pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "start": pa.int64(), "length": pa.int64()}))
+_MATCH = pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "start": pa.int64(), "length": pa.int64()})
 
 # The weight of a shingle that one item has, or none. That of a shingle in n items is this over n, and at least 1.
 _FULL_WEIGHT = 64
@@ -36,8 +36,8 @@ _WINDOWS_AT_ONCE = 1024
 class Likeness:
     """When a window counts as a copy of an item.
 
-    Its fingerprint is within ``radius`` of the item's 64 bits, and their shingles have at least ``similarity``. An exact
-    copy always passes. At the default similarity, a single window has better than nine chances in ten to be in the radius.
+    Its fingerprint is within ``radius`` of the item's 64 bits, and their shingles have at least ``similarity``. An
+    exact copy always passes. At the default similarity, a window has about nine chances in ten to be in the radius.
     """
 
     shingle_words: int = 2
@@ -90,16 +90,18 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
                 hashes, counts = words.windows(size)
                 rows = owners(counts)
                 own = np.minimum(words.counts, width)[rows] == size
-                found = batch.select(["item", "item_id"]).take(rows[own]).append_column("length", words.counts[rows[own]])
-                yield found.append_column("shingle", hashes[own].view(np.int64))
+                items = batch.select(["item", "item_id"]).append_column("length", pa.array(words.counts))
+                yield items.take(rows[own]).append_column("shingle", pa.array(hashes[own].view(np.int64)))
 
     items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text")).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "text"))
-    shingles = stored(items.mapInArrow(shingle, "item bigint, item_id bigint, length bigint, shingle bigint"), "shingles")
+    schema = "item bigint, item_id bigint, length bigint, shingle bigint"
+    shingles = stored(items.mapInArrow(shingle, schema), "shingles")
     weight = F.greatest(F.floor(_FULL_WEIGHT / F.count_distinct("item")), F.lit(1)).alias("weight")
     weighted = lookup(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"])
-    lists = weighted.groupBy("item", "item_id", "length").agg(F.collect_list(F.struct("shingle", "weight")).alias("all"))
-    return stored(lists.selectExpr("item", "item_id", "length", "all.shingle AS shingles", "all.weight AS weights"), "items")
+    keys = ["item", "item_id", "length"]
+    lists = weighted.groupBy(*keys).agg(F.collect_list(F.struct("shingle", "weight")).alias("pairs"))
+    return stored(lists.selectExpr(*keys, "pairs.shingle AS shingles", "pairs.weight AS weights"), "items")
 
 
 def _search_column(items: DataFrame, likeness: Likeness) -> Column:
@@ -150,14 +152,14 @@ class _SameLength:
         total = _FULL_WEIGHT * self.size - (excess[ends] - excess[starts])
         return starts[common >= np.maximum(self.least_common, np.floor(self.likeness.similarity * total))]
 
-    def verified(self, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    def verified(self, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
         """(start, item number, similarity) of the matches among the windows at these sorted starts."""
         # Windows overlap, so each lends only the shingles up to the next one.
         lent = np.minimum(np.diff(starts, append=starts[-1] + self.size), self.size)
         needed, firsts = ranges(starts, lent), bounds_of(lent)[:-1]
         prints = fingerprints(shingles[needed], weights[needed], firsts, firsts + self.size)
         for window, item in zip(*self.index.near(prints)):
-            ours, theirs = slice(starts[window], starts[window] + self.size), slice(item * self.size, (item + 1) * self.size)
+            ours, theirs = (slice(first, first + self.size) for first in (starts[window], item * self.size))
             own = list(zip(shingles[ours].tolist(), weights[ours].tolist()))
             both = Counter(own) & Counter(zip(self.shingles[theirs].tolist(), self.weights[theirs].tolist()))
             common = sum(weight * count for (_, weight), count in both.items())
@@ -193,9 +195,10 @@ class _Searcher:
                 row = np.searchsorted(words.bounds, start, "right") - 1
                 if similarity > best[row].get((same, item), (0,))[0]:
                     best[row][same, item] = (similarity, same.ids[item], start - words.bounds[row], same.length)
-        return pa.array([list(found.values()) for found in best], _MATCHES)
+        return pa.array([list(found.values()) for found in best], pa.list_(_MATCH))
 
-    def _search(self, shingles: np.ndarray, width: int, bounds: np.ndarray) -> Iterator[tuple[_SameLength, int, int, float]]:
+    def _search(self, shingles: np.ndarray, width: int, bounds: np.ndarray) -> Iterator[tuple]:
+        """(items, start, item number, similarity) of the matches, for the items whose shingles have that width."""
         places = np.flatnonzero(self.maybe[(shingles >> self.shift).view(np.int64)])
         entries = np.searchsorted(self.vocabulary, shingles[places]).clip(max=len(self.vocabulary) - 1)
         known = self.vocabulary[entries] == shingles[places]

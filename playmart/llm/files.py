@@ -1,13 +1,14 @@
 """Files in formats of our own, which tasks write and read directly on a file system that all executors share."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ from playmart.concurrency import task_count
 MAX_GAP_BYTES = 64 * 2**10
 MAX_READ_BYTES = 4 * 2**20
 
+# Rows for an index, each with the bytes of its record.
+Records = Iterator[tuple[pa.RecordBatch, list[bytes]]]
+
 
 @dataclass(frozen=True)
 class SharedFolder:
@@ -40,9 +44,7 @@ class SharedFolder:
         return self.uri.removeprefix("file:") if self.uri.startswith("file:") else None
 
     def _locate(self, name: str) -> tuple[FileSystem, str]:
-        if self.mounted_path:
-            return LocalFileSystem(), f"{self.mounted_path}/{name}"
-        system, root = FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+        system, root = filesystem.for_tasks(self.uri)
         return system, f"{root}/{name}"
 
     def open(self, name: str) -> pa.NativeFile:
@@ -55,7 +57,7 @@ class SharedFolder:
         with system.open_output_stream(path, compression=None) as out:
             out.write(content)
 
-    def write_part(self, suffix: str, records: Iterable[tuple[pa.RecordBatch, list[bytes]]]) -> Iterator[pa.RecordBatch]:
+    def write_part(self, suffix: str, records: Records) -> Iterator[pa.RecordBatch]:
         """Write a task's records back to back into one file, and return their rows with (file, offset, length) added.
 
         The file appears whole, under a name made of the task's number and a hash of the content. A repeated task thus
@@ -63,20 +65,17 @@ class SharedFolder:
         """
         system, draft = self._locate(f".{uuid.uuid4().hex}")
         digest, size, written = xxhash.xxh3_64(), 0, []
-        records = iter(records)
-        record = next(records, None)
-        if record is None:
+        first = next(records, None)
+        if first is None:
             return
         with system.open_output_stream(draft, compression=None) as out:
-            while record:
-                rows, contents = record
+            for rows, contents in chain([first], records):
                 lengths = np.fromiter(map(len, contents), np.int64, len(contents))
                 content = b"".join(contents)
                 out.write(content)
                 digest.update(content)
                 written.append((rows, size + np.cumsum(lengths) - lengths, lengths))
                 size += len(content)
-                record = next(records, None)
         name = f"part-{TaskContext.get().partitionId():07d}-{digest.hexdigest()}{suffix}"
         system.move(draft, self._locate(name)[1])
         for rows, offsets, lengths in written:

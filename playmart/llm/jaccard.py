@@ -152,7 +152,8 @@ def _links_to_leaders(sets: DataFrame, percent: int) -> DataFrame:
     members = pairs.join(sets.select("doc_id", "tokens"), "doc_id")
     both = lookup(members, sets.selectExpr("doc_id AS leader", "tokens AS others"), ["leader"])
     common, total = F.size(F.array_intersect("tokens", "others")), F.size("tokens") + F.size("others")
-    return both.where((100 + percent) * common.cast("bigint") >= percent * total.cast("bigint")).select("doc_id", "leader")
+    is_link = (100 + percent) * common.cast("bigint") >= percent * total.cast("bigint")
+    return both.where(is_link).select("doc_id", "leader")
 
 
 def _bridging_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -175,10 +176,11 @@ def _shelve(sets: DataFrame, block_tokens: int) -> DataFrame:
 
     Small groups share a shelf only if they share their least token, so pages of one template tend to end up together.
     """
-    groups = sets.groupBy("group").agg(F.sum(F.size("tokens")).alias("weight"), F.min(F.array_min("tokens")).alias("kin"))
+    groups = sets.groupBy("group").agg(F.expr("sum(size(tokens)) AS weight"), F.expr("min(array_min(tokens)) AS kin"))
     is_small = F.col("weight") < block_tokens / 2
     bundled = in_blocks(groups, "kin", "group", F.when(is_small, F.col("weight")), block_tokens)
-    shelves = bundled.select("group", F.when(is_small, F.xxhash64("kin", "block")).otherwise(F.col("group")).alias("shelf"))
+    shelf = F.when(is_small, F.xxhash64("kin", "block")).otherwise(F.col("group"))
+    shelves = bundled.select("group", shelf.alias("shelf"))
     shelved = in_blocks(lookup(sets, shelves, ["group"]), "shelf", "doc_id", F.size("tokens"), block_tokens)
     return stored(shelved, "shelved")
 
@@ -191,8 +193,9 @@ def _meeting_shelves(shelved: DataFrame, percent: int) -> DataFrame:
     """
 
     def prefixes(needed: str, side: str) -> DataFrame:
-        tokens = shelved.selectExpr("shelf", "`group`", f"explode(slice(tokens, 1, int(size(tokens) - {needed} + 1))) AS token")
-        return tokens.groupBy("token", "shelf").agg(F.min("group"), F.max("group")).toDF("token", side, f"{side}_low", f"{side}_high")
+        tokens = shelved.withColumn("token", F.expr(f"explode(slice(tokens, 1, int(size(tokens) - {needed} + 1)))"))
+        holders = tokens.groupBy("token", "shelf").agg(F.min("group"), F.max("group"))
+        return holders.toDF("token", side, f"{side}_low", f"{side}_high")
 
     strict = f"least(({2 * percent} * size + {99 + percent}) div {100 + percent}, size(tokens) + 1)"
     met = lookup(prefixes(f"({percent} * size + 99) div 100", "a"), prefixes(strict, "b"), ["token"])
@@ -202,7 +205,8 @@ def _meeting_shelves(shelved: DataFrame, percent: int) -> DataFrame:
 
 def _links_between_groups(shelved: DataFrame, percent: int) -> DataFrame:
     """Enough links (group, other) to connect all groups that have linked members."""
-    columns = shelved.groupBy("shelf", "block", "group").agg(F.collect_list(F.struct("size", "tokens")).alias("members"))
+    members = F.collect_list(F.struct("size", "tokens")).alias("members")
+    columns = shelved.groupBy("shelf", "block", "group").agg(members)
     column = F.struct("group", "members", F.array_distinct(F.flatten("members.tokens")).alias("token_union"))
     blocks = columns.groupBy("shelf", "block").agg(F.collect_list(column).alias("groups"))
     places = shelved.select("shelf", "block").distinct()
@@ -237,7 +241,8 @@ class _Members(NamedTuple):
         members = block.field("members").flatten()
         tokens, counts = flat(members.field("tokens"))
         of_group = bounds_of(block.field("members").value_lengths().to_numpy())
-        return cls(block.field("group").to_pylist(), of_group, members.field("size").to_numpy(), bounds_of(counts), tokens)
+        sizes = members.field("size").to_numpy()
+        return cls(block.field("group").to_pylist(), of_group, sizes, bounds_of(counts), tokens)
 
 
 class TokenGroupMatrix:

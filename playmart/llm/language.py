@@ -30,7 +30,8 @@ def fit_dictionaries(
     About ``sample_documents`` of each language lend it equal shares of ``dictionary_bytes``, and copies count once.
     ``max_languages`` bounds what is collected and broadcast; more are refused. No such rows give no dictionaries.
     """
-    usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+    has_both = F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)
+    usable = labelled.select("doc_id", "text", "lang").where(has_both)
     counts = usable.groupBy("lang").count().take(max_languages + 1)
     if len(counts) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages.")
@@ -41,7 +42,8 @@ def fit_dictionaries(
     excerpts = defaultdict(list)
     for lang, excerpt in sample.selectExpr("lang", "binary(left(text, chars))").distinct().collect():
         excerpts[lang].append(bytes(excerpt))
-    return {lang: b"\n".join(sorted(parts, key=xxh3_64_intdigest))[:dictionary_bytes] for lang, parts in excerpts.items()}
+    shuffled = {lang: sorted(parts, key=xxh3_64_intdigest) for lang, parts in excerpts.items()}
+    return {lang: b"\n".join(parts)[:dictionary_bytes] for lang, parts in shuffled.items()}
 
 
 def identify_languages(

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from playmart.llm.arrays import bounds_of, nested, owners, sums
-from playmart.llm.corpus import Corpus, attach, broadcast_limit, in_blocks, stored
+from playmart.llm.corpus import Corpus, attach, fits_broadcast, in_blocks, stored
 from playmart.llm.perfect_hash import PerfectHash
 from playmart.llm.text import slice_bounds, sliced
 
 SHARDS = "shard bigint, levels array<bigint>, bits binary, fingerprints binary, counts binary, first_docs binary"
 _CLEANED = "text string, n_lines bigint, n_dropped bigint"
 _PROBE_BYTES = 2**22
+# A fingerprint, a count, a document id and a few bits of the function.
+_BYTES_PER_LINE = 21
 
 
 class _Lines(NamedTuple):
@@ -91,7 +93,9 @@ class LineIndex:
     min_chars: int
 
     @classmethod
-    def build(cls, corpus: Corpus, min_chars: int = 10, min_documents: int = 2, shard_lines: int = 2**18) -> "LineIndex":
+    def build(
+        cls, corpus: Corpus, min_chars: int = 10, min_documents: int = 2, shard_lines: int = 2**18
+    ) -> "LineIndex":
         """Index the distinct lines of at least ``min_documents``; the fingerprints tell all others from them."""
         counted = _line_rows(corpus.texts, min_chars).groupBy("hash", "fingerprint")
         counted = counted.agg(F.count_if("is_first").alias("n_docs"), F.min("doc_id").alias("first_doc"))
@@ -99,7 +103,8 @@ class LineIndex:
         total = lines.count()
         shard_count = total // shard_lines + 1
         by_shard = lines.withColumn("shard", F.pmod("hash", F.lit(shard_count))).groupBy("shard")
-        return cls(stored(by_shard.applyInArrow(_Shard.build, SHARDS), "line_index"), shard_count, 21 * total, min_chars)
+        shards = stored(by_shard.applyInArrow(_Shard.build, SHARDS), "line_index")
+        return cls(shards, shard_count, _BYTES_PER_LINE * total, min_chars)
 
 
 def drop_repeated_lines(
@@ -116,7 +121,7 @@ def drop_repeated_lines(
     """
     corpus = Corpus(docs)
     index = index or LineIndex.build(corpus, min_chars, min_documents)
-    probe = _probe_in_place if index.size_bytes < broadcast_limit(corpus.spark) else _probe_at_shards
+    probe = _probe_in_place if fits_broadcast(corpus.spark, index.size_bytes) else _probe_at_shards
     return probe(corpus, index, min_documents).select("doc_id", "cleaned.*", "row")
 
 
@@ -177,7 +182,8 @@ def _line_rows(texts: DataFrame, min_chars: int) -> DataFrame:
             columns = [batch["doc_id"].take(rows), lines.numbers, hashes, fingerprints, is_first]
             yield pa.record_batch(columns, ["doc_id", "number", "hash", "fingerprint", "is_first"])
 
-    return texts.mapInArrow(hash_lines, "doc_id bigint, number bigint, hash bigint, fingerprint bigint, is_first boolean")
+    schema = "doc_id bigint, number bigint, hash bigint, fingerprint bigint, is_first boolean"
+    return texts.mapInArrow(hash_lines, schema)
 
 
 def _keys_of(lines: pa.Table) -> np.ndarray:

@@ -58,7 +58,7 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without bytes of earlier ones: (doc_id, n_bytes, n_removed, n_spans, kept_sha256)."""
+    """Each document without the bytes of earlier ones: (doc_id, n_bytes, n_removed, n_spans, kept_sha256)."""
     return remove_repeated_bytes(documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
@@ -85,7 +85,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, and the closest: (doc_id, contaminated, n_items, item_id, similarity)."""
+    """Each document's benchmark items, and the closest: (doc_id, contaminated, n_items, item_id, similarity)."""
     found = find_contamination(documents(spark, data_dir), benchmark(spark, data_dir))
     return found.selectExpr(
         "doc_id",
@@ -97,5 +97,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of 2048 tokens: (doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset)."""
+    """All documents packed by 2048 tokens: (doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset)."""
     return packing.piece_manifest(packing.pack_sequences(documents(spark, data_dir), SEQUENCE_END_ID)).drop("ids")

@@ -67,7 +67,7 @@ class Spool:
 
 
 class BucketQueue:
-    """A priority queue of 64-bit items with few priorities. Each bucket keeps its runs in the order of their arrival."""
+    """A priority queue of 64-bit items with few priorities. Each bucket keeps its runs in order of arrival."""
 
     def __init__(self, scratch: Scratch):
         self._scratch, self._file, self._held_bytes = scratch, None, 0

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from playmart import filesystem
 from playmart.concurrency import task_count
 from playmart.llm.arrays import bounds_of, byte_strings
-from playmart.llm.corpus import Corpus, drawn, ship_package, stored
-from playmart.llm.files import SharedFolder, read_ranges
+from playmart.llm.corpus import Corpus, drawn, stored
+from playmart.llm.files import Records, SharedFolder, read_ranges
 from playmart.llm.text import sliced
 from playmart.llm.tokenizing import ENCODE_BYTES, Encoding, encodable
 from playmart.operators.joins import measured
+from playmart.shipping import ship_package
 
 INDEX = (
     "doc_id bigint, start bigint, n_tokens bigint, file string, offset bigint, length bigint, "
@@ -65,7 +66,7 @@ def write_token_store(
     dictionary = hashlib.sha256(content).hexdigest()
     folder.write(f"{dictionary}.dict", content)
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    def frames(batches: Iterator[pa.RecordBatch]) -> Records:
         compress = zstandard.ZstdCompressor(level, _load_dictionary(folder, dictionary), write_checksum=True).compress
         before = 0
         for batch in sliced(batches, ENCODE_BYTES):

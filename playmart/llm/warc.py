@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
-from playmart.llm.corpus import Corpus, attach, ship_package, stored
-from playmart.llm.files import SharedFolder, read_ranges
+from playmart.llm.corpus import Corpus, attach, stored
+from playmart.llm.files import Records, SharedFolder, read_ranges
 from playmart.llm.text import sliced
 from playmart.operators.joins import lookup
+from playmart.shipping import ship_package
 
 INDEX = (
     "page_id bigint, url string, payload_digest string, record_type string, refers_to bigint, "
@@ -71,9 +72,10 @@ def write_warc(
         raise FileExistsError(f"There already is an archive at {path}.")
     folder = SharedFolder.create(spark, path)
     date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = Corpus(pages, "page_id", "html").rows.selectExpr("doc_id", "make_valid_utf8(row.url) AS url", "binary(text) AS text")
+    columns = ("doc_id", "make_valid_utf8(row.url) AS url", "binary(text) AS text")
+    rows = Corpus(pages, "page_id", "html").rows.selectExpr(*columns)
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Records:
         for batch in sliced(batches):
             entries, contents = zip(*(_format_record(page, date) for page in batch.to_pylist()))
             yield pa.RecordBatch.from_pylist(entries, _ENTRY), [zlib.compress(c, level, _GZIP) for c in contents]

@@ -59,7 +59,8 @@ def tangled_corpus(seed: int, count: int = 250) -> Texts:
     made = [prose(rng, 120)]
     for _ in range(count):
         other, at = rng.choice(made), rng.randint(0, 60)
-        quoting = prose(rng, rng.randint(0, 30)) + other[at : at + rng.randint(20, 110)] + prose(rng, rng.randint(0, 30))
+        quoting = prose(rng, rng.randint(0, 30)) + other[at : at + rng.randint(20, 110)]
+        quoting += prose(rng, rng.randint(0, 30))
         fresh = [word + rng.choice(["", "", "", "", ".\n"]) for word in prose(rng, rng.randint(1, 200))]
         made.append(rng.choice([other, quoting, fresh, edited(rng, other, 1), edited(rng, other, rng.randint(1, 6))]))
     texts = [" ".join(words) for words in made] + 2 * ODD_TEXTS
@@ -72,7 +73,7 @@ def frame(spark: SparkSession, texts: Texts, partitions: int = 3) -> DataFrame:
 
 def by_id(rows: DataFrame, *columns: str) -> dict:
     """The rows by doc_id, which must not repeat."""
-    found = [(row[0], row[1] if len(columns) == 1 else tuple(row[1:])) for row in rows.select("doc_id", *columns).collect()]
+    found = [(doc, tuple(rest) if rest[1:] else rest[0]) for doc, *rest in rows.select("doc_id", *columns).collect()]
     assert len(dict(found)) == len(found)
     return dict(found)
 

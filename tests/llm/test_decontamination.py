@@ -83,7 +83,8 @@ def test_formatting_odd_items_and_the_edges_of_texts(spark):
         4: "which élan of these",
         5: None,
     }
-    rows = find_contamination(frame(spark, texts, 1).orderBy("doc_id").coalesce(1), literal_rows(spark, items, BENCHMARK))
+    side_by_side = frame(spark, texts, 1).sortWithinPartitions("doc_id")
+    rows = find_contamination(side_by_side, literal_rows(spark, items, BENCHMARK))
     assert by_id(rows, "matches") == {1: [(1.0, 1, 1, 8)], 2: [(1.0, None, 1, 1)], 3: [], 4: [], 5: []}
 
 

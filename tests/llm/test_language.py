@@ -36,12 +36,13 @@ def test_clear_texts_ties_and_texts_without_letters(spark):
 
 def test_one_language_and_none(spark):
     docs = frame(spark, {1: "the children are playing", 2: "xyz"})
-    assert by_id(identify_languages(docs, {"en": DICTIONARIES["en"]}), "closest", "lang") == {1: ("en", "en"), 2: ("en", "und")}
+    english = identify_languages(docs, {"en": DICTIONARIES["en"]})
+    assert by_id(english, "closest", "lang") == {1: ("en", "en"), 2: ("en", "und")}
     assert set(by_id(identify_languages(docs, {}), "closest", "lang", "margin").values()) == {("und", "und", 0.0)}
 
 
 def test_fitting_skips_unusable_rows_and_counts_copies_once(spark):
-    rows = [(1, "hello", "en"), (1, "hello", "en"), (None, "hello", "en"), (2, "hallo", None), (3, None, "de"), (4, "1", "fr")]
+    rows = [(doc, "hello", "en") for doc in (1, 1, None)] + [(2, "hallo", None), (3, None, "de"), (4, "1", "fr")]
     assert fit_dictionaries(labelled(spark, rows)) == {"en": b"hello"}
     assert fit_dictionaries(labelled(spark, [])) == {}
 

@@ -57,4 +57,5 @@ def test_probing_at_the_shards(spark, tangled, no_broadcasts):
 
 def test_an_index_cleans_later_documents(spark):
     index = LineIndex.build(Corpus(frame(spark, {1: "all rights reserved\nonly said once", 2: "All rights reserved"})))
-    assert cleaned(frame(spark, {3: "only said once\nall rights reserved"}), index=index) == {3: ("only said once", 2, 1)}
+    later = frame(spark, {3: "only said once\nall rights reserved"})
+    assert cleaned(later, index=index) == {3: ("only said once", 2, 1)}

@@ -42,7 +42,8 @@ def archived(docs):
 
 
 def contaminated(docs):
-    return find_contamination(docs, literal_rows(docs.sparkSession, [(1, TEXT)], BENCHMARK)).select("doc_id", "contaminated")
+    items = literal_rows(docs.sparkSession, [(1, TEXT)], BENCHMARK)
+    return find_contamination(docs, items).select("doc_id", "contaminated")
 
 
 def for_each_row(text, lesser, null, huge) -> list[tuple]:

@@ -45,7 +45,8 @@ def test_measures_against_counting(spark, tangled):
     rng = random.Random(8)
     parts = ["a", "b", "a b c d", "#é*", "\n", "\n", "\n\n", " \n", "\r\n", "<p>"]
     texts = tangled | {doc: " ".join(rng.choices(parts, k=doc)) for doc in range(150)}
-    assert by_id(judge_repetition(frame(spark, texts)), *MEASURES) == {doc: measures(text) for doc, text in texts.items()}
+    expected = {doc: measures(text) for doc, text in texts.items()}
+    assert by_id(judge_repetition(frame(spark, texts)), *MEASURES) == expected
 
 
 def test_each_limit_from_both_sides(spark):

@@ -48,5 +48,6 @@ def test_a_later_holder_of_an_anchor_can_be_the_only_source(spark):
 
 def test_the_query_on_sample_data(spark, sample_data, sample_texts):
     assert by_id(queries.substring_dedup(spark, sample_data), "kept_sha256", "n_words", "n_removed") == {
-        doc: (hashlib.sha256(text.encode()).hexdigest(), *counts) for doc, (text, *counts) in expected(sample_texts).items()
+        doc: (hashlib.sha256(text.encode()).hexdigest(), *counts)
+        for doc, (text, *counts) in expected(sample_texts).items()
     }

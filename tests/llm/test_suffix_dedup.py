@@ -17,7 +17,8 @@ from tests.llm.corpora import by_id, frame, repeated_places, tangled_corpus
 def expected(texts, window=50) -> dict:
     contents, result = {doc: (text or "").encode() for doc, text in texts.items()}, {}
     for doc, gone in repeated_places(contents, window).items():
-        starts, ends = sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone)
+        starts = sorted(at for at in gone if at - 1 not in gone)
+        ends = sorted(at + 1 for at in gone if at + 1 not in gone)
         kept = bytes(byte for at, byte in enumerate(contents[doc]) if at not in gone)
         result[doc] = (kept, len(contents[doc]), list(zip(starts, ends)))
     return result
@@ -69,7 +70,8 @@ def test_against_all_windows(spark, tangled, window, partitions):
 
 
 def test_with_spills_overfull_anchors_and_no_broadcasts(spark, no_broadcasts):
-    texts = tangled_corpus(seed=5, count=40) | {n: f"{n * 7919} all rights reserved, in every form {n % 7}" * 3 for n in range(99)}
+    stock_phrases = {n: f"{n * 7919} all rights reserved, in every form {n % 7}" * 3 for n in range(99)}
+    texts = tangled_corpus(seed=5, count=40) | stock_phrases
     kept = remove_repeated_bytes(frame(spark, texts, 6), 36, shard_bytes=2000, memory_bytes=4096)
     assert by_id(kept, "kept", "n_bytes", "spans") == expected(texts, 36)
 
