@@ -32,12 +32,15 @@ _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """The limits of a document that is kept. Lengths are in words, and percentages are of all its words."""
+    """The limits of a document that is kept. Lengths are in words, and percentages are of all its words.
+
+    A long repeat is more than a usual sentence, so a short text is not rejected for saying one thing twice.
+    """
 
     min_words: int = 50
     short_repeat: int = 3
     max_short_repeat_percent: int = 50
-    long_repeat: int = 10
+    long_repeat: int = 20
     max_long_repeat_percent: int = 30
     max_repeat_length: int = 200
 

@@ -23,7 +23,7 @@ def measures(text: str | None) -> tuple:
         len(re.findall(r"[#*$%&|<>]", text or "")),
         len(lines) - len(set(lines)),
         words_in_repeats(words, 3),
-        words_in_repeats(words, 10),
+        words_in_repeats(words, 20),
         max((len(commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])), default=0),
     )
 
@@ -61,8 +61,10 @@ def test_each_limit_from_both_sides(spark):
         numbered("x", 49): (True, False),
         short_repeats(40): (False, True),
         short_repeats(39): (True, False),
-        twice(15, 70): (False, True),
-        twice(15, 69): (False, False),
+        twice(19, 40): (False, True),
+        twice(20, 40): (False, False),
+        twice(30, 140): (False, True),
+        twice(30, 139): (False, False),
         twice(200, 5000): (False, True),
         twice(201, 5000): (False, False),
     }
