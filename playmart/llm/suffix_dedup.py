@@ -3,17 +3,17 @@
 In a suffix array, all occurrences of a string are neighbours. One array over the corpus would be one task, so the
 corpus is first divided in a way that keeps equal strings together:
 
-1. Each window has an anchor, the inner stretch with the least hash, and equal windows have equal anchors. Neighbouring
+1. Each window has an anchor, the inner part with the least hash, and equal windows have equal anchors. Neighbouring
    windows with one anchor form a piece. Only pieces whose anchor occurs in another document can match.
 2. Identical pieces would be neighbours in any suffix array. They are merged before sorting, so a passage costs the
-   same however many documents have it.
+   same however many documents have it. Pieces overlap, so that is first done for whole runs of them.
 3. The distinct pieces are dealt into shards by anchor. Each task sorts its shard's suffixes in external memory
    (``induced_sort``) and reads the matches off the common prefixes as they stream by.
 
 Hashes only decide where a piece goes. Every byte that is removed has been compared exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +54,8 @@ _SPANS = ["doc_id", "start", "end"]
 _SLICE_BYTES = 2**16
 _CHUNK_BYTES = 2**24
 _PIECE_WINDOWS = 64
+# A run ends before one anchor in this many, whichever document it is in, and has at most the second number of pieces.
+_RUN_PIECES, _LONGEST_RUN = 16, 1024
 
 
 def remove_repeated_bytes(
@@ -84,9 +86,10 @@ def remove_repeated_bytes(
 
     corpus = Corpus(docs)
     spill_folder = spill_folder or SharedFolder.create(corpus.spark, new_folder(corpus.spark, "spill")).mounted_path
-    pieces = _distinct_pieces(corpus, window_bytes)
-    copies, distinct = pieces.where("bytes IS NULL").select(_SPANS), pieces.where("bytes IS NOT NULL")
-    matches = _match_pieces(distinct, window_bytes, shard_bytes, spill_folder, memory_bytes)
+    runs = _distinct(_with_shared_pieces(corpus, window_bytes), _cut_runs, window_bytes)
+    pieces = _distinct(runs.where("bytes IS NOT NULL").withColumnRenamed("bytes", "text"), _cut_pieces, window_bytes)
+    copies = runs.union(pieces).where("bytes IS NULL").select(_SPANS)
+    matches = _match_pieces(pieces.where("bytes IS NOT NULL"), window_bytes, shard_bytes, spill_folder, memory_bytes)
     marked = attach(corpus.rows, spans_by_document(copies.union(matches)))
     return marked.withColumn("result", remove("text", "starts", "ends")).select("doc_id", "result.*", "row")
 
@@ -101,7 +104,7 @@ class _Pieces(NamedTuple):
 
     @classmethod
     def of(cls, texts: Texts, window: int) -> "_Pieces":
-        width = (window + 1) // 2
+        width = _anchor_bytes(window)
         least = sliding_minima(hash_byte_windows(texts.data, width), window - width + 1)
         # Runs of one anchor also end where a text begins and where its last window has begun.
         lasts = np.maximum(texts.bounds[1:] - window + 1, texts.bounds[:-1])
@@ -114,18 +117,44 @@ class _Pieces(NamedTuple):
         ends = np.minimum(starts + _PIECE_WINDOWS, np.repeat(cuts[1:], parts))
         return cls(mix(least[starts]), starts, ends, np.diff(np.searchsorted(starts, texts.bounds)))
 
+    def as_rows(self, texts: Texts, doc_ids: pa.Array, text_starts: np.ndarray | int, window: int) -> pa.RecordBatch:
+        """Rows of ``_PIECES``, for texts that begin at ``text_starts`` in their documents."""
+        shifts = np.repeat(text_starts - texts.bounds[:-1], self.counts)
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids.take(owners(self.counts)),
+                "start": self.starts + shifts,
+                "end": self.ends + shifts,
+                "anchor": self.anchors.view(np.int64),
+                "bytes": texts.cut(self.starts, self.ends + window - 1),
+            }
+        )
 
-def _distinct_pieces(corpus: Corpus, window: int) -> DataFrame:
-    """The stored pieces whose anchor another document has too. Only the earliest of identical ones keep their bytes."""
+
+def _anchor_bytes(window: int) -> int:
+    """Shorter anchors make fewer pieces, but more documents share them by chance."""
+    return window - 3 * window // 8
+
+
+def _with_shared_pieces(corpus: Corpus, window: int) -> DataFrame:
+    """The texts that share an anchor with another, and spans (starts, ends) of the numbers of the pieces that do."""
 
     def postings_of(batch: pa.RecordBatch) -> Postings:
         pieces = _Pieces.of(Texts(batch["text"]), window)
         return Postings.numbered(batch, pieces.anchors, pieces.counts)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    expected = 2 * corpus.text_bytes // (window - _anchor_bytes(window) + 2)
+    places = shared_places(corpus.texts, postings_of, expected, _SLICE_BYTES)
+    return attach(corpus.texts, spans_by_document(places), "inner")
+
+
+def _distinct(texts: DataFrame, cut: Callable[[pa.RecordBatch, int], pa.RecordBatch], window: int) -> DataFrame:
+    """Store the runs or pieces that are ``cut`` from the texts. Of identical ones, only the earliest keep bytes."""
+
+    def cut_and_merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in sliced(batches, _SLICE_BYTES):
-            chunk.append(_cut_pieces(batch, window))
+            chunk.append(cut(batch, window))
             size += chunk[-1].nbytes
             if size >= _CHUNK_BYTES:
                 yield from _merge_identical(pa.concat_batches(chunk))
@@ -133,31 +162,29 @@ def _distinct_pieces(corpus: Corpus, window: int) -> DataFrame:
         if chunk:
             yield from _merge_identical(pa.concat_batches(chunk))
 
-    places = shared_places(corpus.texts, postings_of, 4 * corpus.text_bytes // (window + 4), _SLICE_BYTES)
-    pieces = attach(corpus.texts, spans_by_document(places), "inner").mapInArrow(cut, _PIECES)
-    # Each chunk has left one document per distinct piece, so no partition of this window is hot.
-    identical = Window.partitionBy("anchor", "bytes")
-    is_first = F.col("doc_id") == F.min("doc_id").over(identical)
+    # Each chunk has left one document for the same bytes, so no partition of this window is hot.
+    is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("anchor", "bytes"))
+    marked = texts.mapInArrow(cut_and_merge, _PIECES).withColumn("is_first", is_first)
     first_only = {name: F.when(F.col("is_first"), F.col(name)) for name in ("anchor", "bytes")}
-    return stored(pieces.withColumn("is_first", is_first).withColumns(first_only).drop("is_first"), "pieces")
+    return stored(marked.withColumns(first_only).drop("is_first"), "pieces")
 
 
-def _cut_pieces(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The pieces that a batch's spans (starts, ends) number."""
+def _cut_runs(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The pieces that a batch's spans (starts, ends) number, neighbours joined into runs."""
     texts = Texts(batch["text"])
     pieces, (firsts, sizes), (afters, _) = _Pieces.of(texts, window), flat(batch["starts"]), flat(batch["ends"])
     rows = np.repeat(owners(sizes), afters - firsts)
     chosen = bounds_of(pieces.counts)[rows] + ranges(firsts, afters - firsts)
-    starts, ends = pieces.starts[chosen], pieces.ends[chosen]
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": starts - texts.bounds[rows],
-            "end": ends - texts.bounds[rows],
-            "anchor": pieces.anchors[chosen].view(np.int64),
-            "bytes": texts.cut(starts, ends + window - 1),
-        }
-    )
+    bounds = run_bounds((ranges(0, afters - firsts) % _LONGEST_RUN == 0) | (pieces.anchors[chosen] % _RUN_PIECES == 0))
+    rows, first, last = rows[bounds[:-1]], chosen[bounds[:-1]], chosen[bounds[1:] - 1]
+    counts = np.bincount(rows, minlength=len(texts))
+    runs = _Pieces(pieces.anchors[first], pieces.starts[first], pieces.ends[last], counts)
+    return runs.as_rows(texts, batch["doc_id"], 0, window)
+
+
+def _cut_pieces(runs: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    texts = Texts(runs["text"])
+    return _Pieces.of(texts, window).as_rows(texts, runs["doc_id"], runs["start"].to_numpy(), window)
 
 
 def _merge_identical(pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
