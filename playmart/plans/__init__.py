@@ -1 +1 @@
-"""The end-to-end jobs: lake, warehouse, hourly load and daily backfill."""
+"""The end-to-end jobs: lake, warehouse, hourly load, gated load, daily backfill and migration."""

@@ -61,7 +61,7 @@ def compact(
     stored_schema = target.table.within(dict.fromkeys(target.table.partition_by))
 
     def merge(folder: str, files: list[DataFile]) -> None:
-        # Merged files are smaller than their sources were together, so it may take another round.
+        # Merged files are smaller than their sources were together, so it may take another pass.
         count = max(sum(file.size for file in files) // file_bytes, 1)
         rows = target.spark.read.schema(stored_schema.ddl).parquet(f"{target.path}{folder}")
         rows = rows.where(source_file().isin([file.path for file in files]))

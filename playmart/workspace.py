@@ -1,7 +1,7 @@
 """Working storage that outlives executors.
 
 Everything lies under the shared folder named by ``spark.checkpoint.dir``, in one subfolder per
-Spark application. Nothing here deletes: expire that subfolder as you would Spark's checkpoints.
+Spark application. Results are read from there, so it stays: expire it as you would Spark's checkpoints.
 """
 
 import re
