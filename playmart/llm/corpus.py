@@ -2,10 +2,11 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.concurrency import task_count
 from playmart.operators.joins import broadcast_limit, lookup
 from playmart.operators.ranking import first_row
 from playmart.shipping import ship_package
@@ -100,6 +101,16 @@ def in_blocks(rows: DataFrame, key: str, unit: str, weight: Column, limit: int)
     return lookup(rows, sizes, [key]).withColumn("block", F.pmod(F.xxhash64(unit), F.col("blocks")))
 
 
+def partitions_for(spark: SparkSession, parts: int) -> int:
+    """A partition for each part of the work, up to a few times as many as the session is set up for."""
+    return min(parts, 4 * task_count(spark))
+
+
+def dealt_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group rows by a ``number`` below ``count``. Tasks get equally many groups, which hashing would not give them."""
+    return rows.repartitionById(partitions_for(rows.sparkSession, count), number).groupBy(number)
+
+
 def drawn(share: Column | float, *columns: str) -> Column:
     """Whether a row belongs to a sample of that share. It depends on the row alone, not on partitions or retries."""
     return F.pmod(F.xxhash64(*columns), F.lit(2**52)) < F.lit(share) * 2**52

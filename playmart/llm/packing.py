@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import bounds_of, byte_strings, nested, owners
-from playmart.llm.corpus import Corpus
+from playmart.llm.corpus import Corpus, dealt_evenly
 from playmart.llm.hashing import mix
 from playmart.llm.text import Texts, sliced
 from playmart.llm.tokenizing import ENCODE_BYTES, Encoding, encodable
@@ -126,7 +126,7 @@ def pack_sequences(
 
     encoded = encodable(corpus.texts).mapInArrow(encode, "doc_id bigint, ids binary")
     dealt = encoded.withColumn("stream", F.pmod(F.xxhash64("doc_id"), F.lit(streams)).cast("int"))
-    return dealt.repartitionById(streams, "stream").groupBy("stream").applyInArrow(pack, SEQUENCES)
+    return dealt_evenly(dealt, "stream", streams).applyInArrow(pack, SEQUENCES)
 
 
 def _pack_stream(rows: pa.RecordBatch, id_type: np.dtype, capacity: int, max_gap: int) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,12 @@ A posting says that a document has a key at some place. As Spark rows, postings
 the corpus. So a task packs those of a chunk of documents into one row per key shard, under ten bytes each, and Spark
 shuffles these rows. A key that several documents of one chunk hold is settled there and sent on for one of them only.
 However common it is, its shard then gets it once per chunk and not once per document.
+
+With millions of shards, a chunk would have only a posting or two for each, and packing would gain nothing. Postings
+then travel in several hops, each of which decides one digit of their shard's number and packs them anew.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,11 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import consecutive, per_run, ranges, run_bounds, run_heads
+from playmart.llm.corpus import dealt_evenly
+from playmart.llm.hashing import mix
 from playmart.llm.text import SLICE_BYTES, sliced
 
 # The postings that a task holds at a time, before the shuffle and after it.
 CHUNK_POSTINGS = 2**20
 SHARD_POSTINGS = 2**20
+# The most rows that one chunk is packed into.
+MAX_FAN_OUT = 4096
 
 # The place of a posting that only tells its shard that the key exists, since it has been answered in its chunk.
 ANSWERED = -1
@@ -95,13 +103,31 @@ def exchange(
     ``settle_chunk`` answers what one chunk suffices for and returns the postings to send on. ``settle_shard`` then
     sees all that were sent for its keys. ``expected`` is about how many postings there are.
     """
-    shards = max(texts.sparkSession.sparkContext.defaultParallelism, expected // SHARD_POSTINGS)
+    wanted = max(texts.sparkSession.sparkContext.defaultParallelism, expected // SHARD_POSTINGS, 2)
+    hops = math.ceil(math.log(wanted, MAX_FAN_OUT))
+    fan_out = math.ceil(wanted ** (1 / hops))
+    shards = fan_out**hops
+
+    def forward(postings: Postings, shard: int, hop: int) -> pa.RecordBatch:
+        """Settle what can be, and pack the rest for the shards that differ from this one in the hop's digit."""
+        answers, unsettled = settle_chunk(postings)
+        unit = fan_out**hop
+        digits = unsettled.key // np.uint64(unit) % np.uint64(fan_out)
+        other_digits = shard - shard // unit % fan_out * unit
+        rows = [{"shard": other_digits + digit * unit, **row} for digit, row in _pack(unsettled, digits)]
+        settled = {"shard": shard, "answers": np.array(answers, np.int64).tobytes()}
+        return pa.RecordBatch.from_pylist([*rows, settled], _PACKED)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(map(postings_of, sliced(batches, slice_bytes))):
-            answers, unsettled = settle_chunk(chunk)
-            settled = {"shard": int(chunk.doc[0]) % shards, "answers": np.array(answers, np.int64).tobytes()}
-            yield pa.RecordBatch.from_pylist([*_pack(unsettled, shards), settled], _PACKED)
+            yield forward(chunk, int(mix(chunk.doc[:1].view(np.uint64))[0]) % shards, 0)
+
+    def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+        def onward(rows: pa.Table) -> pa.Table:
+            settled = rows.filter(rows["answers"].is_valid()).cast(_PACKED)
+            return pa.Table.from_batches([forward(_unpack(rows), rows["shard"][0].as_py(), hop), *settled.to_batches()])
+
+        return onward
 
     def receive(rows: pa.Table) -> pa.Table:
         settled = [np.frombuffer(part, np.int64) for part in rows["answers"].drop_null().to_pylist()]
@@ -109,8 +135,9 @@ def exchange(
         return pa.table(list(np.concatenate(answers, axis=1)), list(columns))
 
     packed = texts.mapInArrow(send, "shard int, keys binary, places binary, answers binary")
-    by_shard = packed.repartitionById(shards, "shard").groupBy("shard")
-    return by_shard.applyInArrow(receive, ", ".join(f"{name} bigint" for name in columns))
+    for hop in range(1, hops):
+        packed = dealt_evenly(packed, "shard", shards).applyInArrow(relay(hop), packed.schema)
+    return dealt_evenly(packed, "shard", shards).applyInArrow(receive, ", ".join(f"{name} bigint" for name in columns))
 
 
 def _chunks(parts: Iterable[Postings]) -> Iterator[Postings]:
@@ -125,12 +152,12 @@ def _chunks(parts: Iterable[Postings]) -> Iterator[Postings]:
         yield Postings.concatenate(held)
 
 
-def _pack(postings: Postings, shards: int) -> Iterator[dict]:
-    """One row per shard. Postings keep the order of the text, so the steps from place to place compress well."""
-    shard = (postings.key % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    postings, shard = postings.take(order), shard[order]
-    bounds = run_bounds(run_heads(shard))
+def _pack(postings: Postings, digits: np.ndarray) -> Iterator[tuple[int, dict]]:
+    """One row per digit. Postings keep the order of the text, so the steps from place to place compress well."""
+    digits = digits.astype(np.uint16)
+    order = np.argsort(digits, kind="stable")
+    postings, digits = postings.take(order), digits[order]
+    bounds = run_bounds(run_heads(digits))
     places = np.stack([postings.doc, postings.at])
     steps = np.diff(places, prepend=0)
     steps[:, bounds[:-1]] = places[:, bounds[:-1]]
@@ -139,7 +166,7 @@ def _pack(postings: Postings, shards: int) -> Iterator[dict]:
     compress = zstandard.ZstdCompressor(level=1).compress
     for first, after in zip(bounds[:-1], bounds[1:]):
         keys, packed = postings.key[first:after].tobytes(), compress(planes[..., first:after].tobytes())
-        yield {"shard": int(shard[first]), "keys": keys, "places": packed}
+        yield int(digits[first]), {"keys": keys, "places": packed}
 
 
 def _unpack(rows: pa.Table) -> Postings:

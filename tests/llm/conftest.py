@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from playmart.llm import postings
 from playmart.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import Texts, tangled_corpus
 
@@ -18,6 +19,13 @@ def sample_texts(sample_data) -> Texts:
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+@pytest.fixture
+def several_hops(monkeypatch):
+    """Route postings as for a corpus with far more shards than a chunk can be packed for."""
+    monkeypatch.setattr(postings, "SHARD_POSTINGS", 500)
+    monkeypatch.setattr(postings, "MAX_FAN_OUT", 4)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Plan as for a corpus so large that nothing fits a broadcast."""

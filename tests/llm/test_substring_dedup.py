@@ -24,7 +24,7 @@ def test_against_all_windows(spark, tangled, window, partitions):
     assert by_id(kept, "text", "n_words", "n_removed") == expected(tangled, window)
 
 
-def test_without_broadcasts(spark, no_broadcasts):
+def test_with_the_plans_of_a_huge_corpus(spark, no_broadcasts, several_hops):
     texts = tangled_corpus(seed=3)
     assert by_id(remove_repeats(frame(spark, texts, 8)), "text", "n_words", "n_removed") == expected(texts)
 
