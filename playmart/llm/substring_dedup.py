@@ -16,13 +16,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import covered, flat, list_sizes, owners, ranges, run_bounds, run_heads, sums
+from playmart.llm.arrays import (
+    consecutive,
+    covered,
+    flat,
+    list_sizes,
+    nested,
+    owners,
+    ranges,
+    run_bounds,
+    run_heads,
+    sums,
+)
 from playmart.llm.corpus import Corpus, attach, in_blocks, stored
 from playmart.llm.postings import ANSWERED, Answers, Postings, SharedKeys, exchange, spans_by_document
 from playmart.llm.text import Texts, slice_bounds, sliced
 from playmart.operators.joins import lookup
 
-REPEATS = "doc_id bigint, start bigint, length bigint, source_id bigint, source_start bigint"
+# A document's repeats, and the spans of words that they cover together.
+_FINDINGS = (
+    "doc_id bigint, repeats array<struct<start: bigint, length: bigint, source_id: bigint, source_start: bigint>>, "
+    "starts array<bigint>, ends array<bigint>"
+)
 
 # A hit says that the words from start to end are those from start + shift in the source. If it is crowded, it only
 # says that anchors begin at the words from start to end.
@@ -39,7 +54,7 @@ def shared_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
     Together they cover exactly the words that ``remove_repeats`` removes. Which of several earlier holders is named as
     the source may differ from run to run.
     """
-    return _find_repeats(Corpus(docs), window_words)
+    return _find_repeats(Corpus(docs), window_words).select("doc_id", F.inline("repeats"))
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
@@ -53,13 +68,13 @@ def remove_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
     """
 
     @F.arrow_udf("text string, n_words bigint, n_removed bigint")
-    def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_without(texts.slice(*rows), spans.slice(*rows)) for rows in slice_bounds(texts)])
+    def remove(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        parts = ([column.slice(*rows) for column in (texts, starts, ends)] for rows in slice_bounds(texts))
+        return pa.concat_arrays([_without(*part) for part in parts])
 
     corpus = Corpus(docs)
-    repeats = _find_repeats(corpus, window_words)
-    spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
-    return attach(corpus.rows, spans).withColumn("kept", remove("text", "spans")).select("doc_id", "kept.*", "row")
+    marked = attach(corpus.rows, _find_repeats(corpus, window_words).drop("repeats").where("size(starts) > 0"))
+    return marked.withColumn("kept", remove("text", "starts", "ends")).select("doc_id", "kept.*", "row")
 
 
 def _find_repeats(corpus: Corpus, window: int) -> DataFrame:
@@ -71,14 +86,15 @@ def _find_repeats(corpus: Corpus, window: int) -> DataFrame:
     named = plain.selectExpr("source_id AS doc_id").union(hits.select("doc_id")).distinct()
     texts = stored(attach(corpus.texts, named, "left_semi"), "texts")
     seeds = plain.union(_choose_sources(texts, crowded, block, window))
-    diagonals = seeds.groupBy("doc_id", "source_id", "shift").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    diagonals = seeds.groupBy("doc_id", "source_id", "shift").agg(*extent)
     excerpts = _cut_excerpts(texts, stored(diagonals, "diagonals"), window - block)
     by_document = excerpts.groupBy("doc_id").agg(F.collect_list(F.struct(*excerpts.columns[1:])).alias("excerpts"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_extend(batch, window) for batch in sliced(batches))
 
-    return texts.join(by_document, "doc_id").mapInArrow(extend, REPEATS)
+    return texts.join(by_document, "doc_id").mapInArrow(extend, _FINDINGS)
 
 
 def _probe(texts: DataFrame, block: int, words: int) -> DataFrame:
@@ -178,21 +194,21 @@ def _extend(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     bounds = run_bounds(run_heads(which, equal))
     lengths = np.diff(bounds)
     long = equal[bounds[:-1]] & (lengths >= window)
-    which, step = which[bounds[:-1][long]], step[bounds[:-1][long]]
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(rows[which]),
-            "start": start[which] + step,
-            "length": lengths[long],
-            "source_id": excerpts.field("source_id").take(which),
-            "source_start": excerpts.field("source_start").to_numpy()[which] + step,
-        }
-    )
-
-
-def _without(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
-    words, repeats = Texts(texts).words(), spans.flatten()
-    starts = np.repeat(words.bounds[:-1], list_sizes(spans)) + repeats.field("start").to_numpy()
-    removed = covered(len(words), starts, starts + repeats.field("length").to_numpy())
+    which, step, lengths = which[bounds[:-1][long]], step[bounds[:-1][long]], lengths[long]
+    rows, start = rows[which], start[which] + step
+    source = [excerpts.field("source_id").take(which), excerpts.field("source_start").to_numpy()[which] + step]
+    repeats = pa.StructArray.from_arrays([start, lengths, *source], ["start", "length", "source_id", "source_start"])
+    counts, firsts = words.counts[: len(batch)], words.bounds[rows] + start
+    removed = covered(counts.sum(), firsts, firsts + lengths)
+    span_rows, *edges = consecutive(owners(counts)[removed], ranges(0, counts)[removed])
+    lists = [(repeats, rows), *((edge, span_rows) for edge in edges)]
+    columns = [nested(values, np.searchsorted(owner, np.arange(len(batch) + 1))) for values, owner in lists]
+    return pa.record_batch([batch["doc_id"], *columns], ["doc_id", "repeats", "starts", "ends"])
+
+
+def _without(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.StructArray:
+    words = Texts(texts).words()
+    firsts = np.repeat(words.bounds[:-1], list_sizes(starts))
+    removed = covered(len(words), firsts + flat(starts)[0], firsts + flat(ends)[0])
     columns = [words.joined(~removed), words.counts, sums(removed, words.bounds)]
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
