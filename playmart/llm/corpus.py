@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playmart.concurrency import task_count
 from playmart.operators.joins import broadcast_limit, lookup
@@ -13,6 +12,7 @@ from playmart.shipping import ship_package
 from playmart.workspace import materialize
 
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 16
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -69,27 +69,20 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
 
 
 def attach(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``findings`` to ``texts`` by doc_id.
+    """Join ``findings``, which have only numeric columns, to ``texts`` by doc_id.
 
     The findings are stored and measured. If they fit a broadcast the texts stay where they are; otherwise the texts
     are shuffled, but never sorted.
     """
     findings = stored(findings, "findings")
-    size = findings.agg(F.sum(_bytes_of(F.struct("*"), findings.schema))).first()[0] or 0
+    size = findings.count() * (_BYTES_PER_ROW + 8 * len(findings.columns))
     strategy = "broadcast" if fits_broadcast(texts.sparkSession, size) else "shuffle_hash"
     return texts.join(findings.hint(strategy), "doc_id", how)
 
 
-def _bytes_of(value: Column, kind: T.DataType) -> Column:
-    """About what a value takes in one of Spark's rows."""
-    if isinstance(kind, T.StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
-    if isinstance(kind, T.ArrayType):
-        empty = F.lit(24).cast("bigint")
-        return F.zeroifnull(F.aggregate(value, empty, lambda total, item: total + _bytes_of(item, kind.elementType)))
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.zeroifnull(F.octet_length(value)) + 16
-    return F.lit(8)
+def attach_spans(texts: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
+    """Like ``attach``, for lists of places that a large share of all documents have, which outgrow any broadcast."""
+    return texts.join(stored(spans, "spans").hint("shuffle_hash"), "doc_id", how)
 
 
 def in_blocks(rows: DataFrame, key: str, unit: str, weight: Column, limit: int) -> DataFrame:

@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import (
+    bounds_of,
     consecutive,
     covered,
     flat,
@@ -28,7 +30,7 @@ from playmart.llm.arrays import (
     run_heads,
     sums,
 )
-from playmart.llm.corpus import Corpus, attach, in_blocks, stored
+from playmart.llm.corpus import Corpus, attach, attach_spans, in_blocks, stored
 from playmart.llm.postings import ANSWERED, Answers, Postings, SharedKeys, exchange, spans_by_document
 from playmart.llm.text import Texts, slice_bounds, sliced
 from playmart.operators.joins import lookup
@@ -46,6 +48,8 @@ _HITS = ["doc_id", "start", "end", "source_id", "shift", "crowded"]
 _BYTES_PER_WORD = 6
 # The words of excerpts that are cut from one copy of a source's text.
 _EXCERPT_WORDS = 2**17
+# An anchor is crowded if it is a block in several places, or occurs more often than this.
+_FEW = 8
 
 
 def shared_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
@@ -73,7 +77,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
         return pa.concat_arrays([_without(*part) for part in parts])
 
     corpus = Corpus(docs)
-    marked = attach(corpus.rows, _find_repeats(corpus, window_words).drop("repeats").where("size(starts) > 0"))
+    marked = attach_spans(corpus.rows, _find_repeats(corpus, window_words).drop("repeats"))
     return marked.withColumn("kept", remove("text", "starts", "ends")).select("doc_id", "kept.*", "row")
 
 
@@ -86,13 +90,14 @@ def _find_repeats(corpus: Corpus, window: int) -> DataFrame:
     named = plain.selectExpr("source_id AS doc_id").union(hits.select("doc_id")).distinct()
     texts = stored(attach(corpus.texts, named, "left_semi"), "texts")
     seeds = plain.union(_choose_sources(texts, crowded, block, window))
-    extent = F.min("start").alias("start"), F.max("end").alias("end")
-    diagonals = seeds.groupBy("doc_id", "source_id", "shift").agg(*extent)
-    excerpts = _cut_excerpts(texts, stored(diagonals, "diagonals"), window - block)
+    excerpts = _cut_excerpts(texts, stored(_chain(seeds), "chains"), window - block)
     by_document = excerpts.groupBy("doc_id").agg(F.collect_list(F.struct(*excerpts.columns[1:])).alias("excerpts"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_extend(batch, window) for batch in sliced(batches))
+        for batch in batches:
+            sizes = pc.binary_length(batch["excerpts"].flatten().field("words")).to_numpy()
+            excerpt_bytes = sums(sizes, bounds_of(list_sizes(batch["excerpts"])))
+            yield from (_extend(batch.slice(*rows), window) for rows in slice_bounds(batch["text"], more=excerpt_bytes))
 
     return texts.join(by_document, "doc_id").mapInArrow(extend, _FINDINGS)
 
@@ -118,7 +123,8 @@ def _probe(texts: DataFrame, block: int, words: int) -> DataFrame:
         shared = SharedKeys(postings)
         is_block = shared.postings.at % block == 0
         blocks = shared.per_key(np.add, is_block.astype(np.int64))
-        is_plain = (blocks == 1) & (shared.per_key(np.minimum, shared.postings.at) >= 0)
+        is_rare = shared.per_key(np.add, np.ones_like(blocks)) <= _FEW
+        is_plain = (blocks == 1) & is_rare & (shared.per_key(np.minimum, shared.postings.at) >= 0)
         plain = _hits(shared, is_block & is_plain, block)
         return np.concatenate([plain, crowded(postings, shared.members[(blocks > 0) & ~is_plain])], axis=1)
 
@@ -126,7 +132,10 @@ def _probe(texts: DataFrame, block: int, words: int) -> DataFrame:
 
 
 def _choose_sources(texts: DataFrame, crowded: DataFrame, block: int, window: int) -> DataFrame:
-    """Hits for the whole windows around crowded anchors, each with one earlier document that has the same window."""
+    """Hits for the whole windows around crowded anchors, each with one earlier document that has the same window.
+
+    Of the windows that start within one window's length, the first and the last cover all, so only they are returned.
+    """
 
     def postings_of(batch: pa.RecordBatch) -> Postings:
         keys, counts = Texts(batch["text"]).words().windows(window)
@@ -141,8 +150,20 @@ def _choose_sources(texts: DataFrame, crowded: DataFrame, block: int, window: in
         return _hits(shared, earliest, window), shared.replaced_by(shared.postings.take(earliest))
 
     windows = crowded.agg(F.sum(F.col("end") - F.col("start") + window - block)).first()[0] or 0
-    anchored = attach(texts, spans_by_document(crowded), "inner")
-    return exchange(anchored, postings_of, settle_chunk, lambda postings: settle_chunk(postings)[0], _HITS, windows)
+    anchored = attach_spans(texts, spans_by_document(crowded), "inner")
+    hits = exchange(anchored, postings_of, settle_chunk, lambda postings: settle_chunk(postings)[0], _HITS, windows)
+    neighbours = Window.partitionBy("doc_id", F.expr(f"start div {window}"))
+    is_outer = F.col("start").isin(F.min("start").over(neighbours), F.max("start").over(neighbours))
+    return hits.withColumn("is_outer", is_outer).where("is_outer").drop("is_outer")
+
+
+def _chain(hits: DataFrame) -> DataFrame:
+    """Make one of the hits that touch or overlap and have the same source at the same shift."""
+    diagonal = ["doc_id", "source_id", "shift"]
+    in_order = Window.partitionBy(*diagonal).orderBy("start", "end")
+    after_gap = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chained = hits.withColumn("after_gap", after_gap).withColumn("chain", F.count_if("after_gap").over(in_order))
+    return chained.groupBy(*diagonal, "chain").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
 def _hits(shared: SharedKeys, is_source: np.ndarray, width: int) -> Answers:
@@ -155,8 +176,8 @@ def _hits(shared: SharedKeys, is_source: np.ndarray, width: int) -> Answers:
     return np.broadcast_arrays(doc, at, at + width, source[later], source_at[later] - at, 0)
 
 
-def _cut_excerpts(texts: DataFrame, diagonals: DataFrame, margin: int) -> DataFrame:
-    """For each diagonal, the source's text from ``margin`` words before the first hit to as many after the last.
+def _cut_excerpts(texts: DataFrame, chains: DataFrame, margin: int) -> DataFrame:
+    """For each chain, the source's text from ``margin`` words before the first hit to as many after the last.
 
     No repeated window reaches further beyond its anchor, and a long source is never copied whole to its borrowers.
     """
@@ -176,7 +197,7 @@ def _cut_excerpts(texts: DataFrame, diagonals: DataFrame, margin: int) -> DataFr
                 yield excerpts[part].append_column("words", words.texts.cut(starts[part], ends[part]))
 
     length = F.col("end") - F.col("start") + 2 * margin
-    blocks = in_blocks(diagonals, "source_id", "doc_id", length, _EXCERPT_WORDS).groupBy("source_id", "block")
+    blocks = in_blocks(chains, "source_id", "doc_id", length, _EXCERPT_WORDS).groupBy("source_id", "block")
     requests = blocks.agg(F.collect_list(F.struct("doc_id", "start", "end", "shift")).alias("wanted"))
     sources = lookup(requests, texts.withColumnRenamed("doc_id", "source_id"), ["source_id"])
     return sources.mapInArrow(cut, "doc_id bigint, start bigint, source_id bigint, source_start bigint, words binary")

@@ -14,9 +14,9 @@ from playmart.llm.hashing import hash_spans, hash_windows
 SLICE_BYTES = 2**19
 
 
-def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Divide a column into stretches (first row, number of rows) of about ``limit`` bytes. No text is cut."""
-    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES, more: np.ndarray | int = 0) -> Iterator[tuple[int, int]]:
+    """Divide a column into stretches (first row, number of rows) of about ``limit`` bytes, with ``more`` per row."""
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + more)[:-1]
     bounds = run_bounds(run_heads(starts // limit))
     return zip(bounds[:-1].tolist(), np.diff(bounds).tolist())
 

@@ -51,3 +51,9 @@ def test_the_query_on_sample_data(spark, sample_data, sample_texts):
         doc: (hashlib.sha256(text.encode()).hexdigest(), *counts)
         for doc, (text, *counts) in expected(sample_texts).items()
     }
+
+
+def test_a_periodic_document_is_compared_with_few_excerpts(spark):
+    repeats = shared_repeats(frame(spark, {1: "la " * 50, 2: "la " * 20_000}, 2)).collect()
+    assert len(repeats) <= 2 * 20_000 / 50
+    assert {at for repeat in repeats for at in range(repeat.start, repeat.start + repeat.length)} == set(range(20_000))
