@@ -16,7 +16,6 @@ from playmart.schemas import Table
 from playmart.sinks.folder import Folder
 from playmart.sinks.layout import arrange
 from playmart.sinks.stored import conform
-from playmart.sources.tables import literal_rows
 
 NO_VERSION = -1
 
@@ -42,11 +41,7 @@ class VersionedFolder:
 
     def read(self) -> DataFrame:
         """The current rows. Later changes don't affect the returned DataFrame."""
-        version = self.version()
-        if version == NO_VERSION:
-            return literal_rows(self.spark, [], self.table.ddl)
-        files = self.spark.read.schema(self.table.ddl).parquet(f"{self.path}/version={version}")
-        return files.select(*self.table.names)
+        return self.history.read_partitions([{"version": self.version()}]).drop("version")
 
     def read_all(self) -> DataFrame:
         """The rows of all complete versions, with their ``version``, for tables in which each adds to the others."""

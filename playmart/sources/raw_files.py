@@ -35,6 +35,8 @@ Source = str | Callable[[date], str]
 ANY_FILE_AGE = "36500d"
 
 _LINE_COLUMNS = ("_metadata.file_path AS file_path", "value AS line")
+# Exactly the names that Spark skips below a folder that it was asked to read.
+_HIDDEN = re.compile(r"/(\.|_(?![^/]*=|(common_)?metadata[^/]*/))")
 # A file or folder: the qualified path that was asked for, and the rest of its own.
 _ENTRIES = pa.schema({"root": pa.string(), "rest": pa.string(), "is_file": pa.bool_()})
 
@@ -53,7 +55,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file at any depth under a path or glob."""
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
     files = (entry for root in _roots(spark, path) for entry in _below(root, recursive=True))
-    hidden = [file for file in files if re.search("/[_.]", f"/{file['root'].rpartition('/')[2]}{file['rest']}")]
+    hidden = [file for file in files if _HIDDEN.search(file["rest"] or f"/{file['root'].rpartition('/')[2]}")]
     return lines.union(_entry_rows(spark, hidden).mapInArrow(_stream_lines, LINES)) if hidden else lines
 
 

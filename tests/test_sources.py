@@ -42,7 +42,7 @@ def test_a_small_file_may_hold_several_records_or_one_over_several_lines(spark,
 
 
 def test_hidden_empty_and_compressed_files_are_read_and_only_markers_skipped(spark, tmp_path):
-    names = ["plain.json", "_u.json", ".h.json", "_B/x.json", "a/b/c/d/.deep/x.json"]
+    names = ["plain.json", "_u.json", ".h.json", "_B/x.json", "a/b/c/d/.deep/x.json", "_k=1/_v=2", "_metadata/x"]
     markers = ["_SUCCESS", "a/.gone.json.crc", "_temporary/0/x.json", "a/.x._COPYING_"]
     folder = write_files(tmp_path, {**{name: [name] for name in names + markers}, "empty.json": []})
     for name in ("packed.json.gz", "_packed.json.gz"):
@@ -50,6 +50,7 @@ def test_hidden_empty_and_compressed_files_are_read_and_only_markers_skipped(spa
         names.append(name)
     assert rows_of(read_lines(spark, folder), "line") == in_order(zip(names))
     assert rows_of(read_lines(spark, f"{folder}/*.json"), "line") == in_order(zip(names[:3]))
+    assert rows_of(read_lines(spark, f"{folder}/_B"), "line") == [("_B/x.json",)]
     (tmp_path / "damaged.gz").write_text("damaged.gz")
     contents = {name: name for name in [*names, "damaged.gz"]} | {"empty.json": ""}
     expected = [(f"file:{folder}/{name}", content) for name, content in contents.items()]
