@@ -60,12 +60,31 @@ def drop_near_duplicates(
     return attach(corpus.rows, later.select("doc_id"), "left_anti").select("row.*")
 
 
-def _components(corpus: Corpus, width: int, percent: int, block_tokens: int) -> DataFrame:
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_tokens: int = 2**17) -> DataFrame:
+    """Every link (doc_id, other_id, similarity) between different texts, from the later document to the earlier.
+
+    A text is represented by its first document, to which each copy of it has its only link. The result grows with the
+    square of a family of near copies; ``near_duplicate_components`` avoids that, and says what becomes of odd rows.
+    """
+    copies, every_set = _distinct_sets(Corpus(docs), shingle_words, percent)
+    alone = every_set.where("tokens IS NOT NULL").withColumn("group", F.col("doc_id"))
+    links = _links_between_groups(_shelve(_bridging_sets(alone, percent), block_tokens), percent, every_link=True)
+    pairs = links.selectExpr("greatest(`group`, other) AS doc_id", "least(`group`, other) AS other_id", "similarity")
+    worded = every_set.where("size > 0").selectExpr("doc_id AS original")
+    return pairs.distinct().union(lookup(copies, worded, ["original"]).select("doc_id", "original", F.lit(1.0)))
+
+
+def _distinct_sets(corpus: Corpus, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The exact copies, and the shingle sets of all other documents."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent.")
     copies = _exact_copies(corpus.texts)
     distinct = attach(corpus.texts, copies.select("doc_id"), "left_anti")
-    every_set = _shingle_sets(distinct, width, percent, corpus.text_bytes // _BYTES_PER_WORD)
+    return copies, _shingle_sets(distinct, width, percent, corpus.text_bytes // _BYTES_PER_WORD)
+
+
+def _components(corpus: Corpus, width: int, percent: int, block_tokens: int) -> DataFrame:
+    copies, every_set = _distinct_sets(corpus, width, percent)
     sets = every_set.where("tokens IS NOT NULL")
     groups = component_labels(_links_to_leaders(sets, percent)).toDF("doc_id", "group")
 
@@ -73,7 +92,7 @@ def _components(corpus: Corpus, width: int, percent: int, block_tokens: int) ->
         return rows.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
 
     shelved = _shelve(_bridging_sets(grouped(sets), percent), block_tokens)
-    merged = component_labels(_links_between_groups(shelved, percent)).toDF("group", "merged")
+    merged = component_labels(_links_between_groups(shelved, percent).drop("similarity")).toDF("group", "merged")
     labelled = lookup(grouped(every_set.select("doc_id", "size")), merged, ["group"], "left").selectExpr(
         "doc_id AS original", "size AS n_shingles", "nvl(merged, `group`) AS component_id"
     )
@@ -203,8 +222,8 @@ def _meeting_shelves(shelved: DataFrame, percent: int) -> DataFrame:
     return across.selectExpr("least(a, b) AS left", "greatest(a, b) AS right").distinct()
 
 
-def _links_between_groups(shelved: DataFrame, percent: int) -> DataFrame:
-    """Enough links (group, other) to connect all groups that have linked members."""
+def _links_between_groups(shelved: DataFrame, percent: int, every_link: bool = False) -> DataFrame:
+    """(group, other, similarity) for groups that have linked members: enough to connect them, or ``every_link``."""
     members = F.collect_list(F.struct("size", "tokens")).alias("members")
     columns = shelved.groupBy("shelf", "block", "group").agg(members)
     column = F.struct("group", "members", F.array_distinct(F.flatten("members.tokens")).alias("token_union"))
@@ -219,12 +238,13 @@ def _links_between_groups(shelved: DataFrame, percent: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(batch["left_groups"], batch["right_groups"])
-            links = [link for left, right in sides for link in _search(left.values, right.values, percent)]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["group", "other"])
+            for left, right in zip(batch["left_groups"], batch["right_groups"]):
+                if links := list(_search(left.values, right.values, percent, every_link)):
+                    yield pa.record_batch(list(map(list, zip(*links))), ["group", "other", "similarity"])
 
     spread = tiles.repartition(task_count(shelved.sparkSession), "left", "left_block", "right", "right_block")
-    return spread.select("left_groups", "right_groups").mapInArrow(search, "`group` bigint, other bigint")
+    sides = spread.select("left_groups", "right_groups")
+    return sides.mapInArrow(search, "`group` bigint, other bigint, similarity double")
 
 
 class _Members(NamedTuple):
@@ -259,8 +279,8 @@ class TokenGroupMatrix:
         return np.bincount(self.groups[ranges(firsts, afters - firsts)], minlength=self.group_count)
 
 
-def _search(left: pa.StructArray, right: pa.StructArray, percent: int) -> Iterator[tuple[int, int]]:
-    """Query one block with each member of another. Groups that have been connected here are not opened again."""
+def _search(left: pa.StructArray, right: pa.StructArray, percent: int, every_link: bool) -> Iterator[tuple]:
+    """Query one block with each member of another. Only for ``every_link`` are connected groups opened again."""
     queries, targets, matrix = _Members.of(left), _Members.of(right), TokenGroupMatrix(right.field("token_union"))
     smallest = np.minimum.reduceat(targets.sizes, targets.of_group[:-1])
     labels = np.array(targets.groups + queries.groups)
@@ -270,15 +290,19 @@ def _search(left: pa.StructArray, right: pa.StructArray, percent: int) -> Iterat
         size, bounds = queries.sizes[member], matrix.overlap_bounds(query)
         qualifies = (100 + percent) * bounds >= percent * (size + np.maximum(bounds, smallest))
         for group in np.flatnonzero(qualifies & (target_labels != query_labels[own])):
-            if target_labels[group] != query_labels[own] and _has_link(query, size, targets, group, percent):
-                labels[labels == target_labels[group]] = query_labels[own]
-                yield queries.groups[own], targets.groups[group]
+            if target_labels[group] == query_labels[own]:
+                continue
+            if similarity := _best_link(query, size, targets, group, percent):
+                yield queries.groups[own], targets.groups[group], similarity
+                if not every_link:
+                    labels[labels == target_labels[group]] = query_labels[own]
 
 
-def _has_link(query: np.ndarray, size: int, targets: _Members, group: int, percent: int) -> bool:
-    """Open a group and compare the query, which is sorted, with all its members."""
+def _best_link(query: np.ndarray, size: int, targets: _Members, group: int, percent: int) -> float:
+    """Open a group: the sorted query's greatest similarity with a member that it links with, or 0."""
     first, after = targets.of_group[group : group + 2]
     bounds = targets.of_member[first : after + 1]
     tokens = targets.tokens[bounds[0] : bounds[-1]]
     common = sums(query.take(np.searchsorted(query, tokens), mode="clip") == tokens, bounds - bounds[0])
-    return bool(np.any((100 + percent) * common >= percent * (size + targets.sizes[first:after])))
+    either = size + targets.sizes[first:after] - common
+    return float(np.max(common / either, where=100 * common >= percent * either, initial=0))

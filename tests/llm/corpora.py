@@ -105,11 +105,13 @@ def without_repeated_lines(texts: Texts) -> dict[int, tuple[str, int, int]]:
     return {doc: ("\n".join(kept[doc]), len(own), len(own) - len(kept[doc])) for doc, own in lines.items()}
 
 
+def shingle_set(text: str | None, width: int = 5) -> set[tuple]:
+    words = words_of((text or "").translate(_LOWER))
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def jaccard_components(texts: Texts, width: int = 5, percent: int = 80) -> dict[int, tuple[int, int]]:
-    sets = {}
-    for doc, text in texts.items():
-        words = words_of((text or "").translate(_LOWER))
-        sets[doc] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+    sets = {doc: shingle_set(text, width) for doc, text in texts.items()}
     labels = {doc: doc for doc in texts}
     for one, other in combinations(texts, 2):
         common = len(sets[one] & sets[other])

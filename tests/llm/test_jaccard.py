@@ -1,14 +1,15 @@
 """The similarity join against the comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from playmart.llm import jaccard, queries
-from playmart.llm.jaccard import TokenGroupMatrix, drop_near_duplicates, near_duplicate_components
-from tests.llm.corpora import by_id, edited, frame, jaccard_components, prose, tangled_corpus
+from playmart.llm.jaccard import TokenGroupMatrix, drop_near_duplicates, near_duplicate_components, similar_pairs
+from tests.llm.corpora import by_id, edited, frame, jaccard_components, prose, shingle_set, tangled_corpus
 
 
 def components(spark, texts, *options, **named) -> dict:
@@ -47,6 +48,15 @@ def test_a_large_family_that_straddles_the_threshold(spark):
     assert components(spark, texts, block_tokens=3000) == expected
 
 
+def test_pairs_are_all_links_between_different_texts_and_one_for_each_copy(spark, tangled):
+    sets = {doc: shingle_set(tangled[doc]) for doc in sorted(tangled, reverse=True) if shingle_set(tangled[doc])}
+    firsts = {tangled[doc]: doc for doc in sets}
+    pairs = [*combinations(sorted(firsts.values(), reverse=True), 2), *((doc, firsts[tangled[doc]]) for doc in sets)]
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs if a != b]
+    found = similar_pairs(frame(spark, tangled), block_tokens=500).collect()
+    assert sorted(found) == sorted(pair for pair in scored if pair[2] >= 0.8)
+
+
 def test_one_document_of_each_component_stays(spark, tangled):
     firsts = {component for _, component in jaccard_components(tangled).values()}
     assert by_id(drop_near_duplicates(frame(spark, tangled)), "text") == {doc: tangled[doc] for doc in firsts}
