@@ -36,14 +36,14 @@ from playmart.llm.arrays import (
     sliding_minima,
     sums,
 )
-from playmart.llm.corpus import Corpus, attach, stored
+from playmart.llm.corpus import Corpus, attach_spans, partitions_for, stored
 from playmart.llm.files import SharedFolder
 from playmart.llm.hashing import hash_byte_windows, mix
 from playmart.llm.induced_sort import descending_suffixes
 from playmart.llm.postings import Postings, shared_places, spans_by_document
 from playmart.llm.scratch import Scratch, Spool
 from playmart.llm.text import Texts, slice_bounds, sliced
-from playmart.operators.joins import lookup, measured
+from playmart.operators.joins import lookup
 from playmart.workspace import new_folder
 
 # The windows from start to end of a document. Their bytes are null if an identical piece is known to come earlier.
@@ -71,9 +71,9 @@ def remove_repeated_bytes(
     A byte of the UTF-8 text goes if it lies in ``window_bytes`` that also occur in a document with a smaller doc_id,
     judged on the input. Repeats within one document stay. ``kept`` is binary, since a run may end within a character.
 
-    A task sorts about ``shard_bytes`` and holds at most ``memory_bytes`` of any array or queue. The rest spills to
-    ``spill_folder``, a path that executors have mounted. By default that is the shared folder; if that is not mounted,
-    nothing spills and a task needs about 30 times ``shard_bytes``.
+    A task sorts about ``shard_bytes``, or more if the session has few shuffle partitions, and holds at most
+    ``memory_bytes`` of any array or queue. The rest spills to ``spill_folder``, a path that executors have mounted. By
+    default that is the shared folder; if that is not mounted, nothing spills and a task needs 30 times its shard.
 
     A null text is empty, and no documents give no rows. Rows without or with the same doc_id are treated as ``Corpus``
     says, so a row that is delivered twice loses nothing to itself.
@@ -90,7 +90,7 @@ def remove_repeated_bytes(
     pieces = _distinct(runs.where("bytes IS NOT NULL").withColumnRenamed("bytes", "text"), _cut_pieces, window_bytes)
     copies = runs.union(pieces).where("bytes IS NULL").select(_SPANS)
     matches = _match_pieces(pieces.where("bytes IS NOT NULL"), window_bytes, shard_bytes, spill_folder, memory_bytes)
-    marked = attach(corpus.rows, spans_by_document(copies.union(matches)))
+    marked = attach_spans(corpus.rows, spans_by_document(copies.union(matches)))
     return marked.withColumn("result", remove("text", "starts", "ends")).select("doc_id", "result.*", "row")
 
 
@@ -145,7 +145,7 @@ def _with_shared_pieces(corpus: Corpus, window: int) -> DataFrame:
 
     expected = 2 * corpus.text_bytes // (window - _anchor_bytes(window) + 2)
     places = shared_places(corpus.texts, postings_of, expected, _SLICE_BYTES)
-    return attach(corpus.texts, spans_by_document(places), "inner")
+    return attach_spans(corpus.texts, spans_by_document(places), "inner")
 
 
 def _distinct(texts: DataFrame, cut: Callable[[pa.RecordBatch, int], pa.RecordBatch], window: int) -> DataFrame:
@@ -214,8 +214,9 @@ def _match_pieces(pieces: DataFrame, window: int, shard_bytes: int, folder: str
         with Scratch(folder, memory_bytes) as scratch:
             yield from _search_shard(batches, window, scratch)
 
-    shards = max(task_count(pieces.sparkSession), (usual.agg(F.sum("size")).first()[0] or 0) // shard_bytes)
-    dealt = lookup(pieces, measured(usual.select("anchor")), ["anchor"], "left_semi").repartition(shards, "anchor")
+    spark, size = pieces.sparkSession, usual.agg(F.sum("size")).first()[0] or 0
+    shards = max(task_count(spark), partitions_for(spark, size // shard_bytes))
+    dealt = lookup(pieces, usual, ["anchor"], "left_semi").repartition(shards, "anchor")
     matches = dealt.mapInArrow(search, "doc_id bigint, start bigint, end bigint")
     if huge.isEmpty():
         return matches
