@@ -44,10 +44,14 @@ def hash_windows(hashes: np.ndarray, width: int, known: int = 1) -> np.ndarray:
 
 
 def hash_byte_windows(data: np.ndarray, width: int) -> np.ndarray:
-    """The hash of every window of ``width`` bytes."""
+    """A hash of every window of ``width`` bytes. It is cheap, for uses in which a collision only costs time."""
     known = min(width, 8)
-    chunks = _eight_bytes(data)[: max(len(data) - known + 1, 0)] & _LOW_BYTES[known]
-    return hash_windows(mix(chunks), width, known)
+    hashes = (_eight_bytes(data)[: max(len(data) - known + 1, 0)] & _LOW_BYTES[known]) * _GOLDEN
+    hashes ^= hashes >> 29
+    while known < width:
+        step = min(known, width - known)
+        hashes, known = hashes[:-step] * (_FIRST + np.uint64(2 * known)) ^ hashes[step:], known + step
+    return hashes * _SECOND
 
 
 def _eight_bytes(data: np.ndarray) -> np.ndarray:

@@ -151,19 +151,24 @@ class _Level:
     def _settle(self, queue: BucketQueue, seeds: BucketQueue, bucket: int, upward: bool) -> list[np.ndarray]:
         """Order a bucket of several rare symbols in memory, with all that its suffixes induce into it."""
         low, high = self.borders[bucket : bucket + 2]
-        induced, seeded, inner = list(queue.drain(bucket)), list(map(_turned, seeds.drain(bucket, True))), _NOTHING
-        while induced or seeded:
-            items = np.concatenate([*induced, inner << _COMMON_BITS, *seeded])
+        induced = np.concatenate([_NOTHING, *queue.drain(bucket)])
+        seeded = np.concatenate([_NOTHING, *map(_turned, seeds.drain(bucket, newest_first=True))])
+
+        def merged(*parts: np.ndarray) -> np.ndarray:
+            items = np.concatenate(parts)
             symbols = self.text[items >> _COMMON_BITS]
-            items = items[_stable_order(symbols - low if upward else high - symbols)]
-            starts = items >> _COMMON_BITS
-            children = starts[self._parents(starts, upward)] - 1
-            symbols = self.text[children]
-            children = children[(symbols >= low) & (symbols < high)]
-            if len(children) == len(inner):
-                return [items]
-            inner = children
-        return []
+            return items[_stable_order(symbols - low if upward else high - symbols)]
+
+        def inducing_here(items: np.ndarray) -> np.ndarray:
+            symbols = self.text[(items >> _COMMON_BITS) - 1]
+            items = items[(symbols >= low) & (symbols < high)]
+            return items[self._parents(items >> _COMMON_BITS, upward)]
+
+        # Only the few suffixes that induce into the bucket are ordered again and again, until no more follow.
+        first, last, inner = inducing_here(induced), inducing_here(seeded), _NOTHING
+        while len(parents := inducing_here(merged(first, inner, last))) > len(inner):
+            inner = (parents >> _COMMON_BITS) - 1 << _COMMON_BITS
+        return [merged(induced, inner, seeded)] if len(induced) + len(seeded) else []
 
     def _parents(self, starts: np.ndarray, upward: bool) -> np.ndarray:
         """Which of these suffixes come right after one of the kind that the scan induces."""
