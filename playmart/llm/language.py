@@ -1,7 +1,7 @@
 """Language identification by compression: a text is in the language whose sample text helps most to compress it.
 
 Each language has a zstandard dictionary of raw content, simply excerpts of its documents. A text is compressed whole
-with each, and the shortest result wins. Documents are classified where they lie, with no shuffle.
+with each, both in lower case, and the shortest result wins. Documents are classified where they lie, with no shuffle.
 """
 
 from collections import defaultdict
@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from playmart.sources.tables import literal_rows
 UNDETERMINED = "und"
 
 _HAS_LETTER = r"\p{L}"
+# A text that gains only a few bytes is stored as it is. This much that compresses to nothing lets those few show.
+_FILLER = bytes(32)
 
 
 def fit_dictionaries(
     labelled: DataFrame, sample_documents: int = 1000, dictionary_bytes: int = 2**18, max_languages: int = 256
 ) -> dict[str, bytes]:
-    """A dictionary for each language of the rows (doc_id, text, lang) that have a language and a letter.
+    """A dictionary for each language of the rows (doc_id, text, lang) that have a letter, the commonest first.
 
     About ``sample_documents`` of each language lend it equal shares of ``dictionary_bytes``, and copies count once.
     ``max_languages`` bounds what is collected and broadcast; more are refused. No such rows give no dictionaries.
@@ -40,9 +43,10 @@ def fit_dictionaries(
     plan = literal_rows(labelled.sparkSession, plans, "lang string, share double, chars int")
     sample = usable.join(F.broadcast(plan), "lang").where(drawn(F.col("share"), "doc_id", "text"))
     excerpts = defaultdict(list)
-    for lang, excerpt in sample.selectExpr("lang", "binary(left(text, chars))").distinct().collect():
-        excerpts[lang].append(bytes(excerpt))
-    shuffled = {lang: sorted(parts, key=xxh3_64_intdigest) for lang, parts in excerpts.items()}
+    for lang, excerpt in sample.selectExpr("lang", "make_valid_utf8(left(text, chars))").distinct().collect():
+        excerpts[lang].append(excerpt)
+    by_size = [lang for lang, _ in sorted(counts, key=lambda row: (-row[1], row[0])) if lang in excerpts]
+    shuffled = {lang: sorted(_lower_bytes(pa.array(excerpts[lang])), key=xxh3_64_intdigest) for lang in by_size}
     return {lang: b"\n".join(parts)[:dictionary_bytes] for lang, parts in shuffled.items()}
 
 
@@ -51,14 +55,14 @@ def identify_languages(
 ) -> DataFrame:
     """(doc_id, closest, margin, lang, row) for every row; only its text is looked at.
 
-    ``closest`` is the language that compresses the text best, of equals the first by name. ``margin``, from 0 to 1, is
+    ``closest`` is the language that compresses the text best, of equals the first listed. ``margin``, from 0 to 1, is
     the share of bytes that it saves against the second best, or against no dictionary if there is one language.
     ``lang`` is ``closest``, or ``und`` where the margin is below ``min_margin``.
 
     A text that is null or has no letter, and any text if there are no dictionaries, is ``und`` with a margin of 0.
     Rows are classified one by one, also if their doc_id is null or repeated.
     """
-    languages = sorted(dictionaries) or [UNDETERMINED]
+    languages = list(dictionaries) or [UNDETERMINED]
     contents = [dictionaries.get(language, b"") for language in languages] + [b""] * (len(languages) < 2)
     shared = docs.sparkSession.sparkContext.broadcast(contents)
 
@@ -66,7 +70,7 @@ def identify_languages(
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(content, level) for content in shared.value]
         for batch in batches:
-            texts = batch.cast(pa.large_binary()).to_pylist()
+            texts = [text + _FILLER for text in _lower_bytes(batch)]
             sizes = np.array([[len(compressor.compress(text)) for text in texts] for compressor in compressors])
             best, columns = sizes[: len(languages)].argmin(axis=0), np.arange(len(texts))
             least = sizes[best, columns]
@@ -78,10 +82,14 @@ def identify_languages(
     closest = F.when(has_letter, F.col("verdict.closest")).otherwise(UNDETERMINED)
     margin = F.when(has_letter, F.col("verdict.margin")).otherwise(0.0)
     lang = F.when(margin >= min_margin, closest).otherwise(UNDETERMINED)
-    judged = text_rows(docs).withColumn("verdict", classify("text"))
+    judged = text_rows(docs).withColumn("verdict", classify(F.make_valid_utf8("text")))
     return judged.select("doc_id", closest.alias("closest"), margin.alias("margin"), lang.alias("lang"), "row")
 
 
+def _lower_bytes(texts: pa.Array) -> list[bytes]:
+    return pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
+
+
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     """A compressor whose frames have the least possible header, which would blur the margins of short texts."""
     settings = zstandard.ZstdCompressionParameters.from_level(

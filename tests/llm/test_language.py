@@ -10,7 +10,7 @@ from tests.llm.corpora import by_id, frame
 
 DICTIONARIES = {
     "en": b"the weather is fine and the children are playing in the garden",
-    "de": "das Wetter ist schön und die Kinder spielen im Garten".encode(),
+    "de": "das wetter ist schön und die kinder spielen im garten".encode(),
 }
 
 
@@ -23,15 +23,15 @@ def test_held_out_accuracy_and_what_rejection_adds(spark, large_data):
     rows = predicted.join(documents(spark, large_data).select("doc_id", "lang"), "doc_id").collect()
     accepted = [row for row in rows if not row.rejected]
     assert all(0 <= row.score <= 1 for row in rows)
-    assert sum(row.lang == row.lang_pred for row in rows) > 0.97 * len(rows) > 1500
-    assert sum(row.lang == row.lang_pred for row in accepted) > 0.99 * len(accepted) > 0.9 * len(rows)
+    assert sum(row.lang == row.lang_pred for row in rows) > 0.99 * len(rows) > 1500
+    assert sum(row.lang == row.lang_pred for row in accepted) > 0.995 * len(accepted) > 0.9 * len(rows)
 
 
 def test_clear_texts_ties_and_texts_without_letters(spark):
-    texts = {1: "the children are playing", 2: "die Kinder spielen im Garten", 3: "語", 4: "12 + 3", 5: "", 6: None}
+    texts = {1: "the children are playing", 2: "DIE KINDER SPIELEN IM GARTEN", 3: "語", 4: "12 + 3", 5: "", 6: None}
     found = by_id(identify_languages(frame(spark, texts), DICTIONARIES), "closest", "lang", "margin")
     assert [found[doc][:2] for doc in (1, 2)] == [("en", "en"), ("de", "de")]
-    assert [found[doc] for doc in (3, 4, 5, 6)] == [("de", "und", 0.0)] + 3 * [("und", "und", 0.0)]
+    assert [found[doc] for doc in (3, 4, 5, 6)] == [("en", "und", 0.0)] + 3 * [("und", "und", 0.0)]
 
 
 def test_one_language_and_none(spark):
