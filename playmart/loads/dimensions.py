@@ -2,12 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import greatest_row
 from playmart.schemas import Table, hourly, warehouse
-from playmart.sinks import LoadMode, StoredTable, VersionedFolder
+from playmart.sinks import LoadMode, MergingFolder, StoredTable, VersionedFolder
 from playmart.star import dimensions
 from playmart.workspace import cached
 
@@ -38,17 +38,20 @@ def merge_users(target: VersionedFolder, events: DataFrame) -> None:
     target.publish(merged.select("userid", "kept.*", "outcome"))
 
 
-def merge_songs(target: VersionedFolder, delivery: DataFrame) -> None:
-    """Merge song records into a ``MERGED_SONGS`` table. The newest record wins, in whatever order they come."""
+def merged_songs(spark: SparkSession, parent: str) -> MergingFolder:
+    """A songs dimension in which the newest record of each song wins, in whatever order the records come."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        order = ["last_loaded", "year", "title", "artist_id", "duration"]
+        return greatest_row(rows, ["song_id"], order, F.min("first_loaded").alias("first_loaded"))
+
+    return MergingFolder(spark, parent, MERGED_SONGS, newest)
+
+
+def merge_songs(target: MergingFolder, delivery: DataFrame) -> None:
+    """Merge song records into a ``merged_songs`` table. A small delivery doesn't rewrite the other songs."""
     incoming = delivery.selectExpr(*warehouse.SONGS.names, "load_date AS first_loaded", "load_date AS last_loaded")
-    target.publish(
-        greatest_row(
-            target.read().unionByName(incoming),
-            ["song_id"],
-            ["last_loaded", "year", "title", "artist_id", "duration"],
-            F.min("first_loaded").alias("first_loaded"),
-        )
-    )
+    target.add(incoming, target.version() + 1)
 
 
 def add_inferred_users(target: StoredTable, fact: DataFrame) -> None:

@@ -82,7 +82,7 @@ def dim_songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per song, with the days of its first and last delivery.
     """
-    target = VersionedFolder(spark, new_folder(spark, "loads"), dimensions.MERGED_SONGS)
+    target = dimensions.merged_songs(spark, new_folder(spark, "loads"))
     records = staged_songs(spark, data_dir)
     months = records.select(F.trunc("load_date", "month"), F.last_day("load_date")).distinct()
     for first, last in sorted(months.collect()):

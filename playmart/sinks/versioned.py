@@ -84,7 +84,7 @@ class MergingFolder:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merge(self.read_unmerged()) if self._pending() else self._copies.read()
+        return self._merge(self.read_unmerged()).select(*self.table.names) if self._pending() else self._copies.read()
 
     def read_unmerged(self) -> DataFrame:
         """The current rows and some that they supersede, for a reader that filters before it merges."""

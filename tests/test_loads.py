@@ -31,7 +31,7 @@ def test_merging_users_tells_what_changed_and_can_be_repeated(spark, output):
 
 def test_the_newest_song_record_wins_in_any_order_of_merges(spark, output):
     old, new = record(), record(year=None, load_date=date(2024, 12, 1))
-    target = VersionedFolder(spark, output, dimensions.MERGED_SONGS)
+    target = dimensions.merged_songs(spark, output)
     for delivery in (new, old, old):
         dimensions.merge_songs(target, records(spark, delivery))
     assert rows_of(target.read(), "year", "first_loaded", "last_loaded") == [(None, old["load_date"], new["load_date"])]
