@@ -14,12 +14,19 @@ from playmart.workspace import materialize
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ROW = 16
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_rows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, text, row) for every input row. A null text becomes empty, and ``row`` holds all input columns."""
-    ship_package(docs.sparkSession)
+    """(doc_id, text, row) for every input row. A null text becomes empty, and ``row`` holds all input columns.
+
+    This also prepares the session: executors get the package, and unless the session has chosen a size, texts reach
+    Python in batches of 4 MiB. Both the JVM and Python hold each batch, and Spark's default is sixteen times that.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "4m"))
     return docs.select(
         F.col(id_column).cast("bigint").alias("doc_id"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
