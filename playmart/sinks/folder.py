@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from playmart import filesystem
 from playmart.operators.joins import union_all
 from playmart.schemas import Table
-from playmart.sinks.replacement import Replacement, source_file
+from playmart.sinks.layout import sort_files
+from playmart.sinks.replacement import Replacement, source_file, tidy_up
 from playmart.sinks.stored import LoadMode, StoredTable, own_attempt, subfolder
 from playmart.sources.tables import literal_rows
 
@@ -57,6 +58,13 @@ class Folder(StoredTable):
         names = ",".join(subfolder("", partition)[1:] for partition in partitions)
         return self._read(lambda root: filesystem.matching_paths(self.spark, f"{root}/{{{names}}}") if names else [])
 
+    def replace_files(self, old_files: Sequence[str], rows: DataFrame) -> list[str]:
+        """Exchange some of the table's files for ``rows``, all at once. Returns what ``tidy_up`` leaves behind."""
+        replacement = Replacement.begin(self.spark, self.path)
+        self._write_under(replacement.new_files, sort_files(rows, self.table), LoadMode.APPEND, {})
+        replacement.commit(old_files)
+        return tidy_up(self.spark, self.path)
+
     def next_id(self, column: str) -> int:
         noted = filesystem.read_note(self.spark, self._id_note)
         return int(noted) if noted else super().next_id(column)
@@ -72,9 +80,7 @@ class Folder(StoredTable):
         old = [file for replacement in replacements for file in replacement.old_files]
         scans = [self._scan(root, paths) for root in roots if (paths := choose(root))]
         if not scans:
-            return literal_rows(self.spark, [], f"{self.table.ddl}, _metadata struct<file_path: string>").select(
-                *self.table.names, *extra
-            )
+            scans = [literal_rows(self.spark, [], f"{self.table.ddl}, _metadata struct<file_path: string>")]
         current = [scan.where(~source_file().isin(old)) if old else scan for scan in scans]
         return union_all(scan.select(*self._stored_columns(), *extra) for scan in current)
 
@@ -93,8 +99,14 @@ class Folder(StoredTable):
         return {name: F.when(F.col(name) == old, new).otherwise(F.col(name)).alias(name) for name in texts}
 
     def _write(self, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
+        if partition and mode is LoadMode.RELOAD:
+            # The new files of a stopped replacement would otherwise bring the partition's old rows back.
+            tidy_up(self.spark, self.path)
+        self._write_under(self.path, rows, mode, partition)
+
+    def _write_under(self, root: str, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
         if swapped := self._swapped_in_folders("", _EMPTY_FOLDER):
             rows = rows.select(*(swapped.get(name, name) for name in rows.columns))
         # A reload must also remove partitions that have no rows any more, whatever the session's default.
         writer = rows.write.mode(mode.value).options(partitionOverwriteMode="static", **own_attempt())
-        writer.partitionBy(*self.table.within(partition).partition_by).parquet(subfolder(self.path, partition))
+        writer.partitionBy(*self.table.within(partition).partition_by).parquet(subfolder(root, partition))

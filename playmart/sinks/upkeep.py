@@ -99,7 +99,4 @@ def delete_rows(target: Folder, keys: DataFrame, key_of: Mapping[str, Column] |
     if not files:
         return obsolete
     kept = lookup(rows.where(F.col("_file").isin(files)), listed, list(own), "left_anti").select(*target.table.names)
-    replacement = Replacement.begin(target.spark, target.path)
-    sort_files(kept, target.table).write.partitionBy(*target.table.partition_by).parquet(replacement.new_files)
-    replacement.commit(files)
-    return tidy_up(target.spark, target.path)
+    return target.replace_files(files, kept)

@@ -1,8 +1,11 @@
 """The command line reaches every job and reports how it went."""
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.cli import main
@@ -10,7 +13,7 @@ from playmart.plans.backfill import daily_staging
 from playmart.schemas import inputs, warehouse
 from playmart.sinks import Database, Folder
 from playmart.streaming.loads import LogStaging
-from tests.support import event, events, log_line, record, records, rows_of, song_body, write_files
+from tests.support import event, events, log_line, parquet_files, record, records, rows_of, song_body, write_files
 
 
 @pytest.fixture
@@ -105,3 +108,17 @@ def test_a_history_is_migrated_and_a_user_erased_from_the_lake(spark, sample_dat
     main(f"compact --table {tmp_path}/songplays".split(), spark)
     assert f"{tmp_path}/songplays/year=2024/month=" in capsys.readouterr().out
     assert Folder.existing(spark, f"{tmp_path}/songplays").read().where(f"user_id = {user}").isEmpty()
+
+
+def test_the_warehouse_can_be_rebuilt_and_reset_by_later_processes(raw):
+    def in_a_new_process(command: str) -> int:
+        """Run a command, and count the fact's rows afterwards."""
+        options = f"--master local[2] --conf spark.sql.warehouse.dir={raw}/home --conf spark.sql.shuffle.partitions=2"
+        arguments = [sys.executable, "-m", "playmart", *f"{options} {command} --database music".split()]
+        subprocess.run(arguments, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=300)
+        return sum(pq.read_metadata(file).num_rows for file in parquet_files(f"{raw}/home/music.db/songplays"))
+
+    other = Path(write_files(Path(raw, "home/music.db/notes"), {"kept.txt": ["kept"]}), "kept.txt")
+    build = f"warehouse --logs {raw}/logs --path-list {raw}/paths.json --songs {raw}/songs"
+    assert [in_a_new_process(command) for command in (build, build, "reset-warehouse")] == [1, 1, 0]
+    assert other.exists()

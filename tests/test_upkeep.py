@@ -17,7 +17,7 @@ from playmart.sources.tables import literal_rows
 from playmart.staging.records import RecordFormat
 from playmart.staging.replay import CorrectableStaging
 from playmart.workspace import new_folder
-from tests.support import parquet_files, rows_of
+from tests.support import parquet_files, rows_of, rows_read
 
 PLAYS = Table("plays", {"userid": "bigint", "text": "string"}).partitioned(month="int")
 # The calls at which a rewrite can stop: before it is committed, before its files are moved, and before the old go.
@@ -86,6 +86,18 @@ def test_an_erasure_rewrites_only_the_users_files_and_a_restart_finishes_it(spar
     assert parquet_files(target.path) == after
 
 
+def test_an_erasure_reads_whole_rows_only_from_the_users_files(spark):
+    target, user = filled(spark, rows=4000, files=20), literal_rows(spark, [(2,)], "id bigint")
+    assert rows_read(spark, lambda: erase_users(user, [Holding(target, F.col("userid"))])) < 4000 + 250
+
+
+def test_a_reloaded_partition_stays_reloaded_after_a_stopped_compaction(spark, monkeypatch):
+    target = filled(spark)
+    stopped(monkeypatch, filesystem, "move_contents", lambda: compact(target))
+    target.empty({"month": 0})
+    assert rows_of(target.read().groupBy("month").count()) == [(1, 20)]
+
+
 def test_a_line_belongs_to_the_number_in_its_last_user_field(spark):
     # The lines are made up and mostly broken.
     expected = {
