@@ -25,8 +25,8 @@ from playmart.llm.hashing import mix
 from playmart.llm.text import SLICE_BYTES, sliced
 
 # The postings that a task holds at a time, before the shuffle and after it.
-CHUNK_POSTINGS = 2**20
-SHARD_POSTINGS = 2**20
+CHUNK_POSTINGS = 2**19
+SHARD_POSTINGS = 2**19
 # The most rows that one chunk is packed into.
 MAX_FAN_OUT = 4096
 

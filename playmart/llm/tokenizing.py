@@ -20,8 +20,8 @@ from playmart.llm.text import Texts
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The bytes of text that are encoded at a time, and the most words whose ids a worker process remembers.
-ENCODE_BYTES = 2**22
-_KNOWN_WORDS = 2**20
+ENCODE_BYTES = 2**21
+_KNOWN_WORDS = 2**19
 _WORDS_PER_CALL = 512
 
 
@@ -46,6 +46,8 @@ class Encoding:
         No other special token is added, and the name of one in a text is ordinary text.
         """
         ids, bounds = encoder_for(self.definition.value).encode(texts)
+        # Arrow would keep the memory of its hash tables for as long as the worker process lives.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids.astype(self.id_type), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
