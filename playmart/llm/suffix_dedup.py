@@ -13,7 +13,7 @@ corpus is first divided in a way that keeps equal strings together:
 Hashes only decide where a piece goes. Every byte that is removed has been compared exactly.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,9 +52,9 @@ _SPANS = ["doc_id", "start", "end"]
 
 # Here there is a hash per byte and not per word, so slices are smaller than elsewhere.
 _SLICE_BYTES = 2**16
-_CHUNK_BYTES = 2**24
+_CHUNK_BYTES = 2**23
 _PIECE_WINDOWS = 64
-# A run ends before one anchor in this many, whichever document it is in, and has at most the second number of pieces.
+# The pieces of a run, on average and at most.
 _RUN_PIECES, _LONGEST_RUN = 16, 1024
 
 
@@ -86,8 +86,10 @@ def remove_repeated_bytes(
 
     corpus = Corpus(docs)
     spill_folder = spill_folder or SharedFolder.create(corpus.spark, new_folder(corpus.spark, "spill")).mounted_path
-    runs = _distinct(_with_shared_pieces(corpus, window_bytes), _cut_runs, window_bytes)
-    pieces = _distinct(runs.where("bytes IS NOT NULL").withColumnRenamed("bytes", "text"), _cut_pieces, window_bytes)
+    whole = corpus.texts.selectExpr("doc_id AS id", "doc_id", "0L AS start", "text AS bytes")
+    runs = _distinct_runs(whole, corpus.text_bytes, _RUN_PIECES, window_bytes)
+    distinct = runs.where("bytes IS NOT NULL")
+    pieces = _distinct_runs(distinct, distinct.agg(F.sum(F.length("bytes"))).first()[0] or 0, 1, window_bytes)
     copies = runs.union(pieces).where("bytes IS NULL").select(_SPANS)
     matches = _match_pieces(pieces.where("bytes IS NOT NULL"), window_bytes, shard_bytes, spill_folder, memory_bytes)
     marked = attach_spans(corpus.rows, spans_by_document(copies.union(matches)))
@@ -117,44 +119,26 @@ class _Pieces(NamedTuple):
         ends = np.minimum(starts + _PIECE_WINDOWS, np.repeat(cuts[1:], parts))
         return cls(mix(least[starts]), starts, ends, np.diff(np.searchsorted(starts, texts.bounds)))
 
-    def as_rows(self, texts: Texts, doc_ids: pa.Array, text_starts: np.ndarray | int, window: int) -> pa.RecordBatch:
-        """Rows of ``_PIECES``, for texts that begin at ``text_starts`` in their documents."""
-        shifts = np.repeat(text_starts - texts.bounds[:-1], self.counts)
-        return pa.record_batch(
-            {
-                "doc_id": doc_ids.take(owners(self.counts)),
-                "start": self.starts + shifts,
-                "end": self.ends + shifts,
-                "anchor": self.anchors.view(np.int64),
-                "bytes": texts.cut(self.starts, self.ends + window - 1),
-            }
-        )
-
 
 def _anchor_bytes(window: int) -> int:
     """Shorter anchors make fewer pieces, but more documents share them by chance."""
     return window - 3 * window // 8
 
 
-def _with_shared_pieces(corpus: Corpus, window: int) -> DataFrame:
-    """The texts that share an anchor with another, and spans (starts, ends) of the numbers of the pieces that do."""
+def _distinct_runs(parts: DataFrame, size_bytes: int, run_pieces: int, window: int) -> DataFrame:
+    """Cut what ``parts`` of documents share into runs of about ``run_pieces`` pieces, and store these.
+
+    Both are rows of (id, doc_id, start, bytes). Of identical runs, only those of the earliest document keep bytes.
+    """
 
     def postings_of(batch: pa.RecordBatch) -> Postings:
         pieces = _Pieces.of(Texts(batch["text"]), window)
         return Postings.numbered(batch, pieces.anchors, pieces.counts)
 
-    expected = 2 * corpus.text_bytes // (window - _anchor_bytes(window) + 2)
-    places = shared_places(corpus.texts, postings_of, expected, _SLICE_BYTES)
-    return attach_spans(corpus.texts, spans_by_document(places), "inner")
-
-
-def _distinct(texts: DataFrame, cut: Callable[[pa.RecordBatch, int], pa.RecordBatch], window: int) -> DataFrame:
-    """Store the runs or pieces that are ``cut`` from the texts. Of identical ones, only the earliest keep bytes."""
-
     def cut_and_merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in sliced(batches, _SLICE_BYTES):
-            chunk.append(cut(batch, window))
+            chunk.append(_cut_runs(batch, run_pieces, window))
             size += chunk[-1].nbytes
             if size >= _CHUNK_BYTES:
                 yield from _merge_identical(pa.concat_batches(chunk))
@@ -162,29 +146,35 @@ def _distinct(texts: DataFrame, cut: Callable[[pa.RecordBatch, int], pa.RecordBa
         if chunk:
             yield from _merge_identical(pa.concat_batches(chunk))
 
+    texts = parts.selectExpr("id AS doc_id", "bytes AS text", "doc_id AS owner", "start")
+    expected = 2 * size_bytes // (window - _anchor_bytes(window) + 2)
+    places = shared_places(texts.select("doc_id", "text"), postings_of, expected, _SLICE_BYTES)
+    runs = attach_spans(texts, spans_by_document(places), "inner").mapInArrow(cut_and_merge, _PIECES)
     # Each chunk has left one document for the same bytes, so no partition of this window is hot.
     is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("anchor", "bytes"))
-    marked = texts.mapInArrow(cut_and_merge, _PIECES).withColumn("is_first", is_first)
-    first_only = {name: F.when(F.col("is_first"), F.col(name)) for name in ("anchor", "bytes")}
-    return stored(marked.withColumns(first_only).drop("is_first"), "pieces")
+    first_only = [F.when(F.col("is_first"), F.col(name)).alias(name) for name in ("anchor", "bytes")]
+    merged = runs.withColumn("is_first", is_first).select(*_SPANS, *first_only)
+    return stored(merged.withColumn("id", F.monotonically_increasing_id()), "runs")
 
 
-def _cut_runs(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The pieces that a batch's spans (starts, ends) number, neighbours joined into runs."""
+def _cut_runs(batch: pa.RecordBatch, run_pieces: int, window: int) -> pa.RecordBatch:
+    """The pieces that a batch's spans (starts, ends) number. A run begins at the same anchors in every document."""
     texts = Texts(batch["text"])
     pieces, (firsts, sizes), (afters, _) = _Pieces.of(texts, window), flat(batch["starts"]), flat(batch["ends"])
     rows = np.repeat(owners(sizes), afters - firsts)
     chosen = bounds_of(pieces.counts)[rows] + ranges(firsts, afters - firsts)
-    bounds = run_bounds((ranges(0, afters - firsts) % _LONGEST_RUN == 0) | (pieces.anchors[chosen] % _RUN_PIECES == 0))
+    bounds = run_bounds((ranges(0, afters - firsts) % _LONGEST_RUN == 0) | (pieces.anchors[chosen] % run_pieces == 0))
     rows, first, last = rows[bounds[:-1]], chosen[bounds[:-1]], chosen[bounds[1:] - 1]
-    counts = np.bincount(rows, minlength=len(texts))
-    runs = _Pieces(pieces.anchors[first], pieces.starts[first], pieces.ends[last], counts)
-    return runs.as_rows(texts, batch["doc_id"], 0, window)
-
-
-def _cut_pieces(runs: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    texts = Texts(runs["text"])
-    return _Pieces.of(texts, window).as_rows(texts, runs["doc_id"], runs["start"].to_numpy(), window)
+    shifts = batch["start"].to_numpy()[rows] - texts.bounds[rows]
+    return pa.record_batch(
+        {
+            "doc_id": batch["owner"].take(rows),
+            "start": pieces.starts[first] + shifts,
+            "end": pieces.ends[last] + shifts,
+            "anchor": pieces.anchors[first].view(np.int64),
+            "bytes": texts.cut(pieces.starts[first], pieces.ends[last] + window - 1),
+        }
+    )
 
 
 def _merge_identical(pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -217,7 +207,7 @@ def _match_pieces(pieces: DataFrame, window: int, shard_bytes: int, folder: str
     spark, size = pieces.sparkSession, usual.agg(F.sum("size")).first()[0] or 0
     shards = max(task_count(spark), partitions_for(spark, size // shard_bytes))
     dealt = lookup(pieces, usual, ["anchor"], "left_semi").repartition(shards, "anchor")
-    matches = dealt.mapInArrow(search, "doc_id bigint, start bigint, end bigint")
+    matches = dealt.select("doc_id", "start", "bytes").mapInArrow(search, "doc_id bigint, start bigint, end bigint")
     if huge.isEmpty():
         return matches
     return matches.union(_match_windows(lookup(pieces, huge, ["anchor"], "left_semi"), window))
