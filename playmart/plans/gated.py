@@ -1,8 +1,9 @@
 """The gated job: stage each day's delivery, check its new fact rows, and publish them only if all checks pass."""
 
 import logging
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart import filesystem
 from playmart.concurrency import run_together
 from playmart.operators.screening import screen
-from playmart.quality.checks import PASSED, Check, Outcome, run_until_failure
+from playmart.quality.checks import PASSED, Check, run_until_failure
 from playmart.schemas import Table, hourly
 from playmart.sinks import Database, LoadMode
 from playmart.sources.raw_files import LINES, Source, read_lines, read_small_files, resolve
@@ -69,51 +70,53 @@ def run_gated_job(
     (database.reset if fresh else database.create)(TABLES + QUARANTINES)
     catalog, unreadable = database[hourly.STAGING_SONGS], database[hourly.STAGING_SONGS.rejects()]
     stage_into_tables(read_small_files(spark, songs), song_format(catalog.table), catalog, unreadable, LoadMode.RELOAD)
-    index, layout = hourly_index(catalog.read()), log_format(hourly.STAGING_EVENTS)
+    gate = _Gate(database, logs, log_format(hourly.STAGING_EVENTS), hourly_index(catalog.read()), checks)
 
     recorded = database[RUN_CHECKS].read().where(F.col("run_date").isin(list(dates)))
     passed = recorded.groupBy("run_date").agg(F.every(F.col("status") == PASSED).alias("passed")).where("passed")
-    runs = [_Run(database, day) for day in sorted(set(dates) - {row.run_date for row in passed.collect()})]
-    # Runs are staged and checked side by side, but published in turn: each adds only the seconds that are still new.
-    judged = run_together(spark, [partial(run.prepare, logs, layout, index, checks) for run in runs])
-    return [run.day for run, prepared in zip(runs, judged) if not run.conclude(*prepared)]
+    due = sorted(set(dates) - {row.run_date for row in passed.collect()})
+    published = run_together(spark, [partial(gate.run, day) for day in due])
+    return [day for day, is_published in zip(due, published) if not is_published]
 
 
 @dataclass(frozen=True)
-class _Run:
-    database: Database
-    day: date
+class _Gate:
+    """Runs single dates, which may overlap: each writes only its own partitions."""
 
-    def prepare(
-        self, logs: Source, layout: RecordFormat, index: SongIndex, checks: Sequence[Check]
-    ) -> tuple[DataFrame, DataFrame, list[Outcome]]:
-        """Stage the delivery and check its fact rows, which wait in the working folder; also give the refused plays."""
-        spark, path = self.database.spark, resolve(logs, self.day)
+    database: Database
+    logs: Source
+    layout: RecordFormat
+    index: SongIndex
+    checks: Sequence[Check]
+    _adding_seconds: threading.Lock = field(default_factory=threading.Lock)
+
+    def run(self, day: date) -> bool:
+        """Stage a delivery, check its fact rows in the working folder, and say whether they were published."""
+        spark, path, own = self.database.spark, resolve(self.logs, day), {"run_date": day}
         lines = read_lines(spark, path) if filesystem.exists(spark, path) else literal_rows(spark, [], LINES)
-        staging, own = self.database[STAGING_EVENTS], {"run_date": self.day}
-        stage_into_tables(lines, layout, staging, self.database[EVENT_REJECTS], LoadMode.RELOAD, own)
+        staging = self.database[STAGING_EVENTS]
+        stage_into_tables(lines, self.layout, staging, self.database[EVENT_REJECTS], LoadMode.RELOAD, own)
         plays, refused = screen(plays_of(staging.read_partitions([own])), play_rules(HOURLY_PLAY_NEEDS))
-        fact = materialize(hourly_songplays(plays, index, "matched"), "new_songplays")
-        tables = {"new_songplays": fact.withColumn("run_date", F.lit(self.day))}
-        return fact, refused, run_until_failure(spark, checks, str(self.day), tables)
-
-    def conclude(self, fact: DataFrame, refused: DataFrame, outcomes: Sequence[Outcome]) -> bool:
-        """Publish the fact rows if all checks passed, and record the outcomes."""
-        spark, passed = self.database.spark, all(outcome.status == PASSED for outcome in outcomes)
-        run_together(spark, [partial(self._store, PLAY_REJECTS, refused), *[partial(self._publish, fact)] * passed])
-        record = [(o.check.name, o.measure, o.status, o.message) for o in outcomes]
-        self._store(RUN_CHECKS, literal_rows(spark, record, RUN_CHECKS.within({"run_date": self.day}).ddl).coalesce(1))
-        log.info("Run %s %s.", self.day, "is published" if passed else "is held back")
+        self.database[PLAY_REJECTS].load(refused, partition=own)
+        fact = materialize(hourly_songplays(plays, self.index, "matched"), "new_songplays")
+
+        tables = {"new_songplays": fact.withColumn("run_date", F.lit(day))}
+        outcomes = run_until_failure(spark, self.checks, str(day), tables)
+        passed = all(outcome.status == PASSED for outcome in outcomes)
+        if passed:
+            self._publish(fact, day)
+        record = [(outcome.check.name, outcome.measure, outcome.status, outcome.message) for outcome in outcomes]
+        entries = literal_rows(spark, record, RUN_CHECKS.within(own).ddl)
+        self.database[RUN_CHECKS].load(entries.coalesce(1), partition=own)
+        log.info("Run %s is %s.", day, "published" if passed else "held back")
         return passed
 
-    def _publish(self, fact: DataFrame) -> None:
-        """Store the new seconds and then the fact rows, so that no visible play lacks its time."""
-        day = F.col("start_time").cast("date")
-        days = fact.agg(F.collect_set(day)).first()[0]
-        known = self.database[TIME].read().where(F.col("start_date").isin(days) & (F.col("run_date") != self.day))
-        seconds = materialize(dimensions.time(fact).join(known, "start_time", "left_anti"), "new_time")
-        self._store(TIME, seconds.withColumn("start_date", day))
-        self._store(SONGPLAYS, fact.withColumn("start_date", day))
-
-    def _store(self, table: Table, rows: DataFrame) -> None:
-        self.database[table].load(rows, LoadMode.RELOAD, partition={"run_date": self.day})
+    def _publish(self, fact: DataFrame, day: date) -> None:
+        """Store the seconds that no other run has, and then the fact rows, so that no visible play lacks its time."""
+        start_date, own = F.col("start_time").cast("date"), {"run_date": day}
+        touched = F.col("start_date").isin(fact.agg(F.collect_set(start_date)).first()[0])
+        with self._adding_seconds:
+            known = self.database[TIME].read().where(touched & (F.col("run_date") != day))
+            seconds = materialize(dimensions.time(fact).join(known, "start_time", "left_anti"), "new_time")
+            self.database[TIME].load(seconds.withColumn("start_date", start_date), partition=own)
+        self.database[SONGPLAYS].load(fact.withColumn("start_date", start_date), partition=own)
