@@ -79,7 +79,7 @@ def attach(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFram
     """Join ``findings``, which have only numeric columns, to ``texts`` by doc_id.
 
     The findings are stored and measured. If they fit a broadcast the texts stay where they are; otherwise the texts
-    are shuffled, but never sorted.
+    are shuffled.
     """
     findings = stored(findings, "findings")
     size = findings.count() * (_BYTES_PER_ROW + 8 * len(findings.columns))
@@ -92,6 +92,14 @@ def attach_spans(texts: DataFrame, spans: DataFrame, how: str = "left") -> DataF
     return texts.join(stored(spans, "spans").hint("shuffle_hash"), "doc_id", how)
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Sort each partition, for a task whose shuffled output depends on which documents it sees together.
+
+    When an executor is lost, the task runs again while some of its first output has been used. Both must be the same.
+    """
+    return texts.sortWithinPartitions("doc_id")
+
+
 def in_blocks(rows: DataFrame, key: str, unit: str, weight: Column, limit: int) -> DataFrame:
     """Divide the rows of each ``key`` into ``blocks`` that weigh about ``limit``, and add the number of each ``block``.
 

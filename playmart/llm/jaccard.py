@@ -244,7 +244,8 @@ def _links_between_groups(shelved: DataFrame, percent: int, every_link: bool = F
 
     spread = tiles.repartition(task_count(shelved.sparkSession), "left", "left_block", "right", "right_block")
     sides = spread.select("left_groups", "right_groups")
-    return sides.mapInArrow(search, "`group` bigint, other bigint, similarity double")
+    # A repeated task may choose other links, so they are stored before any shuffle could mix two attempts.
+    return stored(sides.mapInArrow(search, "`group` bigint, other bigint, similarity double"), "links")
 
 
 class _Members(NamedTuple):

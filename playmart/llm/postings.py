@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import consecutive, per_run, ranges, run_bounds, run_heads
-from playmart.llm.corpus import dealt_evenly
+from playmart.llm.corpus import dealt_evenly, in_fixed_order
 from playmart.llm.hashing import mix
 from playmart.llm.text import SLICE_BYTES, sliced
 
@@ -134,7 +134,7 @@ def exchange(
         answers = [np.array(settle_shard(_unpack(rows)), np.int64), *(a.reshape(len(columns), -1) for a in settled)]
         return pa.table(list(np.concatenate(answers, axis=1)), list(columns))
 
-    packed = texts.mapInArrow(send, "shard int, keys binary, places binary, answers binary")
+    packed = in_fixed_order(texts).mapInArrow(send, "shard int, keys binary, places binary, answers binary")
     for hop in range(1, hops):
         packed = dealt_evenly(packed, "shard", shards).applyInArrow(relay(hop), packed.schema)
     return dealt_evenly(packed, "shard", shards).applyInArrow(receive, ", ".join(f"{name} bigint" for name in columns))

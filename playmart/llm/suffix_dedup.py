@@ -36,7 +36,7 @@ from playmart.llm.arrays import (
     sliding_minima,
     sums,
 )
-from playmart.llm.corpus import Corpus, attach_spans, partitions_for, stored
+from playmart.llm.corpus import Corpus, attach_spans, in_fixed_order, partitions_for, stored
 from playmart.llm.files import SharedFolder
 from playmart.llm.hashing import hash_byte_windows, mix
 from playmart.llm.induced_sort import descending_suffixes
@@ -149,7 +149,7 @@ def _distinct_runs(parts: DataFrame, size_bytes: int, run_pieces: int, window: i
     texts = parts.selectExpr("id AS doc_id", "bytes AS text", "doc_id AS owner", "start")
     expected = 2 * size_bytes // (window - _anchor_bytes(window) + 2)
     places = shared_places(texts.select("doc_id", "text"), postings_of, expected, _SLICE_BYTES)
-    runs = attach_spans(texts, spans_by_document(places), "inner").mapInArrow(cut_and_merge, _PIECES)
+    runs = in_fixed_order(attach_spans(texts, spans_by_document(places), "inner")).mapInArrow(cut_and_merge, _PIECES)
     # Each chunk has left one document for the same bytes, so no partition of this window is hot.
     is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("anchor", "bytes"))
     first_only = [F.when(F.col("is_first"), F.col(name)).alias(name) for name in ("anchor", "bytes")]

@@ -8,6 +8,7 @@ import pytest
 from playmart.llm.corpus import Corpus
 from playmart.llm.postings import Postings, SharedKeys, exchange, shared_places, spans_by_document
 from playmart.llm.text import Texts
+from playmart.sources.tables import literal_rows
 from tests.llm.corpora import by_id, frame, words_of
 
 
@@ -38,3 +39,12 @@ def test_a_key_that_all_documents_have_reaches_its_shard_once_per_chunk(spark):
     texts = Corpus(frame(spark, dict.fromkeys(range(3000), "the"), 3)).texts
     arrivals = exchange(texts, word_postings(), settle_chunk, lambda postings: [postings.doc], ["doc_id"], 3000)
     assert arrivals.count() == 3
+
+
+def test_what_a_task_sends_does_not_depend_on_the_order_of_its_rows(spark):
+    def first_of_chunk(postings):
+        return [postings.doc[:1]], postings
+
+    for docs in ([1, 2, 3], [3, 1, 2]):
+        texts = Corpus(literal_rows(spark, zip(docs, "abc"), "doc_id bigint, text string").coalesce(1)).texts
+        assert exchange(texts, word_postings(), first_of_chunk, lambda _: [[]], ["doc_id"], 3).collect() == [(1,)]
