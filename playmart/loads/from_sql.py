@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.sinks import LoadMode, StoredTable
 from playmart.sinks.stored import named_by_position
 from playmart.sources.tables import sql_over
+from playmart.workspace import materialize
 
 
 def load_from_sql(
@@ -30,4 +31,6 @@ def load_from_sql(
     rows = named_by_position(sql_over(target.spark, query, sources or {}), target.table, columns)
     if null_if_unfit:
         rows = rows.select(*(F.col(name).try_cast(target.table.columns[name]) for name in columns))
-    target.load(rows, mode, columns)
+    # A reload would otherwise empty the target before the query has read it.
+    reads_target = mode is LoadMode.RELOAD and not set(rows.inputFiles()).isdisjoint(target.read().inputFiles())
+    target.load(materialize(rows, "query") if reads_target else rows, mode, columns)

@@ -15,7 +15,8 @@ held AS (
 counted AS (
     SELECT table_name, if(userid IN (SELECT userid FROM erasure_requests), userid, NULL) AS userid, 1 AS one FROM held
     UNION ALL
-    SELECT unnest(['staging_events', 'songplays', 'users', 'refused_plays', 'raw_lines', 'rejected_lines']), userid, NULL
+    SELECT unnest(['staging_events', 'songplays', 'users', 'refused_plays', 'raw_lines', 'rejected_lines']),
+           userid, NULL
     FROM (SELECT userid FROM erasure_requests UNION SELECT NULL)
 )
 SELECT table_name, userid, count(one) AS rows_before, if(userid IS NULL, count(one), 0) AS rows_after

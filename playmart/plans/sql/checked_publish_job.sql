@@ -9,7 +9,8 @@ fact AS (
     WHERE page = 'NextSong' AND ts IS NOT NULL AND userid IS NOT NULL AND sessionid IS NOT NULL
 ),
 counted AS (
-    SELECT run_date, count(play_date) AS total, count(title) AS matched, count(*) FILTER (play_date = run_date) AS on_time,
+    SELECT run_date, count(play_date) AS total, count(title) AS matched,
+           count(*) FILTER (play_date = run_date) AS on_time,
            list_position([total > 0, 100 * matched >= 50 * total, 100 * on_time >= 95 * total, false], false) AS failure
     FROM runs LEFT JOIN fact ON starts_with(file_path, strftime(run_date, 'log_data/%Y/%m/%Y-%m-%d-events'))
     GROUP BY run_date

@@ -1,5 +1,6 @@
 """A table kept as a Parquet folder."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
@@ -55,7 +56,7 @@ class Folder(StoredTable):
         return self._read(recent)
 
     def read_partitions(self, partitions: Iterable[Mapping[str, object]]) -> DataFrame:
-        names = ",".join(subfolder("", partition)[1:] for partition in partitions)
+        names = ",".join(re.sub("[,}]", r"\\\g<0>", subfolder("", partition)[1:]) for partition in partitions)
         return self._read(lambda root: filesystem.matching_paths(self.spark, f"{root}/{{{names}}}") if names else [])
 
     def replace_files(self, old_files: Sequence[str], rows: DataFrame) -> list[str]:

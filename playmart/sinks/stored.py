@@ -1,5 +1,6 @@
 """What all stored tables share: loading by column list, in the declared types, constraints and layout."""
 
+import re
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
@@ -7,7 +8,6 @@ from datetime import date
 from enum import Enum
 from functools import reduce
 from operator import and_, or_
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ from playmart.schemas import Table
 from playmart.sinks.layout import arrange
 from playmart.sources.tables import literal_rows
 
+# How Spark names the folder of a null, and the characters that it escapes in the names of other values.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
 
 class LoadMode(Enum):
     """Whether a load empties its target first or leaves the stored rows alone."""
@@ -37,8 +41,11 @@ def own_attempt() -> dict[str, str]:
 
 def subfolder(path: str, partition: Mapping[str, object]) -> str:
     """The folder of a partition, in a table at ``path``."""
-    names = ("__HIVE_DEFAULT_PARTITION__" if value is None else quote(str(value), " ") for value in partition.values())
-    return "/".join([path, *(f"{column}={name}" for column, name in zip(partition, names))])
+    return "/".join([path, *(f"{column}={_folder_name(value)}" for column, value in partition.items())])
+
+
+def _folder_name(value: object) -> str:
+    return _NULL_FOLDER if value is None else _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
 
 
 def named_by_position(rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:

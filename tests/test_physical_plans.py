@@ -81,3 +81,8 @@ def test_a_time_range_reaches_the_scan_of_the_ordered_fact(spark, sample_data):
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": 1000})
     rows = queries.fact_sorted_range_read(session, sample_data, datetime(2024, 9, 1), datetime(2024, 9, 2))
     assert "GreaterThanOrEqual(start_date,2024-09-01)" in final_plan(rows)
+
+
+def test_the_wide_plays_never_shuffle_on_their_time(spark, sample_data):
+    plan = final_plan(queries.star_wide_plays(session_with(spark, NO_BROADCAST), sample_data))
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(start_time" not in plan

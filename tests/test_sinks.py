@@ -15,9 +15,12 @@ from playmart.operators.ranking import greatest_row
 from playmart.schemas import Table
 from playmart.sinks import Database, Folder, LoadMode, MergingFolder, SettlingFolder, VersionedFolder
 from playmart.sinks.layout import split_by_range, spread_folders
+from playmart.sources.raw_files import read_lines
 from playmart.sources.tables import literal_rows
+from playmart.staging.load import stage_into_tables
+from playmart.staging.records import RecordFormat
 from playmart.workspace import unique_name
-from tests.support import parquet_files, rows_of, session_with
+from tests.support import parquet_files, rows_of, rows_read, session_with, write_files
 
 ITEMS = Table("items", {"id": "bigint", "label": "string"}, required=("id",), max_bytes={"label": 4})
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -82,6 +85,8 @@ def test_reloading_a_partition_replaces_only_that(spark, store):
     for run, row in [("007", (1, "a")), ("it's 10:00", (2, "b")), ("it's 10:00", (3, "c"))]:
         target.load(items(spark, row), partition={"run": run})
     assert rows_of(target.read()) == [(1, "a", "007"), (3, "c", "it's 10:00")]
+    target.load(items(spark, (4, "d")), partition={"run": "{a,b}*"})
+    assert rows_of(target.read_partitions([{"run": "{a,b}*"}]), "id") == [(4,)]
 
 
 def test_reading_since_a_date_leaves_out_earlier_partitions(spark, store):
@@ -213,3 +218,17 @@ def test_a_load_from_sql_goes_by_position_and_refuses_a_list_that_does_not_fit(s
         with pytest.raises(ValueError):
             load_from_sql(target, "SELECT 1, 2", columns)
     assert rows_of(target.read()) == [(0, "7", None), (1, "new", None)]
+    load_from_sql(target, "SELECT * FROM own WHERE id > 0", sources={"own": target.read()})
+    assert rows_of(target.read()) == [(1, "new", None)]
+
+
+def test_lines_are_read_once_for_both_tables_wherever_these_lie(spark, tmp_path):
+    database, table = Database(spark, unique_name("test"), str(tmp_path / "a b%")), ITEMS.partitioned(run="string")
+    database.create([table, ITEMS.rejects()])
+    lines = read_lines(spark, write_files(tmp_path / "logs", {"1.json": ['{"id": 1}', '{"id": 2}', "{}"]}))
+    targets = (RecordFormat.by_name(ITEMS), database[table], database[ITEMS.rejects()])
+    for _ in range(2):
+        assert rows_read(spark, lambda: stage_into_tables(lines, *targets, LoadMode.RELOAD, {"run": "é 10:00"})) == 3
+        assert rows_of(database[table].read(), "id", "run") == [(1, "é 10:00"), (2, "é 10:00")]
+        assert rows_of(database[ITEMS.rejects()].read(), "record", "reason") == [("{}", "not_null(id)")]
+    assert sorted(path.name for path in (tmp_path / "a b%").iterdir()) == ["items", "items_rejects"]
