@@ -69,8 +69,9 @@ class DatabaseTable(StoredTable):
         options = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in settings.items())
         target = f"{self.full_name} WITH ({options}) {_partition_clause(partition, self.table.partition_by)}"
         columns = ", ".join(map(_identifier, rows.columns))
+        insert = f"INSERT {verb} {target} ({columns})".replace("{", "{{").replace("}", "}}")
         with _inserting[self.full_name]:
-            self.spark.sql(f"INSERT {verb} {target} ({columns}) SELECT * FROM {{rows}}", rows=rows)
+            self.spark.sql(insert + " SELECT * FROM {rows}", rows=rows)
 
 
 class Database:

@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.registry import sql_definition
@@ -139,8 +141,12 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     action()
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    records = []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # In a long session, Spark forgets skipped stages at once.
+        with suppress(Py4JJavaError):
+            records.append(context.statusStore().lastStageAttempt(stage))
+    return records
 
 
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
