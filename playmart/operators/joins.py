@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from playmart.workspace import materialize
 
@@ -12,6 +13,7 @@ from playmart.workspace import materialize
 BROADCAST_SETTING = "spark.playmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
+_BYTES_PER_VALUE = 16
 _REPEAT_BLOCK = 65_536
 _PUSHED_VALUES = 200
 
@@ -45,13 +47,26 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored or cached flat table for broadcast if it fits one."""
+    """Mark a stored or cached table for broadcast if it fits one."""
     limit = broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return table
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(16 * (len(table.columns) + 1)))
-    return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit else table
+    return F.broadcast(table) if limit > 0 and table_bytes(table) <= limit else table
+
+
+def table_bytes(table: DataFrame) -> int:
+    """About how much memory all rows of a table take, with all that their texts, lists and maps hold."""
+    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    own = F.lit(_BYTES_PER_VALUE).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, own, lambda size, item: size + _value_bytes(item, kind.elementType)), own)
+    return own + F.zeroifnull(F.octet_length(value)) if isinstance(kind, (StringType, BinaryType)) else own
 
 
 def broadcast_limit(spark: SparkSession, default: int = DEFAULT_BROADCAST_BYTES) -> int:

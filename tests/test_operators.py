@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playmart.operators.differences import differences
 from playmart.operators.hot_keys import HOT_ROWS_SETTING, split_hot
 from playmart.operators.intervals import merge_spans
-from playmart.operators.joins import count_off, lookup
+from playmart.operators.joins import count_off, lookup, table_bytes
 from playmart.operators.numbering import next_number, number_groups, number_rows
 from playmart.operators.ranking import greatest_row, top_rows
 from playmart.operators.repeats import distinct_rows, unseen_rows
@@ -126,3 +126,21 @@ def test_differences_count_repeats_and_treat_nulls_as_equal(spark):
     right = literal_rows(spark, [(None, "1"), ("a", "2"), (None, "3")], "x string, y string")
     found = differences(left, right, [("a", F.col("y").cast("int")), ("b", "x")])
     assert rows_of(found) == [(2, "a", 2, 1), (3, None, 0, 1), (3, "", 1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("value", "size"),
+    [
+        ("id", 16),
+        ("'éé'", 20),
+        ("string(NULL)", 16),
+        ("x'0102'", 18),
+        ("array(1, 2, NULL)", 64),
+        ("CAST(NULL AS array<string>)", 16),
+        ("array(named_struct('a', 'xyz', 'b', array(id)))", 83),
+        ("map('ab', 'c')", 67),
+    ],
+)
+def test_a_table_is_measured_with_all_that_its_values_hold(spark, value, size):
+    table = spark.range(3).selectExpr(f"{value} AS `a.b`")
+    assert (table_bytes(table), table_bytes(table.where("false"))) == (3 * (16 + size), 0)
