@@ -2,16 +2,17 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import broadcast_if_small, with_key_among
 from playmart.operators.ranking import greatest_row
 from playmart.schemas import Table, hourly, warehouse
-from playmart.sinks import LoadMode, MergingFolder, StoredTable, VersionedFolder
+from playmart.sinks import LoadMode, MergingFolder, StoredTable
 from playmart.star import dimensions
-from playmart.workspace import cached
+from playmart.workspace import cached, materialize
 
-MERGED_USERS = hourly.USERS.with_columns(outcome="string")
+MERGED_USERS = replace(hourly.USERS, sort_by=("userid",)).with_columns(outcome="string", merge_no="bigint")
 MERGED_SONGS = Table("songs", warehouse.SONGS.columns).with_columns(first_loaded="date", last_loaded="date")
 INFERRED_USERS = hourly.USERS.with_columns(is_inferred="boolean")
 MONTHLY_TIME = replace(warehouse.TIME, partition_by=("year", "month"), cluster_by=("week",))
@@ -19,23 +20,37 @@ MONTHLY_TIME = replace(warehouse.TIME, partition_by=("year", "month"), cluster_b
 _USER_VALUES = ("first_name", "last_name", "gender", "level")
 
 
-def adopt_users(target: VersionedFolder, users: DataFrame) -> None:
-    """Start a ``MERGED_USERS`` table from a dimension in which append-only loads have left repeated ids."""
-    unique = greatest_row(users, ["userid"], ["level", "gender", "last_name", "first_name"])
-    target.publish(unique.withColumn("outcome", F.lit("inserted")))
+class MergedUsers:
+    """A users dimension to which a merge writes only the users whom it adds or changes, as one atomic version."""
 
+    def __init__(self, spark: SparkSession, parent: str):
+        self._rows = MergingFolder(spark, parent, MERGED_USERS, self._newest)
 
-def merge_users(target: VersionedFolder, events: DataFrame) -> None:
-    """Overwrite or add each user as of their latest play; ``outcome`` tells what this merge did to the row."""
-    values = F.struct(*_USER_VALUES)
-    stored = target.read().select("userid", values.alias("old"))
-    incoming = dimensions.users(events).select(F.col("user_id").alias("userid"), values.alias("new"))
-    merged = stored.join(incoming, "userid", "full").selectExpr(
-        "userid",
-        "coalesce(new, old) AS kept",
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated' ELSE 'unchanged' END AS outcome",
-    )
-    target.publish(merged.select("userid", "kept.*", "outcome"))
+    def read(self) -> DataFrame:
+        """One row per user; ``outcome`` tells what the latest merge did to it."""
+        outcome = F.when(F.col("merge_no") == self._rows.version(), F.col("outcome")).otherwise("unchanged")
+        return self._rows.read().withColumn("outcome", outcome).drop("merge_no")
+
+    def adopt(self, users: DataFrame) -> None:
+        """Start from a dimension in which append-only loads have left repeated ids."""
+        self._add(greatest_row(users, ["userid"], ["level", "gender", "last_name", "first_name"]), F.lit("inserted"))
+
+    def merge(self, events: DataFrame) -> None:
+        """Overwrite or add each user as of their latest play. A small batch reads and shuffles only its own users."""
+        incoming = materialize(dimensions.users(events).withColumnRenamed("user_id", "userid"), "users")
+        nearby = with_key_among(self._rows.read_unmerged(), incoming, "userid")
+        stored = self._newest(nearby.join(broadcast_if_small(incoming.select("userid")), "userid", "left_semi"))
+        values = F.struct(*_USER_VALUES)
+        both = incoming.join(stored.select("userid", values.alias("old")), "userid", "left")
+        self._add(both.where(~values.eqNullSafe(F.col("old"))), F.expr("IF(old IS NULL, 'inserted', 'updated')"))
+
+    def _add(self, users: DataFrame, outcome: Column) -> None:
+        version = self._rows.version() + 1
+        self._rows.add(users.withColumns({"outcome": outcome, "merge_no": F.lit(version).cast("bigint")}), version)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        return greatest_row(rows, ["userid"], ["merge_no", *_USER_VALUES, "outcome"])
 
 
 def merged_songs(spark: SparkSession, parent: str) -> MergingFolder:

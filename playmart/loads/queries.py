@@ -71,9 +71,9 @@ def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per user, whose outcome is inserted, updated or unchanged. Users without new plays stay.
     """
-    target = VersionedFolder(spark, new_folder(spark, "loads"), dimensions.MERGED_USERS)
-    dimensions.adopt_users(target, read_table(spark, data_dir, inputs.PRIOR_USERS))
-    dimensions.merge_users(target, staged_events(spark, data_dir))
+    target = dimensions.MergedUsers(spark, new_folder(spark, "loads"))
+    target.adopt(read_table(spark, data_dir, inputs.PRIOR_USERS))
+    target.merge(staged_events(spark, data_dir))
     return target.read()
 
 

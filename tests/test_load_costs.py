@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from playmart.loads import facts
+from playmart.loads.dimensions import MergedUsers
 from playmart.loads.rematch import RematchedFact, first_records
 from playmart.sinks import Folder
 from playmart.star.facts import hourly_index, lake_index, warehouse_index
@@ -47,6 +48,10 @@ def rematching(spark, output):
     return load
 
 
+def merging_users(spark, output):
+    return lambda plays, *_: MergedUsers(spark, output).merge(plays)
+
+
 def streaming(create, with_records=False):
     def start(spark, output):
         job = create(spark, output)
@@ -60,6 +65,7 @@ LOADS = {
     "append numbered": appending(facts.append_numbered, facts.NUMBERED_SONGPLAYS, warehouse_index),
     "month refresh": refreshing,
     "rematch": rematching,
+    "merged users": merging_users,
     "streamed fact": streaming(lambda spark, output: loads.Songplays(spark, output, warehouse_index(records(spark)))),
     "streamed users": streaming(loads.Users),
     "streamed matches": streaming(loads.LateSongMatch, with_records=True),

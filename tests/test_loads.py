@@ -19,12 +19,12 @@ def output(tmp_path):
 
 
 def test_merging_users_tells_what_changed_and_can_be_repeated(spark, output):
-    target = VersionedFolder(spark, output, dimensions.MERGED_USERS)
+    target = dimensions.MergedUsers(spark, output)
     stored = [{"userid": 1, "level": "free"}, {"userid": 3, "level": "free"}, {"userid": 3, "level": "paid"}]
-    dimensions.adopt_users(target, frame(spark, inputs.PRIOR_USERS, stored))
+    target.adopt(frame(spark, inputs.PRIOR_USERS, stored))
     plays = events(spark, event(level=None), event(userid=2))
     for outcomes in (["updated", "inserted", "unchanged"], ["unchanged"] * 3):
-        dimensions.merge_users(target, plays)
+        target.merge(plays)
         merged = rows_of(target.read(), "userid", "level", "outcome")
         assert merged == list(zip([1, 2, 3], [None, "free", "paid"], outcomes))
 
