@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import task_count
-from playmart.operators.joins import broadcast_limit, lookup
+from playmart.operators.joins import broadcast_limit, lookup, table_bytes
 from playmart.operators.ranking import first_row
 from playmart.shipping import ship_package
 from playmart.workspace import materialize
 
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_ROW = 16
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,14 +75,13 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
 
 
 def attach(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``findings``, which have only numeric columns, to ``texts`` by doc_id.
+    """Join ``findings`` to ``texts`` by doc_id.
 
     The findings are stored and measured. If they fit a broadcast the texts stay where they are; otherwise the texts
     are shuffled.
     """
     findings = stored(findings, "findings")
-    size = findings.count() * (_BYTES_PER_ROW + 8 * len(findings.columns))
-    strategy = "broadcast" if fits_broadcast(texts.sparkSession, size) else "shuffle_hash"
+    strategy = "broadcast" if fits_broadcast(texts.sparkSession, table_bytes(findings)) else "shuffle_hash"
     return texts.join(findings.hint(strategy), "doc_id", how)
 
 
@@ -119,6 +117,12 @@ def dealt_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
     return rows.repartitionById(partitions_for(rows.sparkSession, count), number).groupBy(number)
 
 
-def drawn(share: Column | float, *columns: str) -> Column:
-    """Whether a row belongs to a sample of that share. It depends on the row alone, not on partitions or retries."""
-    return F.pmod(F.xxhash64(*columns), F.lit(2**52)) < F.lit(share) * 2**52
+def lot(*columns: str) -> Column:
+    """A number from 0 up to 1 to draw samples by. It depends on the row alone, not on partitions or retries."""
+    return F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52
+
+
+def excerpt(chars: Column) -> Column:
+    """So many characters of a sampled ``text``, from a place that its hash chooses: beginnings are often all alike."""
+    places = F.greatest(F.char_length("text") - chars + 1, F.lit(1))
+    return F.substring("text", F.pmod(F.xxhash64("text"), places).cast("int") + 1, chars)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from playmart.llm.corpus import drawn, text_rows
+from playmart.llm.corpus import excerpt, lot, text_rows
 from playmart.sources.tables import literal_rows
 
 UNDETERMINED = "und"
@@ -30,22 +30,26 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each language of the rows (doc_id, text, lang) that have a letter, the commonest first.
 
-    About ``sample_documents`` of each language lend it equal shares of ``dictionary_bytes``, and copies count once.
-    ``max_languages`` bounds what is collected and broadcast; more are refused. No such rows give no dictionaries.
+    About ``sample_documents`` of each language, and at least one, lend it equal shares of ``dictionary_bytes`` from
+    anywhere in their text. Copies count once. ``max_languages`` bounds what is collected and broadcast; more are
+    refused. No such rows give no dictionaries.
     """
     has_both = F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)
-    usable = labelled.select("doc_id", "text", "lang").where(has_both)
-    counts = usable.groupBy("lang").count().take(max_languages + 1)
+    usable = labelled.where(has_both).select("lang", "text", lot("doc_id", "text").alias("lot"))
+    counts = usable.groupBy("lang").agg(F.count("*"), F.min("lot")).take(max_languages + 1)
     if len(counts) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages.")
     # Twice the even share makes up for documents that are shorter than it.
-    plans = [(lang, sample_documents / n, 2 * dictionary_bytes // min(n, sample_documents) + 1) for lang, n in counts]
+    plans = [
+        (lang, max(sample_documents / n, least_lot), 2 * dictionary_bytes // min(n, sample_documents) + 1)
+        for lang, n, least_lot in counts
+    ]
     plan = literal_rows(labelled.sparkSession, plans, "lang string, share double, chars int")
-    sample = usable.join(F.broadcast(plan), "lang").where(drawn(F.col("share"), "doc_id", "text"))
+    sample = usable.join(F.broadcast(plan), "lang").where("lot <= share")
     excerpts = defaultdict(list)
-    for lang, excerpt in sample.selectExpr("lang", "make_valid_utf8(left(text, chars))").distinct().collect():
-        excerpts[lang].append(excerpt)
-    by_size = [lang for lang, _ in sorted(counts, key=lambda row: (-row[1], row[0])) if lang in excerpts]
+    for lang, part in sample.select("lang", F.make_valid_utf8(excerpt(F.col("chars")))).distinct().collect():
+        excerpts[lang].append(part)
+    by_size = [row[0] for row in sorted(counts, key=lambda row: (-row[1], row[0]))]
     shuffled = {lang: sorted(_lower_bytes(pa.array(excerpts[lang])), key=xxh3_64_intdigest) for lang in by_size}
     return {lang: b"\n".join(parts)[:dictionary_bytes] for lang, parts in shuffled.items()}
 

@@ -72,6 +72,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from four fifths of them: (doc_id, held_out, lang_pred, score, rejected).
 
     ``lang_pred`` is the closest language even where it is ``rejected`` because the margin, ``score``, is narrow.
+    A row without a doc_id is classified but not learned from, and its ``held_out`` is null.
     """
     docs, held_out = documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     identified = language.identify_languages(docs, language.fit_dictionaries(docs.where(~held_out)))

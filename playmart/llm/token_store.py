@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from playmart import filesystem
 from playmart.concurrency import task_count
 from playmart.llm.arrays import bounds_of, byte_strings
-from playmart.llm.corpus import Corpus, drawn, stored
+from playmart.llm.corpus import Corpus, excerpt, lot, stored
 from playmart.llm.files import Records, SharedFolder, read_ranges
 from playmart.llm.text import sliced
 from playmart.llm.tokenizing import ENCODE_BYTES, Encoding, encodable
@@ -34,9 +34,6 @@ INDEX = (
     "dictionary string, id_bytes int"
 )
 
-# A sampled document lends the dictionary's training at most this many characters.
-_SAMPLE_CHARS = 4096
-
 
 def write_token_store(
     docs: DataFrame,
@@ -46,23 +43,26 @@ def write_token_store(
     *,
     dictionary_bytes: int = 110 * 2**10,
     sample_documents: int = 2000,
+    sample_chars: int = 4096,
     level: int = 3,
     file_text_bytes: int = 2**28,
 ) -> DataFrame:
     """Encode every document, append ``end_id``, write a new store at ``path`` and return its index.
 
     In the index, ``start`` counts the ids of all documents with a smaller doc_id. The dictionary is trained on about
-    ``sample_documents``; it affects only the size of the files. A null or empty text is the end id alone, and no
-    documents give an empty index. Rows without or with the same doc_id are treated as ``Corpus`` says, other columns
-    are ignored, and a path that already holds a store is refused.
+    ``sample_documents`` excerpts of at most ``sample_chars``; it affects only the size of the files.
+
+    A null or empty text is the end id alone, and no documents give an empty index. Rows without or with the same doc_id
+    are treated as ``Corpus`` says, other columns are ignored, and a path that already holds a store is refused.
     """
     spark = docs.sparkSession
     if filesystem.exists(spark, f"{path}/index"):
         raise FileExistsError(f"There already is a token store at {path}.")
     corpus, folder = Corpus(docs), SharedFolder.create(spark, path)
     texts, encoding = encodable(corpus.texts), Encoding.load(spark, tokenizer_path, end_id)
-    sample = texts.where(drawn(sample_documents / max(corpus.count, 1), "doc_id"))
-    content = _train_dictionary(sample, encoding, dictionary_bytes, level)
+    sample = texts.where(lot("doc_id") < sample_documents / max(corpus.count, 1))
+    excerpts = sample.select(excerpt(F.lit(sample_chars)).alias("text"))
+    content = _train_dictionary(excerpts, encoding, dictionary_bytes, level)
     dictionary = hashlib.sha256(content).hexdigest()
     folder.write(f"{dictionary}.dict", content)
 
@@ -112,13 +112,12 @@ def read_token_store(spark: SparkSession, path: str, entries: DataFrame | None =
     return read_ranges(folder, entries, decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _train_dictionary(sample: DataFrame, encoding: Encoding, size: int, level: int) -> bytes:
+def _train_dictionary(excerpts: DataFrame, encoding: Encoding, size: int, level: int) -> bytes:
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, ENCODE_BYTES):
             ids, bounds = encoding.encode(batch["text"])
             yield pa.record_batch([byte_strings(ids, bounds * ids.itemsize)], ["ids"])
 
-    excerpts = sample.select(F.substring("text", 1, _SAMPLE_CHARS).alias("text"))
     arrays = sorted({bytes(row.ids) for row in excerpts.mapInArrow(serialize, "ids binary").collect()})
     try:
         return zstandard.train_dictionary(size, arrays, k=256, d=6, level=level).as_bytes()

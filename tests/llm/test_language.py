@@ -47,6 +47,19 @@ def test_fitting_skips_unusable_rows_and_counts_copies_once(spark):
     assert fit_dictionaries(labelled(spark, [])) == {}
 
 
+def test_a_language_of_one_repeated_row_gets_its_dictionary(spark):
+    rows = [(1, "hello", "en"), (2, "hallo", "de"), (3, "salut", "fr")] * 500
+    assert fit_dictionaries(labelled(spark, rows), 2) == {"de": b"hallo", "en": b"hello", "fr": b"salut"}
+
+
+def test_a_common_header_does_not_fill_the_dictionaries(spark):
+    pages = {lang: "home | login | " * 8 + f"{content.decode()} " * 20 for lang, content in DICTIONARIES.items()}
+    rows = [(doc, f"{page}{doc}", lang) for doc in range(50) for lang, page in pages.items()]
+    dictionaries = fit_dictionaries(labelled(spark, rows), dictionary_bytes=2500)
+    found = identify_languages(frame(spark, {1: "the children are playing", 2: "die kinder spielen"}), dictionaries)
+    assert by_id(found, "lang") == {1: "en", 2: "de"}
+
+
 def test_fitting_is_bounded(spark):
     rows = labelled(spark, [(doc, f"text number {doc} " * 50, f"l{doc % 3}") for doc in range(600)])
     assert {len(content) for content in fit_dictionaries(rows, 40, 1000).values()} == {1000}
