@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,9 @@ def find_contamination(
     words. Words are runs of letters and digits in lower case. Shingles that many items share, such as those of an
     instruction, weigh less. The items are broadcast in parts of about ``part_shingles``, one pass for each part.
 
-    Rows are searched one by one, also if their doc_id is null or repeated. A text that is null or shorter than an item
-    does not match it. Items without a word match nothing, a repeated item counts once, and an item may lack its id.
+    Rows are searched one by one, also if their doc_id is null or repeated. A text that is shorter than an item is
+    compared with it whole. Null texts and items without a word match nothing, a repeated item counts once, and an item
+    may lack its id.
     """
     rows = text_rows(docs).withColumn("matches", F.array().cast(MATCHES))
     items = _weighted_items(benchmark, likeness.shingle_words)
@@ -117,6 +119,19 @@ def _search_column(items: DataFrame, likeness: Likeness) -> Column:
     return search(F.make_valid_utf8("text"))
 
 
+class _Shingled(NamedTuple):
+    """The shingle that begins at each word of some texts, and the ``bounds`` of the texts among the words.
+
+    The running sums give the weight of any window, and a hash of its shingles that ignores their order.
+    """
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+    weights_before: np.ndarray
+    hashes_before: np.ndarray
+
+
 class _SameLength:
     """The items of one length, with their fingerprints in an index."""
 
@@ -134,38 +149,44 @@ class _SameLength:
         prints = fingerprints(self.shingles, self.weights, starts, starts + self.size)
         return HammingIndex(prints, self.likeness.radius, self.likeness.blocks)
 
-    def possible_windows(self, places: np.ndarray, weights: np.ndarray, excess: np.ndarray) -> np.ndarray:
-        """The starts of the windows in which these items' shingles, at ``places``, weigh enough for a match.
+    def possible_windows(self, texts: _Shingled, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(starts, ends) of the windows in which these items' shingles, at ``places``, weigh enough for a match.
 
-        ``excess[i]`` is what the first ``i`` shingles of the text weigh less than as many of the full weight.
+        A text that is too short for a window is one. Of a text's windows with the same shingles, the first stands for
+        all, so one that repeats an item without end is verified no more often than one that has it twice.
         """
-        held = bounds_of(weights)
+        held = bounds_of(texts.weights[places])
         # A window gains nothing by beginning before the first such shingle in it.
         firsts = places[held[np.searchsorted(places, places + self.size)] - held[:-1] >= self.least_common]
         if not len(firsts):
-            return firsts
+            return firsts, firsts
         before = np.minimum(np.diff(firsts, prepend=-1), self.size)
         starts = ranges(firsts - before + 1, before)
-        starts = starts[starts + self.size < len(excess)]
-        ends = starts + self.size
+        rows = np.searchsorted(texts.bounds, starts, "right") - 1
+        ends = np.clip(texts.bounds[rows + 1] - self.shingle_words + 1, starts, starts + self.size)
         common = held[np.searchsorted(places, ends)] - held[np.searchsorted(places, starts)]
-        total = _FULL_WEIGHT * self.size - (excess[ends] - excess[starts])
-        return starts[common >= np.maximum(self.least_common, np.floor(self.likeness.similarity * total))]
-
-    def verified(self, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
-        """(start, item number, similarity) of the matches among the windows at these sorted starts."""
+        total = texts.weights_before[ends] - texts.weights_before[starts]
+        is_window = (ends - starts == self.size) | (starts == texts.bounds[rows]) & (ends > starts)
+        possible = is_window & (common >= np.maximum(self.least_common, np.floor(self.likeness.similarity * total)))
+        rows, starts, ends = rows[possible], starts[possible], ends[possible]
+        contents = texts.hashes_before[ends] - texts.hashes_before[starts]
+        distinct = np.sort(np.unique(contents + rows, return_index=True)[1])
+        return starts[distinct], ends[distinct]
+
+    def verified(self, texts: _Shingled, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """(start, words, item number, similarity) of the matches among these sorted windows."""
         # Windows overlap, so each lends only the shingles up to the next one.
-        lent = np.minimum(np.diff(starts, append=starts[-1] + self.size), self.size)
+        lent = np.minimum(np.diff(starts, append=ends[-1]), ends - starts)
         needed, firsts = ranges(starts, lent), bounds_of(lent)[:-1]
-        prints = fingerprints(shingles[needed], weights[needed], firsts, firsts + self.size)
+        prints = fingerprints(texts.hashes[needed], texts.weights[needed], firsts, firsts + ends - starts)
         for window, item in zip(*self.index.near(prints)):
-            ours, theirs = (slice(first, first + self.size) for first in (starts[window], item * self.size))
-            own = list(zip(shingles[ours].tolist(), weights[ours].tolist()))
+            ours, theirs = slice(starts[window], ends[window]), slice(item * self.size, (item + 1) * self.size)
+            own = list(zip(texts.hashes[ours].tolist(), texts.weights[ours].tolist()))
             both = Counter(own) & Counter(zip(self.shingles[theirs].tolist(), self.weights[theirs].tolist()))
             common = sum(weight * count for (_, weight), count in both.items())
-            similarity = common / (weights[ours].sum() + self.weights[theirs].sum() - common)
+            similarity = common / (texts.weights[ours].sum() + self.weights[theirs].sum() - common)
             if similarity >= self.likeness.similarity:
-                yield starts[window], item, float(similarity)
+                yield starts[window], len(own) + self.shingle_words - 1, item, float(similarity)
 
 
 class _Searcher:
@@ -191,26 +212,25 @@ class _Searcher:
         words = _plain_words(texts)
         hashes, best = words.hashes(), [{} for _ in range(len(texts))]
         for width in {same.shingle_words for same in self.lengths}:
-            for same, start, item, similarity in self._search(hash_windows(hashes, width), width, words.bounds):
+            for same, start, length, item, similarity in self._search(hash_windows(hashes, width), width, words.bounds):
                 row = np.searchsorted(words.bounds, start, "right") - 1
                 if similarity > best[row].get((same, item), (0,))[0]:
-                    best[row][same, item] = (similarity, same.ids[item], start - words.bounds[row], same.length)
+                    best[row][same, item] = (similarity, same.ids[item], start - words.bounds[row], length)
         return pa.array([list(found.values()) for found in best], pa.list_(_MATCH))
 
     def _search(self, shingles: np.ndarray, width: int, bounds: np.ndarray) -> Iterator[tuple]:
-        """(items, start, item number, similarity) of the matches, for the items whose shingles have that width."""
+        """(items, start, words, item number, similarity) of the matches with items whose shingles have that width."""
         places = np.flatnonzero(self.maybe[(shingles >> self.shift).view(np.int64)])
         entries = np.searchsorted(self.vocabulary, shingles[places]).clip(max=len(self.vocabulary) - 1)
         known = self.vocabulary[entries] == shingles[places]
         places, entries = places[known], entries[known]
         weights = np.full(len(shingles), _FULL_WEIGHT)
         weights[places] = self.weights[entries]
-        excess, users = bounds_of(_FULL_WEIGHT - weights), self.users[entries]
+        texts = _Shingled(shingles, weights, bounds, bounds_of(weights), bounds_of(shingles.view(np.int64)))
+        users = self.users[entries]
         for number, same in enumerate(self.lengths):
             if same.shingle_words == width:
-                own = places[users & np.uint64(1 << number % 64) > 0]
-                starts = same.possible_windows(own, weights[own], excess)
-                starts = starts[starts + same.length <= bounds[np.searchsorted(bounds, starts, "right")]]
+                starts, ends = same.possible_windows(texts, places[users & np.uint64(1 << number % 64) > 0])
                 for at in range(0, len(starts), _WINDOWS_AT_ONCE):
-                    for match in same.verified(shingles, weights, starts[at : at + _WINDOWS_AT_ONCE]):
-                        yield same, *match
+                    some = slice(at, at + _WINDOWS_AT_ONCE)
+                    yield from ((same, *match) for match in same.verified(texts, starts[some], ends[some]))

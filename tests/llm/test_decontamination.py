@@ -30,7 +30,8 @@ def similar_items(texts: dict[int, list[str]], items: dict[int, list[str]]) -> d
     for doc, words in texts.items():
         shingles = list(zip(words, words[1:]))
         for item, bag in bags.items():
-            windows = (Counter(shingles[at : at + bag.total()]) for at in range(len(shingles) - bag.total() + 1))
+            starts = range(max(len(shingles) - bag.total(), 0) + 1)
+            windows = (Counter(shingles[at : at + bag.total()]) for at in starts)
             if len(bag.keys() & set(shingles)) > 4:
                 best[doc, item] = max((weight(bag & own) / weight(bag | own) for own in windows), default=0)
     return {pair: similarity for pair, similarity in best.items() if similarity >= 0.7}
@@ -88,6 +89,23 @@ def test_formatting_odd_items_and_the_edges_of_texts(spark):
     assert by_id(rows, "matches") == {1: [(1.0, 1, 1, 8)], 2: [(1.0, None, 1, 1)], 3: [], 4: [], 5: []}
 
 
+def test_a_text_that_is_shorter_than_an_item_is_compared_whole(spark):
+    item = [f"w{number}" for number in range(41)]
+    parts = {1: item[1:], 2: [], 3: item[:20] + item[21:], 4: item[:20], 5: item[20:], 6: item[:1], 7: item[:-2]}
+    texts = {doc: " ".join(words) for doc, words in parts.items()}
+    side_by_side = frame(spark, texts, 1).sortWithinPartitions("doc_id")
+    rows = find_contamination(side_by_side, literal_rows(spark, [(9, " ".join(item))], BENCHMARK))
+    found = {doc: matches for doc, matches in by_id(rows, "matches").items() if matches}
+    assert found == {1: [(39 / 40, 9, 0, 40)], 3: [(38 / 41, 9, 0, 40)], 7: [(38 / 40, 9, 0, 39)]}
+
+
+def test_an_item_that_is_repeated_without_end_is_found_at_its_first_place(spark):
+    item = "".join(f"w{number} " for number in range(40))
+    texts = {1: f"well then {item * 20_000}", 2: item * 20_000}
+    rows = find_contamination(frame(spark, texts, 1), literal_rows(spark, [(9, item)], BENCHMARK))
+    assert by_id(rows, "matches") == {1: [(1.0, 9, 2, 40)], 2: [(1.0, 9, 0, 40)]}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     rows = find_contamination(frame(spark, {1: "some words"}), literal_rows(spark, [], BENCHMARK))
     assert by_id(rows, "contaminated") == {1: False}
