@@ -36,7 +36,7 @@ from playmart.llm.arrays import (
     sliding_minima,
     sums,
 )
-from playmart.llm.corpus import Corpus, attach_spans, in_fixed_order, partitions_for, stored
+from playmart.llm.corpus import Corpus, attach_spans, dealt_evenly, in_fixed_order, stored
 from playmart.llm.files import SharedFolder
 from playmart.llm.hashing import hash_byte_windows, mix
 from playmart.llm.induced_sort import descending_suffixes
@@ -71,9 +71,9 @@ def remove_repeated_bytes(
     A byte of the UTF-8 text goes if it lies in ``window_bytes`` that also occur in a document with a smaller doc_id,
     judged on the input. Repeats within one document stay. ``kept`` is binary, since a run may end within a character.
 
-    A task sorts about ``shard_bytes``, or more if the session has few shuffle partitions, and holds at most
-    ``memory_bytes`` of any array or queue. The rest spills to ``spill_folder``, a path that executors have mounted. By
-    default that is the shared folder; if that is not mounted, nothing spills and a task needs 30 times its shard.
+    A task sorts shards of about ``shard_bytes`` one after another, and holds at most ``memory_bytes`` of any array or
+    queue. The rest spills to ``spill_folder``, a path that executors have mounted. By default that is the shared
+    folder; if that is not mounted, nothing spills and a task needs 30 times ``shard_bytes``, however large the corpus.
 
     A null text is empty, and no documents give no rows. Rows without or with the same doc_id are treated as ``Corpus``
     says, so a row that is delivered twice loses nothing to itself.
@@ -205,9 +205,10 @@ def _match_pieces(pieces: DataFrame, window: int, shard_bytes: int, folder: str
             yield from _search_shard(batches, window, scratch)
 
     spark, size = pieces.sparkSession, usual.agg(F.sum("size")).first()[0] or 0
-    shards = max(task_count(spark), partitions_for(spark, size // shard_bytes))
-    dealt = lookup(pieces, usual, ["anchor"], "left_semi").repartition(shards, "anchor")
-    matches = dealt.select("doc_id", "start", "bytes").mapInArrow(search, "doc_id bigint, start bigint, end bigint")
+    shards = max(task_count(spark), size // shard_bytes + 1)
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard")
+    dealt = lookup(pieces, usual, ["anchor"], "left_semi").select(shard, "doc_id", "start", "bytes")
+    matches = dealt_evenly(dealt, "shard", shards).applyInArrow(search, "doc_id bigint, start bigint, end bigint")
     if huge.isEmpty():
         return matches
     return matches.union(_match_windows(lookup(pieces, huge, ["anchor"], "left_semi"), window))

@@ -7,7 +7,7 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
-from playmart.llm import queries
+from playmart.llm import queries, suffix_dedup
 from playmart.llm.induced_sort import descending_suffixes
 from playmart.llm.scratch import BucketQueue, Scratch
 from playmart.llm.suffix_dedup import remove_repeated_bytes
@@ -76,6 +76,21 @@ def test_with_spills_overfull_anchors_and_no_broadcasts(spark, no_broadcasts):
     assert by_id(kept, "kept", "n_bytes", "spans") == expected(texts, 36)
 
 
+def test_shards_do_not_grow_with_the_corpus(spark, monkeypatch):
+    search = suffix_dedup._search_shard
+
+    def search_if_small(batches, window, scratch):
+        batches = list(batches)
+        assert sum(len(piece) for batch in batches for piece in batch["bytes"].to_pylist()) < 4 * 1000
+        return search(batches, window, scratch)
+
+    monkeypatch.setattr(suffix_dedup, "_search_shard", search_if_small)
+    digests = [hashlib.sha256(str(number).encode()).hexdigest() for number in range(1500)]
+    texts = {doc: f"{own[:15]} {digests[doc // 2][12:]} {own[:15]}" for doc, own in enumerate(digests)}
+    kept = remove_repeated_bytes(frame(spark, texts), shard_bytes=1000)
+    assert by_id(kept, "kept", "n_bytes", "spans") == expected(texts, 50)
+
+
 def test_the_query_on_sample_data(spark, sample_data, sample_texts):
     assert by_id(queries.suffix_array_dedup(spark, sample_data), "n_bytes", "n_removed", "n_spans", "kept_sha256") == {
         doc: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
