@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -113,12 +113,14 @@ def read_ranges(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             files, offsets, lengths = (batch[name].to_pylist() for name in ("file", "offset", "length"))
-            for first, after in coalesce_ranges(files, offsets, lengths, max_gap, max_read):
-                base = offsets[first]
-                with folder.open(files[first]) as source:
-                    content = memoryview(source.read_at(offsets[after - 1] + lengths[after - 1] - base, base))
-                parts = [content[offsets[at] - base :][: lengths[at]] for at in range(first, after)]
-                yield decode(batch.slice(first, after - first), parts)
+            reads = coalesce_ranges(files, offsets, lengths, max_gap, max_read)
+            for name, runs in groupby(reads, lambda run: files[run[0]]):
+                with folder.open(name) as source:
+                    for first, after in runs:
+                        base = offsets[first]
+                        content = memoryview(source.read_at(offsets[after - 1] + lengths[after - 1] - base, base))
+                        parts = [content[offsets[at] - base :][: lengths[at]] for at in range(first, after)]
+                        yield decode(batch.slice(first, after - first), parts)
 
     ordered = entries.repartitionByRange(task_count(entries.sparkSession), "file", "offset")
     return ordered.sortWithinPartitions("file", "offset").mapInArrow(read, schema)
