@@ -226,15 +226,21 @@ def _match_windows(pieces: DataFrame, window: int) -> DataFrame:
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch], window: int, scratch: Scratch) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of the pieces laid end to end, and find the windows that an earlier document has."""
+    """Sort the suffixes of the pieces laid end to end, and find the windows that an earlier document has.
+
+    An arbitrary byte follows each piece. The equal pieces of a periodic text would otherwise join into one long run,
+    through which induction can advance only a suffix at a time.
+    """
     spools = [Spool(scratch, kind) for kind in (np.uint8, np.int32, np.int64, np.int64)]
+    separators = np.random.default_rng(0)
     for batch in batches:
         pieces = Texts(batch["bytes"])
-        sizes = np.diff(pieces.bounds)
+        data = np.insert(pieces.data, pieces.bounds[1:], separators.integers(256, size=len(pieces), dtype=np.uint8))
+        sizes = np.diff(pieces.bounds) + 1
         # The piece of each position at which a window begins, and -1 elsewhere.
-        holders = np.where(ranges(window - sizes, sizes) <= 0, spools[2].size + owners(sizes), -1)
-        shifts = batch["start"].to_numpy() - spools[0].size - pieces.bounds[:-1]
-        for spool, values in zip(spools, (pieces.data, holders, batch["doc_id"].to_numpy(), shifts)):
+        holders = np.where(ranges(window - sizes, sizes) < 0, spools[2].size + owners(sizes), -1)
+        shifts = batch["start"].to_numpy() - spools[0].size - bounds_of(sizes)[:-1]
+        for spool, values in zip(spools, (data, holders, batch["doc_id"].to_numpy(), shifts)):
             spool.append(values)
     text, piece_at, docs, shifts = (spool.array() for spool in spools)
     repeated = scratch.zeros(len(text), bool)

@@ -91,6 +91,12 @@ def test_shards_do_not_grow_with_the_corpus(spark, monkeypatch):
     assert by_id(kept, "kept", "n_bytes", "spans") == expected(texts, 50)
 
 
+def test_long_runs_of_one_byte_and_of_one_line(spark):
+    texts = {1: "=" * 500_000, 2: f"<{'=' * 70}>", 3: "the same again\n" * 30_000, 4: "<" + "the same again\n" * 4}
+    kept = by_id(remove_repeated_bytes(frame(spark, texts)), "kept")
+    assert kept == {1: texts[1].encode(), 2: b"<>", 3: texts[3].encode(), 4: b"<"}
+
+
 def test_the_query_on_sample_data(spark, sample_data, sample_texts):
     assert by_id(queries.suffix_array_dedup(spark, sample_data), "n_bytes", "n_removed", "n_spans", "kept_sha256") == {
         doc: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
