@@ -1,5 +1,7 @@
 """What all corpus operators need from Spark: well-defined documents, stored steps and joins back to the texts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -55,18 +57,24 @@ class Corpus:
         return self.texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark free the shuffle files behind them at once.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files behind a write at once.
 
     They would otherwise stay until the next garbage collection, and the disk would have to hold those of all steps.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES_SETTING)
-    settings.set(_FREE_SHUFFLES_SETTING, "true")
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES_SETTING, before)
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, free the shuffle files behind them, and read them back."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
