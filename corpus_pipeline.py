@@ -3,12 +3,19 @@
 Each stage takes what the one before it kept. All but the last return the columns that they were given, whatever
 these are. No documents give no rows at every stage. Rows without a doc_id pass the two filters on their merits, and
 are left out by the three stages that refer to documents by id; these also make one document of rows that share an id.
+
+Run it as ``python corpus_pipeline.py --data FOLDER --output FOLDER``, or give the same to spark-submit.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.corpus import stored
+from playmart import filesystem
+from playmart.llm.corpus import freeing_shuffles
 from playmart.llm.decontamination import find_contamination
 from playmart.llm.jaccard import drop_near_duplicates
 from playmart.llm.line_dedup import drop_repeated_lines
@@ -16,6 +23,8 @@ from playmart.llm.packing import pack_sequences, piece_manifest
 from playmart.llm.queries import SEQUENCE_END_ID
 from playmart.llm.repetition import judge_repetition
 from playmart.llm.tables import benchmark, documents
+from playmart.session import build_session
+from playmart.workspace import new_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +66,45 @@ STAGES = [
 ]
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Write each stage's result as Parquet under ``output``, and return the folders by the names of their stages.
+
+    Every attempt writes a new folder, which counts once the note ``<stage>.json`` names it. A later run with the same
+    ``output`` skips the stages that have a note, and is refused if they were made from another data folder.
+    """
+    source, docs, folders = filesystem.qualified(spark, sf_dir), documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        note = filesystem.read_note(spark, f"{output}/{name}.json")
+        if note is None:
+            folder = new_folder(spark, name, output)
+            with freeing_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder)
+            note = json.dumps({"source": source, "folder": folder.removeprefix(f"{output}/")})
+            filesystem.write_note(spark, f"{output}/{name}.json", note)
+        done = json.loads(note)
+        if done["source"] != source:
+            raise ValueError(f"{output} holds results for {done['source']}, not for {source}.")
+        folders[name] = f"{output}/{done['folder']}"
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
-    docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, packed = run_into(spark, sf_dir, new_folder(spark, "pipeline")).values()
+    return spark.read.parquet(packed)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and its folder."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a text corpus.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="where the results go; give the same again to resume a run")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session()
+    for name, folder in run_into(spark, options.data, options.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
