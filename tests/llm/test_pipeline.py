@@ -59,5 +59,21 @@ def test_the_run_packs_exactly_what_survives(spark, folder):
     assert packed == {doc: len(ids) for doc, ids in token_ids(SURVIVORS, 1).items()}
 
 
+def test_a_stopped_run_is_resumed_after_its_last_whole_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    def stop(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") != 8, "stopped").isNull())
+
+    output, stages = str(tmp_path / "output"), corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], stop)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]])
+    corpus_pipeline.main(["--data", folder, "--output", output], spark)
+    printed = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()[-5:]]
+    assert printed == [[name, count] for (name, _), count in zip(stages, "75433")]
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.run_into(spark, data_folder(spark, tmp_path / "other", []), output)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
