@@ -26,6 +26,9 @@ from playmart.llm.tables import benchmark, documents
 from playmart.session import build_session
 from playmart.workspace import new_folder
 
+# A shorter line of a benchmark item could be in a document by chance.
+ITEM_LINE_WORDS = 8
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repetitive, which includes null and empty ones."""
@@ -48,8 +51,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. A null text holds none."""
-    return find_contamination(docs, benchmark(spark, sf_dir)).where("NOT contaminated").select("row.*")
+    """Drop the documents that hold an item of the folder's benchmark, or a line of one. A null text holds none.
+
+    Lines count because line deduplication leaves a later holder of an item only those that are joined to its own text.
+    """
+    found = find_contamination(docs, benchmark(spark, sf_dir), line_words=ITEM_LINE_WORDS)
+    return found.where("NOT contaminated").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

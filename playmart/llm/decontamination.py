@@ -31,6 +31,8 @@ _MATCH = pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "start":
 # The weight of a shingle that one item has, or none. That of a shingle in n items is this over n, and at least 1.
 _FULL_WEIGHT = 64
 _WINDOWS_AT_ONCE = 1024
+# A line needs so many words for each item that has it. A passage with a few questions has them, an instruction has not.
+_WORDS_PER_HOLDER = 4
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,11 @@ class Likeness:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, likeness: Likeness = Likeness(), part_shingles: int = 2**20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    likeness: Likeness = Likeness(),
+    part_shingles: int = 2**20,
+    line_words: int | None = None,
 ) -> DataFrame:
     """(doc_id, contaminated, matches, row) for every row of ``docs``, against the items (item_id, text).
 
@@ -59,9 +65,12 @@ def find_contamination(
     Rows are searched one by one, also if their doc_id is null or repeated. A text that is shorter than an item is
     compared with it whole. Null texts and items without a word match nothing, a repeated item counts once, and an item
     may lack its id.
+
+    For texts that may have lost lines, give ``line_words``: each line of an item with at least so many words is then
+    searched for too, and is a match of its own under the item's id. Lines that many items share are left out.
     """
     rows = text_rows(docs).withColumn("matches", F.array().cast(MATCHES))
-    items = _weighted_items(benchmark, likeness.shingle_words)
+    items = _weighted_items(benchmark, likeness.shingle_words, line_words)
     parts = -(-(items.agg(F.sum(F.size("shingles"))).first()[0] or 0) // part_shingles)
     for part in range(parts):
         found = _search_column(items.where(F.pmod("item", F.lit(parts)) == part), likeness)
@@ -82,7 +91,24 @@ def _plain_words(column: pa.Array) -> Words:
     return texts.words(inside)
 
 
-def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
+def _telling_lines(items: DataFrame, min_words: int) -> DataFrame:
+    """(item_id, source, text) of the lines that give their item away, except those that are all of it."""
+
+    @F.arrow_udf("string")
+    def plain(texts: pa.Array) -> pa.Array:
+        parts = (_plain_words(texts.slice(*rows)) for rows in slice_bounds(texts))
+        return pa.concat_arrays([words.joined(np.ones(len(words), bool)) for words in parts])
+
+    # Items with the same words are one holder, whatever their ids.
+    holders = items.withColumn("holder", F.xxhash64(plain("text")))
+    lines = holders.withColumn("text", F.explode(F.split("text", "\n"))).withColumn("text", plain("text"))
+    length = F.size(F.split("text", " "))
+    lines = stored(lines, "item_lines").where((length >= min_words) & (F.xxhash64("text") != F.col("holder")))
+    counted = lookup(lines, lines.groupBy("text").agg(F.count_distinct("holder").alias("holders")), ["text"])
+    return counted.where(length >= _WORDS_PER_HOLDER * F.col("holders")).select("item_id", "source", "text").distinct()
+
+
+def _weighted_items(benchmark: DataFrame, width: int, line_words: int | None = None) -> DataFrame:
     """(item, item_id, length, shingles, weights) of the distinct items. One with too few words is a single shingle."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,14 +118,18 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
                 hashes, counts = words.windows(size)
                 rows = owners(counts)
                 own = np.minimum(words.counts, width)[rows] == size
-                items = batch.select(["item", "item_id"]).append_column("length", pa.array(words.counts))
+                items = batch.select(["item", "item_id", "source"]).append_column("length", pa.array(words.counts))
                 yield items.take(rows[own]).append_column("shingle", pa.array(hashes[own].view(np.int64)))
 
     items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text")).distinct()
-    items = items.withColumn("item", F.xxhash64("item_id", "text"))
-    schema = "item bigint, item_id bigint, length bigint, shingle bigint"
+    items = items.withColumn("source", F.xxhash64("item_id", "text"))
+    if line_words is not None:
+        items = items.unionByName(_telling_lines(items, line_words))
+    items = items.withColumn("item", F.xxhash64("source", "text"))
+    schema = "item bigint, item_id bigint, source bigint, length bigint, shingle bigint"
     shingles = stored(items.mapInArrow(shingle, schema), "shingles")
-    weight = F.greatest(F.floor(_FULL_WEIGHT / F.count_distinct("item")), F.lit(1)).alias("weight")
+    # An item and its lines are one source, so searching for lines changes no weight.
+    weight = F.greatest(F.floor(_FULL_WEIGHT / F.count_distinct("source")), F.lit(1)).alias("weight")
     weighted = lookup(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"])
     keys = ["item", "item_id", "length"]
     lists = weighted.groupBy(*keys).agg(F.collect_list(F.struct("shingle", "weight")).alias("pairs"))

@@ -106,6 +106,23 @@ def test_an_item_that_is_repeated_without_end_is_found_at_its_first_place(spark)
     assert by_id(rows, "matches") == {1: [(1.0, 9, 2, 40)], 2: [(1.0, 9, 0, 40)]}
 
 
+def test_lines_stand_for_their_items_unless_short_or_common_and_change_no_weights(spark):
+    rng = random.Random(3)
+    instruction, passage, seven, eight = (" ".join(prose(rng, count)) for count in (12, 40, 7, 8))
+    questions = [" ".join(prose(rng, 30)) for _ in range(6)]
+    items = [(item, f"{instruction}{'!' * item}\n{passage}\n{questions[item]}") for item in range(5)]
+    items += [(item, f"{seven}\r\n\n{questions[5]}\n{eight}") for item in (5, 6, None)] + [(7, None), (8, "\n")]
+    near_copy = f"{seven} well {questions[5]} {eight}"
+    texts = {1: instruction, 2: passage, 3: seven, 4: eight.replace(" ", ", "), 5: questions[0], 6: near_copy}
+    docs = frame(spark, {doc: f"so then {text} and more" for doc, text in texts.items()})
+    table = literal_rows(spark, items, BENCHMARK)
+    whole, lines = (by_id(find_contamination(docs, table, line_words=words), "matches") for words in (None, 8))
+    found = {doc: {match.item_id for match in matches} for doc, matches in lines.items() if matches}
+    assert found == {2: set(range(5)), 4: {5, 6, None}, 5: {0}, 6: {5, 6, None}}
+    assert [doc for doc, matches in whole.items() if matches] == [6]
+    assert set(whole[6]) < set(lines[6])
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     rows = find_contamination(frame(spark, {1: "some words"}), literal_rows(spark, [], BENCHMARK))
     assert by_id(rows, "contaminated") == {1: False}

@@ -28,10 +28,10 @@ TEXTS = {
 SURVIVORS = {4: TEXTS[4], 5: CLEAN[1], 8: CLEAN[3]}
 
 
-def data_folder(spark, folder, texts: list[tuple]) -> str:
+def data_folder(spark, folder, texts: list[tuple], item: str = ITEM) -> str:
     rows = [(doc, text, None, "web", text and len(text)) for doc, text in texts]
     literal_rows(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    literal_rows(spark, [(1, ITEM)], BENCHMARK).write.parquet(f"{folder}/benchmark.parquet")
+    literal_rows(spark, [(1, item)], BENCHMARK).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -59,6 +59,15 @@ def test_the_run_packs_exactly_what_survives(spark, folder):
     assert packed == {doc: len(ids) for doc, ids in token_ids(SURVIVORS, 1).items()}
 
 
+def test_what_line_dedup_leaves_of_an_item_is_not_packed(spark, tmp_path):
+    rng = random.Random(7)
+    item = "\n".join(" ".join(prose(rng, count)) for count in (12, 30, 4))
+    # The second holder loses the middle line to the first, and keeps the two that are joined to its own text.
+    texts = {1: f"{CLEAN[0]} {item} {CLEAN[1]}", 2: f"{CLEAN[2]} {item} {CLEAN[3]}", 3: CLEAN[4]}
+    packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, list(texts.items()), item))
+    assert {piece.doc_id for piece in packed.collect()} == {3}
+
+
 def test_a_stopped_run_is_resumed_after_its_last_whole_stage(spark, folder, tmp_path, monkeypatch, capsys):
     def stop(spark, docs, sf_dir):
         return docs.where(F.assert_true(F.col("doc_id") != 8, "stopped").isNull())
