@@ -40,12 +40,12 @@ class Likeness:
     """When a window counts as a copy of an item.
 
     Its fingerprint is within ``radius`` of the item's 64 bits, and their shingles have at least ``similarity``. An
-    exact copy always passes. At the default similarity, a window has about nine chances in ten to be in the radius.
+    exact copy always passes. At the default similarity, under one window in a thousand is outside the radius.
     """
 
     shingle_words: int = 2
     similarity: float = 0.7
-    radius: int = 17
+    radius: int = 23
     blocks: int = 6
 
 

@@ -74,6 +74,12 @@ def test_the_default_radius_loses_little_and_parts_change_nothing(spark, planted
     assert found_items(spark, texts, items, Likeness(), 300) == found
 
 
+def test_copies_that_are_barely_similar_enough_are_found(spark):
+    items = [(item, " ".join(f"w{item}x{number}" for number in range(13))) for item in range(200)]
+    texts = {item: text.replace(f"w{item}x6", "other") for item, text in items}
+    assert found_items(spark, texts, items) == {(item, item): 10 / 14 for item in texts}
+
+
 def test_formatting_odd_items_and_the_edges_of_texts(spark):
     question = "Which élan, of these: is the largest planet?"
     items = [(1, question), (1, question), (2, None), (3, "?!"), (None, "zanzibar"), (5, "split over two documents")]
