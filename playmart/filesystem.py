@@ -3,7 +3,8 @@
 from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
 # No path can hold this character.
@@ -29,6 +30,15 @@ def for_tasks(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def open_to_tasks(uri: str) -> bool:
+    """Whether pyarrow finds a folder at a qualified path. Some stores can only be reached through Hadoop."""
+    try:
+        system, path = for_tasks(uri)
+        return system.get_file_info(path).type == FileType.Directory
+    except (ArrowException, OSError):
+        return False
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob."""
     system, location = _locate(spark, pattern)

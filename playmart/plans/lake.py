@@ -73,7 +73,7 @@ def inspect_lake(spark: SparkSession, output: str) -> list[TableProfile]:
         raise FileNotFoundError(f"The lake lacks {', '.join(missing)}.")
 
     def profile(folder: Folder) -> TableProfile:
-        rows = folder.read()
+        rows = folder.read_whole()
         return TableProfile(folder.table.name, rows.count(), rows.take(PREVIEW_ROWS))
 
     return run_together(spark, [partial(profile, folder) for folder in folders])

@@ -49,5 +49,5 @@ def migrate_to_lake(songplays: DataFrame, users: DataFrame, records: DataFrame,
 def verify_copy(folder: Folder, expected: DataFrame) -> None:
     """Raise ``CheckFailed`` unless the folder holds exactly the expected rows, apart from the ids that it drew."""
     compared = [(name, name) for name in folder.table.names if name != folder.table.unique_id]
-    if count := differences(expected, folder.read(), compared).count():
+    if count := differences(expected, folder.read_whole(), compared).count():
         raise CheckFailed(f"The lake's {folder.table.name} differ from their source in {count} distinct rows.")

@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
+from playmart.filesystem import own_folders
 from playmart.operators.joins import union_all
 from playmart.schemas import Table
 from playmart.sinks.layout import sort_files
 from playmart.sinks.replacement import Replacement, source_file, tidy_up
+from playmart.sinks.small_folders import read_folders, write_folders
 from playmart.sinks.stored import LoadMode, StoredTable, own_attempt, subfolder
 from playmart.sources.tables import literal_rows
+from playmart.workspace import new_folder
 
 # Spark files empty text under the same folder name as null, so it gets a name of its own.
 _EMPTY_FOLDER = "__EMPTY_TEXT__"
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Folder(StoredTable):
@@ -45,6 +49,16 @@ class Folder(StoredTable):
         """The rows stored now, with any ``extra`` columns, which may use the ``_metadata`` of their files."""
         return self._read(lambda root: filesystem.matching_paths(self.spark, root), *extra)
 
+    def read_whole(self) -> DataFrame:
+        """The rows of ``read``, for a pass over all of them: no filter is sure to skip a file.
+
+        The folders of a ``many_folders`` table are listed and read by tasks, so no one machine holds all their names.
+        """
+        root = filesystem.qualified(self.spark, self.path)
+        if self.table.many_folders and filesystem.open_to_tasks(root) and not Replacement.committed(self.spark, root):
+            return read_folders(self.spark, root, self.table).select(*self._stored_columns())
+        return self.read()
+
     def read_since(self, first: date) -> DataFrame:
         # Spark would list the files of the whole history before it pruned any.
         column = self.table.partition_by[0]
@@ -103,11 +117,33 @@ class Folder(StoredTable):
         if partition and mode is LoadMode.RELOAD:
             # The new files of a stopped replacement would otherwise bring the partition's old rows back.
             tidy_up(self.spark, self.path)
-        self._write_under(self.path, rows, mode, partition)
-
-    def _write_under(self, root: str, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
-        if swapped := self._swapped_in_folders("", _EMPTY_FOLDER):
-            rows = rows.select(*(swapped.get(name, name) for name in rows.columns))
+        if self.table.many_folders and self.table.within(partition).partition_by:
+            self._write_many(rows, mode, partition)
+        else:
+            self._write_under(self.path, rows, mode, partition)
+
+    def _write_many(self, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object]) -> None:
+        """Have tasks write the folders beside the table, and once all are whole, move the outermost ones in."""
+        written = filesystem.qualified(self.spark, new_folder(self.spark, "_loading", self.path.rpartition("/")[0]))
+        filesystem.make_folder(self.spark, written)
+        try:
+            if filesystem.open_to_tasks(written):
+                write_folders(self._as_filed(rows), written, self.table.within(partition))
+                self._write_under(self.path, rows.limit(0), mode, partition, **_UNMARKED)
+                filesystem.move_contents(self.spark, written, subfolder(self.path, partition))
+                filesystem.write_bytes(self.spark, f"{subfolder(self.path, partition)}/_SUCCESS", b"")
+            else:
+                self._write_under(self.path, rows, mode, partition)
+        finally:
+            own_folders.remove(self.spark, written)
+
+    def _as_filed(self, rows: DataFrame) -> DataFrame:
+        swapped = self._swapped_in_folders("", _EMPTY_FOLDER)
+        return rows.select(*(swapped.get(name, name) for name in rows.columns)) if swapped else rows
+
+    def _write_under(
+        self, root: str, rows: DataFrame, mode: LoadMode, partition: Mapping[str, object], **options: str
+    ) -> None:
+        writer = self._as_filed(rows).write.mode(mode.value).partitionBy(*self.table.within(partition).partition_by)
         # A reload must also remove partitions that have no rows any more, whatever the session's default.
-        writer = rows.write.mode(mode.value).options(partitionOverwriteMode="static", **own_attempt())
-        writer.partitionBy(*self.table.within(partition).partition_by).parquet(subfolder(root, partition))
+        writer.options(partitionOverwriteMode="static", **own_attempt(), **options).parquet(subfolder(root, partition))

@@ -30,10 +30,15 @@ def arrange(rows: DataFrame, table: Table, first_id: int = 0) -> DataFrame:
 
 def sort_files(rows: DataFrame, table: Table) -> DataFrame:
     """Put the rows of each task in the order that the files of ``table`` have."""
-    order = (table.range_by, *table.sort_by) if table.range_by else table.sort_by
+    order = file_order(table)
     return rows.sortWithinPartitions(*table.partition_by, *order) if order else rows
 
 
+def file_order(table: Table) -> tuple[str, ...]:
+    """The columns by which the rows of one file are sorted."""
+    return (table.range_by, *table.sort_by) if table.range_by else table.sort_by
+
+
 def split_by_range(rows: DataFrame, column: str) -> DataFrame:
     """Give each partition its own range of ``column``; neighbours share at most their end value.
 

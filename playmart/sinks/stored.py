@@ -9,7 +9,7 @@ from enum import Enum
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
@@ -48,6 +48,12 @@ def _folder_name(value: object) -> str:
     return _NULL_FOLDER if value is None else _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
 
 
+def folder_value(folder: Column, column: str) -> Column:
+    """The value of a partition column in a path that ``subfolder`` made, as text. A plus in it is a plus."""
+    name = F.regexp_extract(folder, f"/{re.escape(column)}=([^/]*)", 1)
+    return F.when(name != _NULL_FOLDER, F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+
+
 def named_by_position(rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
     """Call the columns of ``rows`` by a list of the table's columns, which must fit them."""
     if unknown := [name for name in columns if name not in table.columns]:
