@@ -6,14 +6,14 @@ then adds nothing, and a load that was cut off half-way is completed by the next
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import run_together
+from playmart.concurrency import run_together, task_count
 from playmart.functions import clock
-from playmart.operators.joins import broadcast_limit
+from playmart.operators.joins import KEY_BYTES, broadcast_limit
 from playmart.operators.numbering import number_rows
-from playmart.operators.repeats import unseen_rows
+from playmart.operators.repeats import unseen_rows, unseen_rows_by
 from playmart.operators.screening import screen
 from playmart.schemas import hourly, lake, warehouse
 from playmart.sinks import LoadMode, StoredTable, VersionedFolder
@@ -30,23 +30,32 @@ REFUSED_PLAYS = warehouse.SONGPLAYS.rejects().partitioned(load_no="int")
 MONTHLY_SONGPLAYS = lake.SONGPLAYS.with_columns(log_date="date")
 COUNTED_SONGPLAYS = hourly.SONGPLAYS.with_columns(copies="bigint")
 
-# What a key of eight bytes takes in a broadcast hash table.
-_KEY_BYTES = 48
+# So many rows of a batch, and as many stored ones, are compared in one task's memory.
+_ROWS_PER_TASK = 500_000
 
 
-def unstored_rows(target: StoredTable, fact: DataFrame, session: str = "session_id") -> DataFrame:
+def unstored_rows(target: StoredTable, fact: DataFrame, session: str = "session_id", **derived: Column) -> DataFrame:
     """The distinct rows of ``fact``, which should be stored or cached, that a ``Table.by_day`` table lacks.
 
     Only the folders and days that ``fact`` has rows for are read. A few late plays reach back over weeks of stored
     rows, so if the batch's keys fit a broadcast, only rows that share a ``session`` and second with it are shuffled.
+    A larger batch is compared session by session, in as many tasks as its size calls for.
+
+    ``derived`` are further columns that follow from those of ``fact``, and so need not be shuffled. They are compared
+    all the same: a stored row with another value in one of them equals no new row.
     """
     days, count = fact.agg(F.collect_set(F.col("start_time").cast("date")), F.count("*")).first()
     months = [{"start_month": month} for month in {day.replace(day=1) for day in days}]
     stored = target.read_partitions(months).where(F.col("start_date").isin(days))
-    if count * _KEY_BYTES <= broadcast_limit(fact.sparkSession):
+    for name, value in derived.items():
+        stored = stored.where(F.col(name).eqNullSafe(value))
+    if count * KEY_BYTES <= broadcast_limit(fact.sparkSession):
         key = F.xxhash64(session, "start_time")
         stored = stored.join(F.broadcast(fact.select(key.alias("_key"))), key == F.col("_key"), "left_semi")
-    return with_day_columns(unseen_rows(fact, stored))
+        unseen = unseen_rows(fact, stored)
+    else:
+        unseen = unseen_rows_by(fact, stored, session, max(task_count(fact.sparkSession), count // _ROWS_PER_TASK))
+    return with_day_columns(unseen.withColumns(derived))
 
 
 def append_screened(
@@ -68,14 +77,14 @@ def append_once(target: StoredTable, rejects: StoredTable, events: DataFrame, in
 
     All columns are compared, since different plays can share a songplayid.
     """
-    append_screened(
-        plays_of(events),
-        facts.HOURLY_PLAY_NEEDS,
-        lambda plays: facts.hourly_songplays(plays, index),
-        lambda fact: target.load(unstored_rows(target, fact, "sessionid"), LoadMode.APPEND),
-        rejects,
-        {"load_no": load_no},
-    )
+
+    def build(plays: DataFrame) -> DataFrame:
+        return facts.fact_rows(index.match(plays, stored=True)).toDF(*hourly.SONGPLAYS.names[1:])
+
+    def append(fact: DataFrame) -> None:
+        target.load(unstored_rows(target, fact, "sessionid", songplayid=facts.songplayid("sessionid")), LoadMode.APPEND)
+
+    append_screened(plays_of(events), facts.HOURLY_PLAY_NEEDS, build, append, rejects, {"load_no": load_no})
 
 
 def append_numbered(
@@ -83,14 +92,16 @@ def append_numbered(
 ) -> None:
     """Append to ``NUMBERED_SONGPLAYS`` the warehouse fact rows that it lacks, continuing its songplay_id."""
 
+    def build(plays: DataFrame) -> DataFrame:
+        return facts.fact_rows(index.match(plays, stored=True))
+
     def append(fact: DataFrame) -> None:
         first = target.next_id("songplay_id")
         numbered = number_rows(unstored_rows(target, fact), "songplay_id", first)
         target.load(numbered.withColumn("load_no", F.lit(load_no)), LoadMode.APPEND)
         target.note_next_id(first + numbered.count())
 
-    needs, load = facts.WAREHOUSE_PLAY_NEEDS, {"load_no": load_no}
-    append_screened(plays_of(events), needs, lambda plays: facts.fact_rows(index.match(plays)), append, rejects, load)
+    append_screened(plays_of(events), facts.WAREHOUSE_PLAY_NEEDS, build, append, rejects, {"load_no": load_no})
 
 
 def refresh_months(target: StoredTable, events: DataFrame, index: SongIndex) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from playmart.workspace import materialize
 # The session setting for the most bytes of a lookup table that are broadcast; 0 turns that off.
 BROADCAST_SETTING = "spark.playmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# What a key of eight bytes takes in a broadcast hash table.
+KEY_BYTES = 48
 
 _BYTES_PER_VALUE = 16
 _REPEAT_BLOCK = 65_536
@@ -37,6 +40,33 @@ def lookup(
     return joined.drop(*twins.values())
 
 
+def split_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup``, for a stored ``table`` that is too large to broadcast: only rows with rare keys are shuffled.
+
+    The most frequent keys meet their part of the table by a broadcast. A key's hash only chooses the way, and on either
+    the keys themselves are compared. ``rows`` are read three times, so they should come from stored columns.
+    """
+    spark, code = rows.sparkSession, F.xxhash64(*keys)
+    # Half the limit leaves room for frequent keys that have more or longer entries than the average.
+    room = broadcast_limit(spark) // 2
+    if not room:
+        return lookup(rows, table, keys, how)
+    most = room // (KEY_BYTES + table_bytes(table) // max(table.count(), 1))
+    uses = materialize(rows.groupBy(code.alias("_code")).agg(F.count("*").alias("_uses")).where("_uses > 1"), "uses")
+    # Among n rows, keys can have only about sqrt(2n) different frequencies.
+    levels = sorted(uses.groupBy("_uses").count().collect(), reverse=True)
+    fitting = [level[0] for level, total in zip(levels, accumulate(level[1] for level in levels)) if total <= most]
+    if not fitting:
+        return lookup(rows, table, keys, how)
+    frequent = F.broadcast(uses.where(F.col("_uses") >= fitting[-1]).select("_code"))
+
+    def part(whole: DataFrame, side: str) -> DataFrame:
+        return whole.join(frequent, code == F.col("_code"), side)
+
+    near = lookup(part(rows, "left_semi"), measured(part(table, "left_semi")), keys, how)
+    return near.union(lookup(part(rows, "left_anti"), part(table, "left_anti"), keys, how))
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Compute and store a lookup table, and mark it for broadcast if its rows then prove small enough.
 
@@ -48,8 +78,13 @@ def measured(table: DataFrame) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored or cached table for broadcast if it fits one."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored or cached table may be sent to every executor."""
     limit = broadcast_limit(table.sparkSession)
-    return F.broadcast(table) if limit > 0 and table_bytes(table) <= limit else table
+    return limit > 0 and table_bytes(table) <= limit
 
 
 def table_bytes(table: DataFrame) -> int:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.hot_keys import split_hot
+from playmart.operators.joins import union_all
+
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
     """Two numbers, 128 bits in all, that can cross a shuffle in place of columns that only tell rows apart.
@@ -26,6 +29,23 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     One aggregation does the work of a distinct and an anti join, and copies on either side collapse
     before the shuffle.
     """
-    columns = incoming.columns
-    both = incoming.withColumn("_stored", F.lit(False)).union(stored.select(*columns, F.lit(True)))
+    return _only_incoming(_both(incoming, stored), incoming.columns)
+
+
+def unseen_rows_by(incoming: DataFrame, stored: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Like ``unseen_rows``, for very many rows of which those with the same ``key`` are much alike.
+
+    These cross the shuffle to one of ``tasks`` side by side, where they compress well. That costs a count of the keys:
+    the rows of hot ones are collapsed first and spread by all their columns.
+    """
+    ordinary, hot = split_hot(_both(incoming, stored).withColumn("_code", F.xxhash64(key)), "_code")
+    parts = [None if ordinary is None else ordinary.repartition(tasks, key), hot]
+    return union_all(_only_incoming(part, incoming.columns) for part in parts if part is not None)
+
+
+def _both(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    return incoming.withColumn("_stored", F.lit(False)).union(stored.select(*incoming.columns, F.lit(True)))
+
+
+def _only_incoming(both: DataFrame, columns: Sequence[str]) -> DataFrame:
     return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")

@@ -13,7 +13,7 @@ A play without a match stays in the fact, with null ids.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
@@ -81,7 +81,12 @@ def hourly_index(records: DataFrame, repeats: bool = True) -> SongIndex:
     return SongIndex(records, MatchRule.ROUNDED_DURATION, repeats)
 
 
+def songplayid(session: str) -> Column:
+    """The hourly fact's key, from ``session`` and ``start_time``. Two plays of a session in one second share it."""
+    return F.expr(f"md5(concat(string({session}), string(start_time)))")
+
+
 def hourly_songplays(plays: DataFrame, index: SongIndex, *carried: str) -> DataFrame:
-    """The fact rows with their ``songplayid``, which two plays of a session in one second share."""
-    songplayid = "md5(concat(string(session_id), string(start_time)))"
-    return fact_rows(index.match(plays), *carried).selectExpr(songplayid, "*").toDF(*hourly.SONGPLAYS.names, *carried)
+    """The fact rows with their ``songplayid``."""
+    fact = fact_rows(index.match(plays), *carried)
+    return fact.select(songplayid("session_id"), "*").toDF(*hourly.SONGPLAYS.names, *carried)

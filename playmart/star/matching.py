@@ -5,8 +5,9 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import count_off, lookup, measured
+from playmart.operators.joins import count_off, fits_broadcast, lookup, split_lookup
 from playmart.star import dimensions
+from playmart.workspace import materialize
 
 
 class MatchRule(Enum):
@@ -52,11 +53,19 @@ class SongIndex:
         self.rule = rule
         self.repeats = repeats
         keyed = as_logged(songs).withColumn("_seconds", rule.key("duration"))
-        self._entries = measured(keyed.groupBy(*self._KEY, "song_id", "artist_id").agg(F.count("*").alias("_copies")))
-
-    def match(self, plays: DataFrame) -> DataFrame:
-        """Add ``song_id``, ``artist_id`` and ``matched`` to plays: a row per match, or one with null ids."""
-        matched = lookup(plays.withColumn("_seconds", self.rule.key("length")), self._entries, self._KEY, "left")
+        counted = keyed.groupBy(*self._KEY, "song_id", "artist_id").agg(F.count("*").alias("_copies"))
+        entries = materialize(counted, "lookup")
+        self._small = fits_broadcast(entries)
+        self._entries = F.broadcast(entries) if self._small else entries
+
+    def match(self, plays: DataFrame, stored: bool = False) -> DataFrame:
+        """Add ``song_id``, ``artist_id`` and ``matched`` to plays: a row per match, or one with null ids.
+
+        ``stored`` says that the plays are cheap to read again. An index that is too large to broadcast then counts them
+        first, and shuffles only those of rarely played songs.
+        """
+        join = split_lookup if stored and not self._small else lookup
+        matched = join(plays.withColumn("_seconds", self.rule.key("length")), self._entries, self._KEY, "left")
         if self.repeats:
             matched = count_off(matched, F.coalesce("_copies", F.lit(1)), "_copy")
         return matched.withColumn("matched", F.isnotnull("_copies")).drop("_seconds", "_copies", "_copy")

@@ -83,7 +83,7 @@ class Songplays(StreamJob):
         append_screened(
             batch,
             ["ts"],
-            lambda plays: fact_rows(self.index.match(plays)),
+            lambda plays: fact_rows(self.index.match(plays, stored=True)),
             lambda rows: self.fact.load(unstored_rows(self.fact, rows), LoadMode.APPEND),
             self.rejects,
             {"batch": batch_id},
